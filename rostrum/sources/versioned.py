@@ -1,0 +1,118 @@
+"""Parquet tables that take changes safely.
+
+A table is a folder of numbered versions, each visible only once it is complete. A stopped write
+therefore leaves the old table readable, and repeating a number changes nothing, which makes a replayed
+micro-batch harmless. Folders older than the newest snapshot are left in place for running readers.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rostrum.operators.corpus import union_segments
+from rostrum.operators.lookup import small_table
+from rostrum.operators.ranking import top_n
+from rostrum.sources.files import child, is_committed, list_names, write_once
+
+FOLD_EVERY = 16
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class VersionedTable(ABC):
+    """A table whose subclasses say how a version combines with the rows before it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+
+    def next_version(self) -> int:
+        """The number after that of the last complete version; 0 for a new table."""
+        return max((version for version, _ in self._layers()), default=-1) + 1
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those just after an earlier version."""
+        layers = [self._scan(*layer) for layer in self._layers(as_of)]
+        if len(layers) > 1:
+            return self._combine(layers).select(self.schema.names)
+        return layers[0] if layers else small_table(self.spark, [], self.schema)
+
+    @abstractmethod
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The table's rows from layers that are given oldest first."""
+
+    def _layers(self, as_of: int | None = None) -> list[tuple[int, str]]:
+        """The newest complete snapshot, if any, and the complete change sets after it."""
+        layers = []
+        for name in reversed(list_names(self.spark, self.path)):
+            number, _, kind = name.partition("-")
+            in_range = number.isdigit() and (as_of is None or int(number) <= as_of)
+            if in_range and is_committed(self.spark, child(self.path, name)):
+                layers.append((int(number), kind))
+                if kind == _SNAPSHOT:
+                    break
+        return layers[::-1]
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        write_once(self.spark, self._folder(version, kind), rows.select(self.schema.names).write.parquet)
+
+    def _scan(self, version: int, kind: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
+
+    def _folder(self, version: int, kind: str) -> str:
+        return child(self.path, f"{version:010d}-{kind}")
+
+
+class ReportTable(VersionedTable):
+    """Every version replaces the whole table."""
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Publish new rows, unless this version has been published already."""
+        self._write(rows, version, _SNAPSHOT)
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return layers[-1]
+
+
+class KeyedTable(VersionedTable):
+    """Every version holds only the keys that changed, so a write costs no more than its changes.
+
+    Every so often the changes are folded into a snapshot, to keep reads short.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY
+    ):
+        super().__init__(spark, path, schema)
+        self.keys, self.fold_every = list(keys), fold_every
+
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Apply changes that have one row per key, unless this version has been applied already."""
+        self._write(changes, version, _CHANGES)
+        if len(self._layers(version)) > self.fold_every:
+            self._write(self.read(version), version, _SNAPSHOT)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version brought."""
+        return self._scan(version, _CHANGES)
+
+
+class UpsertTable(KeyedTable):
+    """A change replaces the row with its key, or adds it. Keys are never null."""
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        base, *later = layers
+        changes = union_segments(dict(enumerate(later)), "layer")
+        latest = top_n(changes, ["layer"], 1, self.keys) if len(later) > 1 else changes
+        untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(latest.select(self.schema.names))
+
+
+class CounterTable(KeyedTable):
+    """A change adds its counts, which may be negative, to those stored under its key."""
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+        return union_segments(dict(enumerate(layers)), "layer").groupBy(self.keys).agg(*sums)
