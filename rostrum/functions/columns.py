@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -29,6 +29,15 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def same(*keys: str) -> WindowSpec:
+    """The window of all rows with the same keys.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows when those tie. That is
+    only four Greek letters, so a hash in front makes the sort much cheaper.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys) if keys else Window.partitionBy()
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition holds; false if there are none."""
     return reduce(or_, list(conditions) or [F.lit(False)])

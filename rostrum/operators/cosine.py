@@ -1,33 +1,34 @@
 """Exact cosines between sparse term vectors, as a block matrix product.
 
-A join on the term would produce a row for every two speakers who share a word. Instead, vectors are
-hashed into blocks of bounded size, and a term's weights in one block are packed into a single row.
-Two blocks meet only on the terms that they share. That work is cut into slices of the vocabulary, each
-task multiplies one slice into a fixed-size tile, and the tiles are summed in a tree. Only the cells
-that were asked for ever become rows, and no task holds a whole vector, so a speaker with a huge
-vocabulary is no hot spot.
+A join on the term would produce a row for every two speakers who share a word. Instead, the vectors are
+hashed into blocks and the vocabulary into slices, which cuts the matrix into pieces of bounded size. A
+task multiplies two pieces of one slice into a tile, and each tile is summed over the slices in a tree.
+Only the cells that were asked for ever become rows. No task holds a whole vector or all users of a term,
+so neither a prolific speaker nor a common word is a hot spot.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rostrum.functions.vectors import SCORE_SCALE
-from rostrum.operators.lookup import Lookup
-from rostrum.operators.matrices import merge_partials, owners, unpack
-from rostrum.operators.weights import is_marker, vector_norms
+from rostrum.operators.matrices import merge_partials, owners, pack, schema_of, unpack
+from rostrum.operators.weights import is_marker
+from rostrum.sources.scratch import stage_measured
 
 BLOCK_VECTORS = 2048
 
-_SLICE_ENTRIES = 2_000_000
-_TILE = ("row_block", "column_block")
+_PIECE_ENTRIES = 1_000_000
+_PIECE = (
+    "names array<string>, squares array<double>, terms array<string>, lengths binary, seats binary, weights binary"
+)
 
 # A term whose speakers fill more than this share of a tile is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 128
@@ -67,150 +68,188 @@ def best_overall(n: int) -> CellPicker:
 
 
 @dataclass(frozen=True)
-class BlockedVectors:
-    """Unit vectors in blocks: each block's ``names``, and per term and block a run of weights."""
+class TermVectors:
+    """A staged, weighted term table with one vector per scope and entity, and its measured size."""
 
-    names: DataFrame
-    runs: DataFrame
+    table: DataFrame
+    entity: str
     scope: Sequence[str]
     count: int
-    blocks: int
     entries: int
+    blocks: int
 
     @classmethod
     def of(
         cls, weights: DataFrame, entity: str, scope: Sequence[str] = (), block_vectors: int = BLOCK_VECTORS
     ) -> Self:
-        """Pack a weighted term table, markers included, that has one vector per scope and entity."""
-        norms = Lookup.of(vector_norms(weights, [*scope, entity]), [*scope, entity], "entries")
-        blocks = max(1, math.ceil(norms.rows / block_vectors))
-        block = Window.partitionBy(*scope, "block")
-        seated = norms.table.withColumn("block", F.pmod(F.xxhash64(entity), F.lit(blocks))).withColumns(
-            {"seat": F.row_number().over(block.orderBy(entity)) - 1, "seats": F.count("*").over(block)}
-        )
-        roster = Lookup.of(seated, norms.keys, "entries")
-
-        in_order = F.sort_array(F.collect_list(F.struct("seat", entity)))[entity]
-        names = roster.table.groupBy(*scope, "block").agg(in_order.alias("names"))
-        # The marker makes any two blocks meet, so vectors that share nothing still get their zero.
-        entries = roster.attach(weights.where((F.col("weight") > 0) | is_marker()))
-        unit = F.zeroifnull(F.try_divide("weight", "norm")).alias("unit")
-        runs = (
-            entries.select(*scope, "term", "block", "seats", "seat", unit)
-            .repartition(*scope, "term")
-            .groupBy(*scope, "term", "block", "seats")
-            .agg(F.collect_list(F.struct("seat", "unit")).alias("run"))
-        )
-        return cls(names, runs, scope, norms.rows, blocks, norms.total_load)
-
-
-def cosine_similarity(left: BlockedVectors, right: BlockedVectors | None, pick: CellPicker) -> DataFrame:
+        """Stage the weights, which must include their markers."""
+        table, measured = stage_measured(weights, "vectors", count=F.count_if(is_marker()), entries=F.count("*"))
+        most = measured["count"]
+        if scope and most > block_vectors:
+            most = table.where(is_marker()).groupBy(*scope).count().agg(F.max("count")).first()[0]
+        return cls(table, entity, scope, **measured, blocks=max(1, math.ceil(most / block_vectors)))
+
+    @property
+    def entities(self) -> DataFrame:
+        """One row per vector."""
+        return self.table.where(is_marker()).select(*self.scope, self.entity)
+
+
+def cosine_similarity(left: TermVectors, right: TermVectors | None, pick: CellPicker) -> DataFrame:
     """Rows ``(scope..., entity, partner, similarity)`` for the cells picked from each tile.
 
     Without ``right``, the vectors are compared with each other, never with themselves, and a pair can
     come in both directions. A zero vector has cosine 0 with everything.
     """
-    symmetric = right is None
-    right = right or left
-    scope = list(left.scope)
-    tiles = _tiles(left, right, symmetric)
-    for side, vectors in (("row", left), ("column", right)):
-        names = vectors.names.withColumnsRenamed({"block": f"{side}_block", "names": f"{side}_names"})
-        tiles = tiles.join(names, [*scope, f"{side}_block"])
+    scope, symmetric = list(left.scope), right is None
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 for cosines, entities, partners in _views(batch, at, symmetric):
                     rows, columns = pick(np.maximum(np.rint(cosines * SCORE_SCALE), -1).astype(np.int64))
-                    yield pa.record_batch(
-                        {name: batch[name].take(np.full(len(rows), at)) for name in scope}
-                        | {
-                            "entity": entities.take(rows),
-                            "partner": partners.take(columns),
-                            "similarity": np.minimum(cosines[rows, columns], 1.0),
-                        }
-                    )
-
-    return tiles.mapInArrow(emit, _schema(tiles, scope, "entity string, partner string, similarity double"))
-
-
-def _tiles(left: BlockedVectors, right: BlockedVectors, symmetric: bool) -> DataFrame:
-    """One row per scope and pair of blocks, with its matrix of cosines as ``cells``."""
-    scope = list(left.scope)
-    meetings = _side(left, "row").join(_side(right, "column").hint("merge"), [*scope, "term"])
-    if symmetric:
-        meetings = meetings.where(F.col("row_block") >= F.col("column_block"))
-
-    cores = meetings.sparkSession.sparkContext.defaultParallelism
-    tile_entries = left.entries / left.blocks + right.entries / right.blocks
-    slices = math.ceil(max(tile_entries / _SLICE_ENTRIES, cores / (left.blocks * right.blocks)))
-    keys = [*scope, *_TILE]
-
-    def multiply(terms: pa.Table) -> pa.Table:
-        tile = pa.array([_product(terms).tobytes()])
-        return terms.select([*keys, "part"]).slice(0, 1).append_column("cells", tile)
-
-    sliced = meetings.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).drop("term")
-    partials = sliced.groupBy(*keys, "part").applyInArrow(
-        multiply, _schema(sliced, [*keys, "part"], "cells binary")
+                    keys = {name: pa.repeat(batch[name][at], len(rows)) for name in scope}
+                    pair = {"entity": entities.take(rows), "partner": partners.take(columns)}
+                    yield pa.record_batch(keys | pair | {"similarity": cosines[rows, columns]})
+
+    tiles = _tiles(left, right)
+    return tiles.mapInArrow(emit, schema_of(tiles, scope, "entity string, partner string, similarity double"))
+
+
+def _tiles(left: TermVectors, right: TermVectors | None) -> DataFrame:
+    """One row per scope and pair of blocks: its names, and its dot products and squared norms as ``cells``."""
+    sides = (left, right or left)
+    cores = left.table.sparkSession.sparkContext.defaultParallelism
+    for_memory = max(side.entries / side.blocks for side in sides) / _PIECE_ENTRIES
+    # More slices than memory needs keep all cores busy, as long as the pieces are not tiny.
+    slices = max(1, math.ceil(max(for_memory, min(cores / math.prod(side.blocks for side in sides), 20 * for_memory))))
+
+    own, other = F.col("block"), F.col("other")
+    if right is None:
+        sent = _sent_to_tiles(left, slices, left.blocks, F.greatest(own, other), F.least(own, other), own >= other)
+    else:
+        as_rows = _sent_to_tiles(left, slices, right.blocks, own, other, F.lit(True))
+        sent = as_rows.unionByName(_sent_to_tiles(right, slices, left.blocks, other, own, F.lit(False)))
+
+    keys = [*left.scope, "row_block", "column_block"]
+
+    def multiply(pieces: pa.Table) -> pa.Table:
+        ordered = pieces.sort_by("gives_rows").to_struct_array()
+        rows, columns = ordered[-1], ordered[0]
+        names = {"row_names": [rows["names"]], "column_names": [columns["names"]]}
+        cells = _bordered_product(rows, columns).tobytes()
+        return pa.table({key: pieces[key][:1] for key in [*keys, "part"]} | names | {"cells": [cells]})
+
+    schema = schema_of(sent, [*keys, "part"], "row_names array<string>, column_names array<string>, cells binary")
+    return merge_partials(sent.groupBy(*keys, "part").applyInArrow(multiply, schema), keys, slices)
+
+
+def _sent_to_tiles(
+    vectors: TermVectors, slices: int, other_blocks: int, row_block: Column, column_block: Column, gives_rows: Column
+) -> DataFrame:
+    """The vectors' pieces, one row each, repeated for every tile that needs them."""
+    keys = [*vectors.scope, "block", "part"]
+    # Markers go to every slice, so all pieces of a block seat the same vectors in the same order.
+    own_slice = F.array(F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int"))
+    entries = vectors.table.where((F.col("weight") > 0) | is_marker()).select(
+        *vectors.scope,
+        F.pmod(F.xxhash64(vectors.entity), F.lit(vectors.blocks)).cast("int").alias("block"),
+        F.explode(F.when(is_marker(), _below(slices)).otherwise(own_slice)).alias("part"),
+        F.col(vectors.entity).alias("name"),
+        "term",
+        "weight",
     )
-    return merge_partials(partials, keys, slices)
 
+    def compress(group: pa.Table) -> pa.Table:
+        return pa.table({key: group[key][:1] for key in keys} | _piece(group))
+
+    pieces = entries.groupBy(*keys).applyInArrow(compress, schema_of(entries, keys, _PIECE))
+    placed = {"row_block": row_block, "column_block": column_block, "gives_rows": gives_rows}
+    return pieces.withColumn("other", F.explode(_below(other_blocks))).withColumns(placed)
 
-def _side(vectors: BlockedVectors, side: str) -> DataFrame:
-    columns = {"block": "block", "seats": "seats", "seat": "run.seat", "unit": "run.unit"}
-    return vectors.runs.select(
-        *vectors.scope, "term", *(F.col(column).alias(f"{side}_{name}") for name, column in columns.items())
-    )
 
+def _below(count: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(count - 1))
 
-def _schema(frame: DataFrame, keys: Sequence[str], others: str) -> StructType:
-    return StructType([*frame.select(*keys).schema, *StructType.fromDDL(others)])
 
+def _piece(entries: pa.Table) -> dict[str, Sequence]:
+    """Entries in compressed form: term by term, the seats of the vectors that hold it and their weights."""
+    names = pc.unique(entries["name"]).sort(null_placement="at_start")
+    seats, weights = pc.index_in(entries["name"], names).to_numpy(), entries["weight"].to_numpy()
+    terms = entries["term"].combine_chunks().dictionary_encode()
+    by_term = np.argsort(terms.indices.to_numpy())
+    return {
+        "names": pack(names, [len(names)]),
+        "squares": [np.bincount(seats, weights * weights)],
+        "terms": pack(terms.dictionary, [len(terms.dictionary)]),
+        "lengths": [np.bincount(terms.indices).astype(np.int32).tobytes()],
+        "seats": [seats[by_term].tobytes()],
+        "weights": [weights[by_term].tobytes()],
+    }
 
-def _product(terms: pa.Table) -> np.ndarray:
-    """The sum over some terms of the outer products of their two runs."""
-    height, width = terms["row_seats"][0].as_py(), terms["column_seats"][0].as_py()
-    cells = unpack(terms["row_seat"])[1] * unpack(terms["column_seat"])[1]
-    is_dense = cells > height * width * _DENSE_SHARE
-    tile = np.zeros((height, width))
 
-    common = terms.filter(is_dense)
-    for start in range(0, common.num_rows, _DENSE_TERMS_AT_ONCE):
-        chunk = common.slice(start, _DENSE_TERMS_AT_ONCE)
-        tile += _dense(chunk, "row", height).T @ _dense(chunk, "column", width)
+class _Runs(NamedTuple):
+    """For some terms of a piece, a list of seats and a list of weights each."""
 
-    rare = terms.filter(~is_dense)
-    chunk_of = np.cumsum(cells[~is_dense]) // _SPARSE_CELLS_AT_ONCE
-    for start, length in zip(*np.unique(chunk_of, return_index=True, return_counts=True)[1:], strict=True):
-        tile += _sparse_product(rare.slice(start, length), height, width)
+    seats: pa.ListArray
+    weights: pa.ListArray
+    width: int
+
+    @classmethod
+    def of(cls, piece: pa.StructScalar) -> Self:
+        lengths, seats = (np.frombuffer(piece[name].as_buffer(), np.int32) for name in ("lengths", "seats"))
+        weights = np.frombuffer(piece["weights"].as_buffer())
+        return cls(pack(seats, lengths), pack(weights, lengths), len(piece["names"]))
+
+    def take(self, terms: np.ndarray) -> Self:
+        return self._replace(seats=self.seats.take(terms), weights=self.weights.take(terms))
+
+    def dense(self) -> np.ndarray:
+        seats, lengths = unpack(self.seats)
+        matrix = np.zeros((len(lengths), self.width))
+        matrix[owners(lengths), seats] = unpack(self.weights)[0]
+        return matrix
+
+
+def _bordered_product(rows: pa.StructScalar, columns: pa.StructScalar) -> np.ndarray:
+    """The dot products of two pieces, with their vectors' squared norms in an extra column and row."""
+    match = pc.index_in(rows["terms"].values, columns["terms"].values).fill_null(-1).to_numpy()
+    left, right = _Runs.of(rows).take(np.flatnonzero(match >= 0)), _Runs.of(columns).take(match[match >= 0])
+    tile = np.zeros((left.width + 1, right.width + 1))
+    tile[:-1, -1], tile[-1, :-1] = rows["squares"].values, columns["squares"].values
+
+    cells = unpack(left.seats)[1] * unpack(right.seats)[1]
+    is_common = cells > left.width * right.width * _DENSE_SHARE
+    for terms in _portions(np.flatnonzero(is_common), np.ones_like(cells), _DENSE_TERMS_AT_ONCE):
+        tile[:-1, :-1] += left.take(terms).dense().T @ right.take(terms).dense()
+    for terms in _portions(np.flatnonzero(~is_common), cells, _SPARSE_CELLS_AT_ONCE):
+        tile[:-1, :-1] += _sparse_product(left.take(terms), right.take(terms))
     return tile
 
 
-def _dense(terms: pa.Table, side: str, seats: int) -> np.ndarray:
-    seat, lengths = unpack(terms[f"{side}_seat"])
-    matrix = np.zeros((terms.num_rows, seats))
-    matrix[owners(lengths), seat] = unpack(terms[f"{side}_unit"])[0]
-    return matrix
+def _portions(terms: np.ndarray, cost: np.ndarray, budget: int) -> list[np.ndarray]:
+    """The terms in consecutive groups that each cost about the budget."""
+    return np.split(terms, np.flatnonzero(np.diff(np.cumsum(cost[terms]) // budget)) + 1)
 
 
-def _sparse_product(terms: pa.Table, height: int, width: int) -> np.ndarray:
-    row_seat, row_lengths = unpack(terms["row_seat"])
-    column_seat, column_lengths = unpack(terms["column_seat"])
-    term = owners(row_lengths)
-    partners = column_lengths[term]
-    row = owners(partners)
-    column = np.arange(len(row)) + (np.cumsum(column_lengths)[term] - np.cumsum(partners))[row]
-    products = unpack(terms["row_unit"])[0][row] * unpack(terms["column_unit"])[0][column]
-    cell = row_seat[row] * width + column_seat[column]
-    return np.bincount(cell, products, height * width).reshape(height, width)
+def _sparse_product(left: _Runs, right: _Runs) -> np.ndarray:
+    left_seats, left_lengths = unpack(left.seats)
+    right_seats, right_lengths = unpack(right.seats)
+    term = owners(left_lengths)
+    partners = right_lengths[term]
+    mine = owners(partners)
+    theirs = np.arange(len(mine)) + (np.cumsum(right_lengths)[term] - np.cumsum(partners))[mine]
+    products = unpack(left.weights)[0][mine] * unpack(right.weights)[0][theirs]
+    cell = left_seats[mine] * right.width + right_seats[theirs]
+    return np.bincount(cell, products, left.width * right.width).reshape(left.width, right.width)
 
 
 def _views(tiles: pa.RecordBatch, at: int, symmetric: bool) -> list[tuple[np.ndarray, pa.Array, pa.Array]]:
-    """A tile with its row and column names; in a symmetric product, also its mirror image."""
+    """A tile's cosines with their row and column names; in a symmetric product, also the mirror image."""
     rows, columns = tiles["row_names"][at].values, tiles["column_names"][at].values
-    cosines = np.frombuffer(tiles["cells"][at].as_buffer()).reshape(len(rows), len(columns))
+    tile = np.frombuffer(tiles["cells"][at].as_buffer()).reshape(len(rows) + 1, len(columns) + 1)
+    norms = np.sqrt(np.outer(tile[:-1, -1], tile[-1, :-1]))
+    cosines = np.minimum(np.divide(tile[:-1, :-1], norms, out=np.zeros_like(norms), where=norms > 0), 1.0)
     if not symmetric:
         return [(cosines, rows, columns)]
     if tiles["row_block"][at] != tiles["column_block"][at]:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import ColumnOrName
+from rostrum.functions.columns import ColumnOrName, same
 from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.matching import StopRules
+from rostrum.functions.vectors import idf
 from rostrum.operators.corpus import label_periods, with_year
 from rostrum.operators.ranking import top_n, top_terms
-from rostrum.operators.weights import is_marker, pooled_term_frequency, term_frequency, tfidf, without_marker
+from rostrum.operators.weights import is_marker, peak_counts, pooled_tfidf, scope_sizes, tfidf, without_marker
 
 # A document at its cluster's very centre gets a huge score rather than an infinite one.
 MIN_DISTANCE = 1e-12
@@ -21,22 +22,21 @@ def filter_keyword_stops(terms: DataFrame, rules: StopRules) -> DataFrame:
     return terms.where(rules.keeps("term"))
 
 
-def best_term_score(terms: DataFrame, scope: Sequence[str], score: str) -> DataFrame:
-    """Each term's greatest score within a scope."""
-    return terms.groupBy(*scope, "term").agg(F.max(score).alias(score))
+def best_term_score(terms: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each term of a scope, the one row that is greatest in the given order."""
+    return top_n(terms, order, 1, ["term", *scope]).drop("rank")
 
 
 def entity_keywords(speeches: DataFrame, entity: str, tokens: Column, n: int = 40) -> DataFrame:
     """The terms that stand out most in any one of an entity's speeches, against its other speeches."""
-    weights = without_marker(tfidf(term_frequency(speeches, [entity], tokens), [entity]))
-    best = top_terms(best_term_score(weights, [entity], "weight"), [entity], n)
-    return best.select(entity, "rank", "term", "weight")
+    peaks = scope_sizes(speeches, [entity]).attach(without_marker(peak_counts(speeches, [entity], tokens)))
+    weights = peaks.withColumn("weight", F.col("tf") * idf("documents", "doc_freq"))
+    return top_terms(weights, [entity], n).select(entity, "rank", "term", "weight")
 
 
 def yearly_weights(speeches: DataFrame, entity: str, tokens: Column) -> DataFrame:
     """TF-IDF of all that each entity said in a year, against the other entities of that year."""
-    terms = pooled_term_frequency(with_year(speeches), [entity, "sitting_year"], tokens)
-    return tfidf(terms, ["sitting_year"])
+    return pooled_tfidf(with_year(speeches), [entity], tokens, "sitting_year")
 
 
 def yearly_keywords(speeches: DataFrame, entity: str, tokens: Column, n: int = 50) -> DataFrame:
@@ -78,7 +78,7 @@ def heatmap_intensity(value: str, row_maximum: ColumnOrName) -> Column:
 
 def consecutive_years(keywords: DataFrame, entity: str, shortest: int = 2) -> DataFrame:
     """The maximal runs, ``first_year`` to ``last_year``, in which a term stays an entity's keyword."""
-    position = F.row_number().over(Window.partitionBy(entity, "term").orderBy("sitting_year"))
+    position = F.row_number().over(same(entity, "term").orderBy("sitting_year"))
     runs = keywords.withColumn("run", F.col("sitting_year") - position).groupBy(entity, "term", "run")
     spans = runs.agg(F.min("sitting_year").alias("first_year"), F.max("sitting_year").alias("last_year"))
     return spans.where(F.col("last_year") - F.col("first_year") + 1 >= shortest).drop("run")
@@ -96,7 +96,7 @@ def voted_keywords(
 
     Stop words are dropped after the vote, so they use up a speech's votes.
     """
-    weights = without_marker(tfidf(term_frequency(speeches, [*scope, "speech_id"], tokens), scope))
+    weights = without_marker(tfidf(speeches, ["speech_id"], tokens, scope))
     votes = keyword_votes(top_terms(weights, ["speech_id"], k), scope)
     winners = top_n(filter_keyword_stops(votes, rules), ["votes", "term"], n, scope)
     return winners.select(*scope, "rank", "term", "votes")
@@ -141,26 +141,21 @@ def shift_lists(shift: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def cluster_keywords(
-    terms: DataFrame, cluster: Sequence[str], doc: str, rules: StopRules, n: int = 40
-) -> DataFrame:
+def cluster_keywords(weights: DataFrame, cluster: Sequence[str], doc: str, rules: StopRules, n: int = 40) -> DataFrame:
     """Name clusters by the terms that are heavy in documents near their centres.
 
-    ``terms`` is a term table whose rows carry their document's cluster and ``distance`` to its
-    centre. Each document nominates its heaviest term, with ``score = weight / distance``; a term
-    competes with its best nomination. Stop words are dropped after nomination.
+    ``weights`` is a term table weighted within each cluster, whose rows carry their document's
+    ``distance`` to the centre. Each document nominates its heaviest term, with ``score = weight /
+    distance``; a term competes with its best nomination. Stop words are dropped after nomination.
     """
-    nominations = top_terms(without_marker(tfidf(terms, cluster)), [doc], 1)
-    scored = filter_keyword_stops(nominations, rules).withColumn(
-        "score", F.col("weight") / F.greatest("distance", F.lit(MIN_DISTANCE))
-    )
-    best = top_n(scored, ["score", doc], 1, [*cluster, "term"])
-    return top_terms(best, cluster, n, "score")
+    nominations = filter_keyword_stops(top_terms(without_marker(weights), [doc], 1), rules)
+    scored = nominations.withColumn("score", F.col("weight") / F.greatest("distance", F.lit(MIN_DISTANCE)))
+    return top_terms(best_term_score(scored, cluster, ["score", doc]), cluster, n, "score")
 
 
 def exclusive_terms(lists: DataFrame) -> DataFrame:
     """Add ``is_exclusive`` to the rows of top lists: whether no other list holds the term."""
-    return lists.withColumn("is_exclusive", F.count("*").over(Window.partitionBy("term")) == 1)
+    return lists.withColumn("is_exclusive", F.count("*").over(same("term")) == 1)
 
 
 def _yearly_leaders(speeches: DataFrame, entity: str, tokens: Column, n: int) -> DataFrame:

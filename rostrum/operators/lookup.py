@@ -1,6 +1,5 @@
 """Joining a large, skewed table to one row per key, and moving small tables in and out of Spark."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,8 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, Stru
 from rostrum.functions.columns import all_of
 from rostrum.sources.scratch import stage_measured
 
-# Even where broadcasts are switched off, this much is spent on the keys that would skew a shuffle.
-_MIN_HOT_BYTES = 256 * 1024
+BUDGET_SETTING = "spark.rostrum.broadcastBytes"
+DEFAULT_BUDGET = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -23,26 +22,25 @@ class Lookup:
     """A staged table with one row per key, whose size and whose load per key are known.
 
     Word counts are as skewed as data gets, and the vocabulary grows with the corpus, so neither a
-    shuffle nor a broadcast is safe on its own. A lookup that fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Of a larger one, only the rows whose share
-    of the load exceeds their share of that budget are. Those rows fit the budget by construction, and
-    every key left to the shuffle has a tiny share of the facts.
+    shuffle nor a broadcast is safe on its own. A lookup that fits the session's broadcast budget is
+    broadcast. Of a larger one, only the hot rows are: those whose share of the load exceeds their share
+    of the budget. They fit the budget by construction, and every key left to the shuffle has a tiny
+    share of the facts.
     """
 
     table: DataFrame
     keys: Sequence[str]
     load: str
-    rows: int
     size: int
     total_load: int
+    budget: int
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], load: str) -> Self:
         """Stage and measure a frame. The column ``load`` tells how many facts have each key."""
-        table, measured = stage_measured(
-            frame, "lookup", rows=F.count("*"), size=F.sum(_row_bytes(frame)), total_load=F.sum(load)
-        )
-        return cls(table, keys, load, **measured)
+        table, measured = stage_measured(frame, "lookup", size=F.sum(_row_bytes(frame)), total_load=F.sum(load))
+        budget = int(frame.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
+        return cls(table, keys, load, **measured, budget=budget)
 
     @classmethod
     def for_facts(cls, frame: DataFrame, keys: Sequence[str], facts: DataFrame) -> Self:
@@ -50,18 +48,31 @@ class Lookup:
         demand = facts.groupBy(*keys).agg(F.count("*").alias("demand"))
         return cls.of(join_null_safe(frame, demand, keys), keys, "demand")
 
+    @property
+    def fits(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return self.size <= self.budget
+
+    @property
+    def hot(self) -> DataFrame:
+        """The rows to broadcast. Together they never exceed the budget."""
+        return self.table if self.fits else self.table.where(self._is_hot())
+
+    @property
+    def cold(self) -> DataFrame:
+        """The rows to shuffle, for a table that does not fit."""
+        return self.table.where(~self._is_hot())
+
     def attach(self, facts: DataFrame) -> DataFrame:
         """Inner-join the facts to the lookup's other columns. Null keys match each other."""
-        budget = broadcast_budget(facts.sparkSession)
-        if self.size <= budget:
-            return join_null_safe(facts, F.broadcast(self.table), self.keys)
+        near = join_null_safe(facts, F.broadcast(self.hot), self.keys)
+        if self.fits:
+            return near
+        rest = join_null_safe(facts, F.broadcast(self.hot.select(*self.keys)), self.keys, "left_anti")
+        return near.unionByName(join_null_safe(rest, self.cold.hint("merge"), self.keys))
 
-        load_per_byte = self.total_load / max(budget, _MIN_HOT_BYTES)
-        is_hot = F.col(self.load) > _row_bytes(self.table) * load_per_byte
-        hot = self.table.where(is_hot)
-        hot_facts = join_null_safe(facts, F.broadcast(hot), self.keys)
-        rest = join_null_safe(facts, F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
-        return hot_facts.unionByName(join_null_safe(rest, self.table.where(~is_hot), self.keys))
+    def _is_hot(self) -> Column:
+        return F.col(self.load) / self.total_load * self.budget > _row_bytes(self.table)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -71,13 +82,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def broadcast_budget(spark: SparkSession) -> int:
-    """The session's limit on a broadcast table, in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail if it is not."""
     rows = frame.take(limit + 1)

@@ -7,11 +7,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The most partial arrays that are ever added in one place.
 FAN_IN = 8
 
 
+def schema_of(frame: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """The result schema of an Arrow function that passes some of a frame's columns on and adds others."""
+    return StructType([*frame.select(*kept).schema.toNullable(), *StructType.fromDDL(added)])
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""
     values, lengths = unpack(vectors)
@@ -30,7 +36,7 @@ def unpack(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def pack(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def pack(values: np.ndarray | pa.Array, lengths: np.ndarray | Sequence[int]) -> pa.ListArray:
     """The inverse of :func:`unpack`."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 

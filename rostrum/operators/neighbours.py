@@ -13,13 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import array_sum, norm
-from rostrum.operators.cosine import BlockedVectors
+from rostrum.functions.vectors import array_sum, norm, rounded
+from rostrum.operators.cosine import TermVectors
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.matrices import as_matrix, as_vectors, owners, unpack
 from rostrum.operators.ranking import top_n
 from rostrum.operators.similarity import closest_pairs
-from rostrum.operators.weights import is_marker, without_marker
+from rostrum.operators.weights import without_marker
 from rostrum.sources.scratch import stage
 
 _SKETCH_SIZE = 2048
@@ -32,32 +32,32 @@ _AUDIT_DOCUMENTS = 200
 _AUDIT_TERMS = 50_000
 
 
-def nearly_closest_pairs(weights: DataFrame, entity: str, n: int = 100, window: int = 512) -> DataFrame:
+def nearly_closest_pairs(vectors: TermVectors, n: int = 100, window: int = 512) -> DataFrame:
     """Nearly the ``n`` most similar pairs of entities, in less than quadratic work.
 
     Sketches nominate a few times ``n`` pairs, and the entities in them are then compared exactly. With
     no more entities than such a shortlist holds, all are on it.
     """
     nominations = n * _SKETCH_PAIRS_PER_RESULT
-    entities = weights.where(is_marker()).count()
-    if entities > 2 * nominations:
-        likely = _likely_pairs(weights, entity, entities, nominations, window)
-        shortlist = stage(likely.select(F.explode(F.array("entity", "partner")).alias(entity)), "shortlist")
-        weights = stage(weights.join(F.broadcast(shortlist), entity, "left_semi"), "shortlisted")
-    pairs = closest_pairs(BlockedVectors.of(weights, entity), n).where(F.col("similarity") > 0)
-    return top_n(pairs, [-F.col("rank")], n)
+    if vectors.count > 2 * nominations:
+        names = F.explode(F.array("entity", "partner")).alias(vectors.entity)
+        shortlist = F.broadcast(_likely_pairs(vectors, nominations, window).select(names))
+        vectors = TermVectors.of(vectors.table.join(shortlist, vectors.entity, "left_semi"), vectors.entity)
+    return closest_pairs(vectors, n).where(rounded("similarity") > 0)
 
 
-def _likely_pairs(weights: DataFrame, entity: str, entities: int, n: int, window: int) -> DataFrame:
+def _likely_pairs(vectors: TermVectors, n: int, window: int) -> DataFrame:
     """The ``n`` pairs with the most similar count sketches, among those that hash close together.
 
     In each of several orders, sketches are sorted by a random-hyperplane code and compared within
     windows of fixed size, so a crowd of equal vectors costs no more than any others.
     """
-    # Vectors 60 degrees apart share a window with a chance of about (entities / window) ** -0.6.
-    orders = math.ceil(4 * max(1, entities / window) ** 0.6)
+    # Vectors 60 degrees apart share a window with a chance of about (vectors / window) ** -0.6.
+    orders = math.ceil(4 * max(1, vectors.count / window) ** 0.6)
     code = F.xxhash64("term")
-    buckets = weights.groupBy(F.col(entity).alias("entity"), F.pmod(code, F.lit(_SKETCH_SIZE)).alias("bucket"))
+    buckets = vectors.table.groupBy(
+        F.col(vectors.entity).alias("entity"), F.pmod(code, F.lit(_SKETCH_SIZE)).alias("bucket")
+    )
     sums = buckets.agg(F.sum(F.signum(code) * F.col("weight")).alias("value"))
     sketches = sums.groupBy("entity").agg(F.collect_list(F.struct("bucket", "value")).alias("cells"))
 
@@ -88,7 +88,7 @@ def _likely_pairs(weights: DataFrame, entity: str, entities: int, n: int, window
     placed = sketches.select("entity", "cells.bucket", "cells.value").mapInArrow(
         encode, "place bigint, entity string, sketch array<float>"
     )
-    tasks = math.ceil(entities * orders / _SKETCHES_PER_TASK)
+    tasks = math.ceil(vectors.count * orders / _SKETCHES_PER_TASK)
     ordered = stage(placed, "sketches").repartitionByRange(tasks, "place", "entity")
     pairs = ordered.sortWithinPartitions("place", "entity").mapInArrow(
         compare, "a string, b string, estimate float"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import ColumnOrName, as_column
+from rostrum.functions.columns import ColumnOrName, as_column, same
 from rostrum.functions.vectors import rounded
 
 
@@ -18,7 +18,7 @@ def top_n(frame: DataFrame, order: Sequence[ColumnOrName], n: int, scope: Sequen
     descending = [as_column(key).desc() for key in order]
     if not scope:
         frame = frame.orderBy(*descending).limit(n)
-    position = F.row_number().over(Window.partitionBy(*scope).orderBy(*descending))
+    position = F.row_number().over(same(*scope).orderBy(*descending))
     return frame.withColumn("rank", position).where(F.col("rank") <= n)
 
 

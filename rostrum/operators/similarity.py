@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostrum.functions.columns import same
 from rostrum.functions.vectors import rounded
-from rostrum.operators.cosine import BlockedVectors, best_overall, best_per_row, cosine_similarity, every_cell
+from rostrum.operators.cosine import TermVectors, best_overall, best_per_row, cosine_similarity, every_cell
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
-from rostrum.operators.weights import is_marker, max_pool, vector_norms
+from rostrum.operators.weights import is_marker, max_pool
 from rostrum.sources.scratch import stage
 
 # Mean cosines below this are rounding noise.
@@ -18,19 +19,19 @@ _NEGLIGIBLE = 1e-12
 _PAIR = ("entity", "partner")
 
 
-def closest_pairs(vectors: BlockedVectors, n: int = 100) -> DataFrame:
+def closest_pairs(vectors: TermVectors, n: int = 100) -> DataFrame:
     """The ``n`` most similar pairs, each once with ``entity`` greater than ``partner``, by ``rank``."""
     pairs = cosine_similarity(vectors, None, best_overall(n)).where(F.col("entity") > F.col("partner"))
     return top_n(pairs, [rounded("similarity"), "entity", "partner"], n, vectors.scope)
 
 
-def nearest_partners(vectors: BlockedVectors, k: int = 5) -> DataFrame:
+def nearest_partners(vectors: TermVectors, k: int = 5) -> DataFrame:
     """Each ``entity``'s ``k`` nearest others with a positive cosine, by ``rank``."""
     partners = cosine_similarity(vectors, None, best_per_row(k)).where(F.col("similarity") > 0)
     return top_n(partners, [rounded("similarity"), "partner"], k, [*vectors.scope, "entity"])
 
 
-def similarity_matrix(left: BlockedVectors, right: BlockedVectors | None = None) -> DataFrame:
+def similarity_matrix(left: TermVectors, right: TermVectors | None = None) -> DataFrame:
     """A full matrix as a report, for short lists such as parties. Without ``right``, each pair once."""
     cells = cosine_similarity(left, right, every_cell)
     return cells if right else cells.where(F.col("entity") > F.col("partner"))
@@ -42,10 +43,11 @@ def cohesion(weights: DataFrame, group: Sequence[str], member: str) -> DataFrame
     No pairs are formed: over unit vectors, the sum for all ordered pairs is, term by term, the square
     of the sum minus the sum of the squares.
     """
-    doc = [*group, member]
-    norms = Lookup.of(vector_norms(weights, doc), doc, "entries")
+    doc, weight = [*group, member], F.col("weight")
+    weights = stage(weights.select(*doc, "term", weight), "weights")
+    norms = weights.groupBy(doc).agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.count("*").alias("entries"))
     unit = F.zeroifnull(F.try_divide("weight", "norm"))
-    by_term = norms.attach(weights).groupBy(*group, "term")
+    by_term = Lookup.of(norms, doc, "entries").attach(weights).groupBy(*group, "term")
     shared = by_term.agg(
         (F.sum(unit) * F.sum(unit) - F.sum(unit * unit)).alias("products"), F.count("*").alias("holders")
     )
@@ -58,7 +60,7 @@ def cohesion(weights: DataFrame, group: Sequence[str], member: str) -> DataFrame
 
 def successive_similarity(weights: DataFrame, entity: str, time: str) -> DataFrame:
     """The cosine between an entity's vector at each ``time`` and its vector at the ``previous`` one."""
-    history = Window.partitionBy(entity, "term").orderBy(time)
+    history = same("term", entity).orderBy(time)
     steps = weights.select(
         entity,
         time,
@@ -88,8 +90,8 @@ def closest_group(weights: DataFrame, member: str, group: str) -> DataFrame:
     their positive ``similarity``, and ``spoke_for``: whether the member has speeches in that group.
     """
     peaks = stage(max_pool(weights.withColumnsRenamed({member: "entity", group: "partner"}), _PAIR), "peaks")
-    members = stage(max_pool(peaks, ["entity"]), "member-profiles")
-    groups = stage(_two_highest(peaks.where(F.isnotnull("partner"))), "group-profiles")
+    members = TermVectors.of(max_pool(peaks, ["entity"]), "entity")
+    groups = TermVectors.of(_two_highest(peaks.where(F.isnotnull("partner"))), "partner")
     own_groups = F.collect_list(F.when(is_marker(), F.col("partner"))).alias("own")
     memberships = Lookup.of(
         peaks.groupBy("entity").agg(own_groups, F.count("*").alias("entries")), ["entity"], "entries"
@@ -98,13 +100,9 @@ def closest_group(weights: DataFrame, member: str, group: str) -> DataFrame:
     # Leaving a member out only changes their own groups. One partner more than anyone has groups is
     # therefore sure to include the best of the others.
     most_groups = memberships.table.agg(F.max(F.size("own"))).first()[0] or 0
-    nearest = cosine_similarity(
-        BlockedVectors.of(members, "entity"),
-        BlockedVectors.of(groups, "partner"),
-        best_per_row(most_groups + 1),
-    )
+    nearest = cosine_similarity(members, groups, best_per_row(most_groups + 1))
     others = memberships.attach(nearest).where(~F.array_contains("own", F.col("partner")))
-    own = _leave_one_out(memberships.attach(members).withColumn("partner", F.explode("own")), groups)
+    own = _leave_one_out(memberships.attach(members.table).withColumn("partner", F.explode("own")), groups.table)
 
     candidates = others.select(*_PAIR, "similarity", F.lit(False).alias("spoke_for")).unionByName(
         own.withColumn("spoke_for", F.lit(True))
@@ -117,7 +115,7 @@ def _two_highest(peaks: DataFrame) -> DataFrame:
     """Per group and term: the top ``weight``, its ``holder``, and the ``runner_up`` without them."""
     first = F.col("rank") == 1
     return (
-        top_n(peaks, ["weight", "entity"], 2, ["partner", "term"])
+        top_n(peaks, ["weight", "entity"], 2, ["term", "partner"])
         .groupBy("partner", "term")
         .agg(
             F.max("weight").alias("weight"),
@@ -131,7 +129,7 @@ def _leave_one_out(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The cosine of each member's profile to their own ``partner`` group's profile without them."""
     mine, top = F.col("mine"), F.col("weight")
     without_me = F.when(F.col("holder") == F.col("entity"), F.col("runner_up")).otherwise(top)
-    meetings = members.withColumnRenamed("weight", "mine").join(groups, ["partner", "term"], "left")
+    meetings = members.withColumnRenamed("weight", "mine").join(groups, ["term", "partner"], "left")
     sums = meetings.groupBy(*_PAIR).agg(
         F.sum(mine * without_me).alias("dot"),
         F.sum(mine * mine).alias("my_squares"),

@@ -14,6 +14,7 @@ from rostrum.functions.matching import Lexicon, ThemeMatch, matches_any
 from rostrum.functions.vectors import dominant_topic, rounded
 from rostrum.operators.corpus import with_day
 from rostrum.operators.ranking import top_n
+from rostrum.operators.weights import tfidf, without_marker
 
 # Stands for all speeches, themed or not, among the themes. Theme names are never null.
 _ALL = "cast(null as string)"
@@ -110,9 +111,12 @@ def dominant_theme(lexicon: Lexicon, tokens: Column, themes: Sequence[str]) -> C
     )
 
 
-def most_focused(weights: DataFrame, lexicon: Lexicon, doc: str = "speech_id", n: int = 100) -> DataFrame:
+def most_focused(
+    speeches: DataFrame, lexicon: Lexicon, tokens: Column, doc: str = "speech_id", n: int = 100
+) -> DataFrame:
     """Each theme's ``n`` documents with the greatest cosine to the theme's set of entries."""
-    weight = F.col("weight")
+    flagged = speeches.withColumn("tokens", tokens).withColumn("themed", F.size(lexicon.themes("tokens")) > 0)
+    weights, weight = without_marker(tfidf(flagged, [doc, "themed"], "tokens")).where("themed"), F.col("weight")
 
     def match(theme: str, entries: Sequence[str]) -> Column:
         overlap = F.sum(F.when(matches_any("term", "exact", entries), weight))

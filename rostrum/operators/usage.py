@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import constant
+from rostrum.functions.columns import constant, same
 from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.matching import StopRules, matches_rule
 from rostrum.functions.vectors import rounded
@@ -53,7 +53,7 @@ def yearly_gains(speeches: DataFrame, tokens: Column, rules: StopRules, n: int =
     shares = counts.where(rules.keeps("term")).join(totals, "sitting_year")
     shares = shares.select(year, "term", (F.col("doc_freq") / F.col("speeches")).alias("share"))
 
-    year_before = Window.partitionBy("term").orderBy(year).rangeBetween(-1, -1)
+    year_before = same("term").orderBy(year).rangeBetween(-1, -1)
     gains = shares.withColumn("gain", F.col("share") - F.zeroifnull(F.max("share").over(year_before)))
     followers = totals.select((year + 1).alias("sitting_year"))
     rising = gains.where(rounded("gain") > 0).join(followers, "sitting_year", "left_semi")

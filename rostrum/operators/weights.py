@@ -1,12 +1,12 @@
 """Term tables and TF-IDF.
 
-A term table has one row per document and term. What counts as a document (a speech, a member, a
-party in one year) and where the IDF is fitted (its scope) are both just grouping keys, so one plan
+A term table has one row per document and term, and a weighted one also has
+``weight = tf * ln((N + 1) / (doc_freq + 1))``. What counts as a document (a speech, a member, a party in
+one year) and where N and ``doc_freq`` are counted (the scope) are both just grouping keys, so one plan
 serves all years, parties or clusters.
 
-Every document also holds ``MARKER``, an empty term that no text can yield. Through it documents
-without tokens stay in the table, its document frequency is the number of documents, and its weight is
-always 0.
+Every document also holds ``MARKER``, an empty term that no text can yield. Through it documents without
+tokens stay in the table, its document frequency is the number of documents, and its weight is always 0.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import ColumnOrName, bind
+from rostrum.functions.columns import ColumnOrName, bind, same
 from rostrum.functions.text import count_terms
 from rostrum.functions.vectors import idf
 from rostrum.operators.lookup import Lookup
@@ -54,18 +54,6 @@ def pooled_term_frequency(frame: DataFrame, doc: Sequence[str], tokens: ColumnOr
     return occurrences.groupBy(*doc, "term").agg(F.count("*").alias("tf"))
 
 
-def hashed_term_frequency(
-    frame: DataFrame, doc: Sequence[str], tokens: Column, buckets: int = HASH_BUCKETS
-) -> DataFrame:
-    """:func:`term_frequency` with each term replaced by the number of its MurmurHash3 bucket."""
-    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
-    hashed = hasher.transform(frame.select(*doc, tokens.alias("tokens")))
-    occupied = bind(F.unwrap_udt("counts"), lambda counts: F.arrays_zip(counts["indices"], counts["values"]))
-    marker = F.array(F.struct(F.lit(MARKER), F.lit(1)))
-    as_terms = "array<struct<term: string, tf: bigint>>"
-    return hashed.select(*doc, F.inline(F.concat(occupied.cast(as_terms), marker.cast(as_terms))))
-
-
 def normalized_tf(frame: DataFrame, doc: Sequence[str], tokens: ColumnOrName) -> DataFrame:
     """Each row's terms with ``tf`` and ``normalized_tf``, the count over the number of distinct terms."""
     counted = frame.select(*doc, count_terms(tokens).alias("terms")).withColumn("width", F.size("terms"))
@@ -90,25 +78,53 @@ def document_count(frequencies: DataFrame) -> Column:
     return frequencies.where(is_marker()).agg(F.zeroifnull(F.sum("doc_freq"))).scalar()
 
 
-def tfidf(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``doc_freq`` and ``weight = tf * ln((N + 1) / (doc_freq + 1))`` to a term table.
+def tfidf(frame: DataFrame, doc: Sequence[str], tokens: ColumnOrName, scope: Sequence[str] = ()) -> DataFrame:
+    """The weighted term table, with ``doc_freq``, where every row is a document."""
+    return _weigh_bags(frame.select(*scope, *doc, count_terms(marked(tokens)).alias("bag")), scope)
+
+
+def bucket_tfidf(frame: DataFrame, doc: Sequence[str], tokens: Column, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """:func:`tfidf` with each term replaced by the number of its MurmurHash3 bucket."""
+    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
+    hashed = hasher.transform(frame.select(*doc, tokens.alias("tokens")))
+    occupied = bind(F.unwrap_udt("counts"), lambda counts: F.arrays_zip(counts["indices"], counts["values"]))
+    marker = F.array(F.struct(F.lit(MARKER), F.lit(1)))
+    as_bag = "array<struct<term: string, tf: bigint>>"
+    return _weigh_bags(hashed.select(*doc, F.concat(occupied.cast(as_bag), marker.cast(as_bag)).alias("bag")), ())
+
+
+def pooled_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName, year: str | None = None) -> DataFrame:
+    """The weighted term table where a document is all rows of an entity, or all in one ``year`` or era."""
+    doc = [*entity, year] if year else list(entity)
+    return weigh_pooled(pooled_term_frequency(frame, doc, tokens), frame.select(doc).distinct(), year)
+
 
-    N and ``doc_freq`` are counted inside each scope. The term table is staged, so texts are tokenised
-    once however often the result is read.
+def weigh_pooled(terms: DataFrame, documents: DataFrame, year: str | None = None) -> DataFrame:
+    """Weigh a pooled term table, given a table with a row for each of its documents.
+
+    Pooling has left every term at most one row per entity, however often it was said. So a window can
+    count them, and the corpus passes through a single plan.
     """
-    terms, measured = stage_measured(terms, "terms", documents=F.count_if(is_marker()))
-    keys = [*scope, "term"]
-    frequencies = Lookup.of(terms.groupBy(*keys).agg(F.count("*").alias("doc_freq")), keys, "doc_freq")
-    counted = frequencies.attach(terms)
-    if scope:
-        sizes = frequencies.table.groupBy(*scope).agg(
-            F.max("doc_freq").alias("documents"), F.sum("doc_freq").alias("scope_rows")
-        )
-        counted, documents = Lookup.of(sizes, scope, "scope_rows").attach(counted), F.col("documents")
+    if year:
+        # Years have four digits, so there are at most 10,000 counts to broadcast.
+        terms = terms.join(F.broadcast(documents.groupBy(year).agg(F.count("*").alias("documents"))), year)
+        total, same_term = F.col("documents"), same("term", year)
     else:
-        documents = F.lit(measured["documents"]).cast("bigint")
-    weight = F.col("tf") * idf(documents, "doc_freq")
-    return counted.select(*terms.columns, "doc_freq", weight.alias("weight"))
+        total, same_term = _row_count(documents), same("term")
+    return terms.withColumn("weight", F.col("tf") * idf(total, F.count("*").over(same_term))).drop("documents")
+
+
+def peak_counts(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -> DataFrame:
+    """Per entity and term: its greatest count in one row, ``tf``, and the rows that hold it, ``doc_freq``."""
+    terms = term_frequency(frame, entity, tokens)
+    return terms.groupBy(*entity, "term").agg(F.max("tf").alias("tf"), F.count("*").alias("doc_freq"))
+
+
+def peak_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -> DataFrame:
+    """:func:`max_pool` of :func:`tfidf`. A term has one IDF, so the counts are pooled before they are weighed."""
+    doc_freq = F.sum("doc_freq").over(same("term"))
+    weight = F.col("tf") * idf(_row_count(frame), doc_freq)
+    return peak_counts(frame, entity, tokens).select(*entity, "term", weight.alias("weight"))
 
 
 def max_pool(weights: DataFrame, entity: Sequence[str]) -> DataFrame:
@@ -122,8 +138,27 @@ def term_weights(weights: DataFrame, doc: Sequence[str]) -> DataFrame:
     return weights.groupBy(*doc).agg(F.sort_array(F.collect_list(entry)).alias("terms"))
 
 
-def vector_norms(weights: DataFrame, doc: Sequence[str]) -> DataFrame:
-    """Each document's Euclidean ``norm`` and its number of ``entries``."""
-    return weights.groupBy(*doc).agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.count("*").alias("entries")
-    )
+def scope_sizes(documents: DataFrame, scope: Sequence[str]) -> Lookup:
+    """The number of ``documents`` in each scope."""
+    return Lookup.of(documents.groupBy(*scope).agg(F.count("*").alias("documents")), scope, "documents")
+
+
+def _weigh_bags(bags: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Weigh rows that hold their term counts as ``bag``. Staging them tokenises each text only once."""
+    bags, measured = stage_measured(bags, "bags", documents=F.count("*"))
+    keys = [*scope, "term"]
+    held = bags.select(*scope, F.explode("bag.term").alias("term"))
+    counts = held.groupBy(*keys).agg(F.count("*").alias("doc_freq"))
+    if scope:
+        counts = scope_sizes(bags, scope).attach(counts)
+    else:
+        counts = counts.withColumn("documents", F.lit(measured["documents"]).cast("bigint"))
+    statistics = counts.select(*keys, "doc_freq", idf("documents", "doc_freq").alias("idf"))
+
+    terms = bags.select(*bags.drop("bag").columns, F.inline_outer("bag"))
+    weighted = Lookup.of(statistics, keys, "doc_freq").attach(terms)
+    return weighted.select(*terms.columns, "doc_freq", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
+def _row_count(frame: DataFrame) -> Column:
+    return frame.agg(F.count("*")).scalar()

@@ -15,7 +15,7 @@ from rostrum.operators.keywords import (
     yearly_keywords,
 )
 from rostrum.operators.ranking import top_terms
-from rostrum.operators.weights import pooled_term_frequency, tfidf
+from rostrum.operators.weights import pooled_tfidf
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports, write_matrices
 
@@ -67,9 +67,9 @@ def party_keyword_drift(spark: SparkSession, source: Location, *, n: int = 50) -
 def sitting_keywords(spark: SparkSession, source: Location, *, n: int = 20) -> DataFrame:
     """Tell what each sitting was about by the terms that set it apart from the other days."""
     inputs = Inputs(spark, source)
-    terms = pooled_term_frequency(with_day(inputs.speeches()), ["sitting_day"], tokenize("clean_speech"))
-    weights = filter_keyword_stops(tfidf(terms), inputs.stop_rules("keyword"))
-    return top_terms(weights, ["sitting_day"], n).select("sitting_day", "rank", "term", "weight")
+    weights = pooled_tfidf(with_day(inputs.speeches()), ["sitting_day"], tokenize("clean_speech"))
+    leading = top_terms(filter_keyword_stops(weights, inputs.stop_rules("keyword")), ["sitting_day"], n)
+    return leading.select("sitting_day", "rank", "term", "weight")
 
 
 def era_keyword_votes(spark: SparkSession, source: Location, *, votes: int = 20, n: int = 40) -> DataFrame:

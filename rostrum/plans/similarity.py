@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rostrum.functions.matching import has_name_parts
 from rostrum.functions.text import tokenize
-from rostrum.operators.corpus import drop_incomplete, filter_name_parts, with_era, with_year
-from rostrum.operators.cosine import BlockedVectors
+from rostrum.operators.corpus import drop_incomplete, with_era, with_year
+from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
 from rostrum.operators.lookup import small_table
@@ -18,7 +19,7 @@ from rostrum.operators.similarity import (
     similarity_matrix,
     successive_similarity,
 )
-from rostrum.operators.weights import max_pool, pooled_term_frequency, term_frequency, tfidf
+from rostrum.operators.weights import max_pool, peak_tfidf, pooled_tfidf, tfidf
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports
 from rostrum.sources.scratch import stage
@@ -33,7 +34,7 @@ def member_similarity(
     compared to ``summary``.
     """
     reports = Reports(spark, output)
-    members = BlockedVectors.of(_member_weights(spark, source), "member_name")
+    members = _member_vectors(spark, source)
     pairs = reports.table("pairs", _ranked_pairs(closest_pairs(members, n)))
     reports.csv("ranking", pairs, ["rank"])
     reports.csv("summary", small_table(spark, [(members.count,)], "members_compared bigint"))
@@ -42,12 +43,12 @@ def member_similarity(
 
 def approx_member_similarity(spark: SparkSession, source: Location, *, n: int = 100) -> DataFrame:
     """Find nearly the best pairs of like speakers when there are too many members to compare all."""
-    return _ranked_pairs(nearly_closest_pairs(_member_weights(spark, source), "member_name", n))
+    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n))
 
 
 def member_nearest_peers(spark: SparkSession, source: Location, *, k: int = 5) -> DataFrame:
     """List for every member the members who speak most like them."""
-    peers = nearest_partners(BlockedVectors.of(_member_weights(spark, source), "member_name"), k)
+    peers = nearest_partners(_member_vectors(spark, source), k)
     return _named(peers.select("entity", "rank", "partner", "similarity"), "member_name", "peer_name")
 
 
@@ -68,10 +69,11 @@ def member_party_affinity(spark: SparkSession, source: Location, output: str | N
     Writes the table ``pairs``, and the same with each member's closest party first to ``ranking``.
     """
     inputs, reports = Inputs(spark, source), Reports(spark, output)
-    weights = _speech_weights(inputs)
-    chosen = filter_name_parts(weights, "member_name", inputs.rows("name_fragments"))
-    members = BlockedVectors.of(stage(max_pool(chosen, ["member_name"]), "profiles"), "member_name")
-    parties = BlockedVectors.of(stage(max_pool(weights, ["political_party"]), "profiles"), "political_party")
+    # All other members pool into one, as only their parties' profiles are needed.
+    chosen = F.when(has_name_parts("member_name", inputs.rows("name_fragments")), F.col("member_name"))
+    peaks = stage(_peak_weights(inputs.speeches().withColumn("member_name", chosen)), "peaks")
+    members = TermVectors.of(max_pool(drop_incomplete(peaks, ["member_name"]), ["member_name"]), "member_name")
+    parties = TermVectors.of(max_pool(peaks, ["political_party"]), "political_party")
     pairs = reports.table("pairs", _named(similarity_matrix(members, parties), "member_name", "political_party"))
     reports.csv("ranking", pairs, ["member_name", F.desc("similarity"), "political_party"])
     return pairs
@@ -79,23 +81,22 @@ def member_party_affinity(spark: SparkSession, source: Location, output: str | N
 
 def member_closest_party(spark: SparkSession, source: Location) -> DataFrame:
     """Tell for every member which party they sound most like once their own speeches are left out of it."""
-    return closest_group(_speech_weights(Inputs(spark, source)), "member_name", "political_party")
+    return closest_group(_peak_weights(Inputs(spark, source).speeches()), "member_name", "political_party")
 
 
 def party_similarity_by_year(spark: SparkSession, source: Location) -> DataFrame:
     """Follow how close each pair of parties sounds, year by year."""
     speeches = drop_incomplete(Inputs(spark, source).speeches(), ["political_party"])
     weights = yearly_weights(speeches, "political_party", tokenize("clean_speech"))
-    parties = BlockedVectors.of(weights, "political_party", ["sitting_year"])
+    parties = TermVectors.of(weights, "political_party", ["sitting_year"])
     return _named(similarity_matrix(parties), "party_a", "party_b")
 
 
 def party_cohesion_by_era(spark: SparkSession, source: Location) -> DataFrame:
     """Measure how alike a party's members sound in each five-year era."""
     speeches = with_era(drop_incomplete(Inputs(spark, source).speeches(), ["political_party"]))
-    group = ["year_from", "political_party"]
-    terms = pooled_term_frequency(speeches, [*group, "member_name"], tokenize("clean_speech"))
-    return cohesion(tfidf(terms, ["year_from"]), group, "member_name")
+    weights = pooled_tfidf(speeches, ["political_party", "member_name"], tokenize("clean_speech"), "year_from")
+    return cohesion(weights, ["year_from", "political_party"], "member_name")
 
 
 def member_vocabulary_drift(spark: SparkSession, source: Location) -> DataFrame:
@@ -112,27 +113,26 @@ def member_vocabulary_drift(spark: SparkSession, source: Location) -> DataFrame:
 
 def approx_related_speeches(spark: SparkSession, source: Location, *, min_terms: int = 20) -> DataFrame:
     """Find for each substantial speech a closely related speech by another member."""
-    speeches = Inputs(spark, source).speeches()
-    terms = term_frequency(speeches, ["speech_id", "member_name"], tokenize("clean_speech"))
-    return related_documents(tfidf(terms), "speech_id", "member_name", min_terms)
+    weights = tfidf(Inputs(spark, source).speeches(), ["speech_id", "member_name"], tokenize("clean_speech"))
+    return related_documents(weights, "speech_id", "member_name", min_terms)
 
 
-def _member_weights(spark: SparkSession, source: Location) -> DataFrame:
+def _member_vectors(spark: SparkSession, source: Location) -> TermVectors:
     """TF-IDF in which a document is all of a member's cleaned speeches."""
-    speeches = Inputs(spark, source).speeches()
-    return tfidf(pooled_term_frequency(speeches, ["member_name"], tokenize("clean_speech")))
+    weights = pooled_tfidf(Inputs(spark, source).speeches(), ["member_name"], tokenize("clean_speech"))
+    return TermVectors.of(weights.drop("tf"), "member_name")
 
 
-def _speech_weights(inputs: Inputs) -> DataFrame:
-    """TF-IDF in which a document is one raw speech, labelled with its member and party."""
-    return tfidf(term_frequency(inputs.speeches(), ["member_name", "political_party"], tokenize("speech")))
+def _peak_weights(speeches: DataFrame) -> DataFrame:
+    """The greatest weight of each term in the raw speeches of each member for each party."""
+    return peak_tfidf(speeches, ["member_name", "political_party"], tokenize("speech"))
 
 
 def _peer_graph(spark: SparkSession, source: Location, k: int) -> tuple[DataFrame, DataFrame]:
     """All members as nodes, and an edge to each of their nearest peers."""
-    members = BlockedVectors.of(_member_weights(spark, source), "member_name")
+    members = _member_vectors(spark, source)
     peers = nearest_partners(members, k).select("entity", "partner", "similarity")
-    return members.names.select(F.explode("names").alias("node")), peers.toDF("source", "target", "weight")
+    return members.entities.toDF("node"), peers.toDF("source", "target", "weight")
 
 
 def _ranked_pairs(pairs: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from rostrum.operators.themes import (
     theme_counts,
 )
 from rostrum.operators.topics import pivot_topics, topic_counts
-from rostrum.operators.weights import term_frequency, tfidf, without_marker
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports, read_trends, write_trends
 
@@ -105,8 +104,7 @@ def theme_rolling_share(spark: SparkSession, source: Location, *, days: int = 36
 def theme_top_speeches(spark: SparkSession, source: Location, *, n: int = 100) -> DataFrame:
     """Retrieve the speeches most focused on each theme."""
     inputs = Inputs(spark, source)
-    weights = tfidf(term_frequency(inputs.speeches(), ["speech_id"], tokenize("speech")))
-    return most_focused(without_marker(weights), inputs.lexicon(), n=n)
+    return most_focused(inputs.speeches(), inputs.lexicon(), tokenize("speech"), n=n)
 
 
 def dominant_theme_trends(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:

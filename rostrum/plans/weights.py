@@ -7,10 +7,9 @@ from rostrum.functions.text import tokenize
 from rostrum.operators.ranking import top_terms
 from rostrum.operators.weights import (
     HASH_BUCKETS,
-    hashed_term_frequency,
-    max_pool,
+    bucket_tfidf,
     normalized_tf,
-    term_frequency,
+    peak_tfidf,
     term_weights,
     tfidf,
     without_marker,
@@ -25,33 +24,27 @@ def speech_term_counts(spark: SparkSession, source: Location) -> DataFrame:
 
 def speech_tfidf(spark: SparkSession, source: Location) -> DataFrame:
     """Weigh every term of every raw speech against the whole corpus."""
-    terms = term_frequency(Inputs(spark, source).speeches(), ["speech_id"], tokenize("speech"))
-    return without_marker(tfidf(terms))
+    return without_marker(tfidf(Inputs(spark, source).speeches(), ["speech_id"], tokenize("speech")))
 
 
 def speech_weight_vectors(spark: SparkSession, source: Location) -> DataFrame:
     """Give every raw speech its sparse TF-IDF vector in one row: sorted terms and their weights."""
-    terms = term_frequency(Inputs(spark, source).speeches(), ["speech_id"], tokenize("speech"))
-    vectors = term_weights(tfidf(terms), ["speech_id"])
+    vectors = term_weights(tfidf(Inputs(spark, source).speeches(), ["speech_id"], tokenize("speech")), ["speech_id"])
     return vectors.select("speech_id", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
 
 
 def hashed_tfidf(spark: SparkSession, source: Location, *, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Give every cleaned speech a sparse weight vector of fixed width, with no vocabulary."""
-    speeches = Inputs(spark, source).speeches()
-    weights = tfidf(hashed_term_frequency(speeches, ["speech_id"], tokenize("clean_speech"), buckets))
-    return without_marker(weights).select("speech_id", F.col("term").cast("int").alias("bucket"), "tf", "weight")
+    hashed = bucket_tfidf(Inputs(spark, source).speeches(), ["speech_id"], tokenize("clean_speech"), buckets)
+    return without_marker(hashed).select("speech_id", F.col("term").cast("int").alias("bucket"), "tf", "weight")
 
 
 def speech_top_terms(spark: SparkSession, source: Location, *, n: int = 20) -> DataFrame:
     """List the terms that set each speech apart from its party's other speeches."""
-    speeches = Inputs(spark, source).speeches()
-    terms = term_frequency(speeches, ["political_party", "speech_id"], tokenize("clean_speech"))
-    weights = without_marker(tfidf(terms, ["political_party"]))
-    return top_terms(weights, ["speech_id"], n).select("speech_id", "rank", "term", "weight")
+    weighted = tfidf(Inputs(spark, source).speeches(), ["speech_id"], tokenize("clean_speech"), ["political_party"])
+    return top_terms(without_marker(weighted), ["speech_id"], n).select("speech_id", "rank", "term", "weight")
 
 
 def party_term_profiles(spark: SparkSession, source: Location) -> DataFrame:
     """Profile each party by the greatest weight that each term reaches in any of its raw speeches."""
-    terms = term_frequency(Inputs(spark, source).speeches(), ["political_party"], tokenize("speech"))
-    return max_pool(without_marker(tfidf(terms)), ["political_party"])
+    return without_marker(peak_tfidf(Inputs(spark, source).speeches(), ["political_party"], tokenize("speech")))

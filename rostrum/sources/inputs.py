@@ -62,7 +62,7 @@ class Inputs:
         raise FileNotFoundError(f"{self.source.folder} holds neither {name}.parquet nor {name}.csv")
 
     def table(self, name: str) -> DataFrame:
-        """A scan of the named table."""
+        """A scan of the named table. The columns of a CSV table are all strings."""
         path = self.path(name)
         if path.endswith(".csv"):
             return self.spark.read.csv(path, header=True)

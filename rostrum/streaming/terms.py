@@ -8,9 +8,10 @@ from rostrum.operators.corpus import drop_incomplete
 from rostrum.operators.ranking import top_terms
 from rostrum.operators.weights import (
     document_count,
+    is_marker,
     pooled_term_frequency,
     term_statistics,
-    tfidf,
+    weigh_pooled,
     without_marker,
 )
 from rostrum.sources.versioned import CounterTable, ReportTable
@@ -49,7 +50,8 @@ class PartyKeywords(BatchwiseJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         party = ["political_party"]
         self.counts.upsert(pooled_term_frequency(drop_incomplete(batch), party, tokenize("clean_speech")), batch_id)
-        weights = without_marker(tfidf(self.counts.read(batch_id)))
+        counts = self.counts.read(batch_id)
+        weights = without_marker(weigh_pooled(counts, counts.where(is_marker())))
         self.keywords.replace(top_terms(weights, party, self.n), batch_id)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rostrum.operators.lookup import BUDGET_SETTING
 from rostrum.session import build_session
 from tests.support.tables import awkward_tables, write_tables
 
@@ -55,11 +56,14 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes every lookup too large to broadcast, as on a big corpus."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def tight_budget(spark):
+    """Leaves room to broadcast only a few rows of any lookup, as on a big corpus."""
+    settings = {BUDGET_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def _given(scale: str) -> str:
