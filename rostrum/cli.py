@@ -66,4 +66,4 @@ def _parameter(text: str) -> tuple[str, object]:
     try:
         return name, ast.literal_eval(value)
     except (ValueError, SyntaxError):
-        raise argparse.ArgumentTypeError(f"expected a number or a list of numbers, not {value!r}") from None
+        raise argparse.ArgumentTypeError(f"expected a Python literal such as 50 or [5, 10], not {value!r}") from None

@@ -131,14 +131,17 @@ def _tiles(left: TermVectors, right: TermVectors | None) -> DataFrame:
         as_rows = _sent_to_tiles(left, slices, right.blocks, own, other, F.lit(True))
         sent = as_rows.unionByName(_sent_to_tiles(right, slices, left.blocks, other, own, F.lit(False)))
 
-    keys = [*left.scope, "row_block", "column_block"]
+    keys, symmetric = [*left.scope, "row_block", "column_block"], right is None
 
     def multiply(pieces: pa.Table) -> pa.Table:
         ordered = pieces.sort_by("gives_rows").to_struct_array()
         rows, columns = ordered[-1], ordered[0]
         names = {"row_names": [rows["names"]], "column_names": [columns["names"]]}
         cells = _bordered_product(rows, columns).tobytes()
-        return pa.table({key: pieces[key][:1] for key in [*keys, "part"]} | names | {"cells": [cells]})
+        tile = pa.table({key: pieces[key][:1] for key in [*keys, "part"]} | names | {"cells": [cells]})
+        # On the diagonal a piece meets itself. Elsewhere a lone piece means that the other block is empty.
+        on_diagonal = symmetric and rows["row_block"] == rows["column_block"]
+        return tile if on_diagonal or len(ordered) == 2 else tile.slice(0, 0)
 
     schema = schema_of(sent, [*keys, "part"], "row_names array<string>, column_names array<string>, cells binary")
     return merge_partials(sent.groupBy(*keys, "part").applyInArrow(multiply, schema), keys, slices)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import filter_contains_any, filter_entities, with_day, with_era
 from rostrum.operators.keywords import (
@@ -79,17 +80,21 @@ def era_keyword_votes(spark: SparkSession, source: Location, *, votes: int = 20,
     return voted_keywords(with_era(inputs.speeches()), ["year_from"], tokenize("clean_speech"), rules, votes, n)
 
 
-def party_keyword_shift(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def party_keyword_shift(
+    spark: SparkSession, source: Location, output: str | None = None, *, periods: Periods = CRISIS_PERIODS
+) -> DataFrame:
     """Compare each tracked party's keywords before and after the 2009 crisis.
 
     Writes the table ``ranks``, and each party's two lists and their difference to ``lists``.
     """
     inputs = Inputs(spark, source)
     speeches = filter_entities(inputs.speeches(), "political_party", inputs.values("tracked_parties"))
-    return _report_shift(speeches, "political_party", inputs, Reports(spark, output))
+    return _report_shift(speeches, "political_party", periods, inputs, Reports(spark, output))
 
 
-def leader_keyword_shift(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def leader_keyword_shift(
+    spark: SparkSession, source: Location, output: str | None = None, *, periods: Periods = CRISIS_PERIODS
+) -> DataFrame:
     """Compare each tracked leader's keywords before and after the 2009 crisis.
 
     Only speeches for a tracked party or one of its coalitions count. Writes ``ranks`` and ``lists``.
@@ -97,11 +102,11 @@ def leader_keyword_shift(spark: SparkSession, source: Location, output: str | No
     inputs = Inputs(spark, source)
     speeches = filter_entities(inputs.speeches(), "member_name", inputs.values("tracked_leaders"))
     speeches = filter_contains_any(speeches, "political_party", inputs.values("tracked_parties"))
-    return _report_shift(speeches, "member_name", inputs, Reports(spark, output))
+    return _report_shift(speeches, "member_name", periods, inputs, Reports(spark, output))
 
 
-def _report_shift(speeches: DataFrame, entity: str, inputs: Inputs, reports: Reports) -> DataFrame:
-    shift = keyword_shift(speeches, entity, tokenize("clean_speech"), inputs.stop_rules("keyword"))
+def _report_shift(speeches: DataFrame, entity: str, periods: Periods, inputs: Inputs, reports: Reports) -> DataFrame:
+    shift = keyword_shift(speeches, entity, tokenize("clean_speech"), inputs.stop_rules("keyword"), periods)
     shift = reports.table("ranks", shift)
     reports.csv("lists", shift_lists(shift, entity), [entity])
     return shift

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.matching import has_name_parts
 from rostrum.functions.text import tokenize
-from rostrum.operators.corpus import drop_incomplete, with_era, with_year
+from rostrum.operators.corpus import drop_incomplete, filter_name_parts, with_era, with_year
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
@@ -69,10 +69,11 @@ def member_party_affinity(spark: SparkSession, source: Location, output: str | N
     Writes the table ``pairs``, and the same with each member's closest party first to ``ranking``.
     """
     inputs, reports = Inputs(spark, source), Reports(spark, output)
+    names = inputs.rows("name_fragments")
     # All other members pool into one, as only their parties' profiles are needed.
-    chosen = F.when(has_name_parts("member_name", inputs.rows("name_fragments")), F.col("member_name"))
-    peaks = stage(_peak_weights(inputs.speeches().withColumn("member_name", chosen)), "peaks")
-    members = TermVectors.of(max_pool(drop_incomplete(peaks, ["member_name"]), ["member_name"]), "member_name")
+    speaker = F.when(has_name_parts("member_name", names), F.col("member_name"))
+    peaks = stage(_peak_weights(inputs.speeches().withColumn("member_name", speaker)), "peaks")
+    members = TermVectors.of(max_pool(filter_name_parts(peaks, "member_name", names), ["member_name"]), "member_name")
     parties = TermVectors.of(max_pool(peaks, ["political_party"]), "political_party")
     pairs = reports.table("pairs", _named(similarity_matrix(members, parties), "member_name", "political_party"))
     reports.csv("ranking", pairs, ["member_name", F.desc("similarity"), "political_party"])

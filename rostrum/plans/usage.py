@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.text import normalize_tokens, tokenize
 from rostrum.operators.corpus import drop_incomplete, with_era
 from rostrum.operators.keywords import exclusive_terms
@@ -18,10 +19,10 @@ from rostrum.operators.weights import pooled_term_frequency, without_marker
 from rostrum.sources.inputs import Inputs, Location
 
 
-def crisis_term_shift(spark: SparkSession, source: Location) -> DataFrame:
+def crisis_term_shift(spark: SparkSession, source: Location, *, periods: Periods = CRISIS_PERIODS) -> DataFrame:
     """Measure for every term how much more or less widely it was used after the 2009 crisis."""
     inputs = Inputs(spark, source)
-    return period_shift(inputs.speeches(), tokenize("clean_speech"), inputs.stop_rules("keyword"))
+    return period_shift(inputs.speeches(), tokenize("clean_speech"), inputs.stop_rules("keyword"), periods)
 
 
 def rising_terms(spark: SparkSession, source: Location, *, n: int = 20) -> DataFrame:

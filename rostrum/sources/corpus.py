@@ -23,6 +23,7 @@ _MULTILINE_CSV = {
     "multiLine": True,
     "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

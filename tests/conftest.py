@@ -39,7 +39,7 @@ def medium():
 
 @pytest.fixture(scope="session")
 def large():
-    """20,000 speeches, enough to judge what the models learn."""
+    """20,000 speeches, enough to measure what the models learn."""
     return _given("sf0.1")
 
 

@@ -8,7 +8,9 @@ import pytest
 
 
 @contextmanager
-def started_together(request: pytest.FixtureRequest, check: Callable[[str, str], object]) -> Iterator[dict[tuple, Future]]:
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[[str, str], object]
+) -> Iterator[dict[tuple, Future]]:
     """Start ``check(job, folder)`` for each selected test of the module that has a ``job`` and ``tables``."""
     tests = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
     cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]

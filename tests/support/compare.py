@@ -32,9 +32,10 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
-def part_files(folder: Path) -> list[Path]:
-    """The data files that Spark wrote at or below a folder."""
-    return sorted(folder.rglob("part-*"))
+def lines_of(folder: Path) -> list[str]:
+    """The lines of the one text file that Spark wrote to a folder."""
+    (file,) = folder.glob("part-*")
+    return file.read_text(encoding="utf-8").removesuffix("\n").split("\n")
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Hashable, Mapping
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,9 +46,15 @@ def tokens(text: str | None) -> list[str]:
 
 def read_rows(folder: str, table: str) -> list[dict]:
     """A table's rows."""
-    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+    return read_folder(Path(folder) / f"{table}.parquet")
 
 
+def read_folder(path: Path) -> list[dict]:
+    """The rows of the Parquet files at a path."""
+    return pq.read_table(path).to_pylist()
+
+
+@cache
 def usable_speeches(folder: str, text: str = "clean_speech") -> list[dict]:
     """The usable speeches, each with the ``tokens`` of one of its texts."""
     rows = read_rows(folder, "speeches")

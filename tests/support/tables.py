@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,6 +86,25 @@ def write_table(file: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), file)
 
 
+def planted_speeches() -> list[tuple]:
+    """Speeches that each draw on one of three vocabularies, with a change of subjects between two eras.
+
+    One more speech is empty, and another is alone in its era.
+    """
+    dice, speeches = random.Random(11), []
+    for number in range(300):
+        year, subjects = (1995, ["army", "money"]) if number < 150 else (2000, ["money", "health"])
+        subject = dice.choice(subjects)
+        text = " ".join(f"{subject}{dice.randrange(30)}" for _ in range(40))
+        speeches.append((number, f"member {number % 7}", f"{number % 9 + 1}/3/{year}", "blue", text, text))
+    return [*speeches, (300, "mute", "1/3/1995", None, "", ""), (301, "last", "1/3/2020", None, "army1", "army1")]
+
+
+def subject_of(text: str) -> str:
+    """The vocabulary that the first word of a planted text comes from."""
+    return "".join(takewhile(str.isalpha, text))
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table. The vocabulary is tiny, so that scores tie everywhere."""
     dice = random.Random(seed)
