@@ -9,10 +9,13 @@ from typing import Literal, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import ColumnOrName, all_of, any_of, as_column, bind
+from rostrum.functions.columns import ColumnOrName, all_of, any_of, as_column, bind, constant
 
 MIN_TERM_LENGTH = 4
 
+# Up to this many, separate searches are faster than one regular expression and can reach the scan.
+_FEW_FRAGMENTS = 16
+
 ThemeMatch = Literal["exact", "prefix"]
 
 
@@ -22,16 +25,23 @@ def matches_any(text: ColumnOrName, kind: str, fragments: Iterable[str]) -> Colu
     ``kind`` is ``exact``, ``prefix``, ``suffix`` or ``substring``; other kinds match nothing.
     """
     text, fragments = as_column(text), sorted(set(fragments))
-    match kind if fragments else None:
+    if not fragments:
+        return F.lit(False)
+    # A set lookup on the first or last few characters spares nearly all texts the regular expression.
+    shortest, pattern = min(map(len, fragments)), "|".join(map(re.escape, fragments))
+    match kind:
         case "exact":
             return text.isin(fragments)
         case "prefix":
-            return text.rlike(rf"\A(?:{_alternatives(fragments)})")
+            heads = sorted({fragment[:shortest] for fragment in fragments})
+            return F.substring(text, 1, shortest).isin(heads) & text.rlike(rf"\A(?:{pattern})")
         case "suffix":
-            # Reversed, the alternatives are tried at one position instead of at every character.
-            return matches_any(F.reverse(text), "prefix", (fragment[::-1] for fragment in fragments))
+            tails = sorted({fragment[len(fragment) - shortest :] for fragment in fragments})
+            return F.substring(text, -shortest, shortest).isin(tails) & text.rlike(rf"(?:{pattern})\z")
+        case "substring" if len(fragments) <= _FEW_FRAGMENTS:
+            return any_of(text.contains(fragment) for fragment in fragments)
         case "substring":
-            return text.rlike(_alternatives(fragments))
+            return text.rlike(pattern)
         case _:
             return F.lit(False)
 
@@ -89,48 +99,44 @@ class Lexicon:
         """All ``(theme, entry)`` pairs."""
         return [(theme, entry) for theme, entries in self.entries.items() for entry in entries]
 
-    def hits(self, tokens: ColumnOrName) -> Column:
+    def hits(self, tokens: ColumnOrName, match: ThemeMatch = "prefix") -> Column:
         """For every theme, ``struct<theme, exact_hits, stem_hits>``.
 
-        The counts are of tokens that equal an entry, and of tokens that start with one.
+        The counts are of tokens that equal an entry, and of tokens that start with one. With the
+        cheaper ``exact`` match, only tokens that equal some entry are looked at.
         """
 
-        def tally(found: Column, theme: str) -> Column:
+        def tally(found: Column, theme: Column) -> Column:
             return F.struct(
-                F.lit(theme),
-                F.size(_matching(found, "exact", self.entries[theme])),
-                F.size(_matching(found, "prefix", self.entries[theme])),
+                theme.theme.alias("theme"),
+                F.size(_marking(found, theme.entries, "exact")).cast("bigint").alias("exact_hits"),
+                F.size(_marking(found, theme.entries, "prefix")).cast("bigint").alias("stem_hits"),
             )
 
-        tallies = bind(
-            self._found(tokens, "prefix"),
-            lambda found: F.array(*(tally(found, theme) for theme in self.entries)),
-        )
-        return tallies.cast("array<struct<theme: string, exact_hits: bigint, stem_hits: bigint>>")
+        return bind(self._found(tokens, match), lambda found: F.transform(self._table(), lambda t: tally(found, t)))
 
     def themes(self, tokens: ColumnOrName, match: ThemeMatch = "exact") -> Column:
         """The themes that some token marks, each once, in the lexicon's order."""
 
-        def marked(found: Column, theme: str) -> Column:
-            return F.when(F.size(_matching(found, match, self.entries[theme])) > 0, theme)
+        def marked(found: Column) -> Column:
+            return F.filter(self._table(), lambda theme: F.size(_marking(found, theme.entries, match)) > 0)
 
-        names = bind(
-            self._found(tokens, match),
-            lambda found: F.array(*(marked(found, theme) for theme in self.entries)),
-        )
-        return F.array_compact(names.cast("array<string>"))
+        return bind(self._found(tokens, match), marked)["theme"]
 
     def _found(self, tokens: ColumnOrName, match: ThemeMatch) -> Column:
         """The few tokens that mark any theme, so the full list is scanned once for all themes."""
-        return _matching(tokens, match, [entry for _, entry in self.rows])
-
+        return F.filter(tokens, lambda token: matches_any(token, match, (entry for _, entry in self.rows)))
 
-def _matching(tokens: ColumnOrName, kind: str, fragments: Sequence[str]) -> Column:
-    return F.filter(tokens, lambda token: matches_any(token, kind, fragments))
+    def _table(self) -> Column:
+        rows = [{"theme": theme, "entries": list(entries)} for theme, entries in self.entries.items()]
+        return constant(rows, "array<struct<theme: string, entries: array<string>>>")
 
 
-def _alternatives(fragments: Iterable[str]) -> str:
-    return "|".join(map(re.escape, fragments))
+def _marking(tokens: Column, entries: Column, match: ThemeMatch) -> Column:
+    """The tokens that equal, or start with, one of a theme's entries."""
+    if match == "exact":
+        return F.filter(tokens, lambda token: F.array_contains(entries, token))
+    return F.filter(tokens, lambda token: F.exists(entries, lambda entry: F.startswith(token, entry)))
 
 
 def _grouped(pairs: Iterable[Sequence[str]]) -> dict[str, list[str]]:

@@ -30,7 +30,7 @@ def is_finite_vector(vector: ColumnOrName, size: int) -> Column:
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two vectors."""
-    return array_sum(F.zip_with(left, right, lambda x, y: x * y))
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
 def norm(vector: ColumnOrName) -> Column:
@@ -43,11 +43,6 @@ def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.zip_with(left, right, lambda x, y: x - y)
 
 
-def array_sum(numbers: ColumnOrName) -> Column:
-    """The sum of an array's numbers, nulls aside."""
-    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
-
-
 def vector_sum(vector: str, size: int) -> Column:
     """Aggregate: the element-wise sum of a group's vectors, combined before the shuffle."""
     return _per_element(f"sum(`{vector}`[{{}}])", size)

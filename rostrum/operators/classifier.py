@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.columns import constant
-from rostrum.operators.lookup import collect_bounded
+from rostrum.sources.small import collect_bounded
 
 # Together these bound the model, whatever the size of the corpus and of its vocabulary.
 MAX_LABELS = 4096
@@ -37,7 +37,9 @@ class LabelClassifier:
         if not labels:
             return cls(labels, hasher, None)
         number = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        examples = hasher.transform(documents.select("tokens", number.cast("double").alias("label")))
+        # Told the number of classes, MLlib skips a pass to count them and accepts more than a hundred.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+        examples = hasher.transform(documents.select("tokens", number.cast("double").alias("label", metadata=classes)))
         learner = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
         return cls(labels, hasher, learner.fit(examples))
 

@@ -18,8 +18,7 @@ from rostrum.functions.dates import (
     time_segment,
 )
 from rostrum.functions.matching import has_name_parts, matches_any
-
-REQUIRED_COLUMNS = ("member_name", "clean_speech")
+from rostrum.schemas import REQUIRED_COLUMNS
 
 
 def spread(scan: DataFrame, key: str = "speech_id") -> DataFrame:

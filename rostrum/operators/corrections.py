@@ -1,24 +1,12 @@
-"""The record office's corrections, and the stored tables that follow them."""
+"""The record office's corrections: which count, which win, and what they change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.text import tokenize
-from rostrum.operators.corpus import drop_incomplete, spread
+from rostrum.operators.corpus import drop_incomplete, union_segments
 from rostrum.operators.ranking import top_n
-from rostrum.operators.weights import document_frequency, marked
-from rostrum.sources.corpus import TEXT_COLUMNS
-from rostrum.sources.files import child
-from rostrum.sources.versioned import CounterTable, UpsertTable
-
-_TEXTS = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
-
-# A speech's state. A withdrawn speech keeps its row, so that an older put can never revive it.
-STATE_SCHEMA = f"speech_id bigint, {_TEXTS}, correction_id bigint, issued_at timestamp, withdrawn boolean"
-
-QUARANTINE_SCHEMA = (
-    f"correction_id bigint, speech_id bigint, issued_at timestamp, change_kind string, {_TEXTS}, reason string"
-)
+from rostrum.operators.weights import marked
+from rostrum.schemas import TEXT_COLUMNS
 
 # Of two corrections to one speech, the greater in this order wins.
 PRECEDENCE = ("issued_at", "correction_id")
@@ -51,57 +39,11 @@ def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
     return states.join(held, beaten, "left_anti")
 
 
-class CorpusStore:
-    """The corpus as a table that takes corrections in any order, any number of times."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.states = UpsertTable(spark, child(folder, "corpus"), STATE_SCHEMA, ["speech_id"])
-        self.quarantine = UpsertTable(spark, child(folder, "quarantine"), QUARANTINE_SCHEMA, ["correction_id"])
-
-    def load(self, speeches: DataFrame) -> None:
-        """Store the uncorrected corpus as version 0, unless the store has it already."""
-        untouched = {
-            "correction_id": F.lit(None).cast("bigint"),
-            "issued_at": F.lit(None).cast("timestamp"),
-            "withdrawn": F.lit(False),
-        }
-        self.states.upsert(speeches.withColumns(untouched), 0)
-
-    def merge(self, corrections: DataFrame) -> None:
-        """Apply the valid corrections as one new version and quarantine the others."""
-        self.quarantine.upsert(invalid_corrections(corrections), self.quarantine.next_version())
-        winners = winning_states(valid_corrections(corrections))
-        self.states.upsert(newer_states(winners, self.states.read()), self.states.next_version())
-
-    def speeches(self, as_of: int | None = None) -> DataFrame:
-        """The speeches that stand, each with the ``correction_id`` that last replaced it, if any."""
-        return self.states.read(as_of).where(~F.col("withdrawn")).drop("issued_at", "withdrawn")
-
-
-class StoredFrequencies:
-    """The document frequencies of a :class:`CorpusStore`, kept version for version in step with it."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.counts = CounterTable(spark, child(folder, "frequencies"), "term string, doc_freq bigint", ["term"])
-
-    def follow(self, corpus: CorpusStore) -> None:
-        """Catch up with the corpus. Each of its versions is counted once, however often this runs."""
-        for version in range(self.counts.next_version(), corpus.states.next_version()):
-            arrived = corpus.states.changes(version)
-            if version == 0:
-                change = document_frequency(spread(drop_incomplete(arrived)), tokenize("clean_speech"))
-            else:
-                replaced = corpus.states.read(version - 1).join(arrived, "speech_id", "left_semi")
-                change = _frequency_change(replaced, arrived)
-            self.counts.upsert(change, version)
-
-
-def _frequency_change(replaced: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Only the old and new texts of the corrected speeches are tokenised."""
-    signed = replaced.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
-    terms = F.explode(marked(F.array_distinct(tokenize("clean_speech")))).alias("term")
-    change = drop_incomplete(signed).select("sign", terms).groupBy("term").agg(F.sum("sign").alias("doc_freq"))
-    return change.where(F.col("doc_freq") != 0)
+def frequency_change(replaced: DataFrame, arrived: DataFrame, tokens: Column) -> DataFrame:
+    """How each term's ``doc_freq`` changes when some speeches give way to others."""
+    signed = drop_incomplete(union_segments({-1: replaced, 1: arrived}, "sign"))
+    terms = signed.select("sign", F.explode(marked(F.array_distinct(tokens))).alias("term"))
+    return terms.groupBy("term").agg(F.sum("sign").alias("doc_freq")).where(F.col("doc_freq") != 0)
 
 
 def _fault() -> Column:

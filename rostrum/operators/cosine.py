@@ -35,34 +35,28 @@ _DENSE_SHARE = 1 / 128
 _DENSE_TERMS_AT_ONCE = 2048
 _SPARSE_CELLS_AT_ONCE = 4_000_000
 
-# Picks cells from a tile of scores rounded to nine decimals, in which -1 means "no pair". Rows and
-# columns are in ascending order of their names.
-CellPicker = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Picks cells from a tile of cosines in which -1 means "no pair". Rows and columns are in ascending order
+# of their names.
+CellPicker = Callable[[np.ndarray], np.ndarray]
 
 
-def every_cell(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def every_cell(cosines: np.ndarray) -> np.ndarray:
     """Pick the whole matrix, for reports that are one."""
-    return np.nonzero(scores >= 0)
+    return cosines >= 0
 
 
 def best_per_row(k: int) -> CellPicker:
-    """Pick each row's ``k`` best cells; ties go to the greater name."""
-
-    def pick(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        width = scores.shape[1]
-        distinct = scores * width + np.arange(width)
-        kth = max(width - k, 0)
-        return np.nonzero((distinct >= np.partition(distinct, kth, axis=1)[:, [kth]]) & (scores >= 0))
-
-    return pick
+    """Pick each row's ``k`` best positive cells."""
+    return lambda cosines: _row_leaders(cosines, cosines > 0, k)
 
 
 def best_overall(n: int) -> CellPicker:
     """Pick the cells that can be among the ``n`` best pairs. A tile may hold each pair twice."""
 
-    def pick(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kth = max(scores.size - 2 * n, 0)
-        return best_per_row(n)(np.where(scores >= np.partition(scores, kth, axis=None)[kth], scores, -1))
+    def pick(cosines: np.ndarray) -> np.ndarray:
+        kth = max(cosines.size - 2 * n, 0)
+        cutoff = np.partition(cosines, kth, axis=None)[kth] - 1 / SCORE_SCALE
+        return _row_leaders(cosines, cosines >= max(cutoff, 0), n)
 
     return pick
 
@@ -107,7 +101,7 @@ def cosine_similarity(left: TermVectors, right: TermVectors | None, pick: CellPi
         for batch in batches:
             for at in range(batch.num_rows):
                 for cosines, entities, partners in _views(batch, at, symmetric):
-                    rows, columns = pick(np.maximum(np.rint(cosines * SCORE_SCALE), -1).astype(np.int64))
+                    rows, columns = np.nonzero(pick(cosines))
                     keys = {name: pa.repeat(batch[name][at], len(rows)) for name in scope}
                     pair = {"entity": entities.take(rows), "partner": partners.take(columns)}
                     yield pa.record_batch(keys | pair | {"similarity": cosines[rows, columns]})
@@ -247,6 +241,14 @@ def _sparse_product(left: _Runs, right: _Runs) -> np.ndarray:
     return np.bincount(cell, products, left.width * right.width).reshape(left.width, right.width)
 
 
+def _row_leaders(cosines: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
+    """Each row's ``k`` best eligible cells, by cosine to nine decimals and then by the greater name."""
+    width = cosines.shape[1]
+    order = np.where(eligible, np.rint(cosines * SCORE_SCALE).astype(np.int64) * width + np.arange(width), -1)
+    kth = max(width - k, 0)
+    return eligible & (order >= np.partition(order, kth, axis=1)[:, [kth]])
+
+
 def _views(tiles: pa.RecordBatch, at: int, symmetric: bool) -> list[tuple[np.ndarray, pa.Array, pa.Array]]:
     """A tile's cosines with their row and column names; in a symmetric product, also the mirror image."""
     rows, columns = tiles["row_names"][at].values, tiles["column_names"][at].values

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.columns import bind
 from rostrum.functions.matching import Lexicon, StopRules
-from rostrum.operators.lookup import small_table
 from rostrum.operators.ranking import top_n
+from rostrum.operators.weights import pooled_term_frequency
 from rostrum.sources.scratch import stage
+from rostrum.sources.small import small_table
 
 MIN_MARKED_SPEECHES = 3
 
@@ -20,36 +22,42 @@ def expand_lexicon(
 
     A step marks the speeches that hold a current entry. A term qualifies if at least three marked
     speeches hold it and they are two thirds or more of all that do; the most marked ones are added.
-    The corpus is tokenised once, and each step serves all themes in one pass.
+    The corpus is tokenised once, and each step counts only the speeches that it newly marks.
     """
-    spark = speeches.sparkSession
     held = stage(speeches.select(F.array_distinct(tokens).alias("terms")), "distinct-terms")
-    frequencies = held.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("doc_freq"))
-    eligible = stage(frequencies.where(F.col("doc_freq") >= MIN_MARKED_SPEECHES), "frequencies")
-    eligible = eligible.where(rules.keeps("term"))
+    frequencies = pooled_term_frequency(held, [], "terms").withColumnRenamed("tf", "doc_freq")
+    common = stage(frequencies.where(F.col("doc_freq") >= MIN_MARKED_SPEECHES), "frequencies")
+    eligible = common.where(rules.keeps("term"))
 
-    additions = []
+    additions, counts, earlier, latest = [], None, [], lexicon.rows
     for step in range(1, steps + 1):
-        found = _best_additions(held, eligible, lexicon, per_step).collect()
+        gains = _newly_marked(held, Lexicon.of(earlier), Lexicon.of(latest)).join(eligible, "term")
+        if counts is not None:
+            both = gains.unionByName(counts).groupBy("theme", "term", "doc_freq")
+            gains = both.agg(F.sum("marked_speeches").alias("marked_speeches"))
+        counts, earlier = stage(gains, "marked-counts"), earlier + latest
+
+        found = _best_additions(counts, earlier, per_step).collect()
         additions += [(row.theme, row.term, step, row.marked_speeches, row.doc_freq) for row in found]
-        # A theme that gained nothing marks the same speeches again, so it is finished.
-        growing = {row.theme for row in found}
-        if not growing:
+        latest = [(row.theme, row.term) for row in found]
+        if not latest:
             break
-        kept = [row for row in lexicon.rows if row[0] in growing]
-        lexicon = Lexicon.of(kept + [(row.theme, row.term) for row in found])
-    return small_table(spark, additions, _ADDITIONS)
-
-
-def _best_additions(held: DataFrame, eligible: DataFrame, lexicon: Lexicon, n: int) -> DataFrame:
-    marked = held.withColumn("theme", F.explode(lexicon.themes("terms")))
-    counts = (
-        marked.select("theme", F.explode("terms").alias("term"))
-        .groupBy("theme", "term")
-        .agg(F.count("*").alias("marked_speeches"))
-        .where(F.col("marked_speeches") >= MIN_MARKED_SPEECHES)
+    return small_table(speeches.sparkSession, additions, _ADDITIONS)
+
+
+def _newly_marked(held: DataFrame, earlier: Lexicon, latest: Lexicon) -> DataFrame:
+    """Per theme and term, the speeches that hold the term and that only the latest entries mark."""
+    fresh = bind(
+        latest.themes("terms"),
+        lambda themes: F.when(F.size(themes) > 0, F.array_except(themes, earlier.themes("terms"))),
     )
-    current = F.broadcast(small_table(held.sparkSession, lexicon.rows, "theme string, term string"))
-    candidates = counts.join(current, ["theme", "term"], "left_anti").join(eligible, "term")
-    qualified = candidates.where(F.col("marked_speeches") * 3 >= F.col("doc_freq") * 2)
-    return top_n(qualified, ["marked_speeches", "term"], n, ["theme"])
+    marked = held.withColumn("theme", F.explode(fresh))
+    return pooled_term_frequency(marked, ["theme"], "terms").withColumnRenamed("tf", "marked_speeches")
+
+
+def _best_additions(counts: DataFrame, entries: list[tuple[str, str]], n: int) -> DataFrame:
+    """At most ``n`` rows per theme."""
+    marked = F.col("marked_speeches")
+    qualified = counts.where((marked >= MIN_MARKED_SPEECHES) & (marked * 3 >= F.col("doc_freq") * 2))
+    current = F.broadcast(small_table(counts.sparkSession, entries, "theme string, term string"))
+    return top_n(qualified.join(current, ["theme", "term"], "left_anti"), [marked, "term"], n, ["theme"])

@@ -1,13 +1,11 @@
-"""Joining a large, skewed table to one row per key, and moving small tables in and out of Spark."""
+"""Joining a large, skewed table to one row per key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from rostrum.functions.columns import all_of
@@ -82,21 +80,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a table that is meant to be small, and fail if it is not."""
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows of {what}")
-    return rows
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few rows that lives in the plan, so reading it starts no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def _row_bytes(frame: DataFrame) -> Column:
     """The size of a row in Spark's memory format."""
     return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema))

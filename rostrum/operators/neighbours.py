@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import array_sum, norm, rounded
+from rostrum.functions.vectors import norm, rounded
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.matrices import as_matrix, as_vectors, owners, unpack
@@ -138,8 +138,8 @@ def related_documents(
 
 
 def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -> DataFrame:
-    """Per document, the ``terms`` that others share and their ``units`` weights, heaviest first."""
-    entry = F.struct("weight", "term", (F.col("doc_freq") > 1).alias("shared"))
+    """Per document, the 64-bit codes of the ``terms`` that others share and their ``units``, heaviest first."""
+    entry = F.struct("weight", F.xxhash64("term").alias("term"), (F.col("doc_freq") > 1).alias("shared"))
     documents = (
         without_marker(weights)
         .groupBy(F.col(doc).alias("id"), F.xxhash64(author).alias("author"))
@@ -149,7 +149,7 @@ def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -
     useful = F.filter("entries", lambda held: held.shared & (held.weight > 0)).alias("entries")
     measured = documents.select("id", "author", norm("entries.weight").alias("norm"), useful)
     units = F.transform("entries.weight", lambda weight: weight / F.col("norm")).alias("units")
-    return measured.select("id", "author", "norm", F.col("entries.term").alias("terms"), units)
+    return measured.select("id", "author", F.col("entries.term").alias("terms"), units)
 
 
 def _search(vectors: DataFrame, width: SearchWidth) -> DataFrame:
@@ -175,16 +175,21 @@ def _search(vectors: DataFrame, width: SearchWidth) -> DataFrame:
 
     partners = vectors.select(F.col("id").alias("related_id"), F.struct("terms", "units").alias("other"))
     paired = Lookup.for_facts(partners, ["related_id"], finalists).attach(finalists).join(vectors, "id")
-    products = F.map_zip_with(
-        F.map_from_arrays("terms", "units"),
-        F.map_from_arrays("other.terms", "other.units"),
-        lambda _, mine, theirs: mine * theirs,
-    )
-    cosine = F.least(array_sum(F.map_values(products)), F.lit(1.0))
+    cosine = F.least(F.arrow_udf(_sparse_dots, "double")("terms", "units", "other.terms", "other.units"), F.lit(1.0))
     scored = paired.select("id", "related_id", cosine.alias("similarity"))
     return top_n(scored, ["similarity", "related_id"], 1, ["id"]).drop("rank")
 
 
+def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_units: pa.Array) -> pa.Array:
+    """The dot product in each row. One hash lookup per batch is several times faster than Spark's map functions."""
+    (mine, my_lengths), (theirs, their_lengths) = unpack(terms), unpack(other_terms)
+    row = owners(my_lengths)
+    match = pc.index_in(pa.array(mine + row), pa.array(theirs + owners(their_lengths))).fill_null(-1).to_numpy()
+    shared = match >= 0
+    products = unpack(units)[0][shared] * unpack(other_units)[0][match[shared]]
+    return pa.array(np.bincount(row[shared], products, len(terms)), pa.float64())
+
+
 def _exhaustive_sample(vectors: DataFrame) -> tuple[list[int], float]:
     """The ids of a bounded random sample, and the sum of their best similarities to any document."""
     drawn = vectors.select("id", F.size("units").alias("size")).orderBy(F.xxhash64("id")).take(_AUDIT_DOCUMENTS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.columns import same
 from rostrum.functions.vectors import rounded
+from rostrum.operators.corpus import union_segments
 from rostrum.operators.cosine import TermVectors, best_overall, best_per_row, cosine_similarity, every_cell
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
@@ -83,46 +84,37 @@ def successive_similarity(weights: DataFrame, entity: str, time: str) -> DataFra
     return vectors.select(entity, time, "previous", cosine.alias("similarity")).where(F.isnotnull("previous"))
 
 
-def closest_group(weights: DataFrame, member: str, group: str) -> DataFrame:
-    """Each member's most similar group, when the group's profile is built without that member.
+def closest_group(peaks: DataFrame, member: str, group: str) -> DataFrame:
+    """Each member's most similar group, when the group's max-pooled profile is built without that member.
 
-    ``weights`` holds weighted speeches and profiles are max-pooled. Returns the member, the group,
-    their positive ``similarity``, and ``spoke_for``: whether the member has speeches in that group.
+    ``peaks`` has one profile per member and group. Returns the member, the best group, their positive
+    ``similarity``, and ``spoke_for``: whether the member has speeches in that group.
     """
-    peaks = stage(max_pool(weights.withColumnsRenamed({member: "entity", group: "partner"}), _PAIR), "peaks")
+    peaks = stage(peaks.withColumnsRenamed({member: "entity", group: "partner"}), "peaks")
     members = TermVectors.of(max_pool(peaks, ["entity"]), "entity")
     groups = TermVectors.of(_two_highest(peaks.where(F.isnotnull("partner"))), "partner")
-    own_groups = F.collect_list(F.when(is_marker(), F.col("partner"))).alias("own")
-    memberships = Lookup.of(
-        peaks.groupBy("entity").agg(own_groups, F.count("*").alias("entries")), ["entity"], "entries"
-    )
+    own_groups = peaks.where(is_marker()).groupBy("entity").agg(F.collect_list("partner").alias("own"))
+    memberships = Lookup.for_facts(own_groups, ["entity"], members.table)
 
     # Leaving a member out only changes their own groups. One partner more than anyone has groups is
     # therefore sure to include the best of the others.
     most_groups = memberships.table.agg(F.max(F.size("own"))).first()[0] or 0
     nearest = cosine_similarity(members, groups, best_per_row(most_groups + 1))
-    others = memberships.attach(nearest).where(~F.array_contains("own", F.col("partner")))
+    others = nearest.join(memberships.table, "entity").where(~F.array_contains("own", F.col("partner")))
     own = _leave_one_out(memberships.attach(members.table).withColumn("partner", F.explode("own")), groups.table)
 
-    candidates = others.select(*_PAIR, "similarity", F.lit(False).alias("spoke_for")).unionByName(
-        own.withColumn("spoke_for", F.lit(True))
-    )
+    candidates = union_segments({False: others.select(own.columns), True: own}, "spoke_for")
     best = top_n(candidates.where(F.col("similarity") > 0), [rounded("similarity"), "partner"], 1, ["entity"])
     return best.drop("rank").withColumnsRenamed({"entity": member, "partner": group})
 
 
 def _two_highest(peaks: DataFrame) -> DataFrame:
     """Per group and term: the top ``weight``, its ``holder``, and the ``runner_up`` without them."""
-    first = F.col("rank") == 1
-    return (
-        top_n(peaks, ["weight", "entity"], 2, ["term", "partner"])
-        .groupBy("partner", "term")
-        .agg(
-            F.max("weight").alias("weight"),
-            F.max(F.when(first, F.col("entity"))).alias("holder"),
-            F.zeroifnull(F.max(F.when(~first, F.col("weight")))).alias("runner_up"),
-        )
+    rivals = same("term", "partner").orderBy(F.desc("weight"), "entity")
+    placed = peaks.withColumns(
+        {"place": F.row_number().over(rivals), "runner_up": F.lead("weight", default=0.0).over(rivals)}
     )
+    return placed.where(F.col("place") == 1).drop("place").withColumnRenamed("entity", "holder")
 
 
 def _leave_one_out(members: DataFrame, groups: DataFrame) -> DataFrame:

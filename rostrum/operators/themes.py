@@ -106,7 +106,7 @@ def dominant_theme(lexicon: Lexicon, tokens: Column, themes: Sequence[str]) -> C
     """The position in ``themes`` of the first one with most hits, or ``len(themes)`` without hits."""
     chosen = Lexicon({theme: lexicon.entries.get(theme, []) for theme in themes})
     return bind(
-        chosen.hits(tokens)["exact_hits"],
+        chosen.hits(tokens, "exact")["exact_hits"],
         lambda hits: F.when(F.array_max(hits) > 0, dominant_topic(hits)).otherwise(len(themes)),
     )
 

@@ -11,16 +11,10 @@ from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.matching import StopRules, matches_rule
 from rostrum.functions.vectors import rounded
 from rostrum.operators.corpus import label_periods, with_year
-from rostrum.operators.lookup import small_table
 from rostrum.operators.ranking import top_terms
-from rostrum.operators.weights import (
-    document_frequency,
-    is_marker,
-    marked,
-    pooled_term_frequency,
-    without_marker,
-)
+from rostrum.operators.weights import document_frequency, is_marker, marked, pooled_term_frequency, without_marker
 from rostrum.sources.scratch import stage, stage_measured
+from rostrum.sources.small import small_table
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14

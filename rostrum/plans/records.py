@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from rostrum.functions.dates import sitting_year
 from rostrum.functions.vectors import idf
 from rostrum.operators.corpus import spread, with_row_id
-from rostrum.operators.corrections import CorpusStore, StoredFrequencies
 from rostrum.operators.weights import document_count, without_marker
-from rostrum.sources.corpus import TEXT_COLUMNS, read_corpus_csv, write_corpus_csv
+from rostrum.schemas import TEXT_COLUMNS
+from rostrum.sources.corpus import read_corpus_csv, write_corpus_csv
 from rostrum.sources.exports import accepted_records, read_export_lines, rejected_lines, validate_lines
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports
+from rostrum.sources.store import CorpusStore, StoredFrequencies
 
 
 def load_speech_exports(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from rostrum.operators.corpus import drop_incomplete, filter_name_parts, with_er
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
-from rostrum.operators.lookup import small_table
 from rostrum.operators.neighbours import nearly_closest_pairs, related_documents
 from rostrum.operators.similarity import (
     closest_group,
@@ -23,6 +22,7 @@ from rostrum.operators.weights import max_pool, peak_tfidf, pooled_tfidf, tfidf
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports
 from rostrum.sources.scratch import stage
+from rostrum.sources.small import small_table
 
 
 def member_similarity(

@@ -5,12 +5,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.operators.lookup import small_table
 from rostrum.plans import clusters, keywords, records, similarity, themes, topics
 from rostrum.session import run_together
 from rostrum.sources.files import child, commit, commit_note, is_committed
 from rostrum.sources.inputs import Inputs, Location, Source
 from rostrum.sources.reports import Reports
+from rostrum.sources.scratch import scratch_block
+from rostrum.sources.small import small_table
 
 ReportJob = Callable[[SparkSession, Location, str], DataFrame]
 
@@ -51,6 +52,7 @@ def _finish(job: ReportJob, source: Source, reports: Reports) -> tuple[str, str,
     spark, folder = reports.spark, reports.path(job.__name__)
     if is_committed(spark, folder):
         return job.__name__, "kept", int(commit_note(spark, folder))
-    rows = job(spark, source, folder).count()
+    with scratch_block(spark):
+        rows = job(spark, source, folder).count()
     commit(spark, folder, str(rows))
     return job.__name__, "written", rows

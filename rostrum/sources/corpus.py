@@ -4,16 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rostrum.operators.corpus import project_corpus, with_row_id
+from rostrum.schemas import SPEECH_SCHEMA, TEXT_COLUMNS
 from rostrum.sources.files import data_file_names
 from rostrum.sources.scratch import stage
 
-TEXT_COLUMNS = ("member_name", "sitting_date", "political_party", "speech", "clean_speech")
-RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in TEXT_COLUMNS])
-SPEECH_SCHEMA = StructType([StructField("speech_id", LongType()), *RECORD_SCHEMA])
-
 CATALOG_PREFIX = "table:"
 
 # Quotes are doubled, so backslashes mean nothing. Naming the line separator stops the parser from

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.columns import any_of, bind
-from rostrum.operators.corpus import REQUIRED_COLUMNS
-from rostrum.sources.corpus import RECORD_SCHEMA, TEXT_COLUMNS
+from rostrum.schemas import RECORD_SCHEMA, REQUIRED_COLUMNS, TEXT_COLUMNS
 from rostrum.sources.files import list_names
 
 HEADER = ",".join(TEXT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -68,13 +69,18 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str, str], obj
         commit(spark, folder)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder with a fresh name, which lasts until it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"rostrum-{uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
 
 
 def _locate(spark: SparkSession, path: str):

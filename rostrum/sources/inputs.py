@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.functions.matching import Lexicon, StopRules
 from rostrum.operators.corpus import drop_incomplete, spread
-from rostrum.operators.lookup import collect_bounded
+from rostrum.schemas import LIST_COLUMNS
 from rostrum.sources.corpus import read_corpus
 from rostrum.sources.exports import write_export_files
 from rostrum.sources.files import child, exists, write_once
 from rostrum.sources.greek import GREEK_LISTS
 from rostrum.sources.scratch import scratch_path
-
-LIST_COLUMNS = {
-    "stop_rules": ("rule_set", "match_kind", "fragment"),
-    "theme_lexicon": ("theme", "entry"),
-    "tracked_parties": ("political_party",),
-    "tracked_leaders": ("member_name",),
-    "name_fragments": ("given_fragment", "surname_fragment"),
-}
+from rostrum.sources.small import collect_bounded
 
 # The lists are kept by hand and compiled into expressions; a longer one is a mistake.
 MAX_LIST_ROWS = 50_000

@@ -6,28 +6,36 @@ tells Spark its true size and keeps it safe from the loss of any executor.
 
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rostrum.sources.files import child, make_temporary_folder
+from rostrum.sources.files import TemporaryFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. What is written there lasts until the run ends."""
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _run_folders_lock:
-        if key not in _run_folders:
-            folder = child(key[1], f"rostrum-{uuid4().hex}")
-            make_temporary_folder(spark, folder)
-            _run_folders[key] = folder
-    return child(_run_folders[key], f"{label}-{uuid4().hex[:12]}")
+    """A new path that every executor can reach. It lasts as long as the application or its scratch block."""
+    return child((_block_folder.get() or _run_folder(spark)).path, f"{label}-{uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free whatever this thread stages inside the block when it ends. Write or collect results before that."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +63,11 @@ def stage_measured(frame: DataFrame, label: str, **measures: Column) -> tuple[Da
     staged = stage(observed, label)
     values = observation.get
     return staged, {name: values.get(name) or 0 for name in measures}
+
+
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _run_folders_lock:
+        if key not in _run_folders:
+            _run_folders[key] = TemporaryFolder(spark, key[1])
+        return _run_folders[key]

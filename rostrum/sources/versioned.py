@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostrum.operators.corpus import union_segments
-from rostrum.operators.lookup import small_table
 from rostrum.operators.ranking import top_n
 from rostrum.sources.files import child, is_committed, list_names, write_once
+from rostrum.sources.small import small_table
 
 FOLD_EVERY = 16
 

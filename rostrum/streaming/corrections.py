@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.corrections import (
-    QUARANTINE_SCHEMA,
-    STATE_SCHEMA,
-    invalid_corrections,
-    newer_states,
-    valid_corrections,
-    winning_states,
-)
-from rostrum.sources.corpus import TEXT_COLUMNS
+from rostrum.operators.corrections import invalid_corrections, newer_states, valid_corrections, winning_states
+from rostrum.schemas import QUARANTINE_SCHEMA, STATE_SCHEMA, TEXT_COLUMNS
 from rostrum.sources.versioned import UpsertTable
 from rostrum.streaming.base import BatchwiseJob
 

@@ -1,8 +1,9 @@
 """Reading a stored table as a stream, to backfill a streaming job with the records so far."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rostrum.sources.files import write_once
+from rostrum.sources.files import child, exists, write_once
 
 BATCHES = 3
 
@@ -15,13 +16,15 @@ def files_per_batch(files: int, batches: int = BATCHES) -> int:
 def replay_table(spark: SparkSession, path: str, spare_folder: str, batches: int = BATCHES) -> DataFrame:
     """A stream of a Parquet table's rows in several batches.
 
-    A table of many files is streamed in place, together with any files added later. One of too few
-    files is first split up in ``spare_folder``, once, so that a restart meets the same files.
+    A table of many files is streamed in place. If it starts with too few, each of its files is split up
+    in ``spare_folder``, once. Either way a restart meets the same files again, and any new ones.
     """
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        files, path = batches * spark.sparkContext.defaultParallelism, spare_folder
-        write_once(spark, path, table.repartition(files).write.parquet)
+    files, parts = table.inputFiles(), 1
+    if len(files) < batches or exists(spark, spare_folder):
+        path, parts = child(spare_folder, "*"), batches * spark.sparkContext.defaultParallelism
+        for name in {file.rsplit("/", 1)[-1] for file in files}:
+            rows = table.where(F.col("_metadata.file_name") == name)
+            write_once(spark, child(spare_folder, name), rows.repartition(parts).write.parquet)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(files, batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch(len(files) * parts, batches)).parquet(path)

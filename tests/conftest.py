@@ -14,6 +14,7 @@ from tests.support.tables import awkward_tables, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -8,9 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rostrum.sources.corpus import TEXT_COLUMNS
+from rostrum.schemas import LIST_COLUMNS, TEXT_COLUMNS
 from rostrum.sources.exports import HEADER
-from rostrum.sources.inputs import LIST_COLUMNS
 
 _TEXTS = dict.fromkeys(TEXT_COLUMNS, pa.string())
 

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from rostrum.operators.clustering import assign_clusters, fit_clusters
 from rostrum.operators.embeddings import WordVectors, embed_documents
 from rostrum.operators.lineage import link_clusters
-from rostrum.operators.lookup import small_table
 from rostrum.plans import clusters
+from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.tables import planted_speeches, subject_of, write_tables

@@ -10,11 +10,11 @@ import pytest
 from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import sample_corpus
 from rostrum.operators.cosine import TermVectors
-from rostrum.operators.lookup import small_table
 from rostrum.operators.neighbours import SearchWidth, nearly_closest_pairs, related_documents
 from rostrum.operators.weights import pooled_tfidf, tfidf
 from rostrum.plans import corpus, similarity, usage
 from rostrum.sources.inputs import Inputs
+from rostrum.sources.small import small_table
 from tests.support import plain
 
 

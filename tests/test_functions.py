@@ -10,8 +10,8 @@ from rostrum.functions.dates import era_start, period_of, sitting_day, sitting_y
 from rostrum.functions.matching import StopRules
 from rostrum.functions.text import clean_text, count_terms, normalize_tokens, tokenize
 from rostrum.functions.vectors import dominant_topic, rounded
-from rostrum.operators.lookup import small_table
 from rostrum.sources.inputs import Inputs, Source
+from rostrum.sources.small import small_table
 from tests.support import plain
 
 

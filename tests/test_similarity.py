@@ -8,10 +8,10 @@ import pytest
 from rostrum.operators import cosine
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, pagerank
-from rostrum.operators.lookup import small_table
 from rostrum.operators.similarity import closest_pairs, nearest_partners, similarity_matrix
 from rostrum.operators.weights import MARKER
 from rostrum.plans import similarity, similarity_sql
+from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows
 

@@ -6,10 +6,11 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from rostrum.operators.lookup import small_table
+from rostrum.operators.classifier import LabelClassifier
 from rostrum.operators.topics import TopicModel, topic_mixtures
 from rostrum.operators.vocabulary import build_vocabulary, count_vectorize, vocabulary_terms
 from rostrum.plans import corpus, topics
+from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import lines_of
 from tests.support.tables import planted_speeches, subject_of, write_tables
@@ -127,3 +128,10 @@ def test_held_out_labels_never_reach_the_classifier(spark, tmp_path):
     subjects = {speech[0]: subject_of(speech[4]) for speech in speeches}
     assert all(row.predicted_party == subjects[row.speech_id] for row in rows if subjects[row.speech_id])
     assert len(rows) == 61 and "decoy" not in {row.predicted_party for row in rows}
+
+
+def test_the_classifier_takes_hundreds_of_labels(spark):
+    rows = [(f"party {number}", [f"word{number}", f"slogan{number}"]) for number in range(150)]
+    documents = small_table(spark, rows, "party string, tokens array<string>")
+    predicted = LabelClassifier.fit(documents, "party").predict(documents, "guess").collect()
+    assert len(predicted) == 150 and all(row.guess == row.party for row in predicted)

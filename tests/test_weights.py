@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookup import Lookup, collect_bounded, small_table
+from rostrum.operators.lookup import Lookup
 from rostrum.operators.weights import max_pool, peak_tfidf, tfidf, without_marker
 from rostrum.plans import weights, weights_sql
+from rostrum.sources.small import collect_bounded, small_table
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 
