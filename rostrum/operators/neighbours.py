@@ -1,9 +1,8 @@
-"""Approximate search for similar vectors, for when there are too many to compare exactly.
+"""A close partner for every document, in work that is linear in the corpus.
 
 Only the choice of candidates is approximate. Every similarity returned is a true cosine.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,90 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import norm, rounded
-from rostrum.operators.cosine import TermVectors
+from rostrum.functions.vectors import norm
 from rostrum.operators.lookup import Lookup
-from rostrum.operators.matrices import as_matrix, as_vectors, owners, unpack
+from rostrum.operators.matrices import owners, unpack
 from rostrum.operators.ranking import top_n
-from rostrum.operators.similarity import closest_pairs
 from rostrum.operators.weights import without_marker
 from rostrum.sources.scratch import stage
 
-_SKETCH_SIZE = 2048
-_CODE_BITS = 24
-_SKETCHES_PER_TASK = 16_384
-_SKETCH_PAIRS_PER_RESULT = 5
-
 # The audit compares at most this many documents, with at most this many terms among them.
 _AUDIT_DOCUMENTS = 200
 _AUDIT_TERMS = 50_000
 
 
-def nearly_closest_pairs(vectors: TermVectors, n: int = 100, window: int = 512) -> DataFrame:
-    """Nearly the ``n`` most similar pairs of entities, in less than quadratic work.
-
-    Sketches nominate a few times ``n`` pairs, and the entities in them are then compared exactly. With
-    no more entities than such a shortlist holds, all are on it.
-    """
-    nominations = n * _SKETCH_PAIRS_PER_RESULT
-    if vectors.count > 2 * nominations:
-        names = F.explode(F.array("entity", "partner")).alias(vectors.entity)
-        shortlist = F.broadcast(_likely_pairs(vectors, nominations, window).select(names))
-        vectors = TermVectors.of(vectors.table.join(shortlist, vectors.entity, "left_semi"), vectors.entity)
-    return closest_pairs(vectors, n).where(rounded("similarity") > 0)
-
-
-def _likely_pairs(vectors: TermVectors, n: int, window: int) -> DataFrame:
-    """The ``n`` pairs with the most similar count sketches, among those that hash close together.
-
-    In each of several orders, sketches are sorted by a random-hyperplane code and compared within
-    windows of fixed size, so a crowd of equal vectors costs no more than any others.
-    """
-    # Vectors 60 degrees apart share a window with a chance of about (vectors / window) ** -0.6.
-    orders = math.ceil(4 * max(1, vectors.count / window) ** 0.6)
-    code = F.xxhash64("term")
-    buckets = vectors.table.groupBy(
-        F.col(vectors.entity).alias("entity"), F.pmod(code, F.lit(_SKETCH_SIZE)).alias("bucket")
-    )
-    sums = buckets.agg(F.sum(F.signum(code) * F.col("weight")).alias("value"))
-    sketches = sums.groupBy("entity").agg(F.collect_list(F.struct("bucket", "value")).alias("cells"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bucket, lengths = unpack(batch["bucket"])
-            sketch = np.zeros((batch.num_rows, _SKETCH_SIZE), np.float32)
-            sketch[owners(lengths), bucket] = unpack(batch["value"])[0]
-            sketch /= np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-30)
-            for order in range(orders):
-                planes = np.random.default_rng(order).standard_normal((_SKETCH_SIZE, _CODE_BITS), np.float32)
-                place = (order << _CODE_BITS) + (sketch @ planes > 0) @ (1 << np.arange(_CODE_BITS))
-                yield pa.record_batch({"place": place, "entity": batch["entity"], "sketch": as_vectors(sketch)})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, window // 2):
-                near = batch.slice(start, window)
-                sketch = as_matrix(near["sketch"])
-                left, right = np.triu_indices(near.num_rows, 1)
-                estimates = (sketch @ sketch.T)[left, right]
-                best = np.argsort(estimates)[-n:]
-                names = near["entity"]
-                yield pa.record_batch(
-                    {"a": names.take(left[best]), "b": names.take(right[best]), "estimate": estimates[best]}
-                )
-
-    placed = sketches.select("entity", "cells.bucket", "cells.value").mapInArrow(
-        encode, "place bigint, entity string, sketch array<float>"
-    )
-    tasks = math.ceil(vectors.count * orders / _SKETCHES_PER_TASK)
-    ordered = stage(placed, "sketches").repartitionByRange(tasks, "place", "entity")
-    pairs = ordered.sortWithinPartitions("place", "entity").mapInArrow(
-        compare, "a string, b string, estimate float"
-    )
-    distinct = pairs.groupBy(F.greatest("a", "b").alias("entity"), F.least("a", "b").alias("partner"))
-    return top_n(distinct.agg(F.max("estimate").alias("estimate")), ["estimate", "entity", "partner"], n)
-
-
 @dataclass(frozen=True)
 class SearchWidth:
     """How many terms a document looks up, documents a term lists, and candidates are scored in full."""
@@ -121,9 +48,9 @@ def related_documents(
     """For each document of ``min_terms`` terms or more, a similar one by another author.
 
     Returns the id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
-    weighs most, and a document looks for partners on the lists of its own heaviest terms, so the work
-    is linear in the corpus. The result is audited against an exhaustive search for a sample of
-    documents, and the search widens until it finds ``quality`` of their best possible similarity.
+    weighs most, and a document looks for partners on the lists of its own heaviest terms. The result
+    is audited against an exhaustive search for a sample of documents, and the search widens until it
+    finds ``quality`` of their best possible similarity. At its widest it is itself exhaustive.
     """
     vectors = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors")
     audited, attainable = _exhaustive_sample(vectors)

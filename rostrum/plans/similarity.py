@@ -9,7 +9,8 @@ from rostrum.operators.corpus import drop_incomplete, filter_name_parts, with_er
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
-from rostrum.operators.neighbours import nearly_closest_pairs, related_documents
+from rostrum.operators.neighbours import related_documents
+from rostrum.operators.shortlist import EXACT_UP_TO, nearly_closest_pairs
 from rostrum.operators.similarity import (
     closest_group,
     closest_pairs,
@@ -41,9 +42,11 @@ def member_similarity(
     return pairs
 
 
-def approx_member_similarity(spark: SparkSession, source: Location, *, n: int = 100) -> DataFrame:
+def approx_member_similarity(
+    spark: SparkSession, source: Location, *, n: int = 100, exact_up_to: int = EXACT_UP_TO
+) -> DataFrame:
     """Find nearly the best pairs of like speakers when there are too many members to compare all."""
-    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n))
+    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n, exact_up_to=exact_up_to))
 
 
 def member_nearest_peers(spark: SparkSession, source: Location, *, k: int = 5) -> DataFrame:

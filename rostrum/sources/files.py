@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
+_OWNER_MARKER = "_ROSTRUM"
 
 
 def child(folder: str, *names: str) -> str:
@@ -40,6 +41,16 @@ def data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Take a new or empty folder for output, or one taken before. Other people's files are never replaced."""
+    system, marker = _locate(spark, child(folder, _OWNER_MARKER))
+    if system.exists(marker):
+        return
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} holds files that rostrum did not write; choose a new or empty folder")
+    system.createNewFile(marker)
+
+
 def commit(spark: SparkSession, folder: str, note: str = "") -> None:
     """Mark a folder as completely written, with a short note. Readers ignore it until then."""
     system, marker = _locate(spark, child(folder, _COMMIT_MARKER))

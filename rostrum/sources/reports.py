@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from rostrum.functions.columns import ColumnOrName
-from rostrum.sources.files import child
+from rostrum.sources.files import child, claim
 from rostrum.sources.scratch import scratch_path
 
 TERM_SEPARATOR = ", "
@@ -22,7 +22,8 @@ _LATIN = "avgdezitiklmnxoprsstyfhpoaeiioyoiy"
 class Reports:
     """A job's output folder. Each report has its own subfolder, which a rerun replaces.
 
-    Without a folder, reports go to the shared scratch space and last until the application ends.
+    The folder must be new, empty or the output of an earlier run. Without one, reports go to the shared
+    scratch space and last until the application ends.
     """
 
     mode = "overwrite"
@@ -30,6 +31,7 @@ class Reports:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch_path(spark, "reports")
+        claim(spark, self.folder)
 
     def path(self, name: str) -> str:
         """The subfolder of the named report."""

@@ -44,6 +44,12 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(f"[^{_SPACE}]+", clean(text or "").lower())
 
 
+def matches(term: str, rule: dict) -> bool:
+    """Whether a row of ``stop_rules`` matches the term."""
+    tests = {"exact": str.__eq__, "prefix": str.startswith, "suffix": str.endswith, "substring": str.__contains__}
+    return rule["match_kind"] in tests and tests[rule["match_kind"]](term, rule["fragment"])
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     """A table's rows."""
     return read_folder(Path(folder) / f"{table}.parquet")

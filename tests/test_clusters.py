@@ -140,10 +140,13 @@ def test_cluster_keywords_recover_planted_subjects(spark, planted):
     assert len(rows) == 30 and len(subjects) == len({subject for _, subject in subjects}) == 3
 
 
-def test_cluster_keywords_match_brute_force(spark, planted):
-    tokens = {speech["speech_id"]: speech["tokens"] for speech in plain.usable_speeches(planted)}
+@pytest.mark.parametrize("tables", ["planted", "awkward"])
+def test_cluster_keywords_match_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    tokens = {speech["speech_id"]: speech["tokens"] for speech in plain.usable_speeches(folder)}
+    rules = [rule for rule in plain.read_rows(folder, "stop_rules") if rule["rule_set"] == "keyword"]
     members = defaultdict(dict)
-    for row in clusters.speech_clusters(spark, planted).collect():
+    for row in clusters.speech_clusters(spark, folder).collect():
         members[row.cluster_id][row.speech_id] = row.distance
 
     expected = []
@@ -151,12 +154,12 @@ def test_cluster_keywords_match_brute_force(spark, planted):
         best = {}
         for speech, vector in plain.tfidf({speech: tokens[speech] for speech in distances}).items():
             term = max(vector, key=lambda held: (round(vector[held], 9), held), default="")
-            if term and not term.endswith("0"):
+            if len(term) >= 4 and not any(plain.matches(term, rule) for rule in rules):
                 nomination = (vector[term] / max(distances[speech], 1e-12), speech, vector[term], distances[speech])
                 best[term] = max(nomination, best.get(term, nomination))
         order = sorted(best, key=lambda term: (round(best[term][0], 9), term), reverse=True)[:40]
         expected += [(cluster, len(distances), rank, term, *best[term]) for rank, term in enumerate(order, 1)]
-    assert_same_rows(clusters.corpus_cluster_keywords(spark, planted).collect(), expected)
+    assert_same_rows(clusters.corpus_cluster_keywords(spark, folder).collect(), expected)
 
 
 def test_every_era_is_clustered_even_one_of_a_single_speech(spark, planted):
@@ -169,6 +172,16 @@ def test_every_era_is_clustered_even_one_of_a_single_speech(spark, planted):
     assert all(eras[row.speech_id] == row.year_from for row in rows)
 
 
+def test_chosen_eras_keep_their_speeches_apart(spark, awkward):
+    rows = clusters.era_cluster_keywords(spark, awkward, eras=[-1, 4]).collect()
+    speeches = {speech["speech_id"]: speech for speech in plain.usable_speeches(awkward)}
+    assert {row.year_from for row in rows} == {1984, 2009}
+    for row in rows:
+        assert plain.era_of(speeches[row.speech_id]) == row.year_from
+        assert row.term in speeches[row.speech_id]["tokens"]
+        assert row.score == pytest.approx(row.weight / max(row.distance, 1e-12))
+
+
 def test_lineage_follows_planted_subjects(spark, planted):
     rows = clusters.era_cluster_lineage(spark, planted, k=2).collect()
     assert sorted((row.relation, subject_of(row.keywords or row.next_keywords)) for row in rows) == [

@@ -10,7 +10,8 @@ import pytest
 from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import sample_corpus
 from rostrum.operators.cosine import TermVectors
-from rostrum.operators.neighbours import SearchWidth, nearly_closest_pairs, related_documents
+from rostrum.operators.neighbours import SearchWidth, related_documents
+from rostrum.operators.shortlist import nearly_closest_pairs
 from rostrum.operators.weights import pooled_tfidf, tfidf
 from rostrum.plans import corpus, similarity, usage
 from rostrum.sources.inputs import Inputs
@@ -92,8 +93,9 @@ def test_length_quantiles(spark, folder):
             assert sum(length < value for length in own) <= (quantile + 0.005) * len(own)
 
 
-def test_member_pairs(spark, folder):
-    found = sorted(similarity.approx_member_similarity(spark, folder).collect())
+@pytest.mark.parametrize("exact_up_to", [0, 1000])
+def test_member_pairs(spark, folder, exact_up_to):
+    found = sorted(similarity.approx_member_similarity(spark, folder, exact_up_to=exact_up_to).collect())
     assert_nearly_best_pairs(found, pooled(plain.usable_speeches(folder), lambda row: row["member_name"]), 100)
 
 
@@ -105,7 +107,8 @@ def test_sketches_shortlist_the_best_pairs_among_many_members(spark):
         for number in range(700)
     }
     table = small_table(spark, members.items(), "name string, tokens array<string>")
-    pairs = nearly_closest_pairs(TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name"), n=10, window=32)
+    vectors = TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name")
+    pairs = nearly_closest_pairs(vectors, n=10, window=32, exact_up_to=0)
     assert_nearly_best_pairs(sorted(pairs.select("rank", "entity", "partner", "similarity").collect()), members, 10)
 
 

@@ -58,6 +58,14 @@ def test_shift_lists_put_dropped_terms_before_new_ones(spark, medium, tmp_path):
         assert list(lists.values())[1:] == [", ".join(terms) for terms in (before, after, difference)]
 
 
+def test_a_folder_with_other_files_is_left_alone(spark, small, tmp_path):
+    (tmp_path / "pairs").mkdir()
+    (tmp_path / "pairs" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="new or empty folder"):
+        similarity.member_similarity(spark, small, str(tmp_path))
+    assert (tmp_path / "pairs" / "notes.txt").read_text() == "mine"
+
+
 def test_the_command_line_runs_a_job_with_parameters(spark, small, tmp_path):
     cli.main(["member_similarity", "--input", small, "--output", str(tmp_path), "--set", "n=3"])
     assert len(plain.read_folder(tmp_path / "result")) == len(records_of(tmp_path / "ranking")) == 3

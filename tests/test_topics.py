@@ -13,7 +13,7 @@ from rostrum.plans import corpus, topics
 from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import lines_of
-from tests.support.tables import planted_speeches, subject_of, write_tables
+from tests.support.tables import awkward_tables, planted_speeches, subject_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,14 @@ def test_topic_terms_match_their_file(spark, small, tmp_path):
         assert list(weights) == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
 
 
+def test_a_vocabulary_under_200_terms_is_listed_whole(spark, tmp_path):
+    folder = write_tables(tmp_path, speeches=awkward_tables()["speeches"][:20])
+    rows = topics.topic_terms(spark, folder, k=2, fraction=1).collect()
+    vocabulary = [row.term for row in topics.topic_vocabulary(spark, folder).collect()]
+    assert Counter(row.term for row in rows) == dict.fromkeys(vocabulary, 2)
+    assert sum(row.weight for row in rows) == pytest.approx(2) and not any(row.is_exclusive for row in rows)
+
+
 def test_party_topic_lift_adds_up(spark, awkward):
     rows = topics.party_topic_lift(spark, awkward).collect()
     party = {speech["speech_id"]: speech["political_party"] for speech in plain.usable_speeches(awkward)}
@@ -130,6 +138,12 @@ def test_held_out_labels_never_reach_the_classifier(spark, tmp_path):
     assert len(rows) == 61 and "decoy" not in {row.predicted_party for row in rows}
 
 
+def test_equal_token_lists_get_equal_predictions(spark, awkward):
+    tokens = {speech["speech_id"]: tuple(speech["tokens"]) for speech in plain.usable_speeches(awkward)}
+    guesses = {(tokens[row[0]], row.predicted_party) for row in topics.party_classifier(spark, awkward).collect()}
+    assert len(guesses) == len(dict(guesses)) and dict(guesses)[()] == "blue"
+
+
 def test_the_classifier_takes_hundreds_of_labels(spark):
     rows = [(f"party {number}", [f"word{number}", f"slogan{number}"]) for number in range(150)]
     documents = small_table(spark, rows, "party string, tokens array<string>")
