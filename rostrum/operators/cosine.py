@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import SCORE_SCALE
-from rostrum.operators.matrices import merge_partials, owners, pack, schema_of, unpack
+from rostrum.operators.matrices import merge_partials, owners, pack, schema_of, task_count, unpack
 from rostrum.operators.weights import is_marker
 from rostrum.sources.scratch import stage_measured
 
 BLOCK_VECTORS = 2048
 
-_PIECE_ENTRIES = 1_000_000
+_PIECE_ENTRIES = (50_000, 1_000_000)
 _PIECE = (
     "names array<string>, squares array<double>, terms array<string>, lengths binary, seats binary, weights binary"
 )
@@ -113,10 +113,8 @@ def cosine_similarity(left: TermVectors, right: TermVectors | None, pick: CellPi
 def _tiles(left: TermVectors, right: TermVectors | None) -> DataFrame:
     """One row per scope and pair of blocks: its names, and its dot products and squared norms as ``cells``."""
     sides = (left, right or left)
-    cores = left.table.sparkSession.sparkContext.defaultParallelism
-    for_memory = max(side.entries / side.blocks for side in sides) / _PIECE_ENTRIES
-    # More slices than memory needs keep all cores busy, as long as the pieces are not tiny.
-    slices = max(1, math.ceil(max(for_memory, min(cores / math.prod(side.blocks for side in sides), 20 * for_memory))))
+    pairs, block_entries = math.prod(side.blocks for side in sides), max(side.entries / side.blocks for side in sides)
+    slices = math.ceil(task_count(left.table.sparkSession, pairs * block_entries, *_PIECE_ENTRIES) / pairs)
 
     own, other = F.col("block"), F.col("other")
     if right is None:

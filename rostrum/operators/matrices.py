@@ -1,11 +1,12 @@
 """Passing NumPy arrays between Arrow tasks, and summing them across the cluster."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,14 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
+    """How many tasks should share some work: one per core, as long as each gets from ``least`` to ``most``.
+
+    Every task returns a partial array, so fewer tasks leave less to add up.
+    """
+    return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / least)))
+
+
 def merge_partials(
     partials: DataFrame, keys: Sequence[str], parts: int, dtype: type = np.float64, until: int = 1
 ) -> DataFrame:
@@ -65,15 +74,28 @@ def merge_partials(
     return partials
 
 
-def collect_sum(partials: DataFrame, parts: int, shape: tuple[int, ...], dtype: type) -> np.ndarray:
-    """The sum of equally shaped partial arrays, of which at most ``FAN_IN`` are collected."""
-    cells = merge_partials(partials, [], parts, dtype, until=FAN_IN).toArrow()["cells"]
-    return _sum_cells(cells, dtype).reshape(shape) if len(cells) else np.zeros(shape, dtype)
+def sum_over_batches(
+    frame: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    dtype: type,
+    tasks: int,
+) -> np.ndarray:
+    """The array that results when ``add(array, batch)`` adds every batch of the frame to zeros.
+
+    Each task fills an array of its own. At most ``FAN_IN`` of them are collected, however many there are.
+    """
 
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, dtype)
+        for batch in batches:
+            add(total, batch)
+        part = pa.array([TaskContext.get().partitionId()], pa.int32())
+        yield pa.record_batch({"part": part, "cells": [total.tobytes()]})
 
-def partial_row(part: int, cells: np.ndarray) -> pa.RecordBatch:
-    """A task's partial array, as a row of ``part int, cells binary``."""
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "cells": [cells.tobytes()]})
+    partials = frame.coalesce(tasks).mapInArrow(accumulate, "part int, cells binary")
+    cells = merge_partials(partials, [], tasks, dtype, until=FAN_IN).toArrow()["cells"]
+    return _sum_cells(cells, dtype).reshape(shape) if len(cells) else np.zeros(shape, dtype)
 
 
 def _sum_cells(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""A close partner for every document, in work that is linear in the corpus.
+"""A close partner for every document, from a fixed number of candidates each.
 
 Only the choice of candidates is approximate. Every similarity returned is a true cosine.
 """
@@ -19,17 +19,21 @@ from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import without_marker
 from rostrum.sources.scratch import stage
 
-# The audit compares at most this many documents, with at most this many terms among them.
+# A term lists champions from each of this many random groups of authors, so that the copies of one
+# author's speech cannot crowd everyone else off the list.
+_AUTHOR_GROUPS = 8
+
+# The audit takes this many documents, or fewer once they have this many terms among them.
 _AUDIT_DOCUMENTS = 200
 _AUDIT_TERMS = 50_000
 
 
 @dataclass(frozen=True)
 class SearchWidth:
-    """How many terms a document looks up, documents a term lists, and candidates are scored in full."""
+    """How many terms a document looks up, champions an author group has, and candidates are scored in full."""
 
     probes: int = 16
-    champions: int = 8
+    champions: int = 1
     finalists: int = 6
 
     def doubled(self) -> "SearchWidth":
@@ -56,7 +60,8 @@ def related_documents(
     audited, attainable = _exhaustive_sample(vectors)
     width = width or SearchWidth()
     while True:
-        related = stage(_search(vectors, width), "related")
+        finalists = stage(_finalists(vectors, width), "finalists")
+        related = stage(_best_partners(vectors, finalists), "related")
         found = related.where(F.col("id").isin(audited)).agg(F.sum("similarity")).first()[0] or 0.0
         # The audit works in single precision.
         if found >= min(quality, 0.9999) * attainable:
@@ -79,16 +84,18 @@ def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -
     return measured.select("id", "author", F.col("entries.term").alias("terms"), units)
 
 
-def _search(vectors: DataFrame, width: SearchWidth) -> DataFrame:
-    """Each document's best partner among the finalists from the champion lists."""
+def _finalists(vectors: DataFrame, width: SearchWidth) -> DataFrame:
+    """Each document's most promising partners among the champions of its heaviest terms."""
     entries = F.arrays_zip("terms", "units")
-    postings = vectors.select("id", "author", F.inline(entries).alias("term", "unit"))
-    probes = vectors.select("id", "author", F.inline(F.slice(entries, 1, width.probes)).alias("term", "unit"))
+    group = F.pmod(F.xxhash64("author", F.lit(width.champions)), F.lit(_AUTHOR_GROUPS)).alias("group")
+    postings = vectors.select("id", "author", group, F.inline(entries).alias("term", "unit"))
     lists = (
-        top_n(postings, ["unit", F.xxhash64("id", "term")], width.champions, ["term"])
+        top_n(postings, ["unit", F.xxhash64("id", "term")], width.champions, ["term", "group"])
         .groupBy("term")
         .agg(F.collect_list(F.struct("id", "author", "unit")).alias("champions"))
     )
+
+    probes = vectors.select("id", "author", F.inline(F.slice(entries, 1, width.probes)).alias("term", "unit"))
     met = Lookup.for_facts(lists, ["term"], probes).attach(probes).withColumn("other", F.explode("champions"))
     candidates = (
         met.where(F.col("author") != F.col("other.author"))
@@ -97,9 +104,11 @@ def _search(vectors: DataFrame, width: SearchWidth) -> DataFrame:
         .groupBy("id", "related_id")
         .agg(F.sum("gain").alias("estimate"))
     )
-    finalists = top_n(candidates, ["estimate", "related_id"], width.finalists, ["id"])
-    finalists = stage(finalists.select("id", "related_id"), "finalists")
+    return top_n(candidates, ["estimate", "related_id"], width.finalists, ["id"]).select("id", "related_id")
+
 
+def _best_partners(vectors: DataFrame, finalists: DataFrame) -> DataFrame:
+    """Each document's finalist with the greatest true cosine."""
     partners = vectors.select(F.col("id").alias("related_id"), F.struct("terms", "units").alias("other"))
     paired = Lookup.for_facts(partners, ["related_id"], finalists).attach(finalists).join(vectors, "id")
     cosine = F.least(F.arrow_udf(_sparse_dots, "double")("terms", "units", "other.terms", "other.units"), F.lit(1.0))
@@ -111,6 +120,7 @@ def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_
     """The dot product in each row. One hash lookup per batch is several times faster than Spark's map functions."""
     (mine, my_lengths), (theirs, their_lengths) = unpack(terms), unpack(other_terms)
     row = owners(my_lengths)
+    # Adding the row number keeps a term's code apart from the same term's in other rows.
     match = pc.index_in(pa.array(mine + row), pa.array(theirs + owners(their_lengths))).fill_null(-1).to_numpy()
     shared = match >= 0
     products = unpack(units)[0][shared] * unpack(other_units)[0][match[shared]]

@@ -122,6 +122,14 @@ def test_a_search_that_is_too_narrow_widens(spark, small):
     assert related_share(related.collect(), small) >= 0.8
 
 
+def test_many_copies_by_one_author_do_not_hide_their_partner(spark):
+    words = [f"word{number}" for number in range(20)]
+    rows = [(number, "chair", words) for number in range(500)] + [(500, "kim", [*words, "aside"]), (501, "bo", [])]
+    documents = small_table(spark, rows, "id bigint, name string, tokens array<string>")
+    related = related_documents(tfidf(documents, ["id", "name"], "tokens"), "id", "name", quality=0).collect()
+    assert Counter(row.related_id for row in related)[500] == 500
+
+
 def test_the_sample_is_half_of_every_group(spark, medium):
     records, kept = plain.read_rows(medium, "speeches"), corpus.sample_speeches(spark, medium).collect()
     for column in ("member_name", "political_party", "sitting_date"):

@@ -51,7 +51,7 @@ def ranked(pairs, n: int) -> list[tuple]:
 @pytest.fixture
 def small_pieces(monkeypatch):
     """Cuts even these few vectors into enough slices for a tree of sums."""
-    monkeypatch.setattr(cosine, "_PIECE_ENTRIES", 9)
+    monkeypatch.setattr(cosine, "_PIECE_ENTRIES", (1, 9))
     monkeypatch.setattr(cosine, "_DENSE_TERMS_AT_ONCE", 2)
     monkeypatch.setattr(cosine, "_SPARSE_CELLS_AT_ONCE", 3)
 
