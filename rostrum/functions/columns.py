@@ -1,8 +1,7 @@
 """Small helpers for writing column expressions."""
 
 import json
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 from operator import and_, or_
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -40,9 +39,17 @@ def same(*keys: str) -> WindowSpec:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition holds; false if there are none."""
-    return reduce(or_, list(conditions) or [F.lit(False)])
+    return _balanced(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, or if there are none."""
-    return reduce(and_, list(conditions) or [F.lit(True)])
+    return _balanced(and_, list(conditions) or [F.lit(True)])
+
+
+def _balanced(combine: Callable[[Column, Column], Column], conditions: Sequence[Column]) -> Column:
+    """Combine as a shallow tree. A chain of a thousand conditions would overflow the planner's stack."""
+    middle = len(conditions) // 2
+    if not middle:
+        return conditions[0]
+    return combine(_balanced(combine, conditions[:middle]), _balanced(combine, conditions[middle:]))

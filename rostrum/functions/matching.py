@@ -99,6 +99,10 @@ class Lexicon:
         """All ``(theme, entry)`` pairs."""
         return [(theme, entry) for theme, entries in self.entries.items() for entry in entries]
 
+    def names(self) -> Column:
+        """The array of all themes."""
+        return constant(list(self.entries), "array<string>")
+
     def hits(self, tokens: ColumnOrName, match: ThemeMatch = "prefix") -> Column:
         """For every theme, ``struct<theme, exact_hits, stem_hits>``.
 

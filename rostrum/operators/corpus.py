@@ -22,9 +22,12 @@ from rostrum.schemas import REQUIRED_COLUMNS
 
 
 def spread(scan: DataFrame, key: str = "speech_id") -> DataFrame:
-    """Share out a scan of too few files among all cores, by a unique key. Large scans pass as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    """Share out a scan that would leave cores idle, by a unique key. Large scans pass as they are."""
+    cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores <= tasks < 2 * cores:
+        # Spark cuts a modest input into a split per core, but a few large row groups leave most splits empty.
+        tasks = len(scan.select(F.spark_partition_id()).distinct().collect())
+    return scan if tasks >= 0.75 * cores else scan.repartition(cores, key)
 
 
 def project_corpus(frame: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rostrum.functions.columns import ColumnOrName, as_column, same
 from rostrum.functions.vectors import rounded
@@ -18,7 +19,9 @@ def top_n(frame: DataFrame, order: Sequence[ColumnOrName], n: int, scope: Sequen
     descending = [as_column(key).desc() for key in order]
     if not scope:
         frame = frame.orderBy(*descending).limit(n)
-    position = F.row_number().over(same(*scope).orderBy(*descending))
+    is_text = any(isinstance(frame.schema[key].dataType, StringType) for key in scope)
+    rivals = same(*scope) if is_text else Window.partitionBy(*scope)
+    position = F.row_number().over(rivals.orderBy(*descending))
     return frame.withColumn("rank", position).where(F.col("rank") <= n)
 
 

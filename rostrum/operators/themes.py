@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import bind, constant
+from rostrum.functions.columns import bind
 from rostrum.functions.matching import Lexicon, ThemeMatch, matches_any
 from rostrum.functions.vectors import dominant_topic, rounded
 from rostrum.operators.corpus import with_day
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import tfidf, without_marker
 
-# Stands for all speeches, themed or not, among the themes. Theme names are never null.
-_ALL = "cast(null as string)"
-
 
 def tag_themes(
     speeches: DataFrame, lexicon: Lexicon, tokens: Column, match: ThemeMatch = "exact"
@@ -38,7 +35,7 @@ def theme_counts(
     speeches: DataFrame, lexicon: Lexicon, tokens: Column, keys: Sequence[str], match: ThemeMatch = "exact"
 ) -> DataFrame:
     """``speeches`` per key and ``theme``; under a null theme, all of the key's. Works on streams too."""
-    themes = F.array_append(lexicon.themes(tokens, match), F.expr(_ALL))
+    themes = F.array_append(lexicon.themes(tokens, match), _any_theme())
     tagged = speeches.select(*keys, F.explode(themes).alias("theme"))
     return tagged.groupBy(*keys, "theme").agg(F.count("*").alias("speeches"))
 
@@ -63,35 +60,26 @@ def share_lift(counts: DataFrame, key: str, scope: Sequence[str] = (), subject:
 def cooccurrence(speeches: DataFrame, lexicon: Lexicon, tokens: Column, scope: Sequence[str]) -> DataFrame:
     """For two themes that occur in a scope: the speeches with both, and the ``lift`` over chance."""
     combinations = speeches.groupBy(*scope, lexicon.themes(tokens).alias("themes")).count()
-    # One small matrix per scope, no larger than the lexicon. Place 0 stands for any speech, so cell
-    # (a, 0) counts the speeches with theme a, and cell (0, 0) all speeches.
-    names = constant(list(lexicon.entries), "array<string>")
-    places = F.array_append(F.transform("themes", lambda theme: F.array_position(names, theme)), 0)
-    cells = combinations.withColumn("a", F.explode(places)).withColumn("b", F.explode(places))
-    side = len(lexicon.entries) + 1
-    counts = cells.groupBy(*scope, (F.col("a") * side + F.col("b")).alias("cell")).agg(F.sum("count").alias("n"))
+    # One small matrix per scope, its side no longer than the list of themes. Null stands for any speech,
+    # so cell (a, null) counts the speeches with theme a, and cell (null, null) all speeches.
+    cells = _with_two_of(combinations, F.array_append("themes", _any_theme()))
+    counts = cells.groupBy(*scope, F.array("theme_a", "theme_b").alias("cell")).agg(F.sum("count").alias("n"))
     matrices = counts.groupBy(*scope).agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("n"))
 
-    def count(a: Column | int, b: Column | int) -> Column:
-        return F.col("n")[a * side + b]
+    def count(first: Column, second: Column) -> Column:
+        return F.col("n")[F.array(first, second)]
 
-    a, b = F.col("a"), F.col("b")
-    every_place = constant(list(range(1, side)), "array<int>")
-    pairs = matrices.withColumn("a", F.explode(every_place)).withColumn("b", F.explode(every_place))
+    a, b, anything = F.col("theme_a"), F.col("theme_b"), _any_theme()
     together = F.zeroifnull(count(a, b))
-    return pairs.where((a > b) & count(a, 0).isNotNull() & count(b, 0).isNotNull()).select(
-        *scope,
-        F.element_at(names, a).alias("theme_a"),
-        F.element_at(names, b).alias("theme_b"),
-        together.alias("together"),
-        (together / count(a, 0) * count(0, 0) / count(b, 0)).alias("lift"),
-    )
+    lift = together / count(a, anything) * count(anything, anything) / count(b, anything)
+    pairs = _with_two_of(matrices, lexicon.names()).where((a > b) & lift.isNotNull())
+    return pairs.select(*scope, a, b, together.alias("together"), lift.alias("lift"))
 
 
 def rolling_share(speeches: DataFrame, lexicon: Lexicon, tokens: Column, days: int = 365) -> DataFrame:
     """Each theme's ``share`` of the speeches in the ``days`` that end at each sitting."""
     combinations = with_day(speeches).groupBy("sitting_day", lexicon.themes(tokens).alias("themes")).count()
-    grid = combinations.withColumn("theme", F.explode(constant(list(lexicon.entries), "array<string>")))
+    grid = combinations.withColumn("theme", F.explode(lexicon.names()))
     has_theme = F.array_contains("themes", F.col("theme"))
     daily = grid.groupBy("sitting_day", "theme").agg(
         F.sum(F.when(has_theme, F.col("count")).otherwise(0)).alias("themed"),
@@ -130,3 +118,12 @@ def most_focused(
     candidates = scored.select(doc, F.inline("matches")).where(F.col("similarity") > 0)
     best = top_n(candidates, [rounded("similarity"), doc], n, ["theme"])
     return best.select("theme", "rank", doc, "similarity")
+
+
+def _any_theme() -> Column:
+    """Stands for all speeches, themed or not, among the themes. Theme names are never null."""
+    return F.lit(None).cast("string")
+
+
+def _with_two_of(counts: DataFrame, themes: Column) -> DataFrame:
+    return counts.withColumn("theme_a", F.explode(themes)).withColumn("theme_b", F.explode(themes))

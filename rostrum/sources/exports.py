@@ -79,10 +79,15 @@ def _parsed(line: Column, fields: Column) -> Column:
     fault = F.when(F.array_join(fields, ",") != line, "misplaced or unclosed quote").when(
         F.size(fields) != len(TEXT_COLUMNS), F.format_string("%d fields", F.size(fields))
     )
-    values = F.struct(*(_unquoted(fields[at]) for at in range(len(TEXT_COLUMNS)))).cast(RECORD_SCHEMA)
-    return bind(fault, lambda found: F.struct(found.alias("fault"), F.when(found.isNull(), values).alias("record")))
+    record = F.struct(*(_unquoted(fields[at]) for at in range(len(TEXT_COLUMNS)))).cast(RECORD_SCHEMA)
+    return F.struct(fault.alias("fault"), F.when(fault.isNull(), record).alias("record"))
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z|\\(["\\])', "$1")
-    return bind(F.when(field.startswith('"'), inner).otherwise(field), lambda value: F.when(value != "", value))
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(~field.startswith('"'), field)
+        .when(field.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1"))
+        .otherwise(inner)
+    )

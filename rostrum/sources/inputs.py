@@ -79,7 +79,7 @@ class Inputs:
 
     def speeches(self) -> DataFrame:
         """The usable speeches, in enough partitions to tokenise them on every core."""
-        return spread(drop_incomplete(self.records()))
+        return drop_incomplete(spread(self.records()))
 
     def rows(self, name: str) -> list[tuple[str, ...]]:
         """The distinct, complete rows of one of the analysts' lists, sorted."""

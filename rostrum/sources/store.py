@@ -56,7 +56,7 @@ class StoredFrequencies:
         for version in range(self.counts.next_version(), corpus.states.next_version()):
             arrived = corpus.states.changes(version)
             if version == 0:
-                change = document_frequency(spread(drop_incomplete(arrived)), tokenize("clean_speech"))
+                change = document_frequency(drop_incomplete(spread(arrived)), tokenize("clean_speech"))
             else:
                 replaced = corpus.states.read(version - 1).join(arrived, "speech_id", "left_semi")
                 change = frequency_change(replaced, arrived, tokenize("clean_speech"))

@@ -23,6 +23,15 @@ def planted(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), speeches=planted_speeches(), stop_rules=rules)
 
 
+@pytest.fixture(scope="module")
+def share_a_speech(large):
+    speeches = defaultdict(set)
+    for speech in plain.read_rows(large, "speeches"):
+        for word in (speech["clean_speech"] or "").split():
+            speeches[word].add(speech["speech_id"])
+    return lambda one, other: bool(speeches[one] & speeches[other])
+
+
 def assert_converged(vectors, labels, distances, k: int) -> None:
     """Distances are to the clusters' means, and hardly any vector is nearer to another mean."""
     vectors, labels = np.array(vectors), np.array(labels)
@@ -65,17 +74,18 @@ def test_vectors_depend_on_neither_partitioning_nor_broadcasts(spark, planted, r
     assert sorted(embed_documents(documents, ["id"], words).collect()) == sorted(expected)
 
 
-def test_nearest_words_share_a_speech(spark, large):
+def test_lexicon_neighbours_share_a_speech_with_their_entry(spark, large, share_a_speech):
+    rows = clusters.lexicon_neighbours(spark, large).collect()
+    assert np.mean([share_a_speech(row.entry, row.term) for row in rows]) > 0.8
+
+
+def test_nearest_words_share_a_speech(spark, large, share_a_speech):
     words = clusters.word_embeddings(spark, large).toPandas()
-    speeches = defaultdict(set)
-    for speech in plain.read_rows(large, "speeches"):
-        for word in (speech["clean_speech"] or "").split():
-            speeches[word].add(speech["speech_id"])
     units = np.stack(words.vector)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     common = np.flatnonzero(words.occurrences >= 100)
     nearest = [np.argpartition(units @ units[at], -2)[-2] for at in common]
-    meet = [bool(speeches[words.term[a]] & speeches[words.term[b]]) for a, b in zip(common, nearest, strict=True)]
+    meet = [share_a_speech(words.term[a], words.term[b]) for a, b in zip(common, nearest, strict=True)]
     assert np.mean(meet) > 0.8
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from rostrum.functions.dates import era_start, period_of, sitting_day, sitting_year, time_segment
-from rostrum.functions.matching import StopRules
+from rostrum.functions.matching import StopRules, has_name_parts, matches_any
 from rostrum.functions.text import clean_text, count_terms, normalize_tokens, tokenize
 from rostrum.functions.vectors import dominant_topic, rounded
 from rostrum.sources.inputs import Inputs, Source
@@ -115,6 +115,13 @@ def test_no_rules_stop_nothing(evaluate):
     assert evaluate(StopRules.of().keeps("x"), ["word", "abc"]) == [True, False]
 
 
+def test_long_lists_match_literally(evaluate):
+    groups = [(f"({number})", "kim") for number in range(1000)]
+    texts = ["kim (999)", "kim 999", "bo (5)"]
+    assert evaluate(has_name_parts("x", groups), texts) == [True, False, False]
+    assert evaluate(matches_any("x", "substring", (part for part, _ in groups)), texts) == [True, False, True]
+
+
 def test_greek_stop_rules(evaluate, greek):
     keyword, topic = greek.stop_rules("keyword"), greek.stop_rules("topic")
     assert evaluate(keyword.keeps("x"), ["νομίζω", "ευρώ", "και", "χρέος"]) == [False, False, False, True]

@@ -8,7 +8,8 @@ import pytest
 
 from rostrum.operators.classifier import LabelClassifier
 from rostrum.operators.topics import TopicModel, topic_mixtures
-from rostrum.operators.vocabulary import build_vocabulary, count_vectorize, vocabulary_terms
+from rostrum.operators.vocabulary import build_vocabulary, count_vectorize, number_terms, vocabulary_terms
+from rostrum.operators.weights import term_statistics
 from rostrum.plans import corpus, topics
 from rostrum.sources.small import small_table
 from tests.support import plain
@@ -24,8 +25,10 @@ def planted(tmp_path_factory):
 def test_a_cut_vocabulary_breaks_ties_by_term_and_leaves_vectors_empty(spark):
     rows = [(1, ["b", "a", "a", "c"]), (2, ["a", "d", "c", "b"]), (3, ["e"])]
     documents = small_table(spark, rows, "id int, tokens array<string>")
+    numbered = number_terms(term_statistics(documents, "tokens"), size=2)
+    assert sorted(numbered.collect()) == [(0, "a", 3, 2), (1, "c", 2, 2)]
     vocabulary = build_vocabulary(documents, "tokens", size=2)
-    assert sorted(vocabulary.collect()) == [(0, "a", 3, 2), (1, "c", 2, 2)]
+    assert sorted(vocabulary.collect()) == [(0, "a", 3), (1, "c", 2)]
     vectors = count_vectorize(documents, vocabulary_terms(vocabulary)).collect()
     assert sorted(vectors) == [(1, 4, [0, 1], [2, 1]), (2, 4, [0, 1], [1, 1]), (3, 1, [], [])]
 
