@@ -17,15 +17,15 @@ HEADER = ",".join(TEXT_COLUMNS)
 # or free of commas and quotes.
 _NEXT_FIELD = r'(?s)\G("(?:[^"\\]+|\\.)*+"|[^,"]*+),'
 
-_LINES_PER_PART = 100_000
+_LINES_PER_PART = 20_000
 
 
 def write_export_files(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Restore files from an archive table of ``file_name``, ``line_no`` and ``raw_line``.
+    """Restore files from an archive table of a unique ``line_id``, ``file_name``, ``line_no`` and ``raw_line``.
 
-    Each file becomes a folder ``file_name=<name>`` of parts, so a huge file is written by many tasks.
+    Each file becomes a folder ``file_name=<name>`` of parts, cut by id, so a huge file is written by many tasks.
     """
-    parts = lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+    parts = lines.repartition("file_name", F.floor(F.col("line_id") / _LINES_PER_PART))
     ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "raw_line")
     ordered.write.mode(mode).partitionBy("file_name").text(path)
 

@@ -1,11 +1,12 @@
 """The files that jobs write, and the command line that starts them."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
 from rostrum import cli
-from rostrum.catalog import JOBS
+from rostrum.catalog import JOBS, purpose
 from rostrum.plans import keywords, similarity, themes
 from tests.support import plain
 from tests.support.compare import lines_of
@@ -94,3 +95,8 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_manual_lists_every_job_with_its_purpose():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` | {purpose(name)} |" not in manual] == []
