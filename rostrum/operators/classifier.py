@@ -48,9 +48,7 @@ class LabelClassifier:
         if self.model is None:
             return documents.where(F.lit(False)).withColumn(column, F.lit(None).cast("string"))
         label = constant(self.labels, "array<string>")[F.col("prediction").cast("int")]
-        return self.model.transform(self.hasher.transform(documents)).select(
-            *documents.columns, label.alias(column)
-        )
+        return self.model.transform(self.hasher.transform(documents)).select(*documents.columns, label.alias(column))
 
 
 def accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:

@@ -53,9 +53,7 @@ def in_sample(fraction: float | Column, seed: int, key: str = "speech_id") -> Co
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32 < fraction
 
 
-def sample_corpus(
-    frame: DataFrame, fraction: float = 0.5, seed: int = 1234, key: str = "speech_id"
-) -> DataFrame:
+def sample_corpus(frame: DataFrame, fraction: float = 0.5, seed: int = 1234, key: str = "speech_id") -> DataFrame:
     """A random sample that is the same in every run, whatever the row order or file layout."""
     return frame.where(in_sample(fraction, seed, key))
 
@@ -152,9 +150,7 @@ def document_parts(
     keys, ``part``, the number of ``speeches`` and the ``document``.
     """
     part = (F.col(order) - F.pmod(order, F.lit(span))).alias("part")
-    return frame.groupBy(*keys, part).agg(
-        F.count("*").alias("speeches"), _joined(text, order).alias("document")
-    )
+    return frame.groupBy(*keys, part).agg(F.count("*").alias("speeches"), _joined(text, order).alias("document"))
 
 
 def concat_documents(frame: DataFrame, keys: Sequence[str], text: str, order: str = "speech_id") -> DataFrame:
@@ -163,9 +159,7 @@ def concat_documents(frame: DataFrame, keys: Sequence[str], text: str, order: st
     Spark cannot hold a value over 2 GB. Where a group says more than that, keep the parts.
     """
     parts = document_parts(frame, keys, text, order)
-    return parts.groupBy(*keys).agg(
-        F.sum("speeches").alias("speeches"), _joined("document", "part").alias("document")
-    )
+    return parts.groupBy(*keys).agg(F.sum("speeches").alias("speeches"), _joined("document", "part").alias("document"))
 
 
 def _joined(text: str, order: str) -> Column:

@@ -25,6 +25,7 @@ from rostrum.sources.scratch import stage_measured
 
 BLOCK_VECTORS = 2048
 
+# The least and the most entries that a piece should have.
 _PIECE_ENTRIES = (50_000, 1_000_000)
 _PIECE = (
     "names array<string>, squares array<double>, terms array<string>, lengths binary, seats binary, weights binary"
@@ -73,9 +74,7 @@ class TermVectors:
     blocks: int
 
     @classmethod
-    def of(
-        cls, weights: DataFrame, entity: str, scope: Sequence[str] = (), block_vectors: int = BLOCK_VECTORS
-    ) -> Self:
+    def of(cls, weights: DataFrame, entity: str, scope: Sequence[str] = (), block_vectors: int = BLOCK_VECTORS) -> Self:
         """Stage the weights, which must include their markers."""
         table, measured = stage_measured(weights, "vectors", count=F.count_if(is_marker()), entries=F.count("*"))
         most = measured["count"]

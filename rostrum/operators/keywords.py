@@ -57,9 +57,7 @@ def keyword_overlap(keywords: DataFrame, entity: str, time: str = "sitting_year"
     An entity's lists are bounded by the list length times the years, whatever the corpus size, so the
     matrix is laid out from a single row.
     """
-    lists = keywords.groupBy(entity, time).agg(
-        F.collect_list(F.when(~is_marker(), F.col("term"))).alias("terms")
-    )
+    lists = keywords.groupBy(entity, time).agg(F.collect_list(F.when(~is_marker(), F.col("term"))).alias("terms"))
     careers = lists.groupBy(entity).agg(F.collect_list(F.struct(time, "terms")).alias("years"))
     cells = careers.withColumn("a", F.explode("years")).withColumn("b", F.explode("years"))
     return cells.select(

@@ -9,9 +9,7 @@ from rostrum.functions.vectors import difference, dot, norm, weighted_vector_mea
 _FIELDS = ("cluster_id", "cluster_size", "direction", "keywords")
 
 
-def link_clusters(
-    clusters: DataFrame, size: int, width: int = ERA_YEARS, min_similarity: float = 0.5
-) -> DataFrame:
+def link_clusters(clusters: DataFrame, size: int, width: int = ERA_YEARS, min_similarity: float = 0.5) -> DataFrame:
     """Link the clusters of consecutive eras whose centres point the same way.
 
     ``clusters`` has a few rows per era: ``year_from``, ``cluster_id``, ``cluster_size``, a ``centre`` in a

@@ -1,6 +1,6 @@
 """Who talks about the lexicon's themes, how much, and when.
 
-Each operator reads the corpus once and reduces it to counts before any shuffle. Windows and joins see
+For shares and trends the corpus is read once and reduced to counts before any shuffle. Their windows see
 only those counts.
 """
 
@@ -17,9 +17,7 @@ from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import tfidf, without_marker
 
 
-def tag_themes(
-    speeches: DataFrame, lexicon: Lexicon, tokens: Column, match: ThemeMatch = "exact"
-) -> DataFrame:
+def tag_themes(speeches: DataFrame, lexicon: Lexicon, tokens: Column, match: ThemeMatch = "exact") -> DataFrame:
     """One row per speech and ``theme`` that it has."""
     return speeches.withColumn("theme", F.explode(lexicon.themes(tokens, match)))
 
@@ -112,9 +110,7 @@ def most_focused(
         return F.struct(F.lit(theme), cosine)
 
     matches = F.array(*(match(theme, entries) for theme, entries in lexicon.entries.items()))
-    scored = weights.groupBy(doc).agg(
-        matches.cast("array<struct<theme: string, similarity: double>>").alias("matches")
-    )
+    scored = weights.groupBy(doc).agg(matches.cast("array<struct<theme: string, similarity: double>>").alias("matches"))
     candidates = scored.select(doc, F.inline("matches")).where(F.col("similarity") > 0)
     best = top_n(candidates, [rounded("similarity"), doc], n, ["theme"])
     return best.select("theme", "rank", doc, "similarity")

@@ -20,13 +20,9 @@ from rostrum.sources.small import small_table
 _HLL_BITS = 14
 
 
-def period_shift(
-    speeches: DataFrame, tokens: Column, rules: StopRules, periods: Periods = CRISIS_PERIODS
-) -> DataFrame:
+def period_shift(speeches: DataFrame, tokens: Column, rules: StopRules, periods: Periods = CRISIS_PERIODS) -> DataFrame:
     """For every term, the speeches that hold it ``before`` and ``after``, and the smoothed ``lift``."""
-    held = label_periods(speeches, periods).select(
-        "period", F.explode(marked(F.array_distinct(tokens))).alias("term")
-    )
+    held = label_periods(speeches, periods).select("period", F.explode(marked(F.array_distinct(tokens))).alias("term"))
     counts = held.groupBy("term").agg(
         F.count_if(F.col("period") == "before").alias("speeches_before"),
         F.count_if(F.col("period") == "after").alias("speeches_after"),
@@ -87,9 +83,7 @@ def vocabulary_sizes(speeches: DataFrame, group: str, part: str, tokens: Column)
     )
 
 
-def frequent_terms(
-    speeches: DataFrame, scope: Sequence[str], tokens: Column, support: float = 0.002
-) -> DataFrame:
+def frequent_terms(speeches: DataFrame, scope: Sequence[str], tokens: Column, support: float = 0.002) -> DataFrame:
     """The terms that make up at least ``support`` of a scope's tokens, from a fixed-size sketch.
 
     For any row order, ``occurrences`` is off by less than a quarter of ``support`` times the exact

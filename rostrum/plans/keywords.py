@@ -46,9 +46,7 @@ def keyword_streaks(spark: SparkSession, source: Location, *, n: int = 50) -> Da
     return consecutive_years(member_yearly_keywords(spark, source, n=n), "member_name")
 
 
-def member_keyword_drift(
-    spark: SparkSession, source: Location, output: str | None = None, *, n: int = 50
-) -> DataFrame:
+def member_keyword_drift(spark: SparkSession, source: Location, output: str | None = None, *, n: int = 50) -> DataFrame:
     """Show how each member's keywords change over a career, as a year-by-year overlap matrix.
 
     Writes the table ``cells`` and, under ``matrices``, one file of grey levels per member.

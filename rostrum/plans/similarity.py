@@ -26,9 +26,7 @@ from rostrum.sources.scratch import stage
 from rostrum.sources.small import small_table
 
 
-def member_similarity(
-    spark: SparkSession, source: Location, output: str | None = None, *, n: int = 100
-) -> DataFrame:
+def member_similarity(spark: SparkSession, source: Location, output: str | None = None, *, n: int = 100) -> DataFrame:
     """List the pairs of members who speak most alike.
 
     Writes the table ``pairs``, the same in rank order to ``ranking``, and the number of members

@@ -77,9 +77,7 @@ def yearly_theme_lift_by_stem(spark: SparkSession, source: Location) -> DataFram
     )
 
 
-def theme_leading_members(
-    spark: SparkSession, source: Location, *, n: int = 20, min_speeches: int = 3
-) -> DataFrame:
+def theme_leading_members(spark: SparkSession, source: Location, *, n: int = 20, min_speeches: int = 3) -> DataFrame:
     """List the members who devote the greatest part of their speeches to each theme."""
     inputs = Inputs(spark, source)
     counts = theme_counts(inputs.speeches(), inputs.lexicon(), tokenize("speech"), ["member_name"])

@@ -82,9 +82,7 @@ class KeyedTable(VersionedTable):
     Every so often the changes are folded into a snapshot, to keep reads short.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY):
         super().__init__(spark, path, schema)
         self.keys, self.fold_every = list(keys), fold_every
 

@@ -18,9 +18,7 @@ class ThemeLift(BatchwiseJob):
         super().__init__(spark, folder)
         self.lexicon = lexicon
         keys = "theme string, political_party string"
-        self.counts = CounterTable(
-            spark, self.path("counts"), f"{keys}, speeches bigint", ["theme", "political_party"]
-        )
+        self.counts = CounterTable(spark, self.path("counts"), f"{keys}, speeches bigint", ["theme", "political_party"])
         self.report = ReportTable(
             spark, self.path("report"), f"{keys}, participation double, baseline double, scaled_participation double"
         )
@@ -50,9 +48,7 @@ class SittingThemes(BatchwiseJob):
         tagged = tag_themes(with_day(drop_incomplete(batch)), self.lexicon, tokenize("speech"))
         self.speakers.upsert(tagged.groupBy(self.speakers.keys).agg(F.count("*").alias("speeches")), batch_id)
         touched = self.speakers.read(batch_id).join(self.speakers.changes(batch_id), self.trend.keys, "left_semi")
-        days = touched.groupBy(self.trend.keys).agg(
-            F.sum("speeches").alias("speeches"), F.count("*").alias("members")
-        )
+        days = touched.groupBy(self.trend.keys).agg(F.sum("speeches").alias("speeches"), F.count("*").alias("members"))
         self.trend.upsert(days, batch_id)
 
     def result(self) -> DataFrame:
