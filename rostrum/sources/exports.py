@@ -33,7 +33,8 @@ def write_export_files(lines: DataFrame, path: str, mode: str = "errorifexists")
 def read_export_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``file_name`` and ``raw_line`` of every line in a folder; a stream if ``files_per_batch`` is set.
 
-    The folder holds either plain files or the output of :func:`write_export_files`.
+    The folder holds either plain files or the output of :func:`write_export_files`. A byte-order mark at
+    the start of a file is not part of its first line.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.read
     if any(name.startswith("file_name=") for name in list_names(spark, folder)):
