@@ -1,23 +1,17 @@
-"""Components and PageRank of a nearest-neighbour graph.
+"""Components and PageRank of a graph, as iterations of joins and aggregations.
 
-Both work in passes over blocks of bounded size. A task settles all that can be settled inside its
-block, so a small graph needs one pass. Every pass is staged, which keeps the lineage short.
+Passes are staged in the shared folder, which cuts their lineage, and each frees the one before it.
+A node with very many links is only ever aggregated, or joined to one staged row, so Spark can
+pre-aggregate or split it.
 """
 
-import itertools
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.operators.lookup import Lookup
-from rostrum.operators.matrices import owners, unpack
-from rostrum.sources.scratch import stage, stage_measured
+from rostrum.sources.scratch import Relay
 
-BLOCK_ROWS = 200_000
+PASSES_PER_CHECKPOINT = 8
 
 
 def mutual_links(edges: DataFrame) -> DataFrame:
@@ -26,116 +20,76 @@ def mutual_links(edges: DataFrame) -> DataFrame:
     return edges.select(*ends).groupBy("source", "target").count().where(F.col("count") == 2).drop("count")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For each ``node``, the least node of its ``component`` and the component's ``size``.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``node``, the least node of its ``component`` and the component's ``size``."""
+    labelled = nodes.join(component_labels(links), "node", "left")
+    labelled = labelled.select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
+    return Lookup.of(sizes, ["component"], "size").attach(labelled).select("node", "component", "size")
+
 
-    Each pass merges linked nodes under a randomly chosen one and keeps only the links between the
-    merged groups, so even a long chain is gone after a logarithmic number of passes.
+def component_labels(links: DataFrame) -> DataFrame:
+    """For each ``node`` that links ``(source, target)`` tie to another, the least node of its ``component``.
+
+    Large-star and small-star steps (Kiveris et al., 2014) rewire the links until every component is a
+    star around its least node. They never add links, and a chain needs a logarithmic number of them.
     """
-    groups = nodes.select("node", F.col("node").alias("label"))
-    for attempt in itertools.count():
-        links, measured = stage_measured(links, "links", rows=F.count("*"))
-        if not measured["rows"]:
-            break
-        labels = _merge_linked(links, math.ceil(measured["rows"] / block_rows), attempt)
-        groups = stage(_relabel(groups, "label", labels), "components")
-        links = _relabel(_relabel(links, "source", labels), "target", labels)
-        links = links.where(F.col("source") != F.col("target")).distinct()
-
-    summary = groups.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return Lookup.of(summary, ["label"], "size").attach(groups).select("node", "component", "size")
-
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+    spark = links.sparkSession
+    link_relay, node_relay = Relay(spark, "links"), Relay(spark, "nodes")
+    links = links.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
+    is_unsettled = (F.col("component") < F.col("node")) & (F.col("degree") > 1)
+    while True:
+        links, _ = link_relay.advance(links.where(F.col("high") != F.col("low")).distinct())
+        ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+        nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
+        nodes, measured = node_relay.advance(nodes, unsettled=F.count_if(is_unsettled))
+        if not measured["unsettled"]:
+            return nodes.drop("degree")
+        links = _small_star(_large_star(links, nodes))
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each ``node``'s ``centrality`` under edges ``(source, target, weight)`` of bounded out-degree.
 
     Random jumps and nodes without edges spread evenly over all nodes. That makes PageRank the
-    normalised solution of ``mass = 1 + damping * inflow``, which each block solves for its own nodes
-    given the last pass's inflow from the other blocks.
+    normalised ``mass`` that arrives when every node starts with one unit and passes on the damped part
+    of whatever it receives. It stops when what is still ``moving`` can add at most ``tolerance`` of the total.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.collect_list(F.struct("target", "weight")).alias("edges"), F.sum("weight").alias("total")
     )
-    shares = F.transform("edges.weight", lambda weight: damping * weight / F.col("total"))
     graph = nodes.join(outgoing, "node", "left").select(
-        "node",
-        F.coalesce("edges.target", F.array()).alias("targets"),
-        F.coalesce(shares, F.array()).alias("shares"),
-        F.lit(1.0).alias("mass"),
+        "node", "edges", "total", F.lit(1.0).alias("mass"), F.lit(1.0).alias("moving")
     )
-    graph, measured = stage_measured(graph, "graph", rows=F.count("*"))
-    blocks = max(1, math.ceil(measured["rows"] / block_rows))
-
-    def block_of(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    def settle(block: pa.Table) -> pa.Table:
-        return _settle_mass(block, tolerance)
-
-    schema = "node string, targets array<string>, shares array<double>, mass double, change double"
+    relay = Relay(nodes.sparkSession, "ranks")
     while True:
-        flows = graph.select("node", "mass", F.inline(F.arrays_zip("targets", "shares")).alias("to", "share"))
-        inflow = (
-            flows.where(block_of("node") != block_of("to"))
-            .groupBy(F.col("to").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("inflow"))
-        )
-        fed = graph.join(inflow, "node", "left").fillna({"inflow": 0.0})
-        settled = fed.groupBy(block_of("node")).applyInArrow(settle, schema)
-        graph, sums = stage_measured(settled, "graph", mass=F.sum("mass"), change=F.sum("change"))
-        if blocks == 1 or sums["change"] <= tolerance * sums["mass"]:
+        graph, sums = relay.advance(graph, mass=F.sum("mass"), moving=F.sum("moving"))
+        if sums["moving"] * damping / (1 - damping) <= tolerance * sums["mass"]:
             return graph.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
+        for _ in range(PASSES_PER_CHECKPOINT):
+            graph = _pass_on(graph, damping)
 
 
-def _merge_linked(links: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """A ``new`` label for each ``old`` one that has links. Labels that merge are connected."""
-    drawn = links.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
-    by_block = drawn.groupBy(F.pmod(F.xxhash64("source", "target"), F.lit(blocks)))
-    roots = by_block.applyInArrow(_local_roots, "old string, new string, draw bigint")
-    return stage(roots.groupBy("old").agg(F.min_by("new", "draw").alias("new")), "labels")
-
-
-def _local_roots(links: pa.Table) -> pa.Table:
-    """Union-find over one block's links; a component's root is its node with the lowest draw."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Tie each node's greater neighbours to the least node of its neighbourhood."""
+    least = nodes.select(F.col("node").alias("low"), "component")
+    return links.join(least, "low").select("high", F.col("component").alias("low"))
 
-    for link in links.to_pylist():
-        low, high = sorted(root((link[f"{end}_draw"], link[end])) for end in ("source", "target"))
-        parent[high] = low
-    draws, roots = zip(*map(root, parent), strict=True)
-    return pa.table({"old": [name for _, name in parent], "new": roots, "draw": draws})
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    return links.join(least, "high").select(F.explode(F.array("high", "low")), "least").toDF("high", "low")
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Both sides are plain tables, so adaptive execution splits the partition of a giant component."""
-    joined = frame.join(labels, F.col(column) == F.col("old"), "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
-
-def _settle_mass(block: pa.Table, tolerance: float) -> pa.Table:
-    """Iterate the flow along a block's inner edges until its nodes' mass stands still."""
-    share, degrees = unpack(block["shares"])
-    target = pc.index_in(pc.list_flatten(block["targets"]), block["node"]).fill_null(-1).to_numpy()
-    inner = target >= 0
-    source, target, share = owners(degrees)[inner], target[inner], share[inner]
-
-    supply = 1 + block["inflow"].to_numpy()
-    mass = start = block["mass"].to_numpy()
-    while True:
-        previous, mass = mass, supply + np.bincount(target, mass[source] * share, len(mass))
-        if np.abs(mass - previous).sum() <= tolerance / 10 * mass.sum():
-            break
-    kept = {name: block[name] for name in ("node", "targets", "shares")}
-    return pa.table(kept | {"mass": mass, "change": np.abs(mass - start)})
+def _pass_on(graph: DataFrame, damping: float) -> DataFrame:
+    """One pass, in one shuffle: each node sends its own row to itself and a share to each target."""
+    sent = graph.select("*", F.explode(F.array_append(F.coalesce("edges", F.array()), None)).alias("edge"))
+    stays = F.col("edge").isNull()
+    received = F.coalesce(F.sum(damping * F.col("moving") * F.col("edge.weight") / F.col("total")), F.lit(0.0))
+    return sent.groupBy(F.coalesce("edge.target", "node").alias("node")).agg(
+        F.first(F.when(stays, F.col("edges")), ignorenulls=True).alias("edges"),
+        F.sum(F.when(stays, F.col("total"))).alias("total"),
+        (F.sum(F.when(stays, F.col("mass"))) + received).alias("mass"),
+        received.alias("moving"),
+    )

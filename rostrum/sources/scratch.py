@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rostrum.sources.files import TemporaryFolder, child
 
@@ -30,12 +31,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
     """Free whatever this thread stages inside the block when it ends. Write or collect results before that."""
-    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
-        token = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(token)
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder, _staging_in(folder):
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,6 +62,34 @@ def stage_measured(frame: DataFrame, label: str, **measures: Column) -> tuple[Da
     return staged, {name: values.get(name) or 0 for name in measures}
 
 
+class Relay:
+    """The table of an iteration. Once a pass is safely written, the table of the pass before is freed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._parent = scratch_path(spark, label)
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """:func:`stage_measured` for the next pass, which may read the table that it replaces."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        with _staging_in(folder):
+            staged = stage_measured(frame, self._label, rows=F.count("*"), **measures)
+        if self._folder:
+            self._folder.close()
+        self._folder = folder
+        return staged
+
+
+@contextmanager
+def _staging_in(folder: TemporaryFolder) -> Iterator[None]:
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+
+
 def _run_folder(spark: SparkSession) -> TemporaryFolder:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _run_folders_lock:

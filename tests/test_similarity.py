@@ -90,13 +90,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain, star = [f"c{number:03}" for number in range(200)], [f"s{number:03}" for number in range(100)]
     links = [*zip(chain[1:], chain, strict=False), *((star[-1], leaf) for leaf in star[:-1])]
     nodes = small_table(spark, [(node,) for node in [*chain, *star, "alone"]], "node string")
-    found = connected_components(nodes, small_table(spark, links, "source string, target string"), block_rows=40)
+    found = connected_components(nodes, small_table(spark, links, "source string, target string"))
     expected = [*((node, "c000", 200) for node in chain), *((node, "s000", 100) for node in star)]
     assert_same_rows(found.collect(), [*expected, ("alone", "alone", 1)])
 
 
-@pytest.mark.parametrize(("block_rows", "damping"), [(1000, 0.85), (15, 0.2)])
-def test_pagerank_solves_its_equations(spark, block_rows, damping):
+@pytest.mark.parametrize("damping", [0.85, 0.2])
+def test_pagerank_solves_its_equations(spark, damping):
     dice, size = random.Random(8), 30
     edges = [(a, b, dice.random() + 0.1) for a in range(size - 4) for b in dice.sample(range(size), 3) if a != b]
     moves = np.zeros((size, size))
@@ -109,5 +109,5 @@ def test_pagerank_solves_its_equations(spark, block_rows, damping):
     nodes = small_table(spark, [(str(node),) for node in range(size)], "node string")
     named = [(str(source), str(target), weight) for source, target, weight in edges]
     graph = small_table(spark, named, "source string, target string, weight double")
-    found = dict(pagerank(nodes, graph, damping, tolerance=1e-7, block_rows=block_rows).collect())
+    found = dict(pagerank(nodes, graph, damping, tolerance=1e-7).collect())
     assert [found[str(node)] for node in range(size)] == pytest.approx(expected, abs=1e-7)
