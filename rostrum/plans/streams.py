@@ -1,7 +1,7 @@
 """Jobs that read their table as a stream and keep a stored result current.
 
-Each processes the files that have arrived, in several batches, and returns the result so far. Run on the
-same ``output`` again, it resumes where it stopped and takes in only what is new.
+Each processes the files that have arrived, at most ``batch_files`` at a time, and returns the result so far.
+Run on the same ``output`` again, it resumes where it stopped and takes in only what is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,49 +14,67 @@ from rostrum.sources.reports import Reports
 from rostrum.streaming.base import StreamJob
 from rostrum.streaming.corrections import CorrectionLog
 from rostrum.streaming.exports import ExportIngest
-from rostrum.streaming.replay import files_per_batch, replay_table
+from rostrum.streaming.replay import BATCH_FILES, count_files, files_per_batch, replay_table
 from rostrum.streaming.terms import PartyKeywords, TermStatistics
 from rostrum.streaming.themes import SittingThemes, ThemeLift
 from rostrum.streaming.topics import TopicScoring
 
 
-def stream_load_exports(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_load_exports(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Ingest CSV export files as they arrive, validating every line and keeping a tally per file."""
     job = ExportIngest(spark, Reports(spark, output).folder)
     folder = Inputs(spark, source).export_folder(job.path("arrivals"))
-    files = len(read_export_lines(spark, folder).inputFiles())
-    return job.catch_up(read_export_lines(spark, folder, files_per_batch(files)))
+    files = count_files(spark, folder, batch_files)
+    return job.catch_up(read_export_lines(spark, folder, files_per_batch(files, batch_files)))
 
 
-def stream_theme_lift(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_theme_lift(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep the parties' theme shares and lifts current as speeches arrive."""
     inputs = Inputs(spark, source)
-    return _catch_up(ThemeLift(spark, Reports(spark, output).folder, inputs.lexicon()), inputs.corpus_path())
+    job = ThemeLift(spark, Reports(spark, output).folder, inputs.lexicon())
+    return _catch_up(job, inputs.corpus_path(), batch_files)
 
 
-def stream_sitting_themes(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_sitting_themes(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep each sitting's theme counts current as speeches arrive, including those filed years late."""
     inputs = Inputs(spark, source)
-    return _catch_up(SittingThemes(spark, Reports(spark, output).folder, inputs.lexicon()), inputs.corpus_path())
+    job = SittingThemes(spark, Reports(spark, output).folder, inputs.lexicon())
+    return _catch_up(job, inputs.corpus_path(), batch_files)
 
 
-def stream_term_statistics(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_term_statistics(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Maintain the corpus vocabulary and its inverse document frequencies as speeches arrive."""
-    return _catch_up(TermStatistics(spark, Reports(spark, output).folder), Inputs(spark, source).corpus_path())
+    job = TermStatistics(spark, Reports(spark, output).folder)
+    return _catch_up(job, Inputs(spark, source).corpus_path(), batch_files)
 
 
-def stream_party_keywords(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_party_keywords(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep each party's most distinctive terms current as speeches arrive."""
-    return _catch_up(PartyKeywords(spark, Reports(spark, output).folder), Inputs(spark, source).corpus_path())
+    job = PartyKeywords(spark, Reports(spark, output).folder)
+    return _catch_up(job, Inputs(spark, source).corpus_path(), batch_files)
 
 
-def stream_corrections(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_corrections(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep the latest state of every corrected speech as changes arrive late, twice or out of order."""
     job = CorrectionLog(spark, Reports(spark, output).folder)
-    return _catch_up(job, Inputs(spark, source).path("speech_corrections"))
+    return _catch_up(job, Inputs(spark, source).path("speech_corrections"), batch_files)
 
 
-def stream_topic_scoring(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+def stream_topic_scoring(
+    spark: SparkSession, source: Location, output: str | None = None, *, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Label arriving speeches with topics. The first run fits and saves the ``model``; later ones reuse it."""
     inputs, reports = Inputs(spark, source), Reports(spark, output)
     rules = inputs.stop_rules("topic")
@@ -65,8 +83,9 @@ def stream_topic_scoring(spark: SparkSession, source: Location, output: str | No
         fit_topics(TrainingSet.of(topic_documents(inputs.speeches(), rules))).save(spark, path, mode)
 
     write_once(spark, reports.path("model"), train)
-    return _catch_up(TopicScoring(spark, reports.folder, reports.path("model"), rules), inputs.corpus_path())
+    job = TopicScoring(spark, reports.folder, reports.path("model"), rules)
+    return _catch_up(job, inputs.corpus_path(), batch_files)
 
 
-def _catch_up(job: StreamJob, table: str) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, table, job.path("arrivals")))
+def _catch_up(job: StreamJob, table: str, batch_files: int) -> DataFrame:
+    return job.catch_up(replay_table(job.spark, table, job.path("arrivals"), batch_files))

@@ -38,7 +38,7 @@ class CorpusStore:
         """Apply the valid corrections as one new version and quarantine the others."""
         self.quarantine.upsert(invalid_corrections(corrections), self.quarantine.next_version())
         winners = winning_states(valid_corrections(corrections))
-        self.states.upsert(newer_states(winners, self.states.read()), self.states.next_version())
+        self.states.upsert(newer_states(winners, self.states.read_for(corrections)), self.states.next_version())
 
     def speeches(self, as_of: int | None = None) -> DataFrame:
         """The speeches that stand, each with the ``correction_id`` that last replaced it, if any."""
@@ -58,6 +58,6 @@ class StoredFrequencies:
             if version == 0:
                 change = document_frequency(drop_incomplete(spread(arrived)), tokenize("clean_speech"))
             else:
-                replaced = corpus.states.read(version - 1).join(arrived, "speech_id", "left_semi")
+                replaced = corpus.states.read_for(arrived, version - 1)
                 change = frequency_change(replaced, arrived, tokenize("clean_speech"))
             self.counts.upsert(change, version)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostrum.operators.corpus import union_segments
+from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
 from rostrum.sources.files import child, is_committed, list_names, write_once
 from rostrum.sources.small import small_table
@@ -34,7 +35,9 @@ class VersionedTable(ABC):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those just after an earlier version."""
-        layers = [self._scan(*layer) for layer in self._layers(as_of)]
+        return self._merged([self._scan(*layer) for layer in self._layers(as_of)])
+
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) > 1:
             return self._combine(layers).select(self.schema.names)
         return layers[0] if layers else small_table(self.spark, [], self.schema)
@@ -92,6 +95,16 @@ class KeyedTable(VersionedTable):
         if len(self._layers(version)) > self.fold_every:
             self._write(self.read(version), version, _SNAPSHOT)
 
+    def read_for(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """:meth:`read`, for only the keys that some rows have.
+
+        Each layer is cut down to those keys before the layers are merged. As long as the keys fit the
+        broadcast budget, the rest of the table is scanned but never shuffled.
+        """
+        wanted = Lookup.of(rows.groupBy(self.keys).count(), self.keys, "count")
+        keys = wanted.table.hint("broadcast" if wanted.fits else "merge")
+        return self._merged([self._scan(*layer).join(keys, self.keys, "left_semi") for layer in self._layers(as_of)])
+
     def changes(self, version: int) -> DataFrame:
         """The rows that one version brought."""
         return self._scan(version, _CHANGES)

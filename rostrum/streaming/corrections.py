@@ -24,7 +24,7 @@ class CorrectionLog(BatchwiseJob):
         valid = valid_corrections(batch)
         self.quarantine.upsert(invalid_corrections(batch), batch_id)
         self.received.upsert(valid.select("correction_id", "speech_id").distinct(), batch_id)
-        self.winners.upsert(newer_states(winning_states(valid), self.winners.read(batch_id - 1)), batch_id)
+        self.winners.upsert(newer_states(winning_states(valid), self.winners.read_for(valid, batch_id - 1)), batch_id)
 
     def result(self) -> DataFrame:
         revisions = self.received.read().groupBy("speech_id").agg(F.count("*").alias("revisions"))

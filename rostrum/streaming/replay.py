@@ -1,30 +1,39 @@
 """Reading a stored table as a stream, to backfill a streaming job with the records so far."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.sources.files import child, exists, write_once
+from rostrum.sources.files import child, data_file_names, exists, write_once
+
+# The most files in one micro-batch, and the fewest micro-batches that a backlog is divided into.
+BATCH_FILES = 256
+MIN_BATCHES = 3
+
 
-BATCHES = 3
+def count_files(spark: SparkSession, path: str, batch_files: int) -> int:
+    """The number of files at a path, counted only as far as it matters to :func:`files_per_batch`."""
+    return sum(1 for _ in islice(data_file_names(spark, path), MIN_BATCHES * batch_files))
 
 
-def files_per_batch(files: int, batches: int = BATCHES) -> int:
-    """A batch size that divides the files into the given number of batches, or a few more."""
-    return max(1, files // batches)
+def files_per_batch(files: int, batch_files: int) -> int:
+    """The trigger size for a backlog of so many files."""
+    return max(1, min(batch_files, files // MIN_BATCHES))
 
 
-def replay_table(spark: SparkSession, path: str, spare_folder: str, batches: int = BATCHES) -> DataFrame:
-    """A stream of a Parquet table's rows in several batches.
+def replay_table(spark: SparkSession, path: str, spare_folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
+    """A stream of a Parquet table's rows in several batches of at most ``batch_files`` files.
 
     A table of many files is streamed in place. If it starts with too few, each of its files is split up
     in ``spare_folder``, once. Either way a restart meets the same files again, and any new ones.
     """
-    table = spark.read.parquet(path)
-    files, parts = table.inputFiles(), 1
-    if len(files) < batches or exists(spark, spare_folder):
-        path, parts = child(spare_folder, "*"), batches * spark.sparkContext.defaultParallelism
-        for name in {file.rsplit("/", 1)[-1] for file in files}:
+    table, files = spark.read.parquet(path), count_files(spark, path, batch_files)
+    if files < MIN_BATCHES or exists(spark, spare_folder):
+        parts = MIN_BATCHES * spark.sparkContext.defaultParallelism
+        for (name,) in table.select("_metadata.file_name").distinct().toLocalIterator():
             rows = table.where(F.col("_metadata.file_name") == name)
             write_once(spark, child(spare_folder, name), rows.repartition(parts).write.parquet)
+        path, files = child(spare_folder, "*"), files * parts
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(len(files) * parts, batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch(files, batch_files)).parquet(path)
