@@ -20,14 +20,15 @@ from rostrum.functions.dates import (
 from rostrum.functions.matching import has_name_parts, matches_any
 from rostrum.schemas import REQUIRED_COLUMNS
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def spread(scan: DataFrame, key: str = "speech_id") -> DataFrame:
-    """Share out a scan that would leave cores idle, by a unique key. Large scans pass as they are."""
-    cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if cores <= tasks < 2 * cores:
-        # Spark cuts a modest input into a split per core, but a few large row groups leave most splits empty.
-        tasks = len(scan.select(F.spark_partition_id()).distinct().collect())
-    return scan if tasks >= 0.75 * cores else scan.repartition(cores, key)
+    """Share out, by a unique key, a scan whose files are too small to be sure of a row group for every core."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan if file_bytes >= cores * _ROW_GROUP_BYTES else scan.repartition(cores, key)
 
 
 def project_corpus(frame: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -10,8 +10,10 @@ from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.matching import StopRules
 from rostrum.functions.vectors import idf
 from rostrum.operators.corpus import label_periods, with_year
+from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n, top_terms
-from rostrum.operators.weights import is_marker, peak_counts, pooled_tfidf, scope_sizes, tfidf, without_marker
+from rostrum.operators.weights import is_marker, peak_counts, pooled_tfidf, tfidf, without_marker
+from rostrum.sources.scratch import stage
 
 # A document at its cluster's very centre gets a huge score rather than an infinite one.
 MIN_DISTANCE = 1e-12
@@ -29,7 +31,9 @@ def best_term_score(terms: DataFrame, scope: Sequence[str], order: Sequence[str]
 
 def entity_keywords(speeches: DataFrame, entity: str, tokens: Column, n: int = 40) -> DataFrame:
     """The terms that stand out most in any one of an entity's speeches, against its other speeches."""
-    peaks = scope_sizes(speeches, [entity]).attach(without_marker(peak_counts(speeches, [entity], tokens)))
+    peaks = stage(peak_counts(speeches, [entity], tokens), "peak-counts")
+    sizes = peaks.where(is_marker()).select(entity, F.col("doc_freq").alias("documents"))
+    peaks = Lookup.of(sizes, [entity], "documents").attach(without_marker(peaks))
     weights = peaks.withColumn("weight", F.col("tf") * idf("documents", "doc_freq"))
     return top_terms(weights, [entity], n).select(entity, "rank", "term", "weight")
 
@@ -146,7 +150,7 @@ def cluster_keywords(weights: DataFrame, cluster: Sequence[str], doc: str, rules
     ``distance`` to the centre. Each document nominates its heaviest term, with ``score = weight /
     distance``; a term competes with its best nomination. Stop words are dropped after nomination.
     """
-    nominations = filter_keyword_stops(top_terms(without_marker(weights), [doc], 1), rules)
+    nominations = filter_keyword_stops(top_terms(without_marker(weights), [doc, *cluster], 1), rules)
     scored = nominations.withColumn("score", F.col("weight") / F.greatest("distance", F.lit(MIN_DISTANCE)))
     return top_terms(best_term_score(scored, cluster, ["score", doc]), cluster, n, "score")
 

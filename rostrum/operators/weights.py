@@ -19,7 +19,7 @@ from rostrum.functions.columns import ColumnOrName, bind, same
 from rostrum.functions.text import count_terms
 from rostrum.functions.vectors import idf
 from rostrum.operators.lookup import Lookup
-from rostrum.sources.scratch import stage_measured
+from rostrum.sources.scratch import stage, stage_measured
 
 MARKER = ""
 HASH_BUCKETS = 2**18
@@ -96,21 +96,22 @@ def bucket_tfidf(frame: DataFrame, doc: Sequence[str], tokens: Column, buckets:
 def pooled_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName, year: str | None = None) -> DataFrame:
     """The weighted term table where a document is all rows of an entity, or all in one ``year`` or era."""
     doc = [*entity, year] if year else list(entity)
-    return weigh_pooled(pooled_term_frequency(frame, doc, tokens), frame.select(doc).distinct(), year)
+    return weigh_pooled(stage(pooled_term_frequency(frame, doc, tokens), "pooled-terms"), year)
 
 
-def weigh_pooled(terms: DataFrame, documents: DataFrame, year: str | None = None) -> DataFrame:
-    """Weigh a pooled term table, given a table with a row for each of its documents.
+def weigh_pooled(terms: DataFrame, year: str | None = None) -> DataFrame:
+    """Weigh a stored, pooled term table. Its markers tell the number of documents.
 
     Pooling has left every term at most one row per entity, however often it was said. So a window can
-    count them, and the corpus passes through a single plan.
+    count them.
     """
+    documents = terms.where(is_marker())
     if year:
         # Years have four digits, so there are at most 10,000 counts to broadcast.
         terms = terms.join(F.broadcast(documents.groupBy(year).agg(F.count("*").alias("documents"))), year)
         total, same_term = F.col("documents"), same("term", year)
     else:
-        total, same_term = _row_count(documents), same("term")
+        total, same_term = documents.agg(F.count("*")).scalar(), same("term")
     return terms.withColumn("weight", F.col("tf") * idf(total, F.count("*").over(same_term))).drop("documents")
 
 
@@ -122,9 +123,9 @@ def peak_counts(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -
 
 def peak_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -> DataFrame:
     """:func:`max_pool` of :func:`tfidf`. A term has one IDF, so the counts are pooled before they are weighed."""
-    doc_freq = F.sum("doc_freq").over(same("term"))
-    weight = F.col("tf") * idf(_row_count(frame), doc_freq)
-    return peak_counts(frame, entity, tokens).select(*entity, "term", weight.alias("weight"))
+    peaks = stage(peak_counts(frame, entity, tokens), "peak-counts")
+    weight = F.col("tf") * idf(document_count(peaks), F.sum("doc_freq").over(same("term")))
+    return peaks.select(*entity, "term", weight.alias("weight"))
 
 
 def max_pool(weights: DataFrame, entity: Sequence[str]) -> DataFrame:
@@ -158,7 +159,3 @@ def _weigh_bags(bags: DataFrame, scope: Sequence[str]) -> DataFrame:
     terms = bags.select(*bags.drop("bag").columns, F.inline_outer("bag"))
     weighted = Lookup.of(statistics, keys, "doc_freq").attach(terms)
     return weighted.select(*terms.columns, "doc_freq", (F.col("tf") * F.col("idf")).alias("weight"))
-
-
-def _row_count(frame: DataFrame) -> Column:
-    return frame.agg(F.count("*")).scalar()

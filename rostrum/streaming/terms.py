@@ -8,7 +8,6 @@ from rostrum.operators.corpus import drop_incomplete
 from rostrum.operators.ranking import top_terms
 from rostrum.operators.weights import (
     document_count,
-    is_marker,
     pooled_term_frequency,
     term_statistics,
     weigh_pooled,
@@ -51,7 +50,7 @@ class PartyKeywords(BatchwiseJob):
         party = ["political_party"]
         self.counts.upsert(pooled_term_frequency(drop_incomplete(batch), party, tokenize("clean_speech")), batch_id)
         counts = self.counts.read(batch_id)
-        weights = without_marker(weigh_pooled(counts, counts.where(is_marker())))
+        weights = without_marker(weigh_pooled(counts))
         self.keywords.replace(top_terms(weights, party, self.n), batch_id)
 
     def result(self) -> DataFrame:
