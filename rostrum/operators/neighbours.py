@@ -17,28 +17,27 @@ from rostrum.operators.lookup import Lookup
 from rostrum.operators.matrices import owners, unpack
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import without_marker
-from rostrum.sources.scratch import stage
+from rostrum.sources.scratch import Relay, stage
 
 # A term lists champions from each of this many random groups of authors, so that the copies of one
 # author's speech cannot crowd everyone else off the list.
 _AUTHOR_GROUPS = 8
 
-# The audit takes this many documents, or fewer once they have this many terms among them.
+# The audit takes this many documents, in as many passes as it needs to hold about this many terms at once.
 _AUDIT_DOCUMENTS = 200
-_AUDIT_TERMS = 50_000
+_TERMS_PER_PASS = 50_000
 
 
 @dataclass(frozen=True)
 class SearchWidth:
-    """How many terms a document looks up, champions an author group has, and candidates are scored in full."""
+    """How many champions an author group has on a term's list, and how many candidates are scored in full."""
 
-    probes: int = 16
     champions: int = 1
     finalists: int = 6
 
     def doubled(self) -> "SearchWidth":
         """The next wider search."""
-        return SearchWidth(2 * self.probes, 2 * self.champions, 2 * self.finalists)
+        return SearchWidth(2 * self.champions, 2 * self.finalists)
 
 
 def related_documents(
@@ -52,21 +51,29 @@ def related_documents(
     """For each document of ``min_terms`` terms or more, a similar one by another author.
 
     Returns the id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
-    weighs most, and a document looks for partners on the lists of its own heaviest terms. The result
+    weighs most, and a document looks for partners on the lists of all its own terms. The result
     is audited against an exhaustive search for a sample of documents, and the search widens until it
-    finds ``quality`` of their best possible similarity. At its widest it is itself exhaustive.
+    finds ``quality`` of their best possible similarity. A wider search keeps the partners found so far, and
+    leaves out the documents whose partner is provably good enough. At its widest it is itself exhaustive.
     """
     vectors = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors")
     audited, attainable = _exhaustive_sample(vectors)
     width = width or SearchWidth()
+    finalist_relay, result_relay = (Relay(weights.sparkSession, label) for label in ("finalists", "related"))
+    seekers, related = vectors, None
     while True:
-        finalists = stage(_finalists(vectors, width), "finalists")
-        related = stage(_best_partners(vectors, finalists), "related")
-        found = related.where(F.col("id").isin(audited)).agg(F.sum("similarity")).first()[0] or 0.0
+        finalists, _ = finalist_relay.advance(_finalists(seekers, vectors, width))
+        partners = _best_partners(vectors, finalists)
+        if related is not None:
+            partners = top_n(partners.union(related), ["similarity", "related_id"], 1, ["id"]).drop("rank")
+        is_audited = F.col("id").isin(audited)
+        related, measured = result_relay.advance(partners, found=F.sum(F.when(is_audited, F.col("similarity"))))
         # The audit works in single precision.
-        if found >= min(quality, 0.9999) * attainable:
+        if measured["found"] >= min(quality, 0.9999) * attainable:
             return related.withColumnRenamed("id", doc)
-        width = width.doubled()
+        # No cosine exceeds the length of the part of a vector that others share.
+        is_weak = F.zeroifnull("similarity") < quality * norm("units")
+        seekers, width = vectors.join(related, "id", "left").where(is_weak), width.doubled()
 
 
 def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -> DataFrame:
@@ -84,8 +91,8 @@ def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -
     return measured.select("id", "author", F.col("entries.term").alias("terms"), units)
 
 
-def _finalists(vectors: DataFrame, width: SearchWidth) -> DataFrame:
-    """Each document's most promising partners among the champions of its heaviest terms."""
+def _finalists(seekers: DataFrame, vectors: DataFrame, width: SearchWidth) -> DataFrame:
+    """Each seeker's most promising partners among the champions of its terms."""
     entries = F.arrays_zip("terms", "units")
     group = F.pmod(F.xxhash64("author", F.lit(width.champions)), F.lit(_AUTHOR_GROUPS)).alias("group")
     postings = vectors.select("id", "author", group, F.inline(entries).alias("term", "unit"))
@@ -95,7 +102,7 @@ def _finalists(vectors: DataFrame, width: SearchWidth) -> DataFrame:
         .agg(F.collect_list(F.struct("id", "author", "unit")).alias("champions"))
     )
 
-    probes = vectors.select("id", "author", F.inline(F.slice(entries, 1, width.probes)).alias("term", "unit"))
+    probes = seekers.select("id", "author", F.inline(entries).alias("term", "unit"))
     met = Lookup.for_facts(lists, ["term"], probes).attach(probes).withColumn("other", F.explode("champions"))
     candidates = (
         met.where(F.col("author") != F.col("other.author"))
@@ -130,12 +137,14 @@ def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_
 def _exhaustive_sample(vectors: DataFrame) -> tuple[list[int], float]:
     """The ids of a bounded random sample, and the sum of their best similarities to any document."""
     drawn = vectors.select("id", F.size("units").alias("size")).orderBy(F.xxhash64("id")).take(_AUDIT_DOCUMENTS)
-    running = np.cumsum([row.size for row in drawn])
-    ids = [row.id for row, before in zip(drawn, [0, *running], strict=False) if before < _AUDIT_TERMS]
-    sample = vectors.where(F.col("id").isin(ids)).toArrow().combine_chunks()
-    if not sample.num_rows:
-        return [], 0.0
+    ids = np.array([row.id for row in drawn])
+    passes = np.cumsum([row.size for row in drawn]) // _TERMS_PER_PASS
+    return ids.tolist(), sum(_best_possible(vectors, ids[passes == number].tolist()) for number in np.unique(passes))
+
 
+def _best_possible(vectors: DataFrame, ids: list[int]) -> float:
+    """The sum of some documents' greatest similarities to any document by another author."""
+    sample = vectors.where(F.col("id").isin(ids)).toArrow().combine_chunks()
     encoded = pc.list_flatten(sample["terms"]).combine_chunks().dictionary_encode()
     known, places = encoded.dictionary, encoded.indices.to_numpy()
     units, lengths = unpack(sample["units"])
@@ -155,4 +164,4 @@ def _exhaustive_sample(vectors: DataFrame) -> tuple[list[int], float]:
         yield pa.record_batch({"place": np.arange(len(best)), "best": best})
 
     found = vectors.select("author", "terms", "units").mapInArrow(best_matches, "place bigint, best float")
-    return ids, found.groupBy("place").agg(F.max("best").alias("best")).agg(F.sum("best")).first()[0]
+    return found.groupBy("place").agg(F.max("best").alias("best")).agg(F.sum("best")).first()[0]

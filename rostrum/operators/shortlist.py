@@ -1,101 +1,65 @@
-"""Nearly the closest pairs among very many vectors, in less than quadratic work.
+"""Nearly the closest pairs among very many vectors, with a guaranteed share of the best similarities.
 
-Count sketches nominate likely pairs, and the entities in them are then compared exactly. Only the choice
-of candidates is approximate: every similarity returned is a true cosine.
+Each term lists the few vectors in which it weighs most. Pairs on those lists get part of their cosine,
+in work that is linear in the table. What is missing can only come from crowded terms, those with more
+holders than a list takes, and is at most the product of the two vectors' lengths in such terms. Only the
+vectors for which these bounds leave a much better pair possible are then compared in full.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import rounded
-from rostrum.operators.cosine import BLOCK_VECTORS, TermVectors
-from rostrum.operators.matrices import as_vectors, owners, unpack
+from rostrum.operators.cosine import TermVectors
+from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
 from rostrum.operators.similarity import closest_pairs
-from rostrum.sources.scratch import stage
+from rostrum.sources.scratch import stage, stage_measured
 
-# Up to this many vectors, comparing all of them costs less than sketching them.
-EXACT_UP_TO = 2 * BLOCK_VECTORS
 
-_SKETCH_SIZE = 2048
-_CODE_BITS = 24
-_SKETCHES_PER_TASK = 16_384
-_NOMINATIONS_PER_RESULT = 5
+def nearly_closest_pairs(vectors: TermVectors, n: int = 100, quality: float = 0.95) -> DataFrame:
+    """``n`` pairs with a positive cosine, by ``rank``. Each has ``quality`` of the true similarity at its rank."""
+    chosen = vectors.table.join(shortlist(vectors, n, quality), vectors.entity, "left_semi")
+    return closest_pairs(TermVectors.of(chosen, vectors.entity), n).where(rounded("similarity") > 0)
 
 
-def nearly_closest_pairs(
-    vectors: TermVectors, n: int = 100, window: int = 512, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
-    """Nearly the ``n`` most similar pairs that have a positive cosine, by ``rank``."""
-    if vectors.count > exact_up_to:
-        # Two vectors 60 degrees apart share a window with a chance of about (count / window) ** -0.6.
-        orders = math.ceil(4 * max(1, vectors.count / window) ** 0.6)
-        tasks = math.ceil(vectors.count * orders / _SKETCHES_PER_TASK)
-        likely = _likely_pairs(_sketches(vectors, orders), n * _NOMINATIONS_PER_RESULT, window, tasks)
-        shortlist = F.broadcast(likely.select(F.explode(F.array("entity", "partner")).alias(vectors.entity)))
-        vectors = TermVectors.of(vectors.table.join(shortlist, vectors.entity, "left_semi"), vectors.entity)
-    return closest_pairs(vectors, n).where(rounded("similarity") > 0)
+def shortlist(vectors: TermVectors, n: int, quality: float) -> DataFrame:
+    """Entities whose ``n``-th best pair has ``quality`` of the similarity of any pair with an entity left out."""
+    units = stage(_unit_entries(vectors), "units")
+    # Long enough for one crowd of equal vectors to yield all n pairs.
+    length = math.isqrt(2 * n) + 2
+    leaders = top_n(units, ["unit", "entity"], length + 1, ["term"])
+    lists = leaders.groupBy("term").agg(F.collect_list(F.struct("entity", "unit")).alias("holders"))
+    lists = stage(lists.where(F.size("holders") > 1), "term-leaders")
 
+    crowded = units.join(lists.where(F.size("holders") > length), "term", "left_semi")
+    doubts = crowded.groupBy("entity").agg(F.sqrt(F.sum(F.col("unit") ** 2)).alias("doubt"))
+    doubts, greatest = stage_measured(doubts, "doubts", doubt=F.max("doubt"))
 
-def _sketches(vectors: TermVectors, orders: int) -> DataFrame:
-    """Each entity's one-byte ``sketch``, and its ``places`` in several orders by random hyperplanes."""
-    code = F.xxhash64("term")
-    cells = (
-        vectors.table.groupBy(F.col(vectors.entity).alias("entity"), F.pmod(code, F.lit(_SKETCH_SIZE)).alias("cell"))
-        .agg(F.sum(F.signum(code) * F.col("weight")).alias("value"))
-        .groupBy("entity")
-        .agg(F.collect_list(F.struct("cell", "value")).alias("cells"))
-        .select("entity", "cells.cell", "cells.value")
-    )
+    pairs = stage(_partial_cosines(lists), "partial-cosines")
+    best = top_n(pairs, ["floor", "entity", "partner"], n)
+    best, found = stage_measured(best, "best-floors", pairs=F.count("*"), floor=F.min("floor"))
+    to_beat = found["floor"] / quality if found["pairs"] == n else 0.0
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(0).standard_normal((orders, _SKETCH_SIZE, _CODE_BITS), np.float32)
-        for batch in batches:
-            cell, lengths = unpack(batch["cell"])
-            sketch = np.zeros((batch.num_rows, _SKETCH_SIZE), np.float32)
-            sketch[owners(lengths), cell] = unpack(batch["value"])[0]
-            codes = (sketch @ planes > 0) @ (1 << np.arange(_CODE_BITS))
-            places = as_vectors(codes.T + (np.arange(orders) << _CODE_BITS))
-            sketch *= 127 / np.maximum(np.abs(sketch).max(axis=1, keepdims=True), 1e-30)
-            packed = [row.tobytes() for row in np.rint(sketch).astype(np.int8)]
-            yield pa.record_batch({"entity": batch["entity"], "sketch": packed, "places": places})
+    doubted = pairs.join(doubts, "entity", "left").join(doubts.toDF("partner", "other_doubt"), "partner", "left")
+    rivals = doubted.where(F.col("floor") + F.zeroifnull(F.col("doubt") * F.col("other_doubt")) > to_beat)
+    unlisted = doubts.where(F.col("doubt") * greatest["doubt"] > to_beat).select("entity")
+    both_ends = F.explode(F.array("entity", "partner"))
+    return unlisted.union(best.select(both_ends)).union(rivals.select(both_ends)).distinct().toDF(vectors.entity)
 
-    return stage(cells.mapInArrow(encode, "entity string, sketch binary, places array<bigint>"), "sketches")
 
+def _unit_entries(vectors: TermVectors) -> DataFrame:
+    entries = vectors.table.where(F.col("weight") > 0).withColumnRenamed(vectors.entity, "entity")
+    norms = entries.groupBy("entity").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n"))
+    unit = F.col("weight") / F.col("norm")
+    return Lookup.of(norms, ["entity"], "n").attach(entries).select("entity", "term", unit.alias("unit"))
 
-def _likely_pairs(sketches: DataFrame, n: int, window: int, tasks: int) -> DataFrame:
-    """The ``n`` pairs with the most similar sketches, among those that lie close in some order.
 
-    Windows have a fixed size, so a crowd of equal vectors costs no more than as many different ones.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = np.array([np.frombuffer(row.as_buffer(), np.int8) for row in batch["sketch"]], np.float32)
-            units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1)
-            for rows in _windows(batch["place"].to_numpy() >> _CODE_BITS, window):
-                near, names = units[rows], batch["entity"][rows]
-                estimates = np.triu(near @ near.T, 1).ravel()
-                best = np.argpartition(estimates, max(len(estimates) - n, 0))[-n:]
-                best = best[estimates[best] > 0]
-                a, b = np.divmod(best, len(near))
-                yield pa.record_batch({"a": names.take(a), "b": names.take(b), "estimate": estimates[best]})
-
-    placed = sketches.select(F.explode("places").alias("place"), "entity", "sketch")
-    ordered = placed.repartitionByRange(tasks, "place", "entity").sortWithinPartitions("place", "entity")
-    pairs = ordered.mapInArrow(compare, "a string, b string, estimate float")
-    distinct = pairs.groupBy(F.greatest("a", "b").alias("entity"), F.least("a", "b").alias("partner"))
-    return top_n(distinct.agg(F.max("estimate").alias("estimate")), ["estimate", "entity", "partner"], n)
-
-
-def _windows(orders: np.ndarray, size: int) -> Iterator[slice]:
-    """Half-overlapping ranges of rows, each within one order, so that none holds an entity twice."""
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(orders)) + 1, len(orders)]):
-        for start in range(first, end, size // 2):
-            yield slice(start, min(start + size, end))
+def _partial_cosines(lists: DataFrame) -> DataFrame:
+    """The ``floor`` of each listed pair's cosine. A list is short, so it yields a bounded number of pairs."""
+    one = lists.select("holders", F.inline("holders"))
+    two = one.select("entity", "unit", F.inline("holders").alias("partner", "other_unit"))
+    by_pair = two.where(F.col("entity") > F.col("partner")).groupBy("entity", "partner")
+    return by_pair.agg(F.sum(F.col("unit") * F.col("other_unit")).alias("floor"))

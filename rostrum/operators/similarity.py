@@ -9,7 +9,7 @@ from rostrum.functions.columns import same
 from rostrum.functions.vectors import rounded
 from rostrum.operators.corpus import union_segments
 from rostrum.operators.cosine import TermVectors, best_overall, best_per_row, cosine_similarity, every_cell
-from rostrum.operators.lookup import Lookup
+from rostrum.operators.lookup import Lookup, join_null_safe
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import is_marker, max_pool
 from rostrum.sources.scratch import stage
@@ -38,6 +38,23 @@ def similarity_matrix(left: TermVectors, right: TermVectors | None = None) -> Da
     return cells if right else cells.where(F.col("entity") > F.col("partner"))
 
 
+def profile_similarity(left: DataFrame, entity: str, right: DataFrame, partner: str) -> DataFrame:
+    """The ``similarity`` of every profile of one short list to every profile of another, by a join on the term.
+
+    The markers meet like any term, so pairs without a common word get their 0.
+    """
+
+    def with_squares(sums: DataFrame, profiles: DataFrame, name: str) -> DataFrame:
+        squares = profiles.groupBy(name).agg(F.sum(F.col("weight") ** 2).alias(f"{name}_squares"))
+        return join_null_safe(sums, squares, [name])
+
+    met = left.join(right.withColumnRenamed("weight", "other_weight"), "term")
+    dots = met.groupBy(entity, partner).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
+    cosine = F.try_divide("dot", F.sqrt(F.col(f"{entity}_squares") * F.col(f"{partner}_squares")))
+    similarity = F.least(F.zeroifnull(cosine), F.lit(1.0)).alias("similarity")
+    return with_squares(with_squares(dots, left, entity), right, partner).select(entity, partner, similarity)
+
+
 def cohesion(weights: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """The mean cosine among the ``members`` of each group that has two or more.
 

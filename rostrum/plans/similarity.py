@@ -10,12 +10,13 @@ from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
 from rostrum.operators.neighbours import related_documents
-from rostrum.operators.shortlist import EXACT_UP_TO, nearly_closest_pairs
+from rostrum.operators.shortlist import nearly_closest_pairs
 from rostrum.operators.similarity import (
     closest_group,
     closest_pairs,
     cohesion,
     nearest_partners,
+    profile_similarity,
     similarity_matrix,
     successive_similarity,
 )
@@ -40,11 +41,9 @@ def member_similarity(spark: SparkSession, source: Location, output: str | None
     return pairs
 
 
-def approx_member_similarity(
-    spark: SparkSession, source: Location, *, n: int = 100, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
+def approx_member_similarity(spark: SparkSession, source: Location, *, n: int = 100) -> DataFrame:
     """Find nearly the best pairs of like speakers when there are too many members to compare all."""
-    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n, exact_up_to=exact_up_to))
+    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n))
 
 
 def member_nearest_peers(spark: SparkSession, source: Location, *, k: int = 5) -> DataFrame:
@@ -74,9 +73,9 @@ def member_party_affinity(spark: SparkSession, source: Location, output: str | N
     # All other members pool into one, as only their parties' profiles are needed.
     speaker = F.when(has_name_parts("member_name", names), F.col("member_name"))
     peaks = stage(_peak_weights(inputs.speeches().withColumn("member_name", speaker)), "peaks")
-    members = TermVectors.of(max_pool(filter_name_parts(peaks, "member_name", names), ["member_name"]), "member_name")
-    parties = TermVectors.of(max_pool(peaks, ["political_party"]), "political_party")
-    pairs = reports.table("pairs", _named(similarity_matrix(members, parties), "member_name", "political_party"))
+    members = max_pool(filter_name_parts(peaks, "member_name", names), ["member_name"])
+    parties = max_pool(peaks, ["political_party"])
+    pairs = reports.table("pairs", profile_similarity(members, "member_name", parties, "political_party"))
     reports.csv("ranking", pairs, ["member_name", F.desc("similarity"), "political_party"])
     return pairs
 

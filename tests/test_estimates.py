@@ -11,7 +11,7 @@ from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import sample_corpus
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.neighbours import SearchWidth, related_documents
-from rostrum.operators.shortlist import nearly_closest_pairs
+from rostrum.operators.shortlist import nearly_closest_pairs, shortlist
 from rostrum.operators.weights import pooled_tfidf, tfidf
 from rostrum.plans import corpus, similarity, usage
 from rostrum.sources.inputs import Inputs
@@ -93,13 +93,12 @@ def test_length_quantiles(spark, folder):
             assert sum(length < value for length in own) <= (quantile + 0.005) * len(own)
 
 
-@pytest.mark.parametrize("exact_up_to", [0, 1000])
-def test_member_pairs(spark, folder, exact_up_to):
-    found = sorted(similarity.approx_member_similarity(spark, folder, exact_up_to=exact_up_to).collect())
+def test_member_pairs(spark, folder):
+    found = sorted(similarity.approx_member_similarity(spark, folder).collect())
     assert_nearly_best_pairs(found, pooled(plain.usable_speeches(folder), lambda row: row["member_name"]), 100)
 
 
-def test_sketches_shortlist_the_best_pairs_among_many_members(spark):
+def test_the_best_pairs_are_found_among_many_members(spark):
     dice = random.Random(5)
     circles = [[f"c{circle}w{word}" for word in range(40)] for circle in range(150)]
     members = {
@@ -108,7 +107,26 @@ def test_sketches_shortlist_the_best_pairs_among_many_members(spark):
     }
     table = small_table(spark, members.items(), "name string, tokens array<string>")
     vectors = TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name")
-    pairs = nearly_closest_pairs(vectors, n=10, window=32, exact_up_to=0)
+    pairs = nearly_closest_pairs(vectors, n=10)
+    assert_nearly_best_pairs(sorted(pairs.select("rank", "entity", "partner", "similarity").collect()), members, 10)
+
+
+def test_faintly_similar_pairs_are_shortlisted_among_thousands_of_members(spark):
+    dice = random.Random(6)
+    members = {f"m{number:04}": [f"w{dice.randrange(200_000)}" for _ in range(100)] for number in range(4097)}
+    planted = {(f"m{2 * pair + 1:04}", f"m{2 * pair:04}") for pair in range(100)}
+    for one, other in planted:
+        members[one][:12] = members[other][:12]
+    table = small_table(spark, members.items(), "name string, tokens array<string>")
+    chosen = shortlist(TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name"), n=100, quality=0.95)
+    assert {row.name for row in chosen.collect()} == {name for pair in planted for name in pair}
+
+
+def test_the_best_pairs_are_found_when_every_term_is_crowded(spark):
+    dice = random.Random(7)
+    members = {f"m{number}": [f"w{dice.randrange(150)}" for _ in range(30)] for number in range(300)}
+    table = small_table(spark, members.items(), "name string, tokens array<string>")
+    pairs = nearly_closest_pairs(TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name"), n=10)
     assert_nearly_best_pairs(sorted(pairs.select("rank", "entity", "partner", "similarity").collect()), members, 10)
 
 
@@ -118,8 +136,8 @@ def test_related_speeches(spark, folder):
 
 def test_a_search_that_is_too_narrow_widens(spark, small):
     weights = tfidf(Inputs(spark, small).speeches(), ["speech_id", "member_name"], tokenize("clean_speech"))
-    related = related_documents(weights, "speech_id", "member_name", quality=0.8, width=SearchWidth(2, 1, 1))
-    assert related_share(related.collect(), small) >= 0.8
+    related = related_documents(weights, "speech_id", "member_name", quality=0.999, width=SearchWidth(1, 1))
+    assert related_share(related.collect(), small) >= 0.999
 
 
 def test_many_copies_by_one_author_do_not_hide_their_partner(spark):
