@@ -10,6 +10,7 @@ from rostrum.plans import (
     corpus,
     keywords,
     records,
+    saved,
     similarity,
     streams,
     suite,
@@ -28,7 +29,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# These need the saved output of one of the others.
+FOLLOW_UPS = {job.__name__: job for job in (saved.place_speeches, saved.exclusive_topic_terms)}
+
+COMMANDS = JOBS | FOLLOW_UPS
+
 
 def purpose(name: str) -> str:
     """The one-line description of a job."""
-    return inspect.getdoc(JOBS[name]).splitlines()[0].replace("``", "`")
+    return inspect.getdoc(COMMANDS[name]).splitlines()[0].replace("``", "`")

@@ -5,7 +5,7 @@ import ast
 import inspect
 from collections.abc import Sequence
 
-from rostrum.catalog import JOBS, purpose
+from rostrum.catalog import COMMANDS, purpose
 from rostrum.session import build_session
 from rostrum.sources.inputs import Source
 from rostrum.sources.reports import Reports
@@ -15,13 +15,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its result as Parquet to ``result`` beside the job's own reports."""
     parser = _parser()
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = COMMANDS[options.job]
     parameters = inspect.signature(job).parameters
 
     arguments = dict(options.set)
     tunable = [name for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY]
     if unknown := arguments.keys() - tunable:
         parser.error(f"{options.job} has no parameter {min(unknown)}; it takes: {', '.join(tunable) or 'none'}")
+    for name in tunable:
+        if parameters[name].default is inspect.Parameter.empty and name not in arguments:
+            parser.error(f"{options.job} needs --set {name}=VALUE")
     if "output" in parameters:
         arguments["output"] = options.output
 
@@ -36,11 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="rostrum",
         description="Analyse a corpus of dated, attributed speeches with Spark.",
-        epilog="jobs:\n" + "\n".join(f"  {name:<28} {purpose(name)}" for name in JOBS),
+        epilog="jobs:\n" + "\n".join(f"  {name:<34} {purpose(name)}" for name in COMMANDS),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
-    add("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    add("job", choices=COMMANDS, metavar="JOB", help="one of the jobs listed below")
     add("--input", required=True, help="folder with the input tables, as <name>.parquet or <name>.csv")
     add("--output", required=True, help="folder for the result, the reports and any state")
     add("--corpus", help="speeches kept elsewhere: Parquet, headered CSV or table:<catalog name>")
@@ -66,4 +69,6 @@ def _parameter(text: str) -> tuple[str, object]:
     try:
         return name, ast.literal_eval(value)
     except (ValueError, SyntaxError):
-        raise argparse.ArgumentTypeError(f"expected a Python literal such as 50 or [5, 10], not {value!r}") from None
+        if "/" in value:
+            return name, value
+        raise argparse.ArgumentTypeError(f"expected a Python literal such as 50, or a path, not {value!r}") from None

@@ -43,9 +43,10 @@ def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.zip_with(left, right, lambda x, y: x - y)
 
 
-def vector_sum(vector: str, size: int) -> Column:
-    """Aggregate: the element-wise sum of a group's vectors, combined before the shuffle."""
-    return _per_element(f"sum(`{vector}`[{{}}])", size)
+def vector_sum(vector: str, size: int, weight: str | None = None) -> Column:
+    """Aggregate: the element-wise sum of a group's vectors, each times its ``weight``, combined before the shuffle."""
+    factor = f" * `{weight}`" if weight else ""
+    return _per_element(f"sum(`{vector}`[{{}}]{factor})", size)
 
 
 def vector_mean(vector: str, size: int) -> Column:

@@ -3,52 +3,59 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import constant
-from rostrum.sources.small import collect_bounded
+from rostrum.operators.lookup import Lookup
+from rostrum.operators.ranking import top_n
+from rostrum.operators.weights import document_frequency, is_marker, without_marker
+from rostrum.sources.scratch import stage
 
-# Together these bound the model, whatever the size of the corpus and of its vocabulary.
-MAX_LABELS = 4096
-MAX_PARAMETERS = 2**22
-
-_MAX_FEATURES = 2**16
 _SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class LabelClassifier:
-    """Naive Bayes on which hashed terms a document holds."""
+    """Naive Bayes on which terms a document holds.
+
+    The model is two tables, so neither the terms nor the labels are limited in number. ``terms`` has what
+    each term adds to the labels that it was seen with, and ``labels`` what holds for a label otherwise.
+    """
 
-    labels: list[str]
-    hasher: HashingTF
-    model: NaiveBayesModel | None
+    terms: Lookup
+    labels: Lookup
+    commonest: str | None
 
     @classmethod
     def fit(cls, documents: DataFrame, label: str) -> Self:
         """Learn from documents that have ``tokens`` and a non-null label."""
-        distinct = collect_bounded(documents.select(label).distinct(), MAX_LABELS, "labels")
-        labels = sorted(value for (value,) in distinct)
-        features = min(_MAX_FEATURES, MAX_PARAMETERS // max(len(labels), 1))
-        hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
-        if not labels:
-            return cls(labels, hasher, None)
-        number = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        # Told the number of classes, MLlib skips a pass to count them and accepts more than a hundred.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-        examples = hasher.transform(documents.select("tokens", number.cast("double").alias("label", metadata=classes)))
-        learner = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        return cls(labels, hasher, learner.fit(examples))
-
-    def predict(self, documents: DataFrame, column: str) -> DataFrame:
-        """Add the likeliest label. A classifier that had nothing to learn from returns no rows."""
-        if self.model is None:
-            return documents.where(F.lit(False)).withColumn(column, F.lit(None).cast("string"))
-        label = constant(self.labels, "array<string>")[F.col("prediction").cast("int")]
-        return self.model.transform(self.hasher.transform(documents)).select(*documents.columns, label.alias(column))
+        examples = documents.select(F.col(label).alias("label"), "tokens")
+        counts = stage(document_frequency(examples, "tokens", ["label"]), "label-counts")
+        vote = F.struct("label", _log(1 + F.col("doc_freq") / _SMOOTHING).alias("gain"))
+        by_term = without_marker(counts).groupBy("term")
+        terms = by_term.agg(F.collect_list(vote).alias("votes"), F.sum("doc_freq").alias("holders"))
+        terms = Lookup.of(terms, ["term"], "holders")
+
+        held = F.zeroifnull(F.sum(F.when(~is_marker(), F.col("doc_freq"))))
+        labels = counts.groupBy("label").agg(
+            F.max("doc_freq").alias("documents"), _log(held / _SMOOTHING + terms.table.count()).alias("cost_per_term")
+        )
+        labels = Lookup.of(labels, ["label"], "documents")
+        commonest = labels.table.orderBy(F.desc("documents"), "label").first()
+        return cls(terms, labels, commonest.label if commonest else None)
+
+    def predict(self, documents: DataFrame, key: str, column: str) -> DataFrame:
+        """Replace ``tokens`` by the likeliest label that has one of them, or else by the commonest label.
+
+        ``key`` is unique. A classifier that had nothing to learn from returns no rows.
+        """
+        held = documents.select(F.col(key).alias("_key"), F.explode(F.array_distinct("tokens")).alias("term"))
+        known = self.terms.attach(held).withColumn("known", F.count("*").over(Window.partitionBy("_key")))
+        gains = known.select("_key", "known", F.inline("votes")).groupBy("_key", "known", "label").sum("gain")
+        score = _log(F.col("documents")) + F.col("sum(gain)") - F.col("known") * F.col("cost_per_term")
+        best = top_n(self.labels.attach(gains), [score, "label"], 1, ["_key"]).select("_key", "label").toDF(key, column)
+        guess = F.coalesce(column, F.lit(self.commonest))
+        return documents.drop("tokens").join(best, key, "left").withColumn(column, guess).where(F.isnotnull(column))
 
 
 def accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
@@ -57,3 +64,8 @@ def accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
         F.count(label).alias("labelled"), F.count_if(F.col(label) == F.col(predicted)).alias("correct")
     )
     return tally.withColumn("accuracy", F.try_divide("correct", "labelled"))
+
+
+def _log(value: Column) -> Column:
+    """The logarithm in whole millionths, whose sums are the same in any order."""
+    return F.round(F.log(value) * 1e6).cast("bigint")

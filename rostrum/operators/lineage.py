@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.dates import ERA_YEARS
 from rostrum.functions.vectors import difference, dot, norm, weighted_vector_mean
 
+_ERAS = ("year_from", "next_year_from")
 _FIELDS = ("cluster_id", "cluster_size", "direction", "keywords")
 
 
-def link_clusters(clusters: DataFrame, size: int, width: int = ERA_YEARS, min_similarity: float = 0.5) -> DataFrame:
-    """Link the clusters of consecutive eras whose centres point the same way.
+def link_clusters(clusters: DataFrame, size: int, min_similarity: float = 0.5) -> DataFrame:
+    """Link each era's clusters to those of the next era present whose centres point the same way.
 
     ``clusters`` has a few rows per era: ``year_from``, ``cluster_id``, ``cluster_size``, a ``centre`` in a
     space common to all eras, and ``keywords``. Directions are taken from the mean of the whole corpus,
     so what all speeches share does not count. The ``relation`` of a link is ``persists``, ``splits``,
-    ``merges`` or, if both ends have other links, ``regroups``. A cluster without a link to an
-    adjacent era ``vanishes`` or ``emerges``.
+    ``merges`` or, if both ends have other links, ``regroups``. A cluster without a link to the next
+    or the previous era ``vanishes`` or ``emerges``, and that of a corpus's only era ``stands alone``.
     """
-    middle = clusters.agg(weighted_vector_mean("centre", "cluster_size", size)).first()[0]
+    summary = clusters.agg(weighted_vector_mean("centre", "cluster_size", size), F.collect_set("year_from"))
+    middle, eras = summary.first()
     offset = difference("centre", F.lit(middle).cast("array<double>"))
-    clusters = clusters.withColumn("direction", offset).select("year_from", *_FIELDS)
-    successors = clusters.select(
-        (F.col("year_from") - width).alias("year_from"), *(F.col(name).alias(f"next_{name}") for name in _FIELDS)
-    )
+    following = F.array_min(F.filter(F.lit(eras).cast("array<int>"), lambda era: era > F.col("year_from")))
+    clusters = clusters.withColumns({"direction": offset, "next_year_from": following}).select(*_ERAS, *_FIELDS)
+    successors = clusters.select(*(F.col(name).alias(f"next_{name}") for name in ("year_from", *_FIELDS)))
 
     cosine = F.try_divide(dot("direction", "next_direction"), norm("direction") * norm("next_direction"))
     linked = F.col("similarity") >= min_similarity
-    pairs = clusters.join(successors, "year_from").withColumn("similarity", F.zeroifnull(cosine))
+    pairs = clusters.join(successors, "next_year_from").withColumn("similarity", F.zeroifnull(cosine))
     pairs = pairs.drop("direction", "next_direction").withColumns(
         {
             "heirs": F.count_if(linked).over(Window.partitionBy("year_from", "cluster_id")),
@@ -40,13 +40,15 @@ def link_clusters(clusters: DataFrame, size: int, width: int = ERA_YEARS, min_si
     links = pairs.where(linked).withColumn("relation", relation.otherwise("persists"))
     for lonely, prefix, name in (("heirs", "", "vanishes"), ("sources", "next_", "emerges")):
         own = [f"{prefix}{field}" for field in _FIELDS if field != "direction"]
-        unlinked = pairs.where(F.col(lonely) == 0).select("year_from", *own, F.lit(name).alias("relation"))
+        unlinked = pairs.where(F.col(lonely) == 0).select(*_ERAS, *own, F.lit(name).alias("relation"))
         links = links.unionByName(unlinked.distinct(), allowMissingColumns=True)
+    if len(eras) == 1:
+        links = links.unionByName(clusters.withColumn("relation", F.lit("stands alone")), allowMissingColumns=True)
 
     return links.select(
         "year_from",
         "cluster_id",
-        (F.col("year_from") + width).alias("next_year_from"),
+        "next_year_from",
         "next_cluster_id",
         "relation",
         "similarity",

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, NumericType, StringType, StructType
 
 from rostrum.functions.columns import all_of
 from rostrum.sources.scratch import stage_measured
@@ -89,8 +89,8 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     match data_type:
         case StringType():
             return f"16L + coalesce(octet_length({value}), 0)"
-        case ArrayType(elementType=NumericType()):
-            return f"24L + 8L * coalesce(array_size({value}), 0)"
+        case ArrayType(elementType=NumericType() as element):
+            return f"24L + {4 if element == IntegerType() else 8}L * coalesce(array_size({value}), 0)"
         case ArrayType(elementType=element):
             return f"coalesce(aggregate({value}, 24L, (n, item) -> n + {_bytes_sql('item', element)}), 8)"
         case StructType(fields=fields):

@@ -1,11 +1,10 @@
 """Passing NumPy arrays between Arrow tasks, and summing them across the cluster."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,52 +54,18 @@ def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
     return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / least)))
 
 
-def merge_partials(
-    partials: DataFrame, keys: Sequence[str], parts: int, dtype: type = np.float64, until: int = 1
-) -> DataFrame:
-    """Add up partial arrays in a tree until at most ``until`` remain per key.
+def merge_partials(partials: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Add up the partial matrices of each key, a few at a time.
 
-    ``partials`` has the keys, a ``part`` number below ``parts`` and the array's bytes as ``cells``.
+    ``partials`` has the keys, a ``part`` number below ``parts`` and the matrix's doubles as ``cells``.
     """
 
     def add(group: pa.Table) -> pa.Table:
-        total = pa.array([_sum_cells(group["cells"], dtype).tobytes()], group["cells"].type)
-        return group.slice(0, 1).drop_columns("cells").append_column("cells", total)
+        total = sum(np.frombuffer(cells.as_buffer()) for cells in group["cells"])
+        return group[:1].drop_columns("cells").append_column("cells", pa.array([total.tobytes()], group["cells"].type))
 
-    while parts > until:
+    while parts > 1:
         siblings = partials.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int"))
         partials = siblings.groupBy(*keys, "part").applyInArrow(add, siblings.schema)
         parts = math.ceil(parts / FAN_IN)
     return partials
-
-
-def sum_over_batches(
-    frame: DataFrame,
-    add: Callable[[np.ndarray, pa.RecordBatch], None],
-    shape: tuple[int, ...],
-    dtype: type,
-    tasks: int,
-) -> np.ndarray:
-    """The array that results when ``add(array, batch)`` adds every batch of the frame to zeros.
-
-    Each task fills an array of its own. At most ``FAN_IN`` of them are collected, however many there are.
-    """
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
-        for batch in batches:
-            add(total, batch)
-        part = pa.array([TaskContext.get().partitionId()], pa.int32())
-        yield pa.record_batch({"part": part, "cells": [total.tobytes()]})
-
-    partials = frame.coalesce(tasks).mapInArrow(accumulate, "part int, cells binary")
-    cells = merge_partials(partials, [], tasks, dtype, until=FAN_IN).toArrow()["cells"]
-    return _sum_cells(cells, dtype).reshape(shape) if len(cells) else np.zeros(shape, dtype)
-
-
-def _sum_cells(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    first, *others = (np.frombuffer(cell.as_buffer(), dtype) for cell in cells)
-    total = first.copy()
-    for other in others:
-        total += other
-    return total

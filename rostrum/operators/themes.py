@@ -38,11 +38,13 @@ def theme_counts(
     return tagged.groupBy(*keys, "theme").agg(F.count("*").alias("speeches"))
 
 
-def share_lift(counts: DataFrame, key: str, scope: Sequence[str] = (), subject: str = "theme") -> DataFrame:
+def share_lift(
+    counts: DataFrame, key: str, scope: Sequence[str] = (), subject: str = "theme", keep_overall: bool = False
+) -> DataFrame:
     """From :func:`theme_counts`: each key's share of a subject, of all speeches, and their ratio.
 
     These are ``participation``, ``baseline`` and ``scaled_participation``; ``all_speeches`` is the
-    count behind the baseline.
+    count behind the baseline. With ``keep_overall``, the rows of all speeches stay, under their null subject.
     """
     total = F.sum("speeches").over(Window.partitionBy(*scope, subject))
     shares = counts.withColumn("participation", F.col("speeches") / total)
@@ -52,7 +54,7 @@ def share_lift(counts: DataFrame, key: str, scope: Sequence[str] = (), subject:
 
     compared = shares.withColumns({"baseline": overall("participation"), "all_speeches": overall("speeches")})
     lift = F.col("participation") / F.col("baseline")
-    return compared.where(F.isnotnull(subject)).withColumn("scaled_participation", lift)
+    return compared.where(F.isnotnull(subject) | keep_overall).withColumn("scaled_participation", lift)
 
 
 def cooccurrence(speeches: DataFrame, lexicon: Lexicon, tokens: Column, scope: Sequence[str]) -> DataFrame:

@@ -18,11 +18,11 @@ ReportJob = Callable[[SparkSession, Location, str], DataFrame]
 # The seven analyses and the reports that each of them writes.
 ANALYSES: dict[str, tuple[ReportJob, ...]] = {
     "topic trends": (topics.topic_trends,),
-    "subjects": (clusters.corpus_cluster_keywords, clusters.era_cluster_keywords),
+    "subjects": (clusters.cluster_reports_from_saved_vectors,),
     "member similarity": (similarity.member_similarity,),
     "keyword drift": (keywords.member_keyword_drift,),
     "crisis shift": (keywords.party_keyword_shift, keywords.leader_keyword_shift),
-    "themes": (themes.theme_participation, themes.theme_lift),
+    "themes": (themes.theme_reports,),
     "party affinity": (similarity.member_party_affinity,),
 }
 

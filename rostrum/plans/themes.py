@@ -1,5 +1,7 @@
 """Jobs that follow the lexicon's themes through the raw speeches."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from rostrum.operators.themes import (
     theme_counts,
 )
 from rostrum.operators.topics import pivot_topics, topic_counts
+from rostrum.plans.records import load_speech_exports
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports, read_trends, write_trends
 
@@ -67,6 +70,31 @@ def theme_lift(spark: SparkSession, source: Location, output: str | None = None)
     return lifts
 
 
+def theme_reports(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+    """Report, from one pass, the parties' shares of the whole corpus and their shares and lifts in each theme.
+
+    Writes the table ``lifts``, in which the whole corpus is the null theme, and, greatest first, the
+    ``party_shares`` and a file per theme under ``theme_shares`` and ``theme_lifts``.
+    """
+    inputs, reports, party = Inputs(spark, source), Reports(spark, output), "political_party"
+    counts = theme_counts(inputs.speeches(), inputs.lexicon(), tokenize("speech"), [party])
+    lifts = share_lift(counts, party, keep_overall=True)
+    lifts = reports.table("lifts", lifts.select("theme", party, "speeches", "participation", "scaled_participation"))
+
+    shares, is_themed = lifts.drop("scaled_participation"), F.isnotnull("theme")
+    reports.csv("party_shares", shares.where(~is_themed).drop("theme"), [F.desc("participation"), party])
+    reports.csv_per("theme_shares", shares.where(is_themed), "theme", [F.desc("participation"), party])
+    reports.csv_per("theme_lifts", lifts.where(is_themed), "theme", [F.desc("scaled_participation"), party])
+    return lifts
+
+
+def full_run_theme_reports(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+    """Load the CSV exports into ``speeches`` and ``quarantine``, and write all ``theme_reports`` beside them."""
+    reports = Reports(spark, output)
+    load_speech_exports(spark, source, reports.folder)
+    return theme_reports(spark, replace(Inputs(spark, source).source, corpus=reports.path("speeches")), reports.folder)
+
+
 def yearly_theme_lift_by_stem(spark: SparkSession, source: Location) -> DataFrame:
     """Follow which parties own each theme year by year, matching lexicon entries as stems."""
     inputs = Inputs(spark, source)

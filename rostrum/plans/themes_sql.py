@@ -1,11 +1,12 @@
 """The results of the theme jobs, in DuckDB's SQL."""
 
+from rostrum.plans.records_sql import LOAD_SPEECH_EXPORTS
 from rostrum.plans.shared_sql import IN_HALF_SAMPLE, corpus, passes, rank, units, weights
 
 
-def _tagged(where: str = "true", hits: str = "exact_hits") -> str:
+def _tagged(where: str = "true", hits: str = "exact_hits", table: str = "speeches") -> str:
     """Defines ``hits`` per speech and theme, and ``tagged``: the speeches, once per theme they have."""
-    return f"""{corpus("speech", where)},
+    return f"""{corpus("speech", where, table)},
     markers AS (
         SELECT term, theme, bool_or(term = entry) AS is_exact
         FROM (SELECT DISTINCT term FROM occurrences) JOIN theme_lexicon ON starts_with(term, entry) GROUP BY ALL),
@@ -23,6 +24,19 @@ def _shares(count_name: str, where: str = "true") -> str:
     FROM tagged GROUP BY theme, political_party"""
 
 
+def _all_shares(table: str) -> str:
+    return f"""
+    WITH {_tagged(table=table)},
+    shares AS (
+        SELECT theme, political_party, count(*) AS speeches,
+               count(*) / sum(count(*)) OVER (PARTITION BY theme) AS participation
+        FROM (SELECT theme, political_party FROM tagged UNION ALL SELECT NULL, political_party FROM used)
+        GROUP BY theme, political_party)
+    SELECT own.*, own.participation / whole.participation AS scaled_participation
+    FROM shares own JOIN shares whole ON own.political_party IS NOT DISTINCT FROM whole.political_party
+    WHERE whole.theme IS NULL"""
+
+
 def _lifts(key: str, scope: str = "0") -> str:
     """Defines ``lifts``, with the scope's value as ``scope``."""
     return f"""
@@ -118,3 +132,9 @@ held AS MATERIALIZED (
 lexicon_0 AS (SELECT DISTINCT theme, entry AS term FROM theme_lexicon),
 {",".join(map(_expansion_step, range(1, 6)))}
 {" UNION ALL ".join(f"SELECT * FROM added_{step}" for step in range(1, 6))}"""
+
+THEME_REPORTS = _all_shares("speeches")
+
+FULL_RUN_THEME_REPORTS = _all_shares(f"""(
+    SELECT row_number() OVER () AS speech_id, * EXCLUDE (sitting_year) FROM ({LOAD_SPEECH_EXPORTS})
+    WHERE status = 'accepted')""")

@@ -87,12 +87,23 @@ def write_topic_terms(terms: DataFrame, path: str, mode: str = "errorifexists")
     lines.repartition(1).sortWithinPartitions("topic_id").select("line").write.mode(mode).text(path)
 
 
+def read_topic_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of a topics file without its trailing whitespace, numbered from 0 as ``topic_id``.
+
+    The parts of a folder count as one file, in the order of their names.
+    """
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select("value", position.alias("position"))
+    # One row per topic: the size of a model bounds this window.
+    topic_id = F.row_number().over(Window.orderBy("position")) - 1
+    return lines.select(topic_id.alias("topic_id"), F.rtrim("value", F.lit(" \t\v\f\r")).alias("line"))
+
+
 def read_topic_terms(spark: SparkSession, path: str) -> DataFrame:
-    """Load a file of :func:`write_topic_terms` as ``topic_id``, ``rank`` and ``term``."""
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split("value", "\n")).alias("topic_id", "line"))
-    terms = lines.select("topic_id", F.posexplode(F.split("line", TERM_SEPARATOR)).alias("place", "term"))
-    return terms.where(F.col("term") != "").select("topic_id", (F.col("place") + 1).alias("rank"), "term")
+    """Load a file of :func:`write_topic_terms` as ``topic_id``, ``rank`` and ``term``. Repeats in a line drop."""
+    places = F.posexplode(F.split("line", TERM_SEPARATOR)).alias("place", "term")
+    terms = read_topic_lines(spark, path).select("topic_id", places).where(F.col("term") != "")
+    return terms.groupBy("topic_id", "term").agg((F.min("place") + 1).alias("rank")).select("topic_id", "rank", "term")
 
 
 def write_trends(trends: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -8,9 +8,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
 from rostrum.operators.clustering import assign_clusters, fit_clusters
-from rostrum.operators.embeddings import WordVectors, embed_documents
+from rostrum.operators.embeddings import WordVectors, embed_documents, nearest_terms
 from rostrum.operators.lineage import link_clusters
-from rostrum.plans import clusters
+from rostrum.plans import clusters, saved
 from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -42,9 +42,9 @@ def assert_converged(vectors, labels, distances, k: int) -> None:
     assert np.mean(gaps.argmin(axis=1) == labels) >= 0.99
 
 
-def clustered(spark, vectors, k: int, **options) -> tuple[list, list, list]:
+def clustered(spark, vectors, k: int) -> tuple[list, list, list]:
     points = small_table(spark, enumerate(vectors), "id int, vector array<double>")
-    rows = assign_clusters(points, fit_clusters(points, "id", [k], **options)).collect()
+    rows = assign_clusters(points, fit_clusters(points, "id", [k])).collect()
     return [row.vector for row in rows], [row.cluster_id for row in rows], [row.distance for row in rows]
 
 
@@ -95,7 +95,8 @@ def test_lexicon_neighbours_are_the_nearest_terms(spark, awkward):
     expected = []
     for theme, entry in {tuple(row.values()) for row in plain.read_rows(awkward, "theme_lexicon")}:
         if entry in units:
-            best = sorted(((float(units[entry] @ units[term]), term) for term in units if term != entry), reverse=True)
+            cosines = [(float(units[entry] @ units[term]), term) for term in units if term != entry]
+            best = sorted(cosines, key=lambda pair: (round(pair[0], 9), pair[1]), reverse=True)
             expected += [(theme, entry, rank, term, value) for rank, (value, term) in enumerate(best[:10], 1)]
     assert_same_rows(clusters.lexicon_neighbours(spark, awkward).collect(), expected)
 
@@ -104,8 +105,8 @@ def test_speech_clusters_converge(spark, awkward, tmp_path):
     rows = clusters.speech_clusters(spark, awkward, str(tmp_path)).collect()
     assert len(rows) == len(plain.usable_speeches(awkward))
     assert_converged(*list(zip(*rows, strict=True))[1:], 5)
-    saved = {centre["cluster_id"]: centre["cluster_size"] for centre in plain.read_folder(tmp_path / "centres")}
-    assert saved == Counter(row.cluster_id for row in rows)
+    sizes = {centre["cluster_id"]: centre["cluster_size"] for centre in plain.read_folder(tmp_path / "centres")}
+    assert sizes == Counter(row.cluster_id for row in rows)
 
 
 def test_only_sound_vectors_are_clustered(spark, awkward):
@@ -115,14 +116,14 @@ def test_only_sound_vectors_are_clustered(spark, awkward):
     assert_converged([given[key] for key in ids], labels, distances, 5)
 
 
-def test_passes_over_all_vectors_finish_what_a_small_sample_starts(spark):
+def test_vectors_far_from_the_origin_converge(spark):
     vectors = (np.random.default_rng(0).random((1500, 2)) + 1e6).tolist()
-    assert_converged(*clustered(spark, vectors, 4, sample_vectors=30), 4)
+    assert_converged(*clustered(spark, vectors, 4), 4)
 
 
-def test_rare_vectors_that_the_sample_misses_get_their_clusters(spark):
+def test_rare_vectors_among_many_copies_get_their_clusters(spark):
     vectors = [[0.1, 0.7]] * 600 + [[5.0, 0.0], [0.0, 9.0]]
-    assert_converged(*clustered(spark, vectors, 5, sample_vectors=20), 3)
+    assert_converged(*clustered(spark, vectors, 5), 3)
 
 
 def test_sweep_saves_as_much_as_mllib(spark, small):
@@ -193,7 +194,9 @@ def test_chosen_eras_keep_their_speeches_apart(spark, awkward):
 
 
 def test_lineage_follows_planted_subjects(spark, planted):
-    rows = clusters.era_cluster_lineage(spark, planted, k=2).collect()
+    links = clusters.era_cluster_lineage(spark, planted, k=2).collect()
+    rows = [row for row in links if row.next_year_from != 2019]
+    assert len(rows) < len(links)
     assert sorted((row.relation, subject_of(row.keywords or row.next_keywords)) for row in rows) == [
         ("emerges", "health"),
         ("persists", "money"),
@@ -207,3 +210,54 @@ def test_lineage_names_splits_and_merges(spark):
     schema = "year_from int, cluster_id int, cluster_size bigint, centre array<double>, keywords string"
     links = link_clusters(small_table(spark, rows, schema), 2).select("cluster_id", "next_cluster_id", "relation")
     assert sorted(links.collect()) == [(0, 0, "splits"), (0, 1, "splits"), (1, 2, "merges"), (2, 2, "merges")]
+
+
+@pytest.mark.parametrize(("eras", "link"), [((1989, 1999), (1999, "persists")), ((1989,), (None, "stands alone"))])
+def test_lineage_reports_eras_that_have_no_adjacent_one(spark, eras, link):
+    rows = [(era, at, 10, [side, 0.0], "") for era in eras for at, side in enumerate((1.0, -1.0))]
+    schema = "year_from int, cluster_id int, cluster_size bigint, centre array<double>, keywords string"
+    links = link_clusters(small_table(spark, rows, schema), 2).select("year_from", "next_year_from", "relation")
+    assert links.collect() == [(1989, *link)] * 2
+
+
+def test_terms_far_from_every_frequent_term_learn_their_neighbours(spark):
+    # A hundred subjects with 40 words of their own. Those of the first 26 are all more frequent than the others.
+    words = "transform(sequence(1, if(id % 100 < 26, 40, 28)), at -> concat(id % 100, ':', pmod(hash(id, at), 40)))"
+    vectors = WordVectors.fit(spark.range(20_000).selectExpr(f"{words} AS tokens"))
+    rows = nearest_terms(vectors, [f"{subject}:0" for subject in range(100)]).collect()
+    assert len(rows) == 1000 and all(row.entry.split(":")[0] == row.term.split(":")[0] for row in rows)
+
+
+def test_saved_vectors_give_the_same_reports_without_training(spark, planted, tmp_path, monkeypatch):
+    job = clusters.cluster_reports_from_saved_vectors
+    rows = job(spark, planted, str(tmp_path), k=3).collect()
+    sizes = Counter()
+    for era, _, size in {row[:3] for row in rows}:
+        sizes[era] += size
+    speeches = plain.usable_speeches(planted)
+    assert sizes[None] == len(speeches) and set(sizes) == {None, *map(plain.era_of, speeches)}
+    assert len({(row.cluster_id, subject_of(row.term)) for row in rows if row.year_from is None}) == 3
+
+    monkeypatch.delattr(WordVectors, "fit")
+    assert_same_rows(job(spark, planted, k=3, word_vectors=str(tmp_path / "word_vectors")).collect(), rows)
+
+
+def test_new_speeches_go_to_the_nearest_saved_centre(spark, awkward, tmp_path):
+    rows = clusters.place_new_speeches(spark, awkward, str(tmp_path)).collect()
+    vectors = {word["term"]: np.array(word["vector"]) for word in plain.read_folder(tmp_path / "word_vectors")}
+    centres = {centre["cluster_id"]: centre["centre"] for centre in plain.read_folder(tmp_path / "centres")}
+    records = {("corpus", speech["speech_id"]): speech["tokens"] for speech in plain.usable_speeches(awkward)}
+    for change in plain.read_rows(awkward, "speech_corrections"):
+        if change["change_kind"] == "put" and None not in (change["member_name"], change["clean_speech"]):
+            records["new", change["correction_id"]] = plain.tokens(change["clean_speech"])
+
+    expected = []
+    for record, tokens in records.items():
+        known = [vectors[token] for token in tokens if token in vectors]
+        mean = sum(known, np.zeros(50)) / max(len(known), 1)
+        distance, cluster = min((float(np.linalg.norm(mean - centre)), at) for at, centre in centres.items())
+        expected.append((*record, len(tokens) - len(known), mean.tolist(), cluster, distance))
+    assert_same_rows(rows, expected)
+    old = [row[1:] for row in rows if row.source == "corpus"]
+    assert_converged(*list(zip(*old, strict=True))[2:], 5)
+    assert_same_rows(saved.place_speeches(spark, awkward, model=str(tmp_path)).collect(), old)

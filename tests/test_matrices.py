@@ -2,16 +2,15 @@
 
 import numpy as np
 
-from rostrum.operators.matrices import FAN_IN, sum_over_batches, task_count
+from rostrum.operators.matrices import FAN_IN, merge_partials, task_count
+from rostrum.sources.small import small_table
 
 
 def test_partial_arrays_add_up_through_several_levels(spark):
-    def add(histogram, batch):
-        np.add.at(histogram, batch["id"].to_numpy() % 3, 1)
-
-    tasks = FAN_IN**2 + 1
-    found = sum_over_batches(spark.range(1000, numPartitions=tasks), add, (3,), np.int64, tasks)
-    assert found.tolist() == [334, 333, 333]
+    parts = FAN_IN**2 + 1
+    rows = [(part, np.array([1.0, part]).tobytes()) for part in range(parts)]
+    (total,) = merge_partials(small_table(spark, rows, "part int, cells binary"), [], parts).collect()
+    assert np.frombuffer(total.cells).tolist() == [parts, sum(range(parts))]
 
 
 def test_the_number_of_tasks_grows_with_the_work_even_on_few_cores(spark):

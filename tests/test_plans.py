@@ -4,18 +4,58 @@ import pickle
 import re
 import subprocess
 import sys
+from itertools import pairwise
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from rostrum.catalog import JOBS
 from rostrum.operators.cosine import best_per_row
+from rostrum.sources.versioned import UpsertTable
 from tests.support.compare import plan_of
 
 # Only the cleaning pattern holds this.
 CLEANING = "{3,} *|"
 
 
+@pytest.fixture
+def all_plans(spark, small, monkeypatch):
+    """The plans of every table that a job writes, and that of its result."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda job: "\n".join([plan_of(JOBS[job](spark, small)), *written])
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["member_yearly_keywords", "sitting_keywords", "party_term_profiles", "member_keywords", "member_party_affinity"],
+)
+def test_the_corpus_is_scanned_once(all_plans, job):
+    plan = all_plans(job)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*clean_speech", plan)) == 1 and "Arrow" not in plan
+
+
+def test_count_vectors_are_made_in_the_jvm(all_plans):
+    assert not re.search("Python|Arrow", all_plans("speech_count_vectors"))
+
+
+def test_stored_state_is_cut_to_the_keys_of_a_batch_before_any_shuffle(spark, tmp_path, tight_budget):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in range(3):
+        table.upsert(spark.range(version, 1000), version)
+    rows = table.read_for(spark.range(2))
+    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan_of(rows))
+    assert [step for step in steps if "Exchange" not in step] == ["BroadcastHashJoin", "FileScan", "FileScan"] * 5
+    assert ("Exchange hashpartitioning", "FileScan") not in pairwise(steps)
+    assert sorted(rows.collect()) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -34,8 +74,8 @@ CLEANING = "{3,} *|"
         "approx_vocabulary_sizes",
     ],
 )
-def test_texts_are_tokenised_once_and_stay_in_the_jvm(spark, small, job):
-    plan = plan_of(JOBS[job](spark, small))
+def test_texts_are_tokenised_once_and_stay_in_the_jvm(all_plans, job):
+    plan = all_plans(job)
     assert plan.count(CLEANING) == 1
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan)
 

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from rostrum.operators.classifier import LabelClassifier
-from rostrum.operators.topics import TopicModel, topic_mixtures
+from rostrum.operators.topics import TopicModel, TrainingSet, fit_topics, topic_mixtures
 from rostrum.operators.vocabulary import build_vocabulary, count_vectorize, number_terms, vocabulary_terms
 from rostrum.operators.weights import term_statistics
-from rostrum.plans import corpus, topics
+from rostrum.plans import corpus, saved, topics
 from rostrum.sources.small import small_table
 from tests.support import plain
 from tests.support.compare import lines_of
@@ -147,8 +147,28 @@ def test_equal_token_lists_get_equal_predictions(spark, awkward):
     assert len(guesses) == len(dict(guesses)) and dict(guesses)[()] == "blue"
 
 
-def test_the_classifier_takes_hundreds_of_labels(spark):
-    rows = [(f"party {number}", [f"word{number}", f"slogan{number}"]) for number in range(150)]
+def test_the_classifier_takes_thousands_of_labels(spark):
+    rows = [(f"party {number}", [f"word{number}", f"slogan{number}"]) for number in range(5000)]
     documents = small_table(spark, rows, "party string, tokens array<string>")
-    predicted = LabelClassifier.fit(documents, "party").predict(documents, "guess").collect()
-    assert len(predicted) == 150 and all(row.guess == row.party for row in predicted)
+    predicted = LabelClassifier.fit(documents, "party").predict(documents, "party", "guess").collect()
+    assert len(predicted) == 5000 and all(row.guess == row.party for row in predicted)
+
+
+def test_all_batches_of_over_a_million_tokens_weigh_alike(spark):
+    # Three subjects of 50 words each. Every speech also has a word of its own, twenty times.
+    subject_words = "transform(sequence(1, 380), at -> concat(id % 3, ':', pmod(hash(id, at), 50)))"
+    tokens = f"concat({subject_words}, array_repeat(concat(id % 3, ':own', id), 20)) AS tokens"
+    model = fit_topics(TrainingSet.of(spark.range(3000).selectExpr("id", tokens), "id"), k=3)
+    terms = model.terms.to_pylist()
+    homes = {(term[0], topic) for term, topic in zip(terms, model.probabilities.argmax(axis=1), strict=True)}
+    assert len(homes) == len({topic for _, topic in homes}) == 3
+    own = model.probabilities.max(axis=1)[["own" in term for term in terms]]
+    assert own.max() < 1.05 * own.min()
+
+
+def test_exclusive_terms_need_only_a_topics_file(spark, tmp_path):
+    (tmp_path / "topics.txt").write_text("tax, debt, tax, φόρος \t\r\n\ndebt\nArmy, a,b, army\n", encoding="utf-8")
+    rows = saved.exclusive_topic_terms(spark, str(tmp_path / "topics.txt"), str(tmp_path / "out")).collect()
+    assert sorted(rows) == [(1, 1, "tax"), (1, 4, "φόρος"), (4, 1, "Army"), (4, 2, "a,b"), (4, 3, "army")]
+    report = ["topic_no,terms", '1,"tax, φόρος"', '2,""', '3,""', '4,"Army, a,b, army"']
+    assert lines_of(tmp_path / "out" / "exclusive_terms") == report
