@@ -28,9 +28,11 @@ def text_function(compute: Callable[[pa.Array], Fields], schema: str) -> Callabl
         arrays = [pa.array(columns[field.name], field.type) for field in fields]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
-    @F.arrow_udf(result_type)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([structs(compute(chunk)) for chunk in _chunks(texts.fill_null(""))])
+    @F.arrow_udf(result_type, F.ArrowUDFType.SCALAR_ITER)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in _chunks(texts.fill_null("")):
+                yield structs(compute(chunk))
 
     return over_texts
 

@@ -4,6 +4,7 @@ Long results, such as texts and token ids, are reported as SHA-256 digests, so t
 """
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,13 +70,14 @@ def language_id(spark: SparkSession, source: Location) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: Location, *, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
 
-    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def digests(trips: pa.Array) -> pa.Array:
-        ids = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in trips.field("token_ids"))
-        decoded = (hashlib.sha256(text.as_buffer()) for text in trips.field("decoded"))
-        columns = [pa.array([digest.hexdigest() for digest in column], pa.string()) for column in (ids, decoded)]
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string", F.ArrowUDFType.SCALAR_ITER)
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-        return pa.StructArray.from_arrays([trips.field("n_tokens"), *columns], names)
+        for trips in batches:
+            ids = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in trips.field("token_ids"))
+            decoded = (hashlib.sha256(text.as_buffer()) for text in trips.field("decoded"))
+            columns = [pa.array([digest.hexdigest() for digest in column], pa.string()) for column in (ids, decoded)]
+            yield pa.StructArray.from_arrays([trips.field("n_tokens"), *columns], names)
 
     return with_fields(_texts(spark, source), digests(round_trip(Tokenizer.load(rank_file)))).drop("text")
 
