@@ -68,10 +68,16 @@ def usable_speeches(folder: str, text: str = "clean_speech") -> list[dict]:
     return [row | {"tokens": tokens(row[text])} for row in usable]
 
 
+def year_of(speech: dict) -> int | None:
+    """The year that a speech's date ends with."""
+    year = re.search(r"[0-9]{4}\Z", speech["sitting_date"] or "")
+    return int(year[0]) if year else None
+
+
 def era_of(speech: dict) -> int | None:
     """The first year of a speech's era."""
-    year = re.search(r"[0-9]{4}\Z", speech["sitting_date"] or "")
-    return 1989 + (int(year[0]) - 1989) // 5 * 5 if year else None
+    year = year_of(speech)
+    return None if year is None else 1989 + (year - 1989) // 5 * 5
 
 
 def tfidf(documents: Mapping[Hashable, list]) -> dict[Hashable, Vector]:
