@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording Python call sites costs several milliseconds per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations repeat their generated code, and more of it than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
