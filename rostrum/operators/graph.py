@@ -51,9 +51,10 @@ def component_labels(links: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each ``node``'s ``centrality`` under edges ``(source, target, weight)`` of bounded out-degree.
 
-    Random jumps and nodes without edges spread evenly over all nodes. That makes PageRank the
-    normalised ``mass`` that arrives when every node starts with one unit and passes on the damped part
-    of whatever it receives. It stops when what is still ``moving`` can add at most ``tolerance`` of the total.
+    Random jumps and nodes without edges spread evenly over all nodes. That makes PageRank the normalised
+    ``mass`` at which every node holds ``1 - damping`` plus the damped shares that its edges bring in. All start
+    with one unit and pass on only their latest change, ``moving``, so gains and losses cancel as they mix.
+    It stops when what is still moving can change at most ``tolerance`` of the total.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.collect_list(F.struct("target", "weight")).alias("edges"), F.sum("weight").alias("total")
@@ -61,9 +62,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     graph = nodes.join(outgoing, "node", "left").select(
         "node", "edges", "total", F.lit(1.0).alias("mass"), F.lit(1.0).alias("moving")
     )
+    graph = _pass_on(graph, damping).withColumns({name: F.col(name) - damping for name in ("mass", "moving")})
     relay = Relay(nodes.sparkSession, "ranks")
     while True:
-        graph, sums = relay.advance(graph, mass=F.sum("mass"), moving=F.sum("moving"))
+        graph, sums = relay.advance(graph, mass=F.sum("mass"), moving=F.sum(F.abs("moving")))
         if sums["moving"] * damping / (1 - damping) <= tolerance * sums["mass"]:
             return graph.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
         for _ in range(PASSES_PER_CHECKPOINT):
