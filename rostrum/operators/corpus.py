@@ -150,21 +150,17 @@ def document_parts(
     No part has more than ``span`` texts, so a prolific speaker is shared among many tasks. Returns the
     keys, ``part``, the number of ``speeches`` and the ``document``.
     """
-    part = (F.col(order) - F.pmod(order, F.lit(span))).alias("part")
-    return frame.groupBy(*keys, part).agg(F.count("*").alias("speeches"), _joined(text, order).alias("document"))
+    parted = frame.withColumn("part", F.col(order) - F.pmod(order, F.lit(span)))
+    return concat_documents(parted, [*keys, "part"], text, order)
 
 
 def concat_documents(frame: DataFrame, keys: Sequence[str], text: str, order: str = "speech_id") -> DataFrame:
-    """Join each group's texts into one ``document``, by stitching its :func:`document_parts`.
+    """Join each group's texts with spaces into one ``document``, and count its ``speeches``, in one shuffle.
 
-    Spark cannot hold a value over 2 GB. Where a group says more than that, keep the parts.
+    Spark cannot hold a value over 2 GB. Where a group may say more than that, use :func:`document_parts`.
     """
-    parts = document_parts(frame, keys, text, order)
-    return parts.groupBy(*keys).agg(F.sum("speeches").alias("speeches"), _joined("document", "part").alias("document"))
-
-
-def _joined(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], " ")
+    document = F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], " ")
+    return frame.groupBy(*keys).agg(F.count("*").alias("speeches"), document.alias("document"))
 
 
 def _with_required(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -127,11 +127,13 @@ def closest_group(peaks: DataFrame, member: str, group: str) -> DataFrame:
 
 def _two_highest(peaks: DataFrame) -> DataFrame:
     """Per group and term: the top ``weight``, its ``holder``, and the ``runner_up`` without them."""
-    rivals = same("term", "partner").orderBy(F.desc("weight"), "entity")
-    placed = peaks.withColumns(
-        {"place": F.row_number().over(rivals), "runner_up": F.lead("weight", default=0.0).over(rivals)}
+    rivals, is_top = ["term", "partner"], F.col("rank") == 1
+    best = top_n(peaks, ["weight", "entity"], 2, rivals)
+    return best.groupBy(*rivals).agg(
+        F.max("weight").alias("weight"),
+        F.max(F.when(is_top, F.col("entity"))).alias("holder"),
+        F.zeroifnull(F.max(F.when(~is_top, F.col("weight")))).alias("runner_up"),
     )
-    return placed.where(F.col("place") == 1).drop("place").withColumnRenamed("entity", "holder")
 
 
 def _leave_one_out(members: DataFrame, groups: DataFrame) -> DataFrame:

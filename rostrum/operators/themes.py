@@ -13,8 +13,10 @@ from rostrum.functions.columns import bind
 from rostrum.functions.matching import Lexicon, ThemeMatch, matches_any
 from rostrum.functions.vectors import dominant_topic, rounded
 from rostrum.operators.corpus import with_day
+from rostrum.operators.lookup import join_null_safe
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import tfidf, without_marker
+from rostrum.sources.scratch import stage
 
 
 def tag_themes(speeches: DataFrame, lexicon: Lexicon, tokens: Column, match: ThemeMatch = "exact") -> DataFrame:
@@ -48,13 +50,22 @@ def share_lift(
     """
     total = F.sum("speeches").over(Window.partitionBy(*scope, subject))
     shares = counts.withColumn("participation", F.col("speeches") / total)
+    return _against_baseline(shares, [*scope, key], subject).where(F.isnotnull(subject) | keep_overall)
 
-    def overall(column: str) -> Column:
-        return F.max(F.when(F.isnull(subject), F.col(column))).over(Window.partitionBy(*scope, key))
 
-    compared = shares.withColumns({"baseline": overall("participation"), "all_speeches": overall("speeches")})
-    lift = F.col("participation") / F.col("baseline")
-    return compared.where(F.isnotnull(subject) | keep_overall).withColumn("scaled_participation", lift)
+def theme_leaders(counts: DataFrame, key: str, n: int, min_speeches: int) -> DataFrame:
+    """From :func:`theme_counts`: each theme's ``n`` keys of greatest ``lift`` that have ``min_speeches``, by ``rank``.
+
+    Unlike :func:`share_lift` it suits any number of keys, since a theme's rows never meet in one task. Their
+    totals are broadcast instead, one for each theme of the lexicon.
+    """
+    counts = stage(counts, "theme-counts")
+    totals = counts.groupBy("theme").agg(F.sum("speeches").alias("total"))
+    shares = join_null_safe(counts, F.broadcast(totals), ["theme"])
+    lifts = _against_baseline(shares.withColumn("participation", F.col("speeches") / F.col("total")), [key], "theme")
+    competing = lifts.where(F.isnotnull("theme") & (F.col("speeches") >= min_speeches))
+    leaders = top_n(competing.withColumnRenamed("scaled_participation", "lift"), [rounded("lift"), key], n, ["theme"])
+    return leaders.select("theme", "rank", key, "speeches", "lift")
 
 
 def cooccurrence(speeches: DataFrame, lexicon: Lexicon, tokens: Column, scope: Sequence[str]) -> DataFrame:
@@ -118,6 +129,16 @@ def most_focused(
     return best.select("theme", "rank", doc, "similarity")
 
 
+def _against_baseline(shares: DataFrame, keys: Sequence[str], subject: str) -> DataFrame:
+    """Compare each row's ``participation`` with that of the row that has the same keys and a null subject."""
+
+    def overall(column: str) -> Column:
+        return F.max(F.when(F.isnull(subject), F.col(column))).over(Window.partitionBy(*keys))
+
+    compared = shares.withColumns({"baseline": overall("participation"), "all_speeches": overall("speeches")})
+    return compared.withColumn("scaled_participation", F.col("participation") / F.col("baseline"))
+
+
 def _any_theme() -> Column:
     """Stands for all speeches, themed or not, among the themes. Theme names are never null."""
     return F.lit(None).cast("string")

@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.columns import ColumnOrName, bind, same
+from rostrum.functions.columns import ColumnOrName, bind
 from rostrum.functions.text import count_terms
 from rostrum.functions.vectors import idf
 from rostrum.operators.lookup import Lookup
@@ -99,20 +99,23 @@ def pooled_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName,
     return weigh_pooled(stage(pooled_term_frequency(frame, doc, tokens), "pooled-terms"), year)
 
 
-def weigh_pooled(terms: DataFrame, year: str | None = None) -> DataFrame:
+def weigh_pooled(terms: DataFrame, year: str | None = None, pooled_from: str | None = None) -> DataFrame:
     """Weigh a stored, pooled term table. Its markers tell the number of documents.
 
-    Pooling has left every term at most one row per entity, however often it was said. So a window can
-    count them.
+    A row stands for one document, or for as many as the column ``pooled_from`` says. They are counted before
+    the shuffle, and the counts of common terms are broadcast back, so no task gathers all rows of a term.
     """
-    documents = terms.where(is_marker())
+    keys = [year, "term"] if year else ["term"]
+    holders = F.sum(pooled_from) if pooled_from else F.count("*")
+    frequencies = Lookup.of(terms.groupBy(*keys).agg(holders.alias("doc_freq")), keys, "doc_freq")
+    terms = frequencies.attach(terms.drop("doc_freq"))
     if year:
         # Years have four digits, so there are at most 10,000 counts to broadcast.
-        terms = terms.join(F.broadcast(documents.groupBy(year).agg(F.count("*").alias("documents"))), year)
-        total, same_term = F.col("documents"), same("term", year)
+        documents = frequencies.table.where(is_marker()).select(year, F.col("doc_freq").alias("documents"))
+        terms = terms.join(F.broadcast(documents), year)
     else:
-        total, same_term = documents.agg(F.count("*")).scalar(), same("term")
-    return terms.withColumn("weight", F.col("tf") * idf(total, F.count("*").over(same_term))).drop("documents")
+        terms = terms.withColumn("documents", document_count(frequencies.table))
+    return terms.withColumn("weight", F.col("tf") * idf("documents", "doc_freq")).drop("documents", "doc_freq")
 
 
 def peak_counts(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -> DataFrame:
@@ -124,8 +127,7 @@ def peak_counts(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -
 def peak_tfidf(frame: DataFrame, entity: Sequence[str], tokens: ColumnOrName) -> DataFrame:
     """:func:`max_pool` of :func:`tfidf`. A term has one IDF, so the counts are pooled before they are weighed."""
     peaks = stage(peak_counts(frame, entity, tokens), "peak-counts")
-    weight = F.col("tf") * idf(document_count(peaks), F.sum("doc_freq").over(same("term")))
-    return peaks.select(*entity, "term", weight.alias("weight"))
+    return weigh_pooled(peaks, pooled_from="doc_freq").select(*entity, "term", "weight")
 
 
 def max_pool(weights: DataFrame, entity: Sequence[str]) -> DataFrame:

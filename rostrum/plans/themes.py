@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import tokenize
-from rostrum.functions.vectors import rounded
 from rostrum.operators.corpus import sample_corpus, with_day, with_era, with_year
 from rostrum.operators.lexicon import expand_lexicon
-from rostrum.operators.ranking import top_n
 from rostrum.operators.themes import (
     cooccurrence,
     dominant_theme,
@@ -19,6 +17,7 @@ from rostrum.operators.themes import (
     share_lift,
     tag_themes,
     theme_counts,
+    theme_leaders,
 )
 from rostrum.operators.topics import pivot_topics, topic_counts
 from rostrum.plans.records import load_speech_exports
@@ -109,10 +108,7 @@ def theme_leading_members(spark: SparkSession, source: Location, *, n: int = 20,
     """List the members who devote the greatest part of their speeches to each theme."""
     inputs = Inputs(spark, source)
     counts = theme_counts(inputs.speeches(), inputs.lexicon(), tokenize("speech"), ["member_name"])
-    lifts = share_lift(counts, "member_name").withColumnRenamed("scaled_participation", "lift")
-    competing = lifts.where(F.col("speeches") >= min_speeches)
-    leaders = top_n(competing, [rounded("lift"), "member_name"], n, ["theme"])
-    return leaders.select("theme", "rank", "member_name", "speeches", "lift")
+    return theme_leaders(counts, "member_name", n, min_speeches)
 
 
 def theme_cooccurrence(spark: SparkSession, source: Location) -> DataFrame:

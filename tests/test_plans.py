@@ -96,6 +96,15 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[job](spark, small)))
 
 
+@pytest.mark.parametrize("job", ["member_yearly_keywords", "party_term_profiles", "theme_leading_members"])
+def test_no_window_gathers_the_rows_of_a_term_or_theme_to_count_them(all_plans, job):
+    assert not re.search(r"Window \[(count|sum)\(", all_plans(job))
+
+
+def test_documents_are_gathered_in_one_shuffle(spark, small):
+    assert plan_of(JOBS["member_year_documents"](spark, small)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_task_functions_load_where_the_package_is_not_installed(tmp_path):
     function = cloudpickle.dumps(best_per_row(1), pickle.HIGHEST_PROTOCOL)
     program = "import numpy, pickle, sys; print(pickle.load(sys.stdin.buffer)(numpy.array([[0.2, 0.9]])))"

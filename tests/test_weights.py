@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.weights import max_pool, peak_tfidf, tfidf, without_marker
-from rostrum.plans import weights, weights_sql
+from rostrum.plans import keywords, keywords_sql, weights, weights_sql
 from rostrum.sources.small import collect_bounded, small_table
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
@@ -85,6 +85,11 @@ def test_weights_hold_when_the_vocabulary_cannot_be_broadcast(spark, awkward, ti
     assert_matches_sql(result, awkward, weights_sql.SPEECH_TOP_TERMS)
 
 
+def test_pooled_weights_hold_when_the_vocabulary_cannot_be_broadcast(spark, awkward, tight_budget):
+    assert_matches_sql(weights.party_term_profiles(spark, awkward), awkward, weights_sql.PARTY_TERM_PROFILES)
+    assert_matches_sql(keywords.member_yearly_keywords(spark, awkward), awkward, keywords_sql.MEMBER_YEARLY_KEYWORDS)
+
+
 def test_a_large_lookup_broadcasts_only_its_hot_keys(spark, tight_budget):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
     facts = spark.range(3000).withColumn("key", key)
