@@ -27,6 +27,9 @@ from rostrum.sources.scratch import stage, stage_measured
 # What a set weighs in a cell beside its shingles, so that a cell of tiny sets is bounded too.
 _SET_OVERHEAD = 64
 
+# Spreading a crowd over more tasks repeats its insiders. That may add this share to what the crowd weighs.
+_SPREADING_COST = 1 / 16
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -192,15 +195,23 @@ def _cells(members: DataFrame, sets: DataFrame, join: JaccardJoin, all_meet: boo
 
     Members with the hub's own label are its insiders, and need not meet each other. Every outsider meets
     every insider, and with ``all_meet`` every other outsider too. The outsiders' parts are numbered first.
+    Outsiders that need not meet each other are spread over many tasks even if fewer parts would hold them.
     """
     members = stage(members, "members")
     is_insider, weight = F.col("label") == F.col("hub"), F.col("size") + _SET_OVERHEAD
 
-    def parts(is_counted: Column) -> Column:
-        by_weight = F.ceil(F.sum(F.when(is_counted, weight).otherwise(0)) / join.part_shingles)
-        return F.least(by_weight, F.count_if(is_counted))
+    def weight_of(is_counted: Column) -> Column:
+        return F.sum(F.when(is_counted, weight).otherwise(0))
+
+    def parts(is_counted: Column, at_least: Column) -> Column:
+        by_weight = F.ceil(weight_of(is_counted) / join.part_shingles)
+        return F.least(F.greatest(by_weight, at_least), F.count_if(is_counted))
 
-    layout = members.groupBy("hub").agg(parts(~is_insider).alias("outer"), parts(is_insider).alias("inner"))
+    tasks = 1 if all_meet else int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = F.floor(F.try_divide(_SPREADING_COST * weight_of(~is_insider), weight_of(is_insider)))
+    layout = members.groupBy("hub").agg(
+        parts(~is_insider, F.least(affordable, F.lit(tasks))).alias("outer"), parts(is_insider, F.lit(1)).alias("inner")
+    )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
     part = F.when(is_insider, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.when(is_insider, F.sequence(F.lit(0), outer - 1)).otherwise(

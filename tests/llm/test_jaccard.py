@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rostrum.llm import jaccard
 from rostrum.llm.batches import bounds_of
 from rostrum.llm.count_tree import CountTree
 from rostrum.llm.jaccard import JaccardJoin, group_near_duplicates, similar_texts
@@ -64,6 +65,20 @@ def test_every_link_is_listed_once(started):
     assert_same_rows(membership, [(doc_id, doc_id) for doc_id in ids.values()])
 
 
+def test_a_crowd_that_would_fit_one_cell_is_spread_over_many(spark, monkeypatch):
+    crowd = [(doc_id, " ".join([*prose(1, 60), f"ending{doc_id}"])) for doc_id in range(400)]
+    sizes, search = [], jaccard._search
+
+    def recording(cells, *arguments, **types):
+        sizes.extend(row["count"] for row in cells.groupBy("hub", "low", "high").count().collect())
+        return search(cells, *arguments, **types)
+
+    monkeypatch.setattr(jaccard, "_search", recording)
+    groups = group_near_duplicates(small_table(spark, crowd, "doc_id int, text string"))
+    assert [row.component_id for row in groups.collect()] == [0] * len(crowd)
+    assert max(sizes) < len(crowd) / 4
+
+
 def test_the_tree_finds_exactly_the_similar_pairs():
     assert set(tree_of(families()).all_links()) == true_links(families())
 
