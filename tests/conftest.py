@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("rostrum-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("rostrum-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
