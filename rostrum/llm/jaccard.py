@@ -210,7 +210,9 @@ def _cells(members: DataFrame, sets: DataFrame, join: JaccardJoin, all_meet: boo
     tasks = 1 if all_meet else int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     affordable = F.floor(F.try_divide(_SPREADING_COST * weight_of(~is_insider), weight_of(is_insider)))
     layout = members.groupBy("hub").agg(
-        parts(~is_insider, F.least(affordable, F.lit(tasks))).alias("outer"), parts(is_insider, F.lit(1)).alias("inner")
+        parts(~is_insider, F.least(affordable, F.lit(tasks))).alias("outer"),
+        # A hub without insiders gets an empty part for them, or a lone part of outsiders would be in no cell.
+        F.greatest(parts(is_insider, F.lit(1)), F.lit(1)).alias("inner"),
     )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
     part = F.when(is_insider, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))

@@ -44,6 +44,14 @@ def drifting_copies() -> list[tuple[int, str]]:
     return list(enumerate(dict.fromkeys(" ".join(words) for words in versions)))
 
 
+def pair_without_its_leader() -> list[tuple[int, str]]:
+    """As single words, texts 0 and 1 meet only in the bucket of "rare". Its leader, text 2, is too short to stay."""
+    pair = ["one rare a b c d e f g", "two rare a b c d e f g"]
+    common = ["a b c d e f g"] * 2 + ["x y z"] * 20
+    bystanders = [f"{words} first{number} second{number} third{number}" for number, words in enumerate(common)]
+    return list(enumerate([*pair, "three rare x y z", *bystanders]))
+
+
 @pytest.fixture(scope="module")
 def started(spark, pool):
     docs = small_table(spark, drifting_copies(), "doc_id int, text string")
@@ -65,6 +73,12 @@ def test_every_link_is_listed_once(started):
     assert_same_rows(membership, [(doc_id, doc_id) for doc_id in ids.values()])
 
 
+def test_a_link_is_found_in_a_bucket_whose_leader_was_ruled_out(spark):
+    docs = small_table(spark, pair_without_its_leader(), "doc_id int, text string")
+    links, _ = similar_texts(docs, JaccardJoin(width=1))
+    assert_same_rows(links.collect(), [(0, 1, 0.8)])
+
+
 def test_a_crowd_that_would_fit_one_cell_is_spread_over_many(spark, monkeypatch):
     crowd = [(doc_id, " ".join([*prose(1, 60), f"ending{doc_id}"])) for doc_id in range(400)]
     sizes, search = [], jaccard._search
