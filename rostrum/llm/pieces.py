@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from rostrum.llm.batches import contents
@@ -10,8 +11,10 @@ from rostrum.llm.batches import contents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTION = "'s|'t|'re|'ve|'m|'ll|'d"
-_KINDS = r"(\s)|(\p{L})|(\p{N})|(.)"
-_WHITESPACE = 1
+_OTHER, _WHITESPACE, _LETTER, _NUMBER = range(4)
+
+# The characters with Unicode's property White_Space.
+_WHITESPACE_CLASS = r"[\x09-\x0D\x85\p{Z}]"
 
 
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -45,9 +48,18 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _kinds(chars: np.ndarray) -> np.ndarray:
-    """The number of the group of ``_KINDS`` that each character matches."""
-    kinds, classify = np.zeros(chars.max(initial=0) + 1, np.uint8), regex.compile(_KINDS).match
+    """The kind of each character.
+
+    Arrow has the same Unicode version as tiktoken. The package ``regex`` knows later letters, and would cut elsewhere.
+    """
+    kinds = np.zeros(chars.max(initial=0) + 1, np.uint8)
     kinds[chars] = 1
     present = np.flatnonzero(kinds)
-    kinds[present] = [classify(chr(char)).lastindex for char in present.tolist()]
+    distinct = pa.array(map(chr, present.tolist()), pa.string())
+    tests = {
+        _WHITESPACE: pc.match_substring_regex(distinct, _WHITESPACE_CLASS),
+        _LETTER: pc.utf8_is_alpha(distinct),
+        _NUMBER: pc.utf8_is_numeric(distinct),
+    }
+    kinds[present] = np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), _OTHER)
     return kinds[chars]

@@ -3,6 +3,7 @@
 import os
 import random
 import string
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rostrum.llm.batches import sums_between
 from rostrum.llm.bpe import RANK_FILE, Tokenizer, decode_documents, encode_documents
 from rostrum.llm.pieces import SPLIT_PATTERN, split_pieces
 from rostrum.llm.transducer import Transducer, Utf8Stream
@@ -44,6 +46,15 @@ def test_random_texts_get_the_public_ids(rank_file):
     assert found.to_pylist() == [public_tokenizer(rank_file).encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_of_the_kind_that_the_public_tokenizer_takes_it_for(tokenizer):
+    # After a letter, a number or whitespace, the apostrophe begins a contraction. After anything else it does not.
+    chars = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join(chars[start : start + 4096]) + "'s" for start in range(0, len(chars), 4096)]
+    pieces, bounds = split_pieces(pa.array(texts))
+    found = sums_between(pieces.to_numpy(zero_copy_only=False) == b"'s", bounds)
+    assert found.tolist() == [public_tokenizer().encode_ordinary(text).count(tokenizer.ranks[b"'s"]) for text in texts]
+
+
 def test_forgetting_states_changes_no_id(tokenizer):
     word = "".join(random.Random(4).choices("etaoinshr", k=3000))
     found = np.frombuffer(Transducer(tokenizer.ranks, max_states=10).run(word.encode()), "<u4")
