@@ -80,18 +80,31 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str, str], obj
         commit(spark, folder)
 
 
-class TemporaryFolder:
+class NewFolder:
+    """A folder that this object makes, and may therefore remove. A path that exists is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
     """A folder with a fresh name, which lasts until it is closed or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = child(parent, f"rostrum-{uuid4().hex}")
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
+        super().__init__(spark, child(parent, f"rostrum-{uuid4().hex}"))
         self._system.deleteOnExit(self._location)
 
     def close(self) -> None:
-        """Remove the folder that this object made."""
-        self._system.delete(self._location, True)
+        super().close()
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

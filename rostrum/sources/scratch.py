@@ -40,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

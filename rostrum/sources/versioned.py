@@ -2,7 +2,7 @@
 
 A table is a folder of numbered versions, each visible only once it is complete. A stopped write
 therefore leaves the old table readable, and repeating a number changes nothing, which makes a replayed
-micro-batch harmless. Folders older than the newest snapshot are left in place for running readers.
+micro-batch harmless. Folders older than the newest snapshot stay for running readers until they are expired.
 """
 
 from abc import ABC, abstractmethod
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rostrum.operators.corpus import union_segments
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
-from rostrum.sources.files import child, is_committed, list_names, write_once
+from rostrum.sources.files import NewFolder, child, exists, is_committed, list_names, write_once
 from rostrum.sources.small import small_table
 
 FOLD_EVERY = 16
@@ -28,6 +28,7 @@ class VersionedTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self._made: dict[tuple[int, str], NewFolder] = {}
 
     def next_version(self) -> int:
         """The number after that of the last complete version; 0 for a new table."""
@@ -37,6 +38,15 @@ class VersionedTable(ABC):
         """The current rows, or those just after an earlier version."""
         return self._merged([self._scan(*layer) for layer in self._layers(as_of)])
 
+    def expire(self, oldest_kept: int) -> None:
+        """Give up reading the versions before this one, and remove the folders that only they need.
+
+        Only folders that this object made are removed. Those of earlier runs stay.
+        """
+        first_needed = min((version for version, _ in self._layers(oldest_kept)), default=0)
+        for layer in [layer for layer in self._made if layer[0] < first_needed]:
+            self._made.pop(layer).close()
+
     def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) > 1:
             return self._combine(layers).select(self.schema.names)
@@ -59,7 +69,10 @@ class VersionedTable(ABC):
         return layers[::-1]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_once(self.spark, self._folder(version, kind), rows.select(self.schema.names).write.parquet)
+        folder = self._folder(version, kind)
+        if not exists(self.spark, folder):
+            self._made[version, kind] = NewFolder(self.spark, folder)
+        write_once(self.spark, folder, rows.select(self.schema.names).write.parquet)
 
     def _scan(self, version: int, kind: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
@@ -95,15 +108,16 @@ class KeyedTable(VersionedTable):
         if len(self._layers(version)) > self.fold_every:
             self._write(self.read(version), version, _SNAPSHOT)
 
-    def read_for(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
-        """:meth:`read`, for only the keys that some rows have.
+    def read_for(self, rows: DataFrame, as_of: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """:meth:`read`, for only the keys that some rows have, or the parts of them that ``by`` names.
 
         Each layer is cut down to those keys before the layers are merged. As long as the keys fit the
         broadcast budget, the rest of the table is scanned but never shuffled.
         """
-        wanted = Lookup.of(rows.groupBy(self.keys).count(), self.keys, "count")
+        by = list(by or self.keys)
+        wanted = Lookup.of(rows.groupBy(by).count(), by, "count")
         keys = wanted.table.hint("broadcast" if wanted.fits else "merge")
-        return self._merged([self._scan(*layer).join(keys, self.keys, "left_semi") for layer in self._layers(as_of)])
+        return self._merged([self._scan(*layer).join(keys, by, "left_semi") for layer in self._layers(as_of)])
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version brought."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostrum.sources.files import child
+from rostrum.sources.scratch import scratch_block
+from rostrum.sources.versioned import VersionedTable
 
 
 class StreamJob(ABC):
@@ -43,12 +45,24 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that folds each micro-batch into stored tables.
 
-    State that grows with the corpus lives in those tables rather than in executor memory.
+    State that grows with the corpus lives in those tables rather than in executor memory. A batch frees its
+    working tables, and the stored ones stay readable as they were up to ``retained_batches`` before it.
     """
 
+    retained_batches = 16
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Doing so again with the same id, as after a stop, must change nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.absorb)
+        return stream.writeStream.foreachBatch(self._take)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(self.spark):
+            self.absorb(batch, batch_id)
+        # A stop replays this batch, which then needs the version before it.
+        oldest_kept = batch_id - max(1, self.retained_batches)
+        for table in vars(self).values():
+            if isinstance(table, VersionedTable):
+                table.expire(oldest_kept)

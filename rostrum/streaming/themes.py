@@ -47,7 +47,7 @@ class SittingThemes(BatchwiseJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tagged = tag_themes(with_day(drop_incomplete(batch)), self.lexicon, tokenize("speech"))
         self.speakers.upsert(tagged.groupBy(self.speakers.keys).agg(F.count("*").alias("speeches")), batch_id)
-        touched = self.speakers.read(batch_id).join(self.speakers.changes(batch_id), self.trend.keys, "left_semi")
+        touched = self.speakers.read_for(self.speakers.changes(batch_id), batch_id, by=self.trend.keys)
         days = touched.groupBy(self.trend.keys).agg(F.sum("speeches").alias("speeches"), F.count("*").alias("members"))
         self.trend.upsert(days, batch_id)
 
