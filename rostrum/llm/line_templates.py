@@ -4,9 +4,12 @@ The tree has a fixed depth, as in Drain (He et al., 2017): a line descends by it
 then by its leading tokens. In its leaf, the lines vote on the token at each position, and tokens with
 few votes become wildcards. So "Last edited by Ann on 3 May" and "Last edited by Bob on 21 May" both have
 the template "Last edited by <*> on <*> May". Votes make the result independent of the order of lines.
+Lines that find no recurring template vote again among themselves, so a common template hides no rare one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +30,10 @@ class TemplateTree:
 
     Tokens with a digit are variable from the start, and ``depth`` leading tokens choose the leaf. There
     a token is constant if ``min_documents`` lines, and ``min_share`` of the leaf's lines, have it at that
-    position. A line is generalised if ``similarity`` of its tokens after the leading ones are constant;
-    otherwise it is its own template. A template recurs if it is in ``min_documents`` different texts.
-    Copies of a text count once throughout.
+    position. A line needs ``similarity`` of its tokens after the leading ones to be constant. If it has
+    fewer, the share is lowered for that line until it has enough, so a template may be any small part of
+    its leaf. A template recurs if it is in ``min_documents`` different texts. Copies of a text count once
+    throughout.
     """
 
     depth: int = 2
@@ -40,7 +44,7 @@ class TemplateTree:
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with its number of ``texts`` and ``lines`` and the least id, ``first_doc_id``."""
-    return _recurring(_parse(docs, tree), tree)
+    return _counts(_recurring_lines(docs, tree, lambda template: template))
 
 
 def cut_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -73,26 +77,59 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
 def _cuts(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """The ``line_nos`` to remove, staged for the ``key`` of each row that has any."""
-    parsed = stage(_parse(docs, tree).withColumn("template", digest(F.col("template"))), "parsed-lines")
-    doomed = Lookup.of(_recurring(parsed, tree), ["template"], "lines").attach(parsed)
+    doomed = _recurring_lines(docs, tree, digest)
     if keep_first:
         doomed = doomed.where(F.col("doc_id").isNull() | (F.col("doc_id") != F.col("first_doc_id")))
     cuts = doomed.groupBy(row_key(F.col("text_key")).alias("key")).agg(F.collect_set("line_no").alias("line_nos"))
     return stage(cuts, "line-cuts")
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each line, but for lines whose leaf is too small to hold a recurring one."""
+def _recurring_lines(docs: DataFrame, tree: TemplateTree, label: Callable[[Column], Column]) -> DataFrame:
+    """Each line whose template recurs, with the ``template`` as labelled and its ``first_doc_id``.
+
+    A pass takes from each leaf the lines whose template recurs and those that can have none. The others are
+    parsed again, until their leaf stops shrinking or is too small to hold a recurring template.
+    """
     lines = _descend(docs, tree)
-    voters = F.count_distinct(F.xxhash64("text_key", "line_no"))
-    leaves = lines.groupBy("leaf").agg(voters.alias("leaf_voters"), F.count("*").alias("lines"))
-    crowded = Lookup.of(leaves.where(F.col("leaf_voters") >= tree.min_documents), ["leaf"], "lines")
-    lines = crowded.attach(lines).select("doc_id", "text_key", "line_no", "leaf", "leaf_voters", _pattern())
-    lines = stage(lines, "crowded-lines")
+    leaves = _crowded_leaves(lines, tree, F.lit(True))
+    lines, found = leaves.attach(lines).withColumn("pattern", _pattern()), []
+    while True:
+        lines = stage(lines.select("doc_id", "text_key", "line_no", "leaf", "leaf_voters", "pattern"), "crowded-lines")
+        parsed = stage(_parse(lines, tree, label), "parsed-lines")
+        counted = Lookup.of(_counts(parsed), ["template"], "lines").attach(parsed).drop("lines")
+        recurs = F.col("texts") >= tree.min_documents
+        found.append(counted.where(recurs).select("doc_id", "text_key", "line_no", "template", "first_doc_id"))
+
+        rest = counted.where(~recurs).withColumnRenamed("leaf_voters", "former_voters")
+        leaves = _crowded_leaves(rest, tree, _voters() < F.max("former_voters"))
+        if not leaves.total_load:
+            return reduce(DataFrame.union, found)
+        lines = leaves.attach(rest)
+
+
+def _crowded_leaves(lines: DataFrame, tree: TemplateTree, is_open: Column) -> Lookup:
+    """The ``leaf_voters`` of each leaf that has enough of them and for which the aggregate ``is_open`` holds."""
+    leaves = lines.groupBy("leaf").agg(
+        _voters().alias("leaf_voters"), F.count("*").alias("lines"), is_open.alias("is_open")
+    )
+    crowded = leaves.where(F.col("is_open") & (F.col("leaf_voters") >= tree.min_documents))
+    return Lookup.of(crowded.drop("is_open"), ["leaf"], "lines")
+
+
+def _voters() -> Column:
+    return F.count_distinct(F.xxhash64("text_key", "line_no"))
 
-    patterns = lines.groupBy("leaf", "leaf_voters", "pattern").agg(voters.alias("voters"))
-    lines = lines.join(stage(_constants(patterns, tree), "leaf-constants"), "leaf")
-    return lines.select("doc_id", "text_key", "line_no", _template(tree).alias("template"))
+
+def _parse(lines: DataFrame, tree: TemplateTree, label: Callable[[Column], Column]) -> DataFrame:
+    """Add each line's ``template``, and leave out the lines with too many rare tokens to have a recurring one."""
+    pattern_key = digest(F.col("pattern"))
+    patterns = lines.groupBy("leaf", "leaf_voters", "pattern").agg(
+        _voters().alias("voters"), F.count("*").alias("lines")
+    )
+    patterns = stage(patterns.withColumn("pattern_key", pattern_key), "line-patterns")
+    templates = _ballots(patterns, tree).select("pattern_key", "lines", label(_template(tree)).alias("template"))
+    keyed = lines.withColumn("pattern_key", pattern_key)
+    return Lookup.of(templates, ["pattern_key"], "lines").attach(keyed).drop("pattern_key", "lines")
 
 
 def _descend(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -116,36 +153,44 @@ def _pattern() -> Column:
     def masked(spaced: Column) -> Column:
         return bind(_mask(spaced), lambda pattern: F.when(pattern.rlike(r"\p{L}"), pattern).otherwise(spaced))
 
-    return bind(F.array_join(words_of(F.col("line")), " "), masked).alias("pattern")
+    return bind(F.array_join(words_of(F.col("line")), " "), masked)
 
 
-def _constants(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each leaf's ``constants``, position by position. No position has more than ``1 / min_share`` of them."""
-    tokens = patterns.select("*", F.posexplode(F.split("pattern", " ")).alias("at", "token"))
-    quorum = F.greatest(F.lit(tree.min_documents), tree.min_share * F.max("leaf_voters"))
-    votes = tokens.groupBy("leaf", "at", "token").agg((F.sum("voters") >= quorum).alias("is_constant"))
-    positions = votes.groupBy("leaf", "at").agg(F.collect_list(F.when(votes.is_constant, votes.token)).alias("tokens"))
-    return positions.groupBy("leaf").agg(
-        F.sort_array(F.collect_list(F.struct("at", "tokens")))["tokens"].alias("constants")
-    )
+def _ballots(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each pattern's ``ballot``, its tokens that may be constant with the most voted first, if it has enough."""
+    split = patterns.withColumn("tokens", F.split("pattern", " ")).withColumn("width", F.size("tokens"))
+    tokens = split.select(*split.drop("pattern", "tokens").columns, F.posexplode("tokens").alias("at", "token"))
+    place = ["leaf", "at", "token"]
+    votes = tokens.groupBy(place).agg(F.sum("voters").alias("votes"), F.count("*").alias("patterns"))
+    voted = Lookup.of(votes.where(F.col("votes") >= tree.min_documents), place, "patterns").attach(tokens)
+    ballot = F.sort_array(F.collect_list(F.struct("votes", "at", "token")), asc=False).alias("ballot")
+    ballots = voted.groupBy("pattern_key", "leaf_voters", "width", "lines").agg(ballot)
+    return ballots.where(F.size("ballot") >= _constants_needed(tree))
+
+
+def _constants_needed(tree: TemplateTree) -> Column:
+    needed = F.ceil(tree.similarity * (F.col("width") - tree.depth)) + tree.depth
+    return F.greatest(F.lit(1), F.least("width", needed)).cast("int")
 
 
 def _template(tree: TemplateTree) -> Column:
-    def constant_or_null(token: Column, at: Column) -> Column:
-        return F.when(F.array_contains(F.get("constants", at), token), token)
+    def constants(quorum: Column) -> Column:
+        elected = F.filter("ballot", lambda entry: entry["votes"] >= quorum)
+        return F.transform(elected, lambda entry: entry.dropFields("votes"))
 
-    def generalised(tokens: Column) -> Column:
-        is_similar = F.size(F.array_compact(tokens)) - tree.depth >= tree.similarity * (F.size(tokens) - tree.depth)
-        return F.when(is_similar, F.array_join(tokens, " ", WILDCARD)).otherwise(F.col("pattern"))
+    def with_wildcards(tokens: Column) -> Column:
+        variable = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), tokens["at"])
+        wildcards = F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token")))
+        return F.array_join(F.sort_array(F.concat(tokens, wildcards))["token"], " ")
 
-    return bind(F.transform(F.split("pattern", " "), constant_or_null), generalised)
+    reachable = F.get("ballot", _constants_needed(tree) - 1)["votes"]
+    return bind(bind(F.least(tree.min_share * F.col("leaf_voters"), reachable), constants), with_wildcards)
 
 
-def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    templates = parsed.groupBy("template").agg(
+def _counts(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("template").agg(
         F.count_distinct("text_key").alias("texts"), F.count("*").alias("lines"), F.min("doc_id").alias("first_doc_id")
     )
-    return templates.where(F.col("texts") >= tree.min_documents)
 
 
 def _without(cut: Column) -> Column:

@@ -46,3 +46,37 @@ def test_the_first_document_keeps_its_lines(docs):
 def test_all_may_lose_them_and_nothing_need_be_broadcast(docs, tight_budget):
     found = {row.doc_id: row.text for row in cut_template_lines(docs, keep_first=False).collect()}
     assert all(found[number] == "\n".join(own_lines(number)) for number in range(7))
+
+
+def texts_with(spark, lines: list[str]):
+    """One text for each line, made different from all others by a second line."""
+    rows = [(number, f"{line}\n{' '.join(prose(number, 5))}") for number, line in enumerate(lines)]
+    return small_table(spark, rows, "doc_id int, text string")
+
+
+EDITS = [f"Last edited by {NAMES[number]} from {TOWNS[number]} on {number + 1} May" for number in range(7)]
+
+
+def test_a_small_template_is_cut_beside_a_hot_line_of_its_leaf(spark):
+    docs = texts_with(spark, [*EDITS, *["Last edited pages are listed in the side bar"] * 64])
+    kept = {row.doc_id for row in cut_template_lines(docs).collect() if not row.n_removed_lines}
+    assert kept == {0, 7}
+
+
+def test_a_leaf_holds_any_number_of_templates_among_lines_that_stay(spark):
+    forms = ["Last edited {} <*> {} <*> {} {} {}".format(*prose(f"form {number}", 5)) for number in range(15)]
+    filled = [form.replace("<*>", "{}").format(*prose(f"{form}{number}", 2)) for form in forms for number in range(6)]
+    others = [" ".join(["Last", "edited", *prose(f"other {number}", 7)]) for number in range(200)]
+    found = recurring_templates(texts_with(spark, [*filled, *others])).collect()
+    assert {row.template: row.lines for row in found} == dict.fromkeys(forms, 6)
+
+
+def test_fields_whose_values_are_common_in_another_template_still_vary(spark):
+    names, towns = prose("more names", 15), prose("more towns", 15)
+    common = [f"Last edited by {name} from {town} on 1 May" for name in names for town in towns]
+    rare = [f"Last edited for {names[number]} near {towns[number]} at high noon" for number in range(6)]
+    found = recurring_templates(texts_with(spark, [*common, *rare])).collect()
+    assert {row.template: row.lines for row in found} == {
+        "Last edited by <*> from <*> on <*> May": 225,
+        "Last edited for <*> near <*> at high noon": 6,
+    }
