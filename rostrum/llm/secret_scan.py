@@ -25,6 +25,12 @@ _MAX_LAYERS = 3
 # A line break in wrapped base64, literal or escaped as in JSON, and the indentation after it.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 
+# Only long lines are joined, so that a word on the line before a key is not taken for its beginning.
+_WRAPPED_RUN = rf"[\w+/-]{{40,}}(?:{_BREAK}[\w+/-]{{40,}})*(?:{_BREAK}[\w+/-]+)?"
+
+# The shortest secrets, such as "token=" and 8 characters, have 14 bytes, which are 19 characters in base64.
+_SHORT_RUN = r"[\w+/-]{19,}"
+
 
 @dataclass(frozen=True)
 class _Detector:
@@ -85,7 +91,7 @@ _DETECTORS = (
     # A JSON object in base64 opens with one of these.
     _Detector(r"(?:eyJ|eyA|ewo|ew0)[\w-]{12,}(?:\.[\w-]+){0,2}", _signed_token),
     _Detector(r"Basic ([A-Za-z0-9+/]{8,}={0,2})", _basic_credentials),
-    _Detector(rf"(?:\\n)?[\w+/-]{{40,}}(?:{_BREAK}[\w+/-]{{40,}})*(?:{_BREAK}[\w+/-]+)?={{0,2}}", _encoded),
+    _Detector(rf"(?:\\n)?(?:{_WRAPPED_RUN}|{_SHORT_RUN})={{0,2}}", _encoded),
 )
 
 

@@ -50,6 +50,13 @@ CASES = {
     "openssh": (armoured(OPENSSH), ["openssh_key"]),
     "before prose": (f"{b64(RSA).rstrip('=')}\nand so on", ["rsa_key"]),
     "encoded twice": (b64(armoured(RSA).encode()), ["wrapped_secret"]),
+    "short key id": (f"id {b64(b'AKIA' + b'Q' * 16)} here", ["wrapped_secret"]),
+    "short password": (b64(b"password=hunter22"), ["wrapped_secret"]),
+    "shortest, unpadded": (b64(b"token=abcdefgh").rstrip("="), ["wrapped_secret"]),
+    "shortest in hex": (b"token=abcdefgh".hex(), ["wrapped_secret"]),
+    "short lines in json": (json.dumps("\n".join([b64(b"token=abcdefghi")] * 2)), ["wrapped_secret"] * 2),
+    "after a long word": ("\n".join(["the_key_of_the_test_host", *textwrap.wrap(b64(RSA), 64)]), ["rsa_key"]),
+    "short and harmless": (f"{b64(b'password=1234567')} {b64(noise(18))} internationalisation", []),
     "token": (f"Bearer {token({'alg': 'HS256'}, noise(32))}.", ["signed_token"]),
     "login": (f"Authorization: Basic {b64(b'nobody:not-a-password')}", ["basic_auth"]),
     "tie": ("x secret=" + "ab" * 16 + " AKIA" + "Q" * 12, ["assign", "hex", "access"]),
