@@ -1,11 +1,11 @@
 """Finding licences in documents, by the Dice coefficient between passages and templates."""
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+import heapq
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 from operator import attrgetter
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ SPELLINGS = {
 }
 
 _WORD = r"[\p{L}\p{N}]+"
-_SENTENCE_END = r"""\n|[.!?;]["')]*\s"""
 _SCHEMA = "license string, dice double, notices array<struct<license: string, dice: double, start: int, end: int>>"
 
 
@@ -48,6 +47,26 @@ class _Template(NamedTuple):
     bigrams: Counter
 
 
+class _Hits(NamedTuple):
+    """The ``places`` of a template's bigrams in a text, in order.
+
+    A bag has each bigram only so often. A hit is therefore surplus in the passages that start at or before
+    its ``spent`` place, which is -1 if there are none.
+    """
+
+    template: _Template
+    places: np.ndarray
+    spent: np.ndarray
+
+    @classmethod
+    def of(cls, template: _Template, places: Mapping[tuple[str, str], list[int]]) -> Self:
+        hits = []
+        for bigram, count in template.bigrams.items():
+            own = places.get(bigram, [])
+            hits += zip(own, [-1] * count + own, strict=False)
+        return cls(template, *np.array(sorted(hits), np.int64).reshape(-1, 2).T.copy())
+
+
 class LicenseCatalog:
     """Templates ``(license, text)``, and the Dice coefficient in ``percent`` from which a passage matches one.
 
@@ -102,40 +121,55 @@ class LicenseCatalog:
 
     def _strongest(self, text: str, templates: Sequence[_Template]) -> list[Notice]:
         """The matches that overlap no stronger one, strongest first."""
-        chosen, is_taken = [], np.zeros(len(text), bool)
-        for _, notice in sorted((-strength, notice) for strength, notice in self._matches(text, templates)):
-            if not is_taken[notice.start : notice.end].any():
-                is_taken[notice.start : notice.end] = True
-                chosen.append(notice)
+        words = list(regex.finditer(_WORD, text))
+        places = defaultdict(list)
+        for place, bigram in enumerate(pairwise(_normal(word[0]) for word in words)):
+            places[bigram].append(place)
+        hits = [_Hits.of(template, places) for template in templates]
+        queue, chosen, is_taken = [], [], np.zeros(len(words), bool)
+
+        def offer(number: int, first: int, limit: int) -> None:
+            if match := self._best_from(hits[number], first, limit):
+                strength, dice, end = match
+                heapq.heappush(queue, (-strength, templates[number].license, dice, first, end, number))
+
+        for number, own in enumerate(hits):
+            for first in self._openings(own):
+                offer(number, first, len(words))
+        while queue:
+            _, name, dice, first, end, number = heapq.heappop(queue)
+            if not is_taken[first:end].any():
+                is_taken[first:end] = True
+                chosen.append(Notice(name, dice, words[first].start(), words[end - 1].end()))
+            elif not is_taken[first]:
+                # The part before the stronger match may still match by itself.
+                offer(number, first, first + int(is_taken[first:end].argmax()))
         return chosen
 
-    def _matches(self, text: str, templates: Sequence[_Template]) -> Iterator[tuple[float, Notice]]:
-        """Each run of whole sentences that matches a template, with its strength: common bigrams times Dice."""
-        words = list(regex.finditer(_WORD, text))
-        bigrams = list(pairwise(_normal(word[0]) for word in words))
-        starts = [word.start() for word in words]
-        cuts = sorted({0, len(words), *(bisect_left(starts, end.end()) for end in regex.finditer(_SENTENCE_END, text))})
-        wanted = set().union(*(template.bigrams for template in templates))
-        sizes = [template.size for template in templates]
-        longest = self._size_bounds(sizes[-1])[1]
-
-        for number, (first, following) in enumerate(pairwise(cuts), 1):
-            if wanted.isdisjoint(bigrams[first:following]):
-                continue
-            for end in cuts[number : bisect_right(cuts, first + longest + 1)]:
-                passage, size = Counter(bigrams[first : end - 1]), end - 1 - first
-                least, most = self._size_bounds(size)
-                for template in templates[bisect_left(sizes, least) : bisect_right(sizes, most)]:
-                    common = (template.bigrams & passage).total()
-                    if 200 * common >= self._percent * (size + template.size):
-                        dice = 2 * common / (size + template.size)
-                        yield common * dice, Notice(template.license, dice, starts[first], words[end - 1].end())
+    def _openings(self, hits: _Hits) -> list[int]:
+        """The hits that enough others follow closely. Any match only gains by being trimmed to its outermost hits."""
+        least, most = self._size_bounds(hits.template.size)
+        in_reach = np.searchsorted(hits.places, hits.places + most) - np.arange(len(hits.places))
+        return hits.places[in_reach >= least].tolist()
+
+    def _best_from(self, hits: _Hits, first: int, limit: int) -> tuple[float, float, int] | None:
+        """The strength (common bigrams times Dice), Dice and end of the best match from one word up to another."""
+        most = self._size_bounds(hits.template.size)[1]
+        reach = slice(*np.searchsorted(hits.places, [first, min(first + most, limit - 1)]))
+        lasts, common = hits.places[reach], np.cumsum(hits.spent[reach] < first)
+        sizes = lasts + 1 - first + hits.template.size
+        dice = 2 * common / sizes
+        strengths = np.where(200 * common >= self._percent * sizes, common * dice, 0)
+        if not strengths.any():
+            return None
+        best = np.flatnonzero(strengths == strengths.max())[-1]
+        return float(strengths[best]), float(dice[best]), int(lasts[best]) + 2
 
 
 def find_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> DataFrame:
     """Add each text's ``notices``, and the ``license`` and ``dice`` of the strongest. Nothing is shuffled.
 
-    Any run of sentences or lines may be a notice, so one is found inside a long document. A passage is
+    Any run of words may be a notice, so one is found inside a long document or sentence. A passage is
     compared only with the templates whose size lets it reach the threshold. Of overlapping matches the one
     with the most common bigrams, weighted by Dice, wins; a tie goes to the licence that sorts first.
 

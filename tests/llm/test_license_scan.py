@@ -36,6 +36,22 @@ def test_a_reworded_licence_is_found_in_the_comments_of_a_long_file(catalog):
     assert (mit.license, text[mit.start : mit.end]) == ("MIT", "Released under the MIT licence")
 
 
+@pytest.mark.parametrize(
+    ("text", "notices"),
+    [
+        ("Copyright 2020 Acme Ltd, all rights reserved.", ["all rights reserved"]),
+        ("The tool was released under the MIT License by its authors long ago.", ["released under the MIT License"]),
+        (
+            "Licensed under the Apache License, Version 2.0, all rights reserved.",
+            ["Licensed under the Apache License, Version 2.0", "all rights reserved"],
+        ),
+    ],
+)
+def test_a_notice_is_found_inside_a_sentence(catalog, text, notices):
+    (found,) = catalog.scan(pa.array([text]))["notices"]
+    assert [(text[notice.start : notice.end], notice.dice) for notice in found] == [(words, 1.0) for words in notices]
+
+
 def test_talk_about_licences_is_no_notice(catalog):
     texts = ["They argued about whether the MIT License suits a cookbook.", "Released under the bridge.", ""]
     assert catalog.scan(pa.array(texts))["license"] == [None, None, None]
@@ -47,15 +63,21 @@ def test_the_strongest_match_is_that_of_comparing_every_passage_with_every_templ
     texts = [[" ".join(dice.choices("abcde", k=dice.randint(1, 5))) for _ in range(8)] for _ in range(150)]
 
     def strongest(lines):
-        matches = []
-        for first, end in combinations(range(len(lines) + 1), 2):
-            passage = Counter(pairwise(" ".join(lines[first:end]).split()))
+        matches, words = [], " ".join(lines).split()
+        for first, end in combinations(range(len(words) + 1), 2):
+            passage = Counter(pairwise(words[first:end]))
             for name, wording in templates:
                 bag = Counter(pairwise(wording.split()))
                 common, sizes = (bag & passage).total(), bag.total() + passage.total()
                 if 200 * common >= 60 * sizes:
-                    matches.append((-common * (2 * common / sizes), name))
-        return min(matches)[1] if matches else None
+                    matches.append((-common * (2 * common / sizes), name, 2 * common / sizes, 2 * first, 2 * end - 1))
+        chosen = []
+        for _, name, score, start, end in sorted(matches):
+            if all(end <= other[2] or other[3] <= start for other in chosen):
+                chosen.append((name, score, start, end))
+        return chosen
 
     found = LicenseCatalog(templates, percent=60).scan(pa.array(["\n".join(lines) for lines in texts]))
-    assert found["license"] == [strongest(lines) for lines in texts]
+    expected = [strongest(lines) for lines in texts]
+    assert found["license"] == [notices[0][0] if notices else None for notices in expected]
+    assert [set(notices) for notices in found["notices"]] == [set(notices) for notices in expected]
