@@ -30,9 +30,10 @@ def text_function(compute: Callable[[pa.Array], Fields], schema: str) -> Callabl
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for chunk in _chunks(texts.fill_null("")):
-                yield structs(compute(chunk))
+        for batch in batches:
+            texts = batch.fill_null("")
+            for rows in chunk_slices(texts):
+                yield structs(compute(texts[rows]))
 
     return over_texts
 
@@ -135,8 +136,8 @@ def rabin_karp(values: np.ndarray, starts: np.ndarray, widths: int | np.ndarray,
     return (sums[starts + widths] - sums[starts]) * powers(pow(base, -1, 2**64))[starts]
 
 
-def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices that exceed ``CHUNK_BYTES`` by at most one text."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of texts without nulls that exceed ``CHUNK_BYTES`` by at most one text."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES, prepend=-1))
-    return (texts[first:end] for first, end in pairwise([*cuts.tolist(), len(texts)]))
+    return (slice(first, end) for first, end in pairwise([*cuts.tolist(), len(texts)]))

@@ -1,4 +1,4 @@
-"""Jobs that run one operator over the table ``documents`` and report on every document.
+"""Jobs that run one operator over the table ``documents`` or ``embeddings`` and report on every row.
 
 Long results, such as texts and token ids, are reported as SHA-256 digests, so that two runs compare cheaply.
 """
@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.llm import piece_table
 from rostrum.llm.bpe import Tokenizer, round_trip
+from rostrum.llm.centroids import cluster_embeddings
 from rostrum.llm.decontamination import find_contamination
 from rostrum.llm.documents import text_or_empty, with_fields, words_of
+from rostrum.llm.infilling import Infilling, fill_in_middle, restoring_pieces
 from rostrum.llm.jaccard import group_near_duplicates
 from rostrum.llm.language import LanguageModel, identify_languages
 from rostrum.llm.license_scan import find_licenses
@@ -21,6 +24,7 @@ from rostrum.llm.repetition import measure_repetition
 from rostrum.llm.secret_scan import find_secrets
 from rostrum.llm.sharding import assign_shards
 from rostrum.llm.substrings import cut_repeated_passages
+from rostrum.llm.token_counts import TokenCounter, count_tokens
 from rostrum.sources.inputs import Inputs, Location
 
 PLAIN_SECRETS = ("assign", "access", "hex")
@@ -115,6 +119,31 @@ def license_scan(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def infilling(spark: SparkSession, source: Location, *, settings: Infilling = Infilling()) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle, with digests of the result and of its undoing."""
+    return fill_in_middle(_texts(spark, source), settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        piece_table.sha256(F.col("pieces"), text_or_empty(), settings.buffer).alias("output_sha256"),
+        piece_table.sha256(restoring_pieces(settings), F.col("output")).alias("restored_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, source: Location, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 512."""
+    return count_tokens(_texts(spark, source), TokenCounter.load(tokenizer_file)).drop("text")
+
+
+def centroid_clusters(spark: SparkSession, source: Location) -> DataFrame:
+    """Each sound embedding's cluster among 16, how far it lies from the centroid, and how tight the clusters are."""
+    clustered = cluster_embeddings(Inputs(spark, source).table("embeddings").select("vec_id", "embedding"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
 def _texts(spark: SparkSession, source: Location) -> DataFrame:
     return Inputs(spark, source).table("documents").select("doc_id", "text")
 

@@ -12,9 +12,11 @@ from itertools import combinations
 from pathlib import Path
 
 import tiktoken
+import tokenizers
 
 from rostrum.llm.bpe import RANK_FILE
 from rostrum.llm.pieces import SPLIT_PATTERN
+from rostrum.llm.token_counts import TOKENIZER_FILE
 
 
 def sha256(value: str | bytes) -> str:
@@ -125,3 +127,56 @@ def plain_secrets(rows):
         )
         counts = Counter(number for _, number, _ in found)
         yield doc_id, counts[0], counts[1], counts[2], sha256(",".join(span for _, _, span in found))
+
+
+def infilled(doc_id: int | None, text: str | None) -> tuple:
+    """The number of units, the form, the lengths of prefix and middle, and the output."""
+    text, digest = text or "", sha256(f"1:{'' if doc_id is None else doc_id}")
+    units, draws = re.findall("[A-Za-z]+|[^A-Za-z]", text), [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
+    if draws[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+@cache
+def counting_tokenizer() -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+
+
+def token_count(text: str | None) -> int:
+    return len(counting_tokenizer().encode(text or "", add_special_tokens=False))
+
+
+def lloyd(rows: list[tuple], k: int = 16, size: int = 64) -> list[tuple]:
+    """For rows ``(vec_id, embedding)``: the id, cluster, distance, both inertias and the centroid."""
+    whole = [(key, values) for key, values in rows if len(values or ()) == size and None not in values]
+    sound = [(key, values) for key, values in whole if all(map(math.isfinite, values))]
+    points = [(key, [max(-(2**63), min(math.floor(64 * x), 2**63 - 1)) for x in values]) for key, values in sound]
+    drawn = sorted(("z" if key is None else sha256(f"1:{key}"), vector) for key, vector in points)
+    centroids = [vector for _, vector in drawn[:k]]
+
+    def place(vector: list[int]) -> tuple[int, int]:
+        gaps = (sum((x - y) ** 2 for x, y in zip(vector, centroid, strict=True)) for centroid in centroids)
+        return min((gap, cluster) for cluster, gap in enumerate(gaps))
+
+    def bigint(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    for _ in range(3):
+        members = defaultdict(list)
+        for _, vector in points:
+            members[place(vector)[1]].append(vector)
+        for cluster, vectors in members.items():
+            centroids[cluster] = [sum(axis) // len(vectors) for axis in zip(*vectors, strict=True)]
+
+    placed, inertia = [(key, *place(vector)) for key, vector in points], Counter()
+    for _, gap, cluster in placed:
+        inertia[cluster] += gap
+    return [
+        (key, cluster, *map(bigint, (gap, inertia[cluster], inertia.total())), centroids[cluster])
+        for key, gap, cluster in placed
+    ]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use inside, as working columns.
-CLASHING = ("key", "_key", "_finding", "_result", "_turn", "_cut", "_place", "block", "rest", "row", "leaf", "words")
+CLASHING = tuple("key _key _finding _result _turn _cut _cuts _place block rest row leaf words".split())
 
 SHORT_ITEMS = ("solitary", "Two words", "just three words", "this one has six of them", "a b c d e f g h i j k l")
 

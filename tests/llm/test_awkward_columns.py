@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.bpe import Tokenizer, encode_documents
 from rostrum.llm.decontamination import find_contamination
+from rostrum.llm.infilling import fill_in_middle
 from rostrum.llm.jaccard import group_near_duplicates
 from rostrum.llm.language import LanguageModel, Training, identify_languages
 from rostrum.llm.license_scan import find_licenses
@@ -15,6 +16,7 @@ from rostrum.llm.repetition import measure_repetition
 from rostrum.llm.secret_scan import find_secrets
 from rostrum.llm.sharding import assign_shards
 from rostrum.llm.substrings import cut_repeated_passages
+from rostrum.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpora import CLASHING
 
 # Each operator, under the name of one of its result columns.
@@ -29,6 +31,8 @@ OPERATORS = {
     "kept": measure_repetition,
     "secrets": find_secrets,
     "dice": find_licenses,
+    "form": fill_in_middle,
+    "over_limit": lambda docs: count_tokens(docs, TokenCounter.load()),
 }
 OTHERS = ["doc_id", "lang", "source", "n_chars", *CLASHING]
 

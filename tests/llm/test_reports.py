@@ -5,10 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rostrum.llm import reports
+from rostrum.llm import reports, reports_sql
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 
 JOBS = (
     reports.jaccard_join,
@@ -21,6 +21,8 @@ JOBS = (
     reports.quality_rules,
     reports.secret_scan,
     reports.license_scan,
+    reports.infilling,
+    reports.token_counts,
 )
 
 
@@ -81,6 +83,23 @@ def test_bpe_round_trip(result, rows):
     assert_same_rows(result(reports.bpe_round_trip), brute_force.encodings(rows))
 
 
+def test_infilling(result, rows):
+    expected = []
+    for doc_id, text in rows:
+        *measures, output = brute_force.infilled(doc_id, text)
+        expected.append((doc_id, *measures, brute_force.sha256(output), brute_force.sha256(text or "")))
+    assert_same_rows(result(reports.infilling), expected)
+
+
+def test_infilling_matches_its_sql(result, folders, corpus):
+    assert_same_rows(result(reports.infilling), run_sql(folders[corpus], reports_sql.INFILLING)[1])
+
+
+def test_token_counts(result, rows):
+    counted = [(doc_id, len((text or "").encode()), brute_force.token_count(text)) for doc_id, text in rows]
+    assert_same_rows(result(reports.token_counts), [(*row, row[2] > 512) for row in counted])
+
+
 def test_secret_scan(result, rows):
     assert_same_rows([row[:5] for row in result(reports.secret_scan)], brute_force.plain_secrets(rows))
 
