@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, NumericType, StringType, StructType
 
 from rostrum.functions.columns import all_of
 from rostrum.sources.scratch import stage_measured
@@ -37,8 +37,7 @@ class Lookup:
     def of(cls, frame: DataFrame, keys: Sequence[str], load: str) -> Self:
         """Stage and measure a frame. The column ``load`` tells how many facts have each key."""
         table, measured = stage_measured(frame, "lookup", size=F.sum(_row_bytes(frame)), total_load=F.sum(load))
-        budget = int(frame.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
-        return cls(table, keys, load, **measured, budget=budget)
+        return cls(table, keys, load, **measured, budget=broadcast_budget(frame.sparkSession))
 
     @classmethod
     def for_facts(cls, frame: DataFrame, keys: Sequence[str], facts: DataFrame) -> Self:
@@ -73,6 +72,11 @@ class Lookup:
         return F.col(self.load) / self.total_load * self.budget > _row_bytes(self.table)
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may have."""
+    return int(spark.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, treating null as a value. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -87,7 +91,7 @@ def _row_bytes(frame: DataFrame) -> Column:
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     match data_type:
-        case StringType():
+        case StringType() | BinaryType():
             return f"16L + coalesce(octet_length({value}), 0)"
         case ArrayType(elementType=NumericType() as element):
             return f"24L + {4 if element == IntegerType() else 8}L * coalesce(array_size({value}), 0)"

@@ -6,7 +6,7 @@ tells Spark its true size and keeps it safe from the loss of any executor.
 
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -62,6 +62,37 @@ def stage_measured(frame: DataFrame, label: str, **measures: Column) -> tuple[Da
     return staged, {name: values.get(name) or 0 for name in measures}
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`stage` what a function returns, and free the working tables that it staged on the way."""
+    outside = _block_folder.get() or _run_folder(spark)
+    with scratch_block(spark):
+        frame = build()
+        with _staging_in(outside):
+            return stage(frame, label)
+
+
+def stage_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
+    """:func:`stage`, hashed and sorted by a key, for a table that is joined on that key again and again.
+
+    There is a bucket for each shuffle partition. The scan therefore needs no shuffle to meet another bucketed
+    table or an aggregate by the same key. Spark learns of buckets only through a catalog entry, which is dropped
+    again once the scan is resolved.
+    """
+    spark, name = frame.sparkSession, f"rostrum_{uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Relay:
     """The table of an iteration. Once a pass is safely written, the table of the pass before is freed."""
 

@@ -58,15 +58,25 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture
-def tight_budget(spark):
-    """Leaves room to broadcast only a few rows of any lookup, as on a big corpus."""
-    settings = {BUDGET_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """Sets some of the session's settings until the test ends."""
+    changed = set()
+
+    def change(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def tight_budget(configure):
+    """Leaves room to broadcast only a few rows of any lookup, as on a big corpus."""
+    configure({BUDGET_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def _given(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
