@@ -2,14 +2,14 @@
 
 A join on the term would produce a row for every two speakers who share a word. Instead, the vectors are
 hashed into blocks and the vocabulary into slices, which cuts the matrix into pieces of bounded size. A
-task multiplies two pieces of one slice into a tile, and each tile is summed over the slices in a tree.
-Only the cells that were asked for ever become rows. No task holds a whole vector or all users of a term,
-so neither a prolific speaker nor a common word is a hot spot.
+task multiplies two pieces of one slice into a partial tile and emits it as short rows of numbers, which
+Spark sums over the slices. Only the cells that were asked for ever become pairs. No task holds a whole
+vector or all users of a term, so neither a prolific speaker nor a common word is a hot spot.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import SCORE_SCALE
-from rostrum.operators.matrices import merge_partials, owners, pack, schema_of, task_count, unpack
-from rostrum.operators.weights import is_marker
+from rostrum.functions.columns import ColumnOrName
+from rostrum.functions.vectors import SCORE_SCALE, vector_sum
+from rostrum.operators.matrices import as_matrix, as_vectors, owners, pack, schema_of, task_count, unpack
+from rostrum.operators.weights import is_marker, pooled_term_frequency, weigh_pooled
 from rostrum.sources.scratch import stage_measured
 
 BLOCK_VECTORS = 2048
@@ -31,6 +32,9 @@ _PIECE = (
     "names array<string>, squares array<double>, terms array<string>, lengths binary, seats binary, weights binary"
 )
 
+# A tile is summed in strips of this many cells, few enough to stay within Spark's generated code.
+_STRIP_CELLS = 32
+
 # A term whose speakers fill more than this share of a tile is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 128
 _DENSE_TERMS_AT_ONCE = 2048
@@ -40,6 +44,9 @@ _SPARSE_CELLS_AT_ONCE = 4_000_000
 # of their names.
 CellPicker = Callable[[np.ndarray], np.ndarray]
 
+# Tells from the names of a tile's rows and columns which of its cells are pairs at all.
+PairFilter = Callable[[pa.Array, pa.Array], np.ndarray]
+
 
 def every_cell(cosines: np.ndarray) -> np.ndarray:
     """Pick the whole matrix, for reports that are one."""
@@ -64,9 +71,13 @@ def best_overall(n: int) -> CellPicker:
 
 @dataclass(frozen=True)
 class TermVectors:
-    """A staged, weighted term table with one vector per scope and entity, and its measured size."""
+    """A weighted term table over staged rows, with one vector per scope and entity, and its measured size.
+
+    ``entities`` has one row per vector.
+    """
 
     table: DataFrame
+    entities: DataFrame
     entity: str
     scope: Sequence[str]
     count: int
@@ -77,89 +88,137 @@ class TermVectors:
     def of(cls, weights: DataFrame, entity: str, scope: Sequence[str] = (), block_vectors: int = BLOCK_VECTORS) -> Self:
         """Stage the weights, which must include their markers."""
         table, measured = stage_measured(weights, "vectors", count=F.count_if(is_marker()), entries=F.count("*"))
-        most = measured["count"]
+        entities, most = table.where(is_marker()).select(*scope, entity), measured["count"]
         if scope and most > block_vectors:
-            most = table.where(is_marker()).groupBy(*scope).count().agg(F.max("count")).first()[0]
-        return cls(table, entity, scope, **measured, blocks=max(1, math.ceil(most / block_vectors)))
+            most = entities.groupBy(*scope).count().agg(F.max("count")).first()[0]
+        return cls(table, entities, entity, scope, **measured, blocks=max(1, math.ceil(most / block_vectors)))
 
-    @property
-    def entities(self) -> DataFrame:
-        """One row per vector."""
-        return self.table.where(is_marker()).select(*self.scope, self.entity)
+    @classmethod
+    def pooled(cls, frame: DataFrame, entity: str, tokens: ColumnOrName, year: str | None = None) -> Self:
+        """The TF-IDF of all of an entity's rows, or all in one ``year``. Only the counts are written, once."""
+        scope = [year] if year else []
+        counts = cls.of(pooled_term_frequency(frame, [entity, *scope], tokens), entity, scope)
+        return replace(counts, table=weigh_pooled(counts.table, year).drop("tf"))
 
 
-def cosine_similarity(left: TermVectors, right: TermVectors | None, pick: CellPicker) -> DataFrame:
+def cosine_similarity(
+    left: TermVectors, right: TermVectors | None, pick: CellPicker, may_pair: PairFilter | None = None
+) -> DataFrame:
     """Rows ``(scope..., entity, partner, similarity)`` for the cells picked from each tile.
 
     Without ``right``, the vectors are compared with each other, never with themselves, and a pair can
     come in both directions. A zero vector has cosine 0 with everything.
     """
-    scope, symmetric = list(left.scope), right is None
+    scope, symmetric, slices = list(left.scope), right is None, _slice_count(left, right or left)
+    keys = [*scope, "row_block", "column_block"]
+
+    def picked(tile: np.ndarray, rows: pa.Array, columns: pa.Array, place: pa.Table) -> pa.Table:
+        on_diagonal, found = place["row_block"][0] == place["column_block"][0], []
+        for cosines, entities, partners in _views(tile, rows, columns, symmetric, on_diagonal):
+            cosines = np.where(may_pair(entities, partners), cosines, -1) if may_pair else cosines
+            cells = np.nonzero(pick(cosines))
+            names = {name: pa.repeat(place[name][0], len(cells[0])) for name in scope}
+            names |= {"entity": entities.take(cells[0]), "partner": partners.take(cells[1])}
+            found.append(pa.table(names | {"similarity": cosines[cells]}))
+        return pa.concat_tables(found)
+
+    def multiply_whole(pieces: pa.Table) -> pa.Table:
+        if not (sides := _sides(pieces, symmetric)):
+            return pa.table({})
+        rows, columns = (side.to_struct_array()[0] for side in sides)
+        return picked(_bordered_product(rows, columns), rows["names"].values, columns["names"].values, pieces)
+
+    def assemble(strips: pa.Table, seats: pa.Table) -> pa.Table:
+        if not (sides := _sides(seats, symmetric)):
+            return pa.table({})
+        rows, columns = (_seating(side["name"]) for side in sides)
+        return picked(_from_strips(strips, len(rows) + 1, len(columns) + 1), rows, columns, seats)
+
+    pieces = _sent_to_tiles(left, right, lambda vectors: _pieces(vectors, slices))
+    schema = schema_of(pieces, scope, "entity string, partner string, similarity double")
+    if slices == 1:
+        # There is nothing to sum, so the tile never leaves the task that computes it.
+        return pieces.groupBy(keys).applyInArrow(multiply_whole, schema)
+    strips = _partial_strips(pieces, keys, symmetric).groupBy(*keys, "strip")
+    tiles = strips.agg(vector_sum("cells", _STRIP_CELLS).alias("cells")).groupBy(keys)
+    return tiles.cogroup(_sent_to_tiles(left, right, _seats).groupBy(keys)).applyInArrow(assemble, schema)
+
+
+def _slice_count(left: TermVectors, right: TermVectors) -> int:
+    tiles, block_entries = left.blocks * right.blocks, max(side.entries / side.blocks for side in (left, right))
+    return math.ceil(task_count(left.table.sparkSession, tiles * block_entries, *_PIECE_ENTRIES) / tiles)
+
+
+def _partial_strips(pieces: DataFrame, keys: Sequence[str], symmetric: bool) -> DataFrame:
+    """Each slice's share of each tile, as rows of a ``strip`` number and its ``cells``. Zero strips are left out."""
+
+    def multiply(pair: pa.Table) -> pa.Table:
+        if not (sides := _sides(pair, symmetric)):
+            return pa.table({})
+        cells = _bordered_product(*(side.to_struct_array()[0] for side in sides)).ravel()
+        strips = np.pad(cells, (0, -len(cells) % _STRIP_CELLS)).reshape(-1, _STRIP_CELLS)
+        used = np.flatnonzero(strips.any(axis=1))
+        place = {key: pa.repeat(pair[key][0], len(used)) for key in keys}
+        return pa.table(place | {"strip": used, "cells": as_vectors(strips[used])})
+
+    schema = schema_of(pieces, keys, "strip bigint, cells array<double>")
+    return pieces.groupBy(*keys, "part").applyInArrow(multiply, schema)
+
+
+def _from_strips(strips: pa.Table, height: int, width: int) -> np.ndarray:
+    cells = np.zeros((math.ceil(height * width / _STRIP_CELLS), _STRIP_CELLS))
+    if strips.num_rows:
+        cells[strips["strip"].to_numpy()] = as_matrix(strips["cells"])
+    return cells.ravel()[: height * width].reshape(height, width)
+
+
+def _sent_to_tiles(left: TermVectors, right: TermVectors | None, load: Callable[[TermVectors], DataFrame]) -> DataFrame:
+    """The rows that ``load`` gives for each ``block``, repeated for every tile that needs them."""
+    own, other = F.col("block"), F.col("other")
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                for cosines, entities, partners in _views(batch, at, symmetric):
-                    rows, columns = np.nonzero(pick(cosines))
-                    keys = {name: pa.repeat(batch[name][at], len(rows)) for name in scope}
-                    pair = {"entity": entities.take(rows), "partner": partners.take(columns)}
-                    yield pa.record_batch(keys | pair | {"similarity": cosines[rows, columns]})
+    def sent(vectors: TermVectors, met: TermVectors, *place: Column) -> DataFrame:
+        columns = dict(zip(("row_block", "column_block", "gives_rows"), place, strict=True))
+        return load(vectors).withColumn("other", F.explode(_below(met.blocks))).withColumns(columns)
 
-    tiles = _tiles(left, right)
-    return tiles.mapInArrow(emit, schema_of(tiles, scope, "entity string, partner string, similarity double"))
+    if right is None:
+        return sent(left, left, F.greatest(own, other), F.least(own, other), own >= other)
+    return sent(left, right, own, other, F.lit(True)).unionByName(sent(right, left, other, own, F.lit(False)))
 
 
-def _tiles(left: TermVectors, right: TermVectors | None) -> DataFrame:
-    """One row per scope and pair of blocks: its names, and its dot products and squared norms as ``cells``."""
-    sides = (left, right or left)
-    pairs, block_entries = math.prod(side.blocks for side in sides), max(side.entries / side.blocks for side in sides)
-    slices = math.ceil(task_count(left.table.sparkSession, pairs * block_entries, *_PIECE_ENTRIES) / pairs)
+def _sides(arrived: pa.Table, symmetric: bool) -> tuple[pa.Table, ...]:
+    """What a tile got for its rows and for its columns; nothing if either block is empty."""
+    if symmetric and arrived["row_block"][0] == arrived["column_block"][0]:
+        return arrived, arrived
+    sides = arrived.filter(arrived["gives_rows"]), arrived.filter(pc.invert(arrived["gives_rows"]))
+    return sides if all(side.num_rows for side in sides) else ()
 
-    own, other = F.col("block"), F.col("other")
-    if right is None:
-        sent = _sent_to_tiles(left, slices, left.blocks, F.greatest(own, other), F.least(own, other), own >= other)
-    else:
-        as_rows = _sent_to_tiles(left, slices, right.blocks, own, other, F.lit(True))
-        sent = as_rows.unionByName(_sent_to_tiles(right, slices, left.blocks, other, own, F.lit(False)))
 
-    keys, symmetric = [*left.scope, "row_block", "column_block"], right is None
+def _seat_columns(vectors: TermVectors) -> list[ColumnOrName]:
+    block = F.pmod(F.xxhash64(vectors.entity), F.lit(vectors.blocks)).cast("int")
+    return [*vectors.scope, block.alias("block"), F.col(vectors.entity).alias("name")]
 
-    def multiply(pieces: pa.Table) -> pa.Table:
-        ordered = pieces.sort_by("gives_rows").to_struct_array()
-        rows, columns = ordered[-1], ordered[0]
-        names = {"row_names": [rows["names"]], "column_names": [columns["names"]]}
-        cells = _bordered_product(rows, columns).tobytes()
-        tile = pa.table({key: pieces[key][:1] for key in [*keys, "part"]} | names | {"cells": [cells]})
-        # On the diagonal a piece meets itself. Elsewhere a lone piece means that the other block is empty.
-        on_diagonal = symmetric and rows["row_block"] == rows["column_block"]
-        return tile if on_diagonal or len(ordered) == 2 else tile.slice(0, 0)
 
-    schema = schema_of(sent, [*keys, "part"], "row_names array<string>, column_names array<string>, cells binary")
-    return merge_partials(sent.groupBy(*keys, "part").applyInArrow(multiply, schema), keys, slices)
+def _seats(vectors: TermVectors) -> DataFrame:
+    return vectors.entities.select(_seat_columns(vectors))
 
 
-def _sent_to_tiles(
-    vectors: TermVectors, slices: int, other_blocks: int, row_block: Column, column_block: Column, gives_rows: Column
-) -> DataFrame:
-    """The vectors' pieces, one row each, repeated for every tile that needs them."""
+def _seating(names: pa.ChunkedArray) -> pa.Array:
+    return pc.unique(names).sort(null_placement="at_start")
+
+
+def _pieces(vectors: TermVectors, slices: int) -> DataFrame:
+    """One row for each block and slice, its ``part``."""
     keys = [*vectors.scope, "block", "part"]
     # Markers go to every slice, so all pieces of a block seat the same vectors in the same order.
     own_slice = F.array(F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int"))
-    entries = vectors.table.where((F.col("weight") > 0) | is_marker()).select(
-        *vectors.scope,
-        F.pmod(F.xxhash64(vectors.entity), F.lit(vectors.blocks)).cast("int").alias("block"),
-        F.explode(F.when(is_marker(), _below(slices)).otherwise(own_slice)).alias("part"),
-        F.col(vectors.entity).alias("name"),
-        "term",
-        "weight",
-    )
+    part = F.explode(F.when(is_marker(), _below(slices)).otherwise(own_slice)).alias("part")
+    held = vectors.table.where((F.col("weight") > 0) | is_marker())
+    entries = held.select(*_seat_columns(vectors), part, "term", "weight")
 
     def compress(group: pa.Table) -> pa.Table:
         return pa.table({key: group[key][:1] for key in keys} | _piece(group))
 
-    pieces = entries.groupBy(*keys).applyInArrow(compress, schema_of(entries, keys, _PIECE))
-    placed = {"row_block": row_block, "column_block": column_block, "gives_rows": gives_rows}
-    return pieces.withColumn("other", F.explode(_below(other_blocks))).withColumns(placed)
+    return entries.groupBy(*keys).applyInArrow(compress, schema_of(entries, keys, _PIECE))
 
 
 def _below(count: int) -> Column:
@@ -168,7 +227,7 @@ def _below(count: int) -> Column:
 
 def _piece(entries: pa.Table) -> dict[str, Sequence]:
     """Entries in compressed form: term by term, the seats of the vectors that hold it and their weights."""
-    names = pc.unique(entries["name"]).sort(null_placement="at_start")
+    names = _seating(entries["name"])
     seats, weights = pc.index_in(entries["name"], names).to_numpy(), entries["weight"].to_numpy()
     terms = entries["term"].combine_chunks().dictionary_encode()
     by_term = np.argsort(terms.indices.to_numpy())
@@ -246,15 +305,15 @@ def _row_leaders(cosines: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarra
     return eligible & (order >= np.partition(order, kth, axis=1)[:, [kth]])
 
 
-def _views(tiles: pa.RecordBatch, at: int, symmetric: bool) -> list[tuple[np.ndarray, pa.Array, pa.Array]]:
+def _views(
+    tile: np.ndarray, rows: pa.Array, columns: pa.Array, symmetric: bool, on_diagonal: bool
+) -> list[tuple[np.ndarray, pa.Array, pa.Array]]:
     """A tile's cosines with their row and column names; in a symmetric product, also the mirror image."""
-    rows, columns = tiles["row_names"][at].values, tiles["column_names"][at].values
-    tile = np.frombuffer(tiles["cells"][at].as_buffer()).reshape(len(rows) + 1, len(columns) + 1)
     norms = np.sqrt(np.outer(tile[:-1, -1], tile[-1, :-1]))
     cosines = np.minimum(np.divide(tile[:-1, :-1], norms, out=np.zeros_like(norms), where=norms > 0), 1.0)
     if not symmetric:
         return [(cosines, rows, columns)]
-    if tiles["row_block"][at] != tiles["column_block"][at]:
+    if not on_diagonal:
         return [(cosines, rows, columns), (cosines.T, columns, rows)]
     cosines = (cosines + cosines.T) / 2
     np.fill_diagonal(cosines, -1)

@@ -1,4 +1,4 @@
-"""Passing NumPy arrays between Arrow tasks, and summing them across the cluster."""
+"""Passing NumPy arrays to and from Arrow tasks."""
 
 import math
 from collections.abc import Sequence
@@ -6,12 +6,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most partial arrays that are ever added in one place.
-FAN_IN = 8
-
 
 def schema_of(frame: DataFrame, kept: Sequence[str], added: str) -> StructType:
     """The result schema of an Arrow function that passes some of a frame's columns on and adds others."""
@@ -52,20 +48,3 @@ def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
     Every task returns a partial array, so fewer tasks leave less to add up.
     """
     return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / least)))
-
-
-def merge_partials(partials: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Add up the partial matrices of each key, a few at a time.
-
-    ``partials`` has the keys, a ``part`` number below ``parts`` and the matrix's doubles as ``cells``.
-    """
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_buffer()) for cells in group["cells"])
-        return group[:1].drop_columns("cells").append_column("cells", pa.array([total.tobytes()], group["cells"].type))
-
-    while parts > 1:
-        siblings = partials.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int"))
-        partials = siblings.groupBy(*keys, "part").applyInArrow(add, siblings.schema)
-        parts = math.ceil(parts / FAN_IN)
-    return partials

@@ -1,9 +1,8 @@
-"""A close partner for every document, from a fixed number of candidates each.
+"""A close partner for every document: from a few candidates each, or by comparing all documents in blocks.
 
 Only the choice of candidates is approximate. Every similarity returned is a true cosine.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,20 +11,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import norm
+from rostrum.functions.vectors import norm, rounded
+from rostrum.operators.cosine import TermVectors, best_per_row, cosine_similarity
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.matrices import owners, unpack
 from rostrum.operators.ranking import top_n
-from rostrum.operators.weights import without_marker
-from rostrum.sources.scratch import Relay, stage
+from rostrum.operators.weights import MARKER, without_marker
+from rostrum.sources.scratch import Relay, scratch_block, stage
 
 # A term lists champions from each of this many random groups of authors, so that the copies of one
 # author's speech cannot crowd everyone else off the list.
 _AUTHOR_GROUPS = 8
 
-# The audit takes this many documents, in as many passes as it needs to hold about this many terms at once.
-_AUDIT_DOCUMENTS = 200
-_TERMS_PER_PASS = 50_000
+# The documents whose id is a multiple of this are audited.
+AUDIT_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -45,37 +44,44 @@ def related_documents(
     doc: str,
     author: str,
     min_terms: int = 20,
-    quality: float = 0.78,
+    quality: float = 0.93,
     width: SearchWidth | None = None,
 ) -> DataFrame:
     """For each document of ``min_terms`` terms or more, a similar one by another author.
 
-    Returns the id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
-    weighs most, and a document looks for partners on the lists of all its own terms. The result
-    is audited against an exhaustive search for a sample of documents, and the search widens until it
-    finds ``quality`` of their best possible similarity. A wider search keeps the partners found so far, and
-    leaves out the documents whose partner is provably good enough. At its widest it is itself exhaustive.
+    Returns the integer id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
+    weighs most, and a document looks for partners on the lists of all its own terms. Every fiftieth document is
+    also compared with all others, and the search widens until it finds ``quality`` of their best possible
+    similarity. A wider search keeps the partners found so far, and leaves out the documents whose partner is
+    provably good enough. At its widest it is itself exhaustive.
     """
-    vectors = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors")
-    audited, attainable = _exhaustive_sample(vectors)
-    width = width or SearchWidth()
-    finalist_relay, result_relay = (Relay(weights.sparkSession, label) for label in ("finalists", "related"))
+    vectors, width = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors"), width or SearchWidth()
+    is_audited, relay = F.col("id") % AUDIT_EVERY == 0, Relay(weights.sparkSession, "related")
+    with scratch_block(weights.sparkSession):
+        audit = _exhaustive_partners(_as_term_vectors(vectors.where(is_audited)), _as_term_vectors(vectors))
+        attainable = audit.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
+
     seekers, related = vectors, None
     while True:
-        finalists, _ = finalist_relay.advance(_finalists(seekers, vectors, width))
-        partners = _best_partners(vectors, finalists)
-        if related is not None:
-            partners = top_n(partners.union(related), ["similarity", "related_id"], 1, ["id"]).drop("rank")
-        is_audited = F.col("id").isin(audited)
-        related, measured = result_relay.advance(partners, found=F.sum(F.when(is_audited, F.col("similarity"))))
-        # The audit works in single precision.
-        if measured["found"] >= min(quality, 0.9999) * attainable:
+        with scratch_block(weights.sparkSession):
+            partners = _best_partners(vectors, stage(_finalists(seekers, vectors, width), "finalists"))
+            if related is not None:
+                partners = top_n(partners.union(related), ["similarity", "related_id"], 1, ["id"]).drop("rank")
+            related, measured = relay.advance(partners, found=F.sum(F.when(is_audited, F.col("similarity"))))
+        # The two searches round differently.
+        if measured["found"] >= min(quality, 1 - 1e-6) * attainable:
             return related.withColumnRenamed("id", doc)
         # No cosine exceeds the length of the part of a vector that others share.
         is_weak = F.zeroifnull("similarity") < quality * norm("units")
         seekers, width = vectors.join(related, "id", "left").where(is_weak), width.doubled()
 
 
+def closest_documents(weights: DataFrame, doc: str, author: str, min_terms: int = 20) -> DataFrame:
+    """:func:`related_documents` with every document's best partner. The arithmetic is quadratic, but no table is."""
+    vectors = _as_term_vectors(_unit_documents(weights, doc, author, min_terms))
+    return _exhaustive_partners(vectors, None).withColumnRenamed("id", doc)
+
+
 def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -> DataFrame:
     """Per document, the 64-bit codes of the ``terms`` that others share and their ``units``, heaviest first."""
     entry = F.struct("weight", F.xxhash64("term").alias("term"), (F.col("doc_freq") > 1).alias("shared"))
@@ -134,34 +140,23 @@ def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_
     return pa.array(np.bincount(row[shared], products, len(terms)), pa.float64())
 
 
-def _exhaustive_sample(vectors: DataFrame) -> tuple[list[int], float]:
-    """The ids of a bounded random sample, and the sum of their best similarities to any document."""
-    drawn = vectors.select("id", F.size("units").alias("size")).orderBy(F.xxhash64("id")).take(_AUDIT_DOCUMENTS)
-    ids = np.array([row.id for row in drawn])
-    passes = np.cumsum([row.size for row in drawn]) // _TERMS_PER_PASS
-    return ids.tolist(), sum(_best_possible(vectors, ids[passes == number].tolist()) for number in np.unique(passes))
-
-
-def _best_possible(vectors: DataFrame, ids: list[int]) -> float:
-    """The sum of some documents' greatest similarities to any document by another author."""
-    sample = vectors.where(F.col("id").isin(ids)).toArrow().combine_chunks()
-    encoded = pc.list_flatten(sample["terms"]).combine_chunks().dictionary_encode()
-    known, places = encoded.dictionary, encoded.indices.to_numpy()
-    units, lengths = unpack(sample["units"])
-    authors = sample["author"].to_numpy()
-
-    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last row stays zero and stands for all terms that the sample lacks.
-        by_term = np.zeros((len(known) + 1, len(authors)), np.float32)
-        by_term[places, owners(lengths)] = units
-        best = np.zeros(len(authors), np.float32)
-        for batch in batches:
-            rows = pc.index_in(batch["terms"].flatten(), known).fill_null(len(known)).to_numpy()
-            values, sizes = unpack(batch["units"])
-            values, ends = values.astype(np.float32), np.cumsum(sizes)
-            for author, start, end in zip(batch["author"].to_numpy(), ends - sizes, ends, strict=True):
-                np.maximum(best, values[start:end] @ by_term[rows[start:end]], best, where=authors != author)
-        yield pa.record_batch({"place": np.arange(len(best)), "best": best})
-
-    found = vectors.select("author", "terms", "units").mapInArrow(best_matches, "place bigint, best float")
-    return found.groupBy("place").agg(F.max("best").alias("best")).agg(F.sum("best")).first()[0]
+def _as_term_vectors(vectors: DataFrame) -> TermVectors:
+    """The documents under the name ``<author> <id>``. The terms that no other shares are one entry of that name."""
+    name = F.concat_ws(" ", "author", "id")
+    unshared = F.sqrt(F.greatest(1 - norm("units") ** 2, F.lit(0.0)))
+    terms = F.concat(F.col("terms").cast("array<string>"), F.array(name, F.lit(MARKER)))
+    entries = F.arrays_zip(terms, F.concat("units", F.array(unshared, F.lit(0.0))))
+    return TermVectors.of(vectors.select(name.alias("name"), F.inline_outer(entries).alias("term", "weight")), "name")
+
+
+def _exhaustive_partners(seekers: TermVectors, others: TermVectors | None) -> DataFrame:
+    """Each seeker's most similar document by another author, among the others or else among the seekers."""
+
+    def by_different_authors(rows: pa.Array, columns: pa.Array) -> np.ndarray:
+        authors = (pc.list_element(pc.split_pattern(names, " "), 0).cast(pa.int64()) for names in (rows, columns))
+        return np.not_equal.outer(*(codes.to_numpy() for codes in authors))
+
+    found = cosine_similarity(seekers, others, best_per_row(1), by_different_authors)
+    ids = (F.substring_index(name, " ", -1).cast("bigint") for name in ("entity", "partner"))
+    scored = found.select(*ids, "similarity").toDF("id", "related_id", "similarity")
+    return top_n(scored, [rounded("similarity"), "related_id"], 1, ["id"]).drop("rank")

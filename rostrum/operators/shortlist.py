@@ -1,32 +1,32 @@
-"""Nearly the closest pairs among very many vectors, with a guaranteed share of the best similarities.
+"""A first look for the closest pairs, in linear time: some good pairs, and the vectors that could do much better.
 
 Each term lists the few vectors in which it weighs most. Pairs on those lists get part of their cosine,
 in work that is linear in the table. What is missing can only come from crowded terms, those with more
 holders than a list takes, and is at most the product of the two vectors' lengths in such terms. Only the
-vectors for which these bounds leave a much better pair possible are then compared in full.
+vectors for which these bounds leave a much better pair possible need a closer search.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import rounded
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.ranking import top_n
-from rostrum.operators.similarity import closest_pairs
 from rostrum.sources.scratch import stage, stage_measured
 
 
-def nearly_closest_pairs(vectors: TermVectors, n: int = 100, quality: float = 0.95) -> DataFrame:
-    """``n`` pairs with a positive cosine, by ``rank``. Each has ``quality`` of the true similarity at its rank."""
-    chosen = vectors.table.join(shortlist(vectors, n, quality), vectors.entity, "left_semi")
-    return closest_pairs(TermVectors.of(chosen, vectors.entity), n).where(rounded("similarity") > 0)
+class Shortlist(NamedTuple):
+    """Some good ``pairs`` of ``entity`` and ``partner``, and the ``entities`` that any much better pair lies among."""
 
+    pairs: DataFrame
+    entities: DataFrame
 
-def shortlist(vectors: TermVectors, n: int, quality: float) -> DataFrame:
-    """Entities whose ``n``-th best pair has ``quality`` of the similarity of any pair with an entity left out."""
+
+def shortlist(vectors: TermVectors, n: int, quality: float) -> Shortlist:
+    """Up to ``n`` pairs that each have ``quality`` of the similarity of any pair with an entity left out."""
     units = stage(_unit_entries(vectors), "units")
     # Long enough for one crowd of equal vectors to yield all n pairs.
     length = math.isqrt(2 * n) + 2
@@ -47,7 +47,8 @@ def shortlist(vectors: TermVectors, n: int, quality: float) -> DataFrame:
     rivals = doubted.where(F.col("floor") + F.zeroifnull(F.col("doubt") * F.col("other_doubt")) > to_beat)
     unlisted = doubts.where(F.col("doubt") * greatest["doubt"] > to_beat).select("entity")
     both_ends = F.explode(F.array("entity", "partner"))
-    return unlisted.union(best.select(both_ends)).union(rivals.select(both_ends)).distinct().toDF(vectors.entity)
+    entities = unlisted.union(best.select(both_ends)).union(rivals.select(both_ends)).distinct()
+    return Shortlist(best.select("entity", "partner"), entities.toDF(vectors.entity))
 
 
 def _unit_entries(vectors: TermVectors) -> DataFrame:

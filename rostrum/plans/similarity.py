@@ -1,5 +1,7 @@
 """Jobs that tell who speaks like whom."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from rostrum.operators.corpus import drop_incomplete, filter_name_parts, with_er
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.graph import connected_components, mutual_links, pagerank
 from rostrum.operators.keywords import yearly_weights
-from rostrum.operators.neighbours import related_documents
-from rostrum.operators.shortlist import nearly_closest_pairs
+from rostrum.operators.neighbours import closest_documents, related_documents
+from rostrum.operators.pair_search import search_closest_pairs
 from rostrum.operators.similarity import (
     closest_group,
     closest_pairs,
@@ -41,9 +43,19 @@ def member_similarity(spark: SparkSession, source: Location, output: str | None
     return pairs
 
 
-def approx_member_similarity(spark: SparkSession, source: Location, *, n: int = 100) -> DataFrame:
-    """Find nearly the best pairs of like speakers when there are too many members to compare all."""
-    return _ranked_pairs(nearly_closest_pairs(_member_vectors(spark, source), n))
+def approx_member_similarity(
+    spark: SparkSession, source: Location, output: str | None = None, *, n: int = 100, quality: float = 0.95
+) -> DataFrame:
+    """Find nearly the best pairs of like speakers when there are too many members to compare all.
+
+    Every rank has at least ``quality`` of its true similarity. Writes to ``summary`` how many members there
+    are, and how many of their pairs had to be scored.
+    """
+    members = _member_vectors(spark, source)
+    search = search_closest_pairs(members, n, quality)
+    effort = (members.count, math.comb(members.count, 2), search.scored)
+    Reports(spark, output).csv("summary", small_table(spark, [effort], "members bigint, pairs bigint, scored bigint"))
+    return _ranked_pairs(search.pairs)
 
 
 def member_nearest_peers(spark: SparkSession, source: Location, *, k: int = 5) -> DataFrame:
@@ -88,8 +100,7 @@ def member_closest_party(spark: SparkSession, source: Location) -> DataFrame:
 def party_similarity_by_year(spark: SparkSession, source: Location) -> DataFrame:
     """Follow how close each pair of parties sounds, year by year."""
     speeches = drop_incomplete(Inputs(spark, source).speeches(), ["political_party"])
-    weights = yearly_weights(speeches, "political_party", tokenize("clean_speech"))
-    parties = TermVectors.of(weights, "political_party", ["sitting_year"])
+    parties = TermVectors.pooled(with_year(speeches), "political_party", tokenize("clean_speech"), "sitting_year")
     return _named(similarity_matrix(parties), "party_a", "party_b")
 
 
@@ -112,16 +123,23 @@ def member_vocabulary_drift(spark: SparkSession, source: Location) -> DataFrame:
     return steps.withColumnRenamed("previous", "previous_year").join(changes, keys)
 
 
-def approx_related_speeches(spark: SparkSession, source: Location, *, min_terms: int = 20) -> DataFrame:
-    """Find for each substantial speech a closely related speech by another member."""
+def approx_related_speeches(
+    spark: SparkSession, source: Location, *, min_terms: int = 20, quality: float = 0.93, exact: bool = False
+) -> DataFrame:
+    """Find for each substantial speech a closely related speech by another member.
+
+    The search goes on until an audit shows ``quality`` of the best possible similarities. With ``exact``, all
+    speeches are compared instead and each gets its best partner.
+    """
     weights = tfidf(Inputs(spark, source).speeches(), ["speech_id", "member_name"], tokenize("clean_speech"))
-    return related_documents(weights, "speech_id", "member_name", min_terms)
+    if exact:
+        return closest_documents(weights, "speech_id", "member_name", min_terms)
+    return related_documents(weights, "speech_id", "member_name", min_terms, quality)
 
 
 def _member_vectors(spark: SparkSession, source: Location) -> TermVectors:
     """TF-IDF in which a document is all of a member's cleaned speeches."""
-    weights = pooled_tfidf(Inputs(spark, source).speeches(), ["member_name"], tokenize("clean_speech"))
-    return TermVectors.of(weights.drop("tf"), "member_name")
+    return TermVectors.pooled(Inputs(spark, source).speeches(), "member_name", tokenize("clean_speech"))
 
 
 def _peak_weights(speeches: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The approximate jobs stay within their stated error of a brute-force answer."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,10 +8,8 @@ import pytest
 
 from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import sample_corpus
-from rostrum.operators.cosine import TermVectors
 from rostrum.operators.neighbours import SearchWidth, related_documents
-from rostrum.operators.shortlist import nearly_closest_pairs, shortlist
-from rostrum.operators.weights import pooled_tfidf, tfidf
+from rostrum.operators.weights import tfidf
 from rostrum.plans import corpus, similarity, usage
 from rostrum.sources.inputs import Inputs
 from rostrum.sources.small import small_table
@@ -98,40 +95,15 @@ def test_member_pairs(spark, folder):
     assert_nearly_best_pairs(found, pooled(plain.usable_speeches(folder), lambda row: row["member_name"]), 100)
 
 
-def test_the_best_pairs_are_found_among_many_members(spark):
-    dice = random.Random(5)
-    circles = [[f"c{circle}w{word}" for word in range(40)] for circle in range(150)]
-    members = {
-        f"m{number}": dice.choices(circles[number % 150], k=30) + [f"w{dice.randrange(300)}" for _ in range(20)]
-        for number in range(700)
-    }
-    table = small_table(spark, members.items(), "name string, tokens array<string>")
-    vectors = TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name")
-    pairs = nearly_closest_pairs(vectors, n=10)
-    assert_nearly_best_pairs(sorted(pairs.select("rank", "entity", "partner", "similarity").collect()), members, 10)
-
-
-def test_faintly_similar_pairs_are_shortlisted_among_thousands_of_members(spark):
-    dice = random.Random(6)
-    members = {f"m{number:04}": [f"w{dice.randrange(200_000)}" for _ in range(100)] for number in range(4097)}
-    planted = {(f"m{2 * pair + 1:04}", f"m{2 * pair:04}") for pair in range(100)}
-    for one, other in planted:
-        members[one][:12] = members[other][:12]
-    table = small_table(spark, members.items(), "name string, tokens array<string>")
-    chosen = shortlist(TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name"), n=100, quality=0.95)
-    assert {row.name for row in chosen.collect()} == {name for pair in planted for name in pair}
-
-
-def test_the_best_pairs_are_found_when_every_term_is_crowded(spark):
-    dice = random.Random(7)
-    members = {f"m{number}": [f"w{dice.randrange(150)}" for _ in range(30)] for number in range(300)}
-    table = small_table(spark, members.items(), "name string, tokens array<string>")
-    pairs = nearly_closest_pairs(TermVectors.of(pooled_tfidf(table, ["name"], "tokens"), "name"), n=10)
-    assert_nearly_best_pairs(sorted(pairs.select("rank", "entity", "partner", "similarity").collect()), members, 10)
+def test_related_speeches(spark, folder):
+    assert related_share(similarity.approx_related_speeches(spark, folder).collect(), folder) >= 0.9
 
 
-def test_related_speeches(spark, folder):
-    assert related_share(similarity.approx_related_speeches(spark, folder).collect(), folder) >= 0.7
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_the_exact_search_finds_every_best_partner(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    related = similarity.approx_related_speeches(spark, folder, exact=True).collect()
+    assert related_share(related, folder) == pytest.approx(1)
 
 
 def test_a_search_that_is_too_narrow_widens(spark, small):

@@ -1,16 +1,6 @@
-"""Summing arrays across tasks."""
+"""Sharing work on arrays among tasks."""
 
-import numpy as np
-
-from rostrum.operators.matrices import FAN_IN, merge_partials, task_count
-from rostrum.sources.small import small_table
-
-
-def test_partial_arrays_add_up_through_several_levels(spark):
-    parts = FAN_IN**2 + 1
-    rows = [(part, np.array([1.0, part]).tobytes()) for part in range(parts)]
-    (total,) = merge_partials(small_table(spark, rows, "part int, cells binary"), [], parts).collect()
-    assert np.frombuffer(total.cells).tolist() == [parts, sum(range(parts))]
+from rostrum.operators.matrices import task_count
 
 
 def test_the_number_of_tasks_grows_with_the_work_even_on_few_cores(spark):

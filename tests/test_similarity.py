@@ -13,7 +13,7 @@ from rostrum.operators.weights import MARKER
 from rostrum.plans import similarity, similarity_sql
 from rostrum.sources.small import small_table
 from tests.support import plain
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 
 
 def made_up_vectors(count: int, seed: int) -> dict[str, plain.Vector]:
@@ -50,12 +50,18 @@ def ranked(pairs, n: int) -> list[tuple]:
 
 @pytest.fixture
 def small_pieces(monkeypatch):
-    """Cuts even these few vectors into enough slices for a tree of sums."""
+    """Cuts even these few vectors into many slices, whose tiles have to be summed."""
     monkeypatch.setattr(cosine, "_PIECE_ENTRIES", (1, 9))
     monkeypatch.setattr(cosine, "_DENSE_TERMS_AT_ONCE", 2)
     monkeypatch.setattr(cosine, "_SPARSE_CELLS_AT_ONCE", 3)
 
 
+@pytest.fixture(params=["one slice", "many slices"])
+def any_pieces(request):
+    if request.param == "many slices":
+        request.getfixturevalue("small_pieces")
+
+
 @pytest.mark.parametrize("n", [7, 600, 10_000])
 def test_closest_pairs_across_blocks(spark, small_pieces, n):
     vectors = made_up_vectors(90, 1)
@@ -70,13 +76,23 @@ def test_nearest_partners_across_blocks(spark, small_pieces):
     assert_same_rows(nearest_partners(staged(spark, {0: vectors}, 32)).collect(), expected)
 
 
-def test_matrix_of_two_sets_across_blocks(spark):
+def test_spark_sums_the_partial_tiles_and_begins_before_the_shuffle(spark, small_pieces):
+    plan = plan_of(closest_pairs(staged(spark, {0: made_up_vectors(90, 1)}, 32)))
+    assert "partial_sum(cells" in plan and plan.count("FlatMapGroupsInArrow") == 2
+
+
+def test_vectors_that_are_all_zero_have_cosine_zero(spark, any_pieces):
+    vectors = {f"m{number}": {"t0": 0.0, "t1": 0.0} for number in range(6)}
+    assert [row.similarity for row in similarity_matrix(staged(spark, {0: vectors}, 8)).collect()] == [0.0] * 15
+
+
+def test_matrix_of_two_sets_across_blocks(spark, any_pieces):
     left, right = made_up_vectors(9, 3), made_up_vectors(14, 4) | {None: {"t1": 1.0}}
-    found = similarity_matrix(staged(spark, {0: left}, 1), staged(spark, {0: right}, 2))
+    found = similarity_matrix(staged(spark, {0: left}, 1), staged(spark, {0: right}, 6))
     assert_same_rows(found.collect(), cosines(left, right))
 
 
-def test_scopes_never_meet_and_may_leave_blocks_empty(spark):
+def test_scopes_never_meet_and_may_leave_blocks_empty(spark, any_pieces):
     years = {2000: made_up_vectors(20, 5), 2001: made_up_vectors(1, 6), 2002: {"alone": {"t1": 1.0}}}
     expected = [(year, *pair) for year, held in years.items() for pair in cosines(held, held) if pair[0] > pair[1]]
     assert_same_rows(similarity_matrix(staged(spark, years, 4, ["year"])).collect(), expected)
