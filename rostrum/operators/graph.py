@@ -8,8 +8,9 @@ pre-aggregate or split it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.columns import same
 from rostrum.operators.lookup import Lookup
-from rostrum.sources.scratch import Relay
+from rostrum.sources.scratch import Relay, stage_bucketed
 
 PASSES_PER_CHECKPOINT = 8
 
@@ -54,22 +55,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     Random jumps and nodes without edges spread evenly over all nodes. That makes PageRank the normalised
     ``mass`` at which every node holds ``1 - damping`` plus the damped shares that its edges bring in. All start
     with one unit and pass on only their latest change, ``moving``, so gains and losses cancel as they mix.
-    It stops when what is still moving can change at most ``tolerance`` of the total.
+    It stops when what is still moving can change at most ``tolerance`` of the total. The edges are stored once,
+    in buckets by source, so a pass shuffles nothing but scores.
     """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
-        F.collect_list(F.struct("target", "weight")).alias("edges"), F.sum("weight").alias("total")
-    )
-    graph = nodes.join(outgoing, "node", "left").select(
-        "node", "edges", "total", F.lit(1.0).alias("mass"), F.lit(1.0).alias("moving")
-    )
-    graph = _pass_on(graph, damping).withColumns({name: F.col(name) - damping for name in ("mass", "moving")})
+    outgoing = edges.withColumn("share", damping * F.col("weight") / F.sum("weight").over(same("source")))
+    # A route without a share leads from each node to itself, and carries the mass that it has.
+    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    routes = stage_bucketed(outgoing.drop("weight").unionByName(stays, allowMissingColumns=True), "routes", "source")
+
+    scores = _pass_on(nodes.withColumns({"mass": F.lit(1.0), "moving": F.lit(1.0)}), routes)
+    scores = scores.withColumns({name: F.col(name) - damping for name in ("mass", "moving")})
     relay = Relay(nodes.sparkSession, "ranks")
     while True:
-        graph, sums = relay.advance(graph, mass=F.sum("mass"), moving=F.sum(F.abs("moving")))
+        scores, sums = relay.advance(scores, mass=F.sum("mass"), moving=F.sum(F.abs("moving")))
         if sums["moving"] * damping / (1 - damping) <= tolerance * sums["mass"]:
-            return graph.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
+            return scores.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
         for _ in range(PASSES_PER_CHECKPOINT):
-            graph = _pass_on(graph, damping)
+            scores = _pass_on(scores, routes)
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -84,14 +86,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return links.join(least, "high").select(F.explode(F.array("high", "low")), "least").toDF("high", "low")
 
 
-def _pass_on(graph: DataFrame, damping: float) -> DataFrame:
-    """One pass, in one shuffle: each node sends its own row to itself and a share to each target."""
-    sent = graph.select("*", F.explode(F.array_append(F.coalesce("edges", F.array()), None)).alias("edge"))
-    stays = F.col("edge").isNull()
-    received = F.coalesce(F.sum(damping * F.col("moving") * F.col("edge.weight") / F.col("total")), F.lit(0.0))
-    return sent.groupBy(F.coalesce("edge.target", "node").alias("node")).agg(
-        F.first(F.when(stays, F.col("edges")), ignorenulls=True).alias("edges"),
-        F.sum(F.when(stays, F.col("total"))).alias("total"),
-        (F.sum(F.when(stays, F.col("mass"))) + received).alias("mass"),
-        received.alias("moving"),
-    )
+def _pass_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
+    """One pass. Its only shuffle leaves the scores partitioned like the routes, ready for the next."""
+    sent = routes.join(scores.withColumnRenamed("node", "source"), "source")
+    received = F.coalesce(F.sum(F.col("moving") * F.col("share")), F.lit(0.0))
+    kept = F.sum(F.when(F.isnull("share"), F.col("mass")))
+    return sent.groupBy(F.col("target").alias("node")).agg((kept + received).alias("mass"), received.alias("moving"))

@@ -193,6 +193,15 @@ def test_chosen_eras_keep_their_speeches_apart(spark, awkward):
         assert row.score == pytest.approx(row.weight / max(row.distance, 1e-12))
 
 
+def test_chosen_eras_have_the_rows_of_the_full_run(spark, medium):
+    periods = {2004: "before", 2009: "after"}
+    rows = [row for row in clusters.era_cluster_keywords(spark, medium).collect() if row.year_from in periods]
+    listed = {(row.year_from, row.term) for row in rows}
+    expected = [(*row, periods[row.year_from], all((era, row.term) in listed for era in periods)) for row in rows]
+    assert_same_rows(clusters.crisis_era_cluster_keywords(spark, medium).collect(), expected)
+    assert {row[-2] for row in expected} == {"before", "after"} and {row[-1] for row in expected} == {True, False}
+
+
 def test_lineage_follows_planted_subjects(spark, planted):
     links = clusters.era_cluster_lineage(spark, planted, k=2).collect()
     rows = [row for row in links if row.next_year_from != 2019]
