@@ -1,5 +1,6 @@
 """Top lists and ranks. Everywhere, greater values come first and ties favour the greater key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,17 +9,26 @@ from pyspark.sql.types import StringType
 
 from rostrum.functions.columns import ColumnOrName, as_column, same
 from rostrum.functions.vectors import rounded
+from rostrum.sources.scratch import shuffle_partitions
+
+# The longest list that Spark cuts by itself before a shuffle.
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+# The most partial lists of one scope that are ever merged in one place.
+MERGE_WIDTH = 256
 
 
 def top_n(frame: DataFrame, order: Sequence[ColumnOrName], n: int, scope: Sequence[str] = ()) -> DataFrame:
     """The ``n`` greatest rows of each scope, with their ``rank`` from 1.
 
-    Every task cuts its own rows to ``n`` per scope before the shuffle, so a dominant scope is
-    never gathered whole. Spark does that for ``n`` up to 1000, and for any ``n`` without a scope.
+    A dominant scope is never gathered whole. For ``n`` up to 1000, and for any ``n`` without a scope, Spark has
+    every task cut its own rows before the shuffle. Longer lists are first taken from salted shares of each scope.
     """
     descending = [as_column(key).desc() for key in order]
     if not scope:
         frame = frame.orderBy(*descending).limit(n)
+    elif n > int(frame.sparkSession.conf.get(_EARLY_CUT_SETTING)):
+        frame = _salted_leaders(frame, order, n, scope)
     is_text = any(isinstance(frame.schema[key].dataType, StringType) for key in scope)
     rivals = same(*scope) if is_text else Window.partitionBy(*scope)
     position = F.row_number().over(rivals.orderBy(*descending))
@@ -34,3 +44,19 @@ def sort_report(report: DataFrame, order: Sequence[ColumnOrName], scope: Sequenc
     """Rank all rows of an aggregated report within each scope; equal rows share a ``rank``."""
     descending = [as_column(key).desc() for key in order]
     return report.withColumn("rank", F.rank().over(Window.partitionBy(*scope).orderBy(*descending)))
+
+
+def _salted_leaders(frame: DataFrame, order: Sequence[ColumnOrName], n: int, scope: Sequence[str]) -> DataFrame:
+    """At most ``MERGE_WIDTH * n`` rows of each scope, among them its ``n`` greatest.
+
+    A scope is dealt into as many shares as there are shuffle partitions. The salt includes the row's present
+    partition, so that a crowd of rows that tie is dealt out too.
+    """
+    shares = shuffle_partitions(frame.sparkSession)
+    salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(shares))
+    rivals = Window.partitionBy("_share", *scope).orderBy(*(as_column(key).desc() for key in order))
+    while shares > 1:
+        placed = frame.withColumn("_share", salt).withColumn("_place", F.row_number().over(rivals))
+        frame = placed.where(F.col("_place") <= n)
+        salt, shares = F.floor(F.col("_share") / MERGE_WIDTH), math.ceil(shares / MERGE_WIDTH)
+    return frame.drop("_share", "_place")

@@ -11,7 +11,8 @@ from rostrum.functions.dates import CRISIS_PERIODS, Periods
 from rostrum.functions.matching import StopRules, matches_rule
 from rostrum.functions.vectors import rounded
 from rostrum.operators.corpus import label_periods, with_year
-from rostrum.operators.ranking import top_terms
+from rostrum.operators.lookup import Lookup
+from rostrum.operators.ranking import top_n, top_terms
 from rostrum.operators.weights import document_frequency, is_marker, marked, pooled_term_frequency, without_marker
 from rostrum.sources.scratch import stage, stage_measured
 from rostrum.sources.small import small_table
@@ -50,6 +51,21 @@ def yearly_gains(speeches: DataFrame, tokens: Column, rules: StopRules, n: int =
     return top_terms(rising, ["sitting_year"], n, "gain").select(year, "rank", "term", "share", "gain")
 
 
+def core_vocabulary(speeches: DataFrame, scope: Sequence[str], tokens: Column, n: int) -> DataFrame:
+    """Each scope's ``n`` most used terms by ``rank``, with their ``occurrences``; ties favour the greater term.
+
+    ``coverage`` is the share of all the scope's tokens that the terms up to that rank make up.
+    """
+    counts = without_marker(pooled_term_frequency(speeches, scope, tokens)).withColumnRenamed("tf", "occurrences")
+    counts = stage(counts, "term-counts")
+    sizes = counts.groupBy(*scope).agg(F.sum("occurrences").alias("tokens"), F.count("*").alias("terms"))
+    lists = top_n(counts, ["occurrences", "term"], n, scope)
+    # A scope is down to its n rows before they are added up.
+    lists = lists.withColumn("covered", F.sum("occurrences").over(same(*scope).orderBy("rank")))
+    coverage = (F.col("covered") / F.col("tokens")).alias("coverage")
+    return Lookup.of(sizes, scope, "terms").attach(lists).select(*scope, "rank", "term", "occurrences", coverage)
+
+
 def rule_hits(speeches: DataFrame, tokens: Column, rules: Sequence[Sequence[str]]) -> DataFrame:
     """The ``tokens`` and distinct ``terms`` that each ``(rule_set, match_kind, fragment)`` matches."""
     names = ["rule_set", "match_kind", "fragment"]

@@ -8,6 +8,7 @@ from rostrum.operators.corpus import drop_incomplete, with_era
 from rostrum.operators.keywords import exclusive_terms
 from rostrum.operators.ranking import top_n
 from rostrum.operators.usage import (
+    core_vocabulary,
     frequent_terms,
     length_quantiles,
     period_shift,
@@ -40,6 +41,11 @@ def party_exclusive_terms(spark: SparkSession, source: Location, *, n: int = 200
     return exclusive_terms(lists).where("is_exclusive").select("term", *party, "rank", "occurrences")
 
 
+def party_core_vocabulary(spark: SparkSession, source: Location, *, n: int = 5000) -> DataFrame:
+    """List each party's ``n`` most used terms and how much of its speech they cover, to choose a vocabulary size."""
+    return core_vocabulary(Inputs(spark, source).speeches(), ["political_party"], tokenize("clean_speech"), n)
+
+
 def stop_rule_hits(spark: SparkSession, source: Location) -> DataFrame:
     """Show how much text each stop rule removes, to find dead and overly greedy rules."""
     inputs = Inputs(spark, source)

@@ -32,6 +32,15 @@ lists AS (
     FROM topic_occurrences GROUP BY term, political_party QUALIFY rank <= 200)
 SELECT * FROM lists WHERE term IN (SELECT term FROM lists GROUP BY term HAVING count(*) = 1)"""
 
+PARTY_CORE_VOCABULARY = f"""
+WITH {corpus()},
+lists AS (
+    SELECT political_party, {rank("political_party", "count(*)", "term")}, term, count(*) AS occurrences
+    FROM occurrences GROUP BY political_party, term)
+SELECT *, sum(occurrences) OVER (PARTITION BY political_party ORDER BY rank)
+          / sum(occurrences) OVER (PARTITION BY political_party) AS coverage
+FROM lists QUALIFY rank <= 5000"""
+
 STOP_RULE_HITS = f"""
 WITH {corpus()}, vocabulary AS (SELECT term, count(*) AS n FROM occurrences GROUP BY term)
 SELECT rule_set, match_kind, fragment, coalesce(sum(n), 0)::BIGINT AS tokens, count(term) AS terms
