@@ -157,7 +157,8 @@ def document_parts(
 def concat_documents(frame: DataFrame, keys: Sequence[str], text: str, order: str = "speech_id") -> DataFrame:
     """Join each group's texts with spaces into one ``document``, and count its ``speeches``, in one shuffle.
 
-    Spark cannot hold a value over 2 GB. Where a group may say more than that, use :func:`document_parts`.
+    Spark cannot hold a value over 2 GB. Where a group may say more than that, use :func:`document_parts`, or
+    stream it to a file with :func:`rostrum.sources.text_files.write_text_files`.
     """
     document = F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], " ")
     return frame.groupBy(*keys).agg(F.count("*").alias("speeches"), document.alias("document"))

@@ -1,6 +1,7 @@
 """Jobs that clean, sample, select and describe the corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostrum.functions.dates import period_of, sitting_year, time_segment
 from rostrum.functions.text import clean_text, tokenize
@@ -17,6 +18,8 @@ from rostrum.operators.corpus import (
 from rostrum.operators.ranking import sort_report
 from rostrum.operators.themes import group_share
 from rostrum.sources.inputs import Inputs, Location
+from rostrum.sources.reports import Reports, folder_name
+from rostrum.sources.text_files import write_text_files
 
 
 def clean_speech_text(spark: SparkSession, source: Location) -> DataFrame:
@@ -82,3 +85,17 @@ def member_year_document_parts(spark: SparkSession, source: Location, *, span: i
     """Gather a member's year into ordered parts of bounded size, for years too long for one value."""
     speeches = with_year(drop_incomplete(Inputs(spark, source).records()))
     return document_parts(speeches, ["member_name", "sitting_year"], "clean_speech", span=span)
+
+
+def export_member_year_texts(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
+    """Export what each member said in each year as plain text files of any size, with a manifest that verifies them.
+
+    The files go to the folder ``texts``, and hold what :func:`member_year_documents` returns. The table
+    ``manifest`` gives each one's path below the output, its number of ``speeches``, its size and its SHA-256.
+    """
+    reports, keys = Reports(spark, output), ["member_name", "sitting_year"]
+    file_name = F.format_string("%04d-%s.txt", "sitting_year", folder_name("member_name"))
+    speeches = with_year(drop_incomplete(Inputs(spark, source).records())).withColumn("file_name", file_name)
+    files = write_text_files(speeches, reports.path("texts"), "clean_speech", "speech_id", keys)
+    manifest = files.withColumn("file_name", F.concat(F.lit("texts/"), "file_name"))
+    return reports.table("manifest", manifest.withColumnRenamed("texts", "speeches"))

@@ -48,3 +48,8 @@ FROM speeches WHERE {_USABLE} AND sitting_year IS NOT NULL GROUP BY ALL"""
 MEMBER_YEAR_DOCUMENT_PARTS = f"""
 SELECT member_name, {YEAR} AS sitting_year, speech_id - (speech_id % 10000 + 10000) % 10000 AS part, {_DOCUMENT}
 FROM speeches WHERE {_USABLE} AND sitting_year IS NOT NULL GROUP BY ALL"""
+
+# The manifest of the exported texts, except for the names of the files.
+MEMBER_YEAR_DIGESTS = f"""
+SELECT * EXCLUDE (document), strlen(document) AS size_bytes, sha256(document) AS sha256
+FROM ({MEMBER_YEAR_DOCUMENTS})"""

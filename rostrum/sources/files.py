@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine and outside Hadoop."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -80,30 +86,18 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str, str], obj
         commit(spark, folder)
 
 
-class NewFolder:
-    """A folder that this object makes, and may therefore remove. A path that exists is refused."""
+class TemporaryFolder:
+    """A folder with a fresh name, which this object makes. It lasts until it is closed or the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"rostrum-{uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
     def close(self) -> None:
         """Remove the folder that this object made."""
         self._system.delete(self._location, True)
-
-
-class TemporaryFolder(NewFolder):
-    """A folder with a fresh name, which lasts until it is closed or the application ends."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, child(parent, f"rostrum-{uuid4().hex}"))
-        self._system.deleteOnExit(self._location)
-
-    def close(self) -> None:
-        super().close()
         self._system.cancelDeleteOnExit(self._location)
 
 
