@@ -5,11 +5,14 @@ import re
 import string
 from collections import Counter
 from collections.abc import Hashable, Mapping
+from datetime import date
 from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from rostrum.schemas import TEXT_COLUMNS
+
 Vector = dict[Hashable, float]
 
 _SPACE = " \t\n\v\f\r"
@@ -74,6 +77,34 @@ def year_of(speech: dict) -> int | None:
     return int(year[0]) if year else None
 
 
+def day_of(speech: dict) -> date | None:
+    """The day of a speech, if its date is a real one."""
+    parts = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", speech["sitting_date"] or "")
+    try:
+        return date(*map(int, reversed(parts.groups()))) if parts else None
+    except ValueError:
+        return None
+
+
+def export_record(line: str) -> list[str | None] | None:
+    """The five fields of an export line, read one character at a time; None for a header or a malformed line."""
+    fields, chars = [], iter(f"{line},")
+    for char in chars:
+        field = ""
+        if char == '"':
+            while (char := next(chars, None)) not in ('"', None):
+                escaped = next(chars, "") if char == "\\" else ""
+                field += escaped if escaped in ('"', "\\") else char + escaped
+            char = next(chars, None)
+        else:
+            while char not in ',"':
+                field, char = field + char, next(chars)
+        if char != ",":
+            return None
+        fields.append(field or None)
+    return fields if len(fields) == 5 and line != ",".join(TEXT_COLUMNS) else None
+
+
 def era_of(speech: dict) -> int | None:
     """The first year of a speech's era."""
     year = year_of(speech)

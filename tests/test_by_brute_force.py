@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, count, pairwise, product
 
 import pytest
 
@@ -60,30 +60,110 @@ def member_similarity(folder):
 
 
 def member_keyword_drift(folder):
-    careers = defaultdict(dict)
-    for year, speeches in grouped(plain.usable_speeches(folder), plain.year_of).items():
-        for name, vector in member_weights(speeches if year is not None else []).items():
-            careers[name][year] = set(leaders(vector, 50))
-    for name, years in careers.items():
+    for name, vectors in yearly_vectors(folder).items():
+        years = {year: set(leaders(vector, 50)) for year, vector in vectors.items()}
         for a, b in product(years, years):
             shared = len(years[a] & years[b])
             yield name, a, b, shared, 255 * shared // max(len(years[a]), 1)
 
 
-def party_keyword_shift(folder):
+def keyword_shift(folder, name, speeches):
     is_keyword = keyword_filter(folder)
 
-    def ranks(party, years):
-        own = [speech for speech in plain.usable_speeches(folder) if speech["political_party"] == party]
-        weights = speech_weights([speech for speech in own if plain.year_of(speech) in years])
+    def ranks(years):
+        weights = speech_weights([speech for speech in speeches if plain.year_of(speech) in years])
         votes = Counter(term for vector in weights.values() for term in leaders(vector, 20) if is_keyword(term))
         return {term: rank for rank, term in enumerate(leaders(votes, 40), 1)}
 
+    before, after = ranks(range(2000, 2009)), ranks(range(2009, 2018))
+    for term in before | after:
+        status = "new" if term not in before else "kept" if term in after else "dropped"
+        yield name, term, before.get(term), after.get(term), status
+
+
+def party_keyword_shift(folder):
+    parties = grouped(plain.usable_speeches(folder), lambda speech: speech["political_party"])
     for party in {row["political_party"] for row in plain.read_rows(folder, "tracked_parties")}:
-        before, after = ranks(party, range(2000, 2009)), ranks(party, range(2009, 2018))
-        for term in before | after:
-            status = "new" if term not in before else "kept" if term in after else "dropped"
-            yield party, term, before.get(term), after.get(term), status
+        yield from keyword_shift(folder, party, parties[party])
+
+
+def leader_keyword_shift(folder):
+    tracked = [row["political_party"] for row in plain.read_rows(folder, "tracked_parties")]
+    labelled = [speech for speech in plain.usable_speeches(folder) if speech["political_party"] is not None]
+    admitted = [speech for speech in labelled if any(party in speech["political_party"] for party in tracked)]
+    members = grouped(admitted, lambda speech: speech["member_name"])
+    for leader in {row["member_name"] for row in plain.read_rows(folder, "tracked_leaders")}:
+        yield from keyword_shift(folder, leader, members[leader])
+
+
+def sitting_keywords(folder):
+    days, is_keyword = grouped(plain.usable_speeches(folder), plain.day_of), keyword_filter(folder)
+    texts = {day: [term for speech in own for term in speech["tokens"]] for day, own in days.items() if day}
+    for day, vector in plain.tfidf(texts).items():
+        weights = {term: weight for term, weight in vector.items() if is_keyword(term)}
+        yield from ((day, rank, term, weights[term]) for rank, term in enumerate(leaders(weights, 20), 1))
+
+
+def yearly_vectors(folder) -> dict[str, dict[int, plain.Vector]]:
+    careers = defaultdict(dict)
+    for year, speeches in grouped(plain.usable_speeches(folder), plain.year_of).items():
+        for name, vector in member_weights(speeches if year is not None else []).items():
+            careers[name][year] = vector
+    return careers
+
+
+def keyword_streaks(folder):
+    for name, vectors in yearly_vectors(folder).items():
+        listed = {(term, year) for year, vector in vectors.items() for term in leaders(vector, 50)}
+        for term, first in listed:
+            last = next(year for year in count(first) if (term, year + 1) not in listed)
+            if last > first and (term, first - 1) not in listed:
+                yield name, term, first, last
+
+
+def member_vocabulary_drift(folder):
+    speeches = grouped(plain.usable_speeches(folder), lambda speech: (speech["member_name"], plain.year_of(speech)))
+    parties = {key: {speech["political_party"] for speech in own} - {None} for key, own in speeches.items()}
+    for name, vectors in yearly_vectors(folder).items():
+        for earlier, year in pairwise(sorted(vectors)):
+            cosine = plain.dot(plain.unit(vectors[earlier]), plain.unit(vectors[year]))
+            yield name, year, earlier, cosine, parties[name, year] != parties[name, earlier]
+
+
+def party_cohesion_by_era(folder):
+    labelled = [speech for speech in plain.usable_speeches(folder) if speech["political_party"] is not None]
+    for era, speeches in grouped(labelled, plain.era_of).items():
+        members = grouped(speeches, lambda speech: (speech["political_party"], speech["member_name"]))
+        weights = plain.tfidf({key: [term for row in own for term in row["tokens"]] for key, own in members.items()})
+        for party, keys in grouped(weights, lambda key: key[0]).items():
+            cosines = [plain.dot(plain.unit(weights[a]), plain.unit(weights[b])) for a, b in combinations(keys, 2)]
+            if era is not None and cosines:
+                yield era, party, len(keys), sum(cosines) / len(cosines)
+
+
+def labelled_cluster_keywords(folder):
+    texts = {row["doc_id"]: plain.tokens(row["text"]) for row in plain.read_rows(folder, "documents")}
+    whole = [row for row in plain.read_rows(folder, "embeddings") if len(row["embedding"] or ()) == 64]
+    sound = [row for row in whole if all(x is not None and math.isfinite(x) for x in row["embedding"])]
+    used = [row for row in sound if row["label"] is not None and row["vec_id"] in texts]
+    for label, rows in grouped(used, lambda row: row["label"]).items():
+        centre = [sum(axis) / len(rows) for axis in zip(*(row["embedding"] for row in rows), strict=True)]
+        weights, scores = plain.tfidf({row["vec_id"]: texts[row["vec_id"]] for row in rows}), {}
+        for row in rows:
+            for term in (term for term in leaders(weights[row["vec_id"]], 1) if len(term) >= 4):
+                score = weights[row["vec_id"]][term] / max(math.dist(row["embedding"], centre), 1e-12)
+                scores[term] = max(score, scores.get(term, 0.0))
+        yield from ((label, rank, term, scores[term]) for rank, term in enumerate(leaders(scores, 40), 1))
+
+
+def full_run_theme_reports(folder):
+    records = filter(None, (plain.export_record(row["raw_line"]) for row in plain.read_rows(folder, "export_lines")))
+    speeches = [(party, set(plain.tokens(speech))) for name, _, party, speech, clean in records if name and clean]
+    overall = Counter(party for party, _ in speeches)
+    for theme, entries in {None: None, **lexicon(folder)}.items():
+        counts = Counter(party for party, terms in speeches if theme is None or entries & terms)
+        for party, held in counts.items():
+            yield theme, party, held, held / counts.total(), held / counts.total() * len(speeches) / overall[party]
 
 
 def theme_participation(folder):
@@ -162,6 +242,13 @@ DEFINITIONS = {
         member_similarity,
         member_keyword_drift,
         party_keyword_shift,
+        leader_keyword_shift,
+        sitting_keywords,
+        keyword_streaks,
+        member_vocabulary_drift,
+        party_cohesion_by_era,
+        labelled_cluster_keywords,
+        full_run_theme_reports,
         theme_participation,
         theme_lift,
         member_party_affinity,
