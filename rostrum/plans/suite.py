@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.plans import clusters, keywords, records, similarity, themes, topics
+from rostrum.plans import clusters, keywords, records, saved, similarity, themes, topics
 from rostrum.session import run_together
 from rostrum.sources.files import child, commit, commit_note, is_committed
 from rostrum.sources.inputs import Inputs, Location, Source
@@ -26,6 +26,11 @@ ANALYSES: dict[str, tuple[ReportJob, ...]] = {
     "party affinity": (similarity.member_party_affinity,),
 }
 
+# Jobs that go on from one report of another job, and write beside it.
+FOLLOW_UPS: dict[ReportJob, tuple[str, ReportJob]] = {
+    topics.topic_trends: ("topic_terms", saved.exclusive_topic_terms),
+}
+
 _SUMMARY = "analysis string, report string, status string, result_rows bigint"
 
 
@@ -54,5 +59,8 @@ def _finish(job: ReportJob, source: Source, reports: Reports) -> tuple[str, str,
         return job.__name__, "kept", int(commit_note(spark, folder))
     with scratch_block(spark):
         rows = job(spark, source, folder).count()
+        if job in FOLLOW_UPS:
+            report, follow_up = FOLLOW_UPS[job]
+            follow_up(spark, child(folder, report), folder)
     commit(spark, folder, str(rows))
     return job.__name__, "written", rows
