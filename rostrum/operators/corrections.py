@@ -23,12 +23,16 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
     return faulty.dropDuplicates(["correction_id"])
 
 
-def winning_states(corrections: DataFrame) -> DataFrame:
-    """The state in which the latest of its valid corrections leaves each speech."""
+def corrected_states(corrections: DataFrame) -> DataFrame:
+    """The state in which each valid correction would leave its speech."""
     withdrawn = F.col("change_kind") == "withdraw"
     texts = (F.when(~withdrawn, F.col(name)).alias(name) for name in TEXT_COLUMNS)
-    winners = top_n(corrections, PRECEDENCE, 1, ["speech_id"])
-    return winners.select("speech_id", *texts, "correction_id", "issued_at", withdrawn.alias("withdrawn"))
+    return corrections.select("speech_id", *texts, "correction_id", "issued_at", withdrawn.alias("withdrawn"))
+
+
+def winning_states(corrections: DataFrame) -> DataFrame:
+    """The state in which the latest of its valid corrections leaves each speech."""
+    return corrected_states(top_n(corrections, PRECEDENCE, 1, ["speech_id"]))
 
 
 def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:

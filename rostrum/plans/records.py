@@ -12,7 +12,8 @@ from rostrum.sources.corpus import read_corpus_csv, write_corpus_csv
 from rostrum.sources.exports import accepted_records, read_export_lines, rejected_lines, validate_lines
 from rostrum.sources.inputs import Inputs, Location
 from rostrum.sources.reports import Reports
-from rostrum.sources.store import CorpusStore, StoredFrequencies
+from rostrum.sources.scratch import stage
+from rostrum.sources.store import CorpusStore
 
 
 def load_speech_exports(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
@@ -23,7 +24,7 @@ def load_speech_exports(spark: SparkSession, source: Location, output: str | Non
     """
     reports = Reports(spark, output)
     folder = Inputs(spark, source).export_folder()
-    validated = validate_lines(read_export_lines(spark, folder))
+    validated = stage(validate_lines(read_export_lines(spark, folder)), "validated-lines")
     accepted = reports.table("speeches", with_row_id(accepted_records(validated)))
     rejected = reports.table("quarantine", rejected_lines(validated))
     lines = accepted.withColumn("status", F.lit("accepted")).unionByName(rejected, allowMissingColumns=True)
@@ -42,11 +43,7 @@ def apply_corrections(spark: SparkSession, source: Location, output: str | None
 
     The first run stores the speeches under ``output``. Later runs merge further corrections into them.
     """
-    inputs = Inputs(spark, source)
-    store = CorpusStore(spark, Reports(spark, output).folder)
-    store.load(inputs.records())
-    store.merge(inputs.table("speech_corrections"))
-    return store.speeches()
+    return _corrected_store(spark, source, output).speeches()
 
 
 def refresh_term_statistics(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
@@ -54,14 +51,9 @@ def refresh_term_statistics(spark: SparkSession, source: Location, output: str |
 
     Shares its store with :func:`apply_corrections`. ``df_before`` is that of the uncorrected corpus.
     """
-    inputs, folder = Inputs(spark, source), Reports(spark, output).folder
-    store, frequencies = CorpusStore(spark, folder), StoredFrequencies(spark, folder)
-    store.load(inputs.records())
-    store.merge(inputs.table("speech_corrections"))
-    frequencies.follow(store)
-
-    after = frequencies.counts.read()
-    before = frequencies.counts.read(as_of=0).withColumnRenamed("doc_freq", "df_before")
+    store = _corrected_store(spark, source, output)
+    before = store.frequencies(0).withColumnRenamed("doc_freq", "df_before")
+    after = store.frequencies(store.last_edition())
     both = without_marker(after).join(before, "term", "left").fillna({"df_before": 0})
     return both.where(F.greatest("df_before", "doc_freq") > 0).select(
         "term",
@@ -69,3 +61,10 @@ def refresh_term_statistics(spark: SparkSession, source: Location, output: str |
         F.col("doc_freq").alias("df_after"),
         idf(document_count(after), "doc_freq").alias("idf_after"),
     )
+
+
+def _corrected_store(spark: SparkSession, source: Location, output: str | None) -> CorpusStore:
+    inputs, store = Inputs(spark, source), CorpusStore(spark, Reports(spark, output).folder)
+    store.load(inputs.records())
+    store.merge(inputs.table("speech_corrections"))
+    return store

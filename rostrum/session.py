@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations repeat their generated code, and more of it than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of a stream grows with the vocabulary, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

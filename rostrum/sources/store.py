@@ -1,4 +1,10 @@
-"""The stored corpus that takes corrections, and the term statistics that follow it."""
+"""The stored corpus that takes corrections, and the term statistics that follow it.
+
+Each edition of the corpus is one plain, complete Parquet table in a folder of its own, and edition 0 is the corpus as
+filed. A merge writes the next edition beside the last, which therefore stays readable whatever happens.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,52 +18,86 @@ from rostrum.operators.corrections import (
     valid_corrections,
     winning_states,
 )
+from rostrum.operators.lookup import Lookup
 from rostrum.operators.weights import document_frequency
 from rostrum.schemas import QUARANTINE_SCHEMA, STATE_SCHEMA
-from rostrum.sources.files import child
-from rostrum.sources.versioned import CounterTable, UpsertTable
+from rostrum.sources.files import child, is_committed, write_once
+from rostrum.sources.scratch import stage
+from rostrum.sources.tables import read_table
 
 
 class CorpusStore:
     """The corpus as a table that takes corrections in any order, any number of times."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.states = UpsertTable(spark, child(folder, "corpus"), STATE_SCHEMA, ["speech_id"])
-        self.quarantine = UpsertTable(spark, child(folder, "quarantine"), QUARANTINE_SCHEMA, ["correction_id"])
+        self.spark, self.folder = spark, folder
 
     def load(self, speeches: DataFrame) -> None:
-        """Store the uncorrected corpus as version 0, unless the store has it already."""
+        """Store the uncorrected corpus, unless the store has it already."""
         untouched = {
             "correction_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp"),
             "withdrawn": F.lit(False),
         }
-        self.states.upsert(speeches.withColumns(untouched), 0)
+        write_once(self.spark, self._path("corpus", 0), speeches.withColumns(untouched).write.parquet)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply the valid corrections as one new version and quarantine the others."""
-        self.quarantine.upsert(invalid_corrections(corrections), self.quarantine.next_version())
-        winners = winning_states(valid_corrections(corrections))
-        self.states.upsert(newer_states(winners, self.states.read_for(corrections)), self.states.next_version())
+        """Quarantine the invalid corrections, and write a new edition if the others change anything."""
+        unseen = invalid_corrections(corrections).join(self.quarantine(), "correction_id", "left_anti")
+        unseen.write.parquet(child(self.folder, "quarantine"), "append")
+
+        edition = self.last_edition()
+        states = self._states(edition)
+        changed = stage(newer_states(winning_states(valid_corrections(corrections)), states), "changed-speeches")
+        if not changed.isEmpty():
+            merged = _matching(states, changed, "left_anti").unionByName(changed)
+            write_once(self.spark, self._path("corpus", edition + 1), merged.write.parquet)
+
+    def last_edition(self) -> int:
+        """The number of the newest complete edition."""
+        return next(edition for edition in count() if not is_committed(self.spark, self._path("corpus", edition + 1)))
 
-    def speeches(self, as_of: int | None = None) -> DataFrame:
+    def speeches(self) -> DataFrame:
         """The speeches that stand, each with the ``correction_id`` that last replaced it, if any."""
-        return self.states.read(as_of).where(~F.col("withdrawn")).drop("issued_at", "withdrawn")
+        return self._states(self.last_edition()).where(~F.col("withdrawn")).drop("issued_at", "withdrawn")
 
+    def quarantine(self) -> DataFrame:
+        """The corrections that did not count, each once, with the ``reason``."""
+        return read_table(self.spark, child(self.folder, "quarantine"), QUARANTINE_SCHEMA)
 
-class StoredFrequencies:
-    """The document frequencies of a :class:`CorpusStore`, kept version for version in step with it."""
+    def frequencies(self, edition: int) -> DataFrame:
+        """Every term's ``doc_freq`` in an edition, stored the first time that it is asked for.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.counts = CounterTable(spark, child(folder, "frequencies"), "term string, doc_freq bigint", ["term"])
-
-    def follow(self, corpus: CorpusStore) -> None:
-        """Catch up with the corpus. Each of its versions is counted once, however often this runs."""
-        for version in range(self.counts.next_version(), corpus.states.next_version()):
-            arrived = corpus.states.changes(version)
-            if version == 0:
-                change = document_frequency(drop_incomplete(spread(arrived)), tokenize("clean_speech"))
-            else:
-                replaced = corpus.states.read_for(arrived, version - 1)
-                change = frequency_change(replaced, arrived, tokenize("clean_speech"))
-            self.counts.upsert(change, version)
+        Only edition 0 is counted in full. Later ones start from the nearest stored counts and tokenise just the
+        speeches that were corrected since.
+        """
+
+        def write(path: str, mode: str) -> None:
+            (self._updated_frequencies(edition) if edition else self._filed_frequencies()).write.parquet(path, mode)
+
+        write_once(self.spark, self._path("frequencies", edition), write)
+        return read_table(self.spark, self._path("frequencies", edition), "term string, doc_freq bigint")
+
+    def _filed_frequencies(self) -> DataFrame:
+        return document_frequency(drop_incomplete(spread(self._states(0))), tokenize("clean_speech"))
+
+    def _updated_frequencies(self, edition: int) -> DataFrame:
+        stored = (earlier for earlier in range(edition) if is_committed(self.spark, self._path("frequencies", earlier)))
+        base = max(stored, default=0)
+        corrected = self._states(edition).where(F.isnotnull("correction_id"))
+        arrived = stage(newer_states(corrected, self._states(base)), "changed-speeches")
+        replaced = _matching(self._states(base), arrived, "left_semi")
+        counts = self.frequencies(base).unionByName(frequency_change(replaced, arrived, tokenize("clean_speech")))
+        return counts.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
+
+    def _states(self, edition: int) -> DataFrame:
+        return read_table(self.spark, self._path("corpus", edition), STATE_SCHEMA)
+
+    def _path(self, table: str, edition: int) -> str:
+        return child(self.folder, f"{table}-{edition}")
+
+
+def _matching(states: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the id. While the changed ids fit the broadcast budget, the corpus is not shuffled."""
+    ids = Lookup.of(changed.select("speech_id", F.lit(1).alias("load")), ["speech_id"], "load")
+    return states.join(ids.table.hint("broadcast" if ids.fits else "merge"), "speech_id", how)

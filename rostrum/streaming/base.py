@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a state folder, a checkpoint and batches that may be replayed."""
+"""What all streaming jobs share: a folder for their checkpoints and their stored results."""
 
 from abc import ABC, abstractmethod
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostrum.sources.files import child
-from rostrum.sources.scratch import scratch_block
-from rostrum.sources.versioned import VersionedTable
+from rostrum.sources.scratch import scratch_block, stage
+from rostrum.sources.tables import read_table
 
 
 class StreamJob(ABC):
@@ -19,50 +19,60 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow a stream. Keywords such as ``processingTime="1 minute"`` set the trigger."""
-        writer = self._writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        """Follow a stream, with a query per sink. Keywords such as ``processingTime="1 minute"`` set the trigger."""
+        queries = []
+        for checkpoint, writer in self._writers(stream).items():
+            writer = writer.option("checkpointLocation", self.path(checkpoint))
+            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        return queries
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        queries = self.start(stream, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
     def path(self, name: str) -> str:
         """A subfolder of the job's folder."""
         return child(self.folder, name)
 
+    def table(self, name: str, schema: str) -> DataFrame:
+        """One of the job's stored tables, which is empty before the first batch."""
+        return read_table(self.spark, self.path(name), schema)
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The result over all batches so far."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The stream's transformations and sink."""
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The stream's transformations and sinks, by the name of their checkpoint."""
 
 
-class BatchwiseJob(StreamJob):
-    """A job that folds each micro-batch into stored tables.
+class RunningTotals(StreamJob):
+    """A job whose state is a streaming aggregation, which Spark checkpoints.
 
-    State that grows with the corpus lives in those tables rather than in executor memory. A batch frees its
-    working tables, and the stored ones stay readable as they were up to ``retained_batches`` before it.
+    The stored tables are plain Parquet and are derived from that state after each batch, never from themselves.
+    So a batch that is replayed after a stop counts nothing twice, and mends whatever was half written.
     """
 
-    retained_batches = 16
+    @abstractmethod
+    def totals(self, stream: DataFrame) -> DataFrame:
+        """The aggregation of the stream."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Doing so again with the same id, as after a stop, must change nothing."""
+    def publish(self, totals: DataFrame) -> None:
+        """Bring the stored tables in line with the totals so far, which are staged."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take)
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"checkpoint": self.totals(stream).writeStream.outputMode("complete").foreachBatch(self._take)}
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, totals: DataFrame, _batch_id: int) -> None:
         with scratch_block(self.spark):
-            self.absorb(batch, batch_id)
-        # A stop replays this batch, which then needs the version before it.
-        oldest_kept = batch_id - max(1, self.retained_batches)
-        for table in vars(self).values():
-            if isinstance(table, VersionedTable):
-                table.expire(oldest_kept)
+            self.publish(stage(totals, "totals"))

@@ -1,32 +1,38 @@
 """The latest state of corrected speeches, over a stream of corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rostrum.operators.corrections import invalid_corrections, newer_states, valid_corrections, winning_states
+from rostrum.operators.corrections import PRECEDENCE, corrected_states, invalid_corrections, valid_corrections
 from rostrum.schemas import QUARANTINE_SCHEMA, STATE_SCHEMA, TEXT_COLUMNS
-from rostrum.sources.versioned import UpsertTable
-from rostrum.streaming.base import BatchwiseJob
+from rostrum.sources.tables import shard_of, upsert_partitions
+from rostrum.streaming.base import RunningTotals
 
 
-class CorrectionLog(BatchwiseJob):
-    """Keeps each speech's winning correction, whether changes arrive late, twice or out of order."""
+class CorrectionLog(RunningTotals):
+    """Keeps each speech's winning correction in ``winners``, whether changes arrive late, twice or out of order.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.winners = UpsertTable(spark, self.path("winners"), STATE_SCHEMA, ["speech_id"])
-        self.quarantine = UpsertTable(spark, self.path("quarantine"), QUARANTINE_SCHEMA, ["correction_id"])
-        self.received = UpsertTable(
-            spark, self.path("received"), "correction_id bigint, speech_id bigint", ["correction_id"]
-        )
+    Corrections that don't count go to ``quarantine``.
+    """
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        valid = valid_corrections(batch)
-        self.quarantine.upsert(invalid_corrections(batch), batch_id)
-        self.received.upsert(valid.select("correction_id", "speech_id").distinct(), batch_id)
-        self.winners.upsert(newer_states(winning_states(valid), self.winners.read_for(valid, batch_id - 1)), batch_id)
+    def totals(self, stream: DataFrame) -> DataFrame:
+        states = corrected_states(valid_corrections(stream).dropDuplicates(["correction_id"]))
+        winner = F.max(F.struct(*PRECEDENCE, "withdrawn", *TEXT_COLUMNS)).alias("winner")
+        return states.groupBy("speech_id").agg(winner, F.count("*").alias("revisions"))
+
+    def publish(self, totals: DataFrame) -> None:
+        winners = totals.select("speech_id", "winner.*", "revisions", shard_of("speech_id"))
+        upsert_partitions(winners, self.path("winners"), "shard")
 
     def result(self) -> DataFrame:
-        revisions = self.received.read().groupBy("speech_id").agg(F.count("*").alias("revisions"))
-        states = self.winners.read().join(revisions, "speech_id")
-        return states.select("speech_id", "correction_id", "withdrawn", "revisions", *TEXT_COLUMNS)
+        winners = self.table("winners", f"{STATE_SCHEMA}, revisions bigint")
+        return winners.select("speech_id", "correction_id", "withdrawn", "revisions", *TEXT_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The corrections that did not count, each once, with the ``reason``."""
+        return self.table("quarantine", QUARANTINE_SCHEMA)
+
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        rejects = invalid_corrections(stream).writeStream.format("parquet").option("path", self.path("quarantine"))
+        return super()._writers(stream) | {"quarantine-checkpoint": rejects}

@@ -1,36 +1,35 @@
 """Ingesting export files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rostrum.sources.exports import accepted_records, rejected_lines, validate_lines
 from rostrum.sources.files import child, write_once
-from rostrum.sources.versioned import CounterTable
-from rostrum.streaming.base import BatchwiseJob
+from rostrum.sources.scratch import scratch_block, stage
+from rostrum.streaming.base import StreamJob
 
 
-class ExportIngest(BatchwiseJob):
-    """Appends a stream of export lines to the tables ``speeches`` and ``quarantine``, and tallies them."""
+class ExportIngest(StreamJob):
+    """Appends a stream of export lines to the tables ``speeches`` and ``quarantine``, and their counts to ``tally``.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "file_name string, status string, line_count bigint"
-        self.tally = CounterTable(spark, self.path("tally"), schema, ["file_name", "status"])
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        validated = validate_lines(batch)
-        accepted = self._append("speeches", accepted_records(validated), batch_id)
-        rejected = self._append("quarantine", rejected_lines(validated), batch_id)
-        lines = accepted.select("file_name", F.lit("accepted").alias("status")).unionByName(
-            rejected.select("file_name", "status")
-        )
-        self.tally.upsert(lines.groupBy(self.tally.keys).agg(F.count("*").alias("line_count")), batch_id)
+    Each batch is one partition of each table, so a replayed batch adds nothing, and the job needs no state.
+    """
 
     def result(self) -> DataFrame:
-        return self.tally.read()
-
-    def _append(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Each batch is one partition of the table, so a replayed batch adds nothing."""
-        partition = child(self.path(table), f"batch={batch_id}")
-        write_once(self.spark, partition, rows.write.parquet)
-        return self.spark.read.schema(rows.schema).parquet(partition)
+        tally = self.table("tally", "file_name string, status string, line_count bigint")
+        return tally.groupBy("file_name", "status").agg(F.sum("line_count").alias("line_count"))
+
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"checkpoint": validate_lines(stream).writeStream.foreachBatch(self._append)}
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(self.spark):
+            lines = stage(batch, "validated-lines")
+            tables = {
+                "speeches": accepted_records(lines),
+                "quarantine": rejected_lines(lines),
+                "tally": lines.groupBy("file_name", "status").agg(F.count("*").alias("line_count")),
+            }
+            for name, rows in tables.items():
+                write_once(self.spark, child(self.path(name), f"batch={batch_id}"), rows.write.parquet)

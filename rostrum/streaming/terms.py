@@ -13,45 +13,37 @@ from rostrum.operators.weights import (
     weigh_pooled,
     without_marker,
 )
-from rostrum.sources.versioned import CounterTable, ReportTable
-from rostrum.streaming.base import BatchwiseJob
+from rostrum.sources.tables import shard_of, upsert_partitions
+from rostrum.streaming.base import RunningTotals
 
 
-class TermStatistics(BatchwiseJob):
-    """Keeps every term's counts. Each speech changes all IDFs, so those are derived on reading."""
+class TermStatistics(RunningTotals):
+    """Keeps every term's counts in ``vocabulary``. Each speech changes all IDFs, so those are derived on reading."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "term string, occurrences bigint, doc_freq bigint"
-        self.vocabulary = CounterTable(spark, self.path("vocabulary"), schema, ["term"])
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return term_statistics(drop_incomplete(stream), tokenize("clean_speech"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.vocabulary.upsert(term_statistics(drop_incomplete(batch), tokenize("clean_speech")), batch_id)
+    def publish(self, totals: DataFrame) -> None:
+        upsert_partitions(totals.select("*", shard_of("term")), self.path("vocabulary"), "shard")
 
     def result(self) -> DataFrame:
-        counts = self.vocabulary.read()
+        counts = self.table("vocabulary", "term string, occurrences bigint, doc_freq bigint")
         return without_marker(counts).withColumn("idf", idf(document_count(counts), "doc_freq"))
 
 
-class PartyKeywords(BatchwiseJob):
-    """Keeps every party's term counts, and refreshes its ``n`` keywords from them after each batch."""
+class PartyKeywords(RunningTotals):
+    """Keeps every party's term counts, and refreshes its ``n`` ``keywords`` from them after each batch."""
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 50):
         super().__init__(spark, folder)
         self.n = n
-        self.counts = CounterTable(
-            spark, self.path("counts"), "political_party string, term string, tf bigint", ["political_party", "term"]
-        )
-        self.keywords = ReportTable(
-            spark, self.path("keywords"), "political_party string, rank int, term string, weight double"
-        )
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        party = ["political_party"]
-        self.counts.upsert(pooled_term_frequency(drop_incomplete(batch), party, tokenize("clean_speech")), batch_id)
-        counts = self.counts.read(batch_id)
-        weights = without_marker(weigh_pooled(counts))
-        self.keywords.replace(top_terms(weights, party, self.n), batch_id)
+
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return pooled_term_frequency(drop_incomplete(stream), ["political_party"], tokenize("clean_speech"))
+
+    def publish(self, totals: DataFrame) -> None:
+        keywords = top_terms(without_marker(weigh_pooled(totals)), ["political_party"], self.n)
+        keywords.write.parquet(self.path("keywords"), "overwrite")
 
     def result(self) -> DataFrame:
-        return self.keywords.read()
+        return self.table("keywords", "political_party string, rank int, term string, weight double")

@@ -7,49 +7,44 @@ from rostrum.functions.matching import Lexicon
 from rostrum.functions.text import tokenize
 from rostrum.operators.corpus import drop_incomplete, with_day
 from rostrum.operators.themes import share_lift, tag_themes, theme_counts
-from rostrum.sources.versioned import CounterTable, ReportTable, UpsertTable
-from rostrum.streaming.base import BatchwiseJob
+from rostrum.sources.scratch import stage
+from rostrum.sources.tables import upsert_partitions
+from rostrum.streaming.base import RunningTotals
 
 
-class ThemeLift(BatchwiseJob):
-    """Keeps the parties' theme counts, and refreshes the shares and lifts from them after each batch."""
+class ThemeLift(RunningTotals):
+    """Keeps the parties' theme counts, and refreshes the ``report`` of shares and lifts after each batch."""
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
         self.lexicon = lexicon
-        keys = "theme string, political_party string"
-        self.counts = CounterTable(spark, self.path("counts"), f"{keys}, speeches bigint", ["theme", "political_party"])
-        self.report = ReportTable(
-            spark, self.path("report"), f"{keys}, participation double, baseline double, scaled_participation double"
-        )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        counts = theme_counts(drop_incomplete(batch), self.lexicon, tokenize("speech"), ["political_party"])
-        self.counts.upsert(counts, batch_id)
-        self.report.replace(share_lift(self.counts.read(batch_id), "political_party"), batch_id)
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return theme_counts(drop_incomplete(stream), self.lexicon, tokenize("speech"), ["political_party"])
+
+    def publish(self, totals: DataFrame) -> None:
+        share_lift(totals, "political_party").write.parquet(self.path("report"), "overwrite")
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        shares = "participation double, baseline double, scaled_participation double"
+        return self.table("report", f"theme string, political_party string, {shares}")
 
 
-class SittingThemes(BatchwiseJob):
-    """Keeps the speeches and distinct speakers per sitting and theme. A batch rewrites only its own days."""
+class SittingThemes(RunningTotals):
+    """Keeps the speeches and distinct speakers per sitting and theme. A batch rewrites only its years of ``trend``."""
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
         self.lexicon = lexicon
-        keys, schema = ["sitting_day", "theme"], "sitting_day date, theme string"
-        self.speakers = CounterTable(
-            spark, self.path("speakers"), f"{schema}, member_name string, speeches bigint", [*keys, "member_name"]
-        )
-        self.trend = UpsertTable(spark, self.path("trend"), f"{schema}, speeches bigint, members bigint", keys)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_themes(with_day(drop_incomplete(batch)), self.lexicon, tokenize("speech"))
-        self.speakers.upsert(tagged.groupBy(self.speakers.keys).agg(F.count("*").alias("speeches")), batch_id)
-        touched = self.speakers.read_for(self.speakers.changes(batch_id), batch_id, by=self.trend.keys)
-        days = touched.groupBy(self.trend.keys).agg(F.sum("speeches").alias("speeches"), F.count("*").alias("members"))
-        self.trend.upsert(days, batch_id)
+
+    def totals(self, stream: DataFrame) -> DataFrame:
+        tagged = tag_themes(with_day(drop_incomplete(stream)), self.lexicon, tokenize("speech"))
+        return tagged.groupBy("sitting_day", "theme", "member_name").agg(F.count("*").alias("speeches"))
+
+    def publish(self, totals: DataFrame) -> None:
+        days = totals.groupBy("sitting_day", "theme", F.year("sitting_day").alias("sitting_year"))
+        trend = days.agg(F.sum("speeches").alias("speeches"), F.count("*").alias("members"))
+        upsert_partitions(stage(trend, "trend"), self.path("trend"), "sitting_year")
 
     def result(self) -> DataFrame:
-        return self.trend.read()
+        return self.table("trend", "sitting_day date, theme string, speeches bigint, members bigint")

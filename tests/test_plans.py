@@ -4,7 +4,6 @@ import pickle
 import re
 import subprocess
 import sys
-from itertools import pairwise
 
 import pytest
 from pyspark import cloudpickle
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrameWriter
 
 from rostrum.catalog import JOBS
 from rostrum.operators.cosine import best_per_row
-from rostrum.sources.versioned import UpsertTable
 from tests.support.compare import plan_of
 
 # Only the cleaning pattern holds this.
@@ -20,8 +18,9 @@ CLEANING = "{3,} *|"
 
 
 @pytest.fixture
-def all_plans(spark, small, monkeypatch):
+def all_plans(spark, small, monkeypatch, configure):
     """The plans of every table that a job writes, and that of its result."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     written, write = [], DataFrameWriter.parquet
 
     def recording(writer, *arguments, **options):
@@ -45,15 +44,19 @@ def test_count_vectors_are_made_in_the_jvm(all_plans):
     assert not re.search("Python|Arrow", all_plans("speech_count_vectors"))
 
 
-def test_stored_state_is_cut_to_the_keys_of_a_batch_before_any_shuffle(spark, tmp_path, tight_budget):
-    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
-    for version in range(3):
-        table.upsert(spark.range(version, 1000), version)
-    rows = table.read_for(spark.range(2))
-    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan_of(rows))
-    assert [step for step in steps if "Exchange" not in step] == ["BroadcastHashJoin", "FileScan", "FileScan"] * 5
-    assert ("Exchange hashpartitioning", "FileScan") not in pairwise(steps)
-    assert sorted(rows.collect()) == [(0,), (1,)]
+def test_a_merge_does_not_shuffle_the_corpus(all_plans, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merge = all_plans("apply_corrections").rpartition("Union")[2]
+    assert "corpus-0" in merge and "LeftAnti" in merge and "Exchange hashpartitioning" not in merge
+
+
+def test_member_similarity_writes_its_term_table_once(all_plans):
+    plan = all_plans("member_similarity")
+    assert len(set(re.findall(r"vectors-\w+", plan))) == 1 and "pooled-terms" not in plan
+
+
+def test_export_lines_are_parsed_once(all_plans):
+    assert all_plans("load_speech_exports").count("regexp_extract_all(") == 1
 
 
 @pytest.mark.parametrize(
