@@ -2,6 +2,7 @@
 
 import base64
 import json
+from collections.abc import Callable
 
 # Tags of the Distinguished Encoding Rules (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -34,10 +35,31 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def claimed_lengths(read: Callable[[int, int], bytes]) -> list[int]:
+    """How many bytes a key would have by its own header, given a function that reads ``(at, count)`` of them."""
+
+    def after_strings(at: int, count: int) -> int:
+        for _ in range(count):
+            at += 4 + int.from_bytes(read(at, 4))
+        return at
+
+    head = read(0, len(_OPENSSH_MAGIC))
+    if head == _OPENSSH_MAGIC:
+        # Cipher, derivation and options, a count of one, and the public and private parts. An authenticated cipher
+        # appends a tag of 16 bytes.
+        at = after_strings(len(head), 3)
+        end = after_strings(at + 4, 2)
+        return [end, end + 16] if read(at, 4) == b"\0\0\0\1" else []
+    if not head.startswith(bytes([_SEQUENCE])):
+        return []
+    width = max(head[1] - 0x80, 0)
+    return [2 + width + (int.from_bytes(head[2 : 2 + width]) if width else head[1])]
+
+
 def private_key_kind(data: bytes) -> str | None:
     """The format of the private key that the bytes are, if any. Public keys and certificates are none."""
     if data.startswith(_OPENSSH_MAGIC):
-        return "openssh_key" if _is_openssh_body(data[len(_OPENSSH_MAGIC) :]) else None
+        return "openssh_key" if len(data) in claimed_lengths(lambda at, count: data[at : at + count]) else None
     outer = _elements(data)
     if [tag for tag, _ in outer] != [_SEQUENCE] or not (fields := _elements(outer[0][1])):
         return None
@@ -87,16 +109,3 @@ def _algorithm(identifier: bytes) -> bytes:
     """The object identifier that opens an algorithm's description, or no bytes."""
     fields = _elements(identifier)
     return fields[0][1] if fields and fields[0][0] == _OBJECT_ID else b""
-
-
-def _is_openssh_body(data: bytes) -> bool:
-    """Whether the bytes are cipher, derivation and options, a count of one, and the public and private parts."""
-
-    def after_strings(at: int, count: int) -> int:
-        for _ in range(count):
-            at += 4 + int.from_bytes(data[at : at + 4])
-        return at
-
-    at = after_strings(0, 3)
-    # An authenticated cipher appends a tag of 16 bytes.
-    return data[at : at + 4] == b"\0\0\0\1" and len(data) - after_strings(at + 4, 2) in (0, 16)

@@ -1,8 +1,9 @@
 """Finding credentials in documents: plain patterns, and encoded candidates that their structure confirms."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,86 +13,113 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.batches import Fields, text_function
 from rostrum.llm.documents import with_fields
-from rostrum.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from rostrum.llm.encoded_runs import BASE64, HEX, LAYOUT, Encoding, Run, runs_of
+from rostrum.llm.key_formats import claimed_lengths, from_base64, is_signed_token, private_key_kind
 
 # The kind of a secret, and its start and end in code points.
 Secret = tuple[str, int, int]
 
 _SCHEMA = "secrets array<struct<kind: string, start: int, end: int>>"
 
-# Text that was encoded more often than this is not unwrapped further.
-_MAX_LAYERS = 3
-
-# A line break in wrapped base64, literal or escaped as in JSON, and the indentation after it.
-_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-
-# Only long lines are joined, so that a word on the line before a key is not taken for its beginning.
-_WRAPPED_RUN = rf"[\w+/-]{{40,}}(?:{_BREAK}[\w+/-]{{40,}})*(?:{_BREAK}[\w+/-]+)?"
-
-# The shortest secrets, such as "token=" and 8 characters, have 14 bytes, which are 19 characters in base64.
-_SHORT_RUN = r"[\w+/-]{19,}"
+# The bytes of the shortest secret, such as "token=" and 8 characters.
+_SHORTEST_SECRET = 14
 
 
 @dataclass(frozen=True)
 class _Detector:
-    """A pattern that both Arrow and Python understand, and the secrets that a match of it turns out to hold."""
+    """A pattern by which Arrow picks the texts that are worth a look, and the secrets that such a text holds."""
 
     pattern: str
-    confirm: Callable[[re.Match, int], Sequence[Secret]]
+    find: Callable[[str], Iterable[Secret]]
 
-    def find(self, text: str, layer: int = 0) -> Iterator[Secret]:
-        for match in re.finditer(self.pattern, text, re.ASCII):
-            yield from self.confirm(match, layer)
 
+def _matching(pattern: str, confirm: Callable[[re.Match], Secret | None]) -> _Detector:
+    return _Detector(pattern, lambda text: filter(None, map(confirm, re.finditer(pattern, text, re.ASCII))))
 
-def _plain(kind: str, group: int = 0, least: int = 0) -> Callable[[re.Match, int], Sequence[Secret]]:
-    return lambda match, _: [(kind, *match.span())] if len(match[group]) >= least else []
 
+def _plain(kind: str, group: int = 0, least: int = 0) -> Callable[[re.Match], Secret | None]:
+    return lambda match: (kind, *match.span()) if len(match[group]) >= least else None
 
-def _signed_token(match: re.Match, _: int) -> Sequence[Secret]:
-    return [("signed_token", *match.span())] if is_signed_token(match[0]) else []
 
+def _signed_token(match: re.Match) -> Secret | None:
+    return ("signed_token", *match.span()) if is_signed_token(match[0]) else None
 
-def _basic_credentials(match: re.Match, _: int) -> Sequence[Secret]:
-    return [("basic_auth", *match.span(1))] if re.fullmatch(rb"[!-9;-~]+:[ -~]+", from_base64(match[1])) else []
 
+def _basic_credentials(match: re.Match) -> Secret | None:
+    return ("basic_auth", *match.span(1)) if re.fullmatch(rb"[!-9;-~]+:[ -~]+", from_base64(match[1])) else None
 
-def _encoded(match: re.Match, layer: int) -> Sequence[Secret]:
-    """Try a wrapped run whole, then without its last line, which may be prose, and then line by line."""
-    lines = list(re.compile(rf"(?:{_BREAK})?([\w+/=-]+)", re.ASCII).finditer(match.string, *match.span()))
 
-    def confirmed(run: Sequence[re.Match]) -> list[Secret]:
-        kind = _encoded_kind("".join(line[1] for line in run), layer)
-        return [(kind, run[0].start(1), run[-1].end())] if kind else []
+def _decoding(encoding: Encoding) -> _Detector:
+    """Finds the private keys in an encoding, and the encoded texts that hold a secret. Any line may start one."""
+    groups = _SHORTEST_SECRET // encoding.group_bytes
+    laid_out = "".join(f"{char}(?:{LAYOUT})*" for char in encoding.ascii_group)
+    opens_key = re.compile(encoding.key_opening, re.ASCII)
+    ascii_groups = re.compile(f"(?:{''.join(encoding.ascii_group)}){{{groups},}}+", re.ASCII)
 
-    if len(lines) == 1:
-        return confirmed(lines)
-    return confirmed(lines) or confirmed(lines[:-1]) or [secret for line in lines for secret in confirmed([line])]
+    def in_run(run: Run) -> Iterator[Secret]:
+        first = 0
+        while first < len(run.lines):
+            start, end = run.offsets[first], first + 1
+            if opens_key.match(run.joined, start) and (key := _private_key(run, first, encoding)):
+                kind, end = key
+                yield kind, *run.span(first, end)
+            elif stretch := ascii_groups.match(run.joined, start):
+                # The last line may end in part of a group.
+                end = max(end, run.line_at(stretch.end() + len(encoding.ascii_group) - 1))
+                yield from _wrapped_secrets(run, first, end, encoding)
+            first = end
 
+    pattern = rf"(?:\b|\\[nrt])(?:{encoding.key_opening}|(?:{laid_out}){{{groups}}})"
+    return _Detector(pattern, lambda text: chain.from_iterable(map(in_run, runs_of(text))))
 
-def _encoded_kind(run: str, layer: int) -> str | None:
-    """What hex or base64 decodes to: a private key, or text that holds a secret other than bare hex digits."""
-    data = bytes.fromhex(run) if len(run) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]*", run) else from_base64(run)
-    if kind := private_key_kind(data):
-        return kind
-    if layer < _MAX_LAYERS and data.isascii():
-        inner = data.decode()
-        if any(kind != "hex" for detector in _DETECTORS for kind, _, _ in detector.find(inner, layer + 1)):
-            return "wrapped_secret"
+
+def _private_key(run: Run, first: int, encoding: Encoding) -> tuple[str, int] | None:
+    """The kind of key that starts with a line, and the line after it. By its own lengths, it must end with one."""
+    read = run.reader(first, encoding)
+    for length in claimed_lengths(read):
+        stop = run.offsets[first] + encoding.length_of(length)
+        if run.offsets[run.line_at(stop)] == stop and (kind := private_key_kind(read(0, length))):
+            return kind, run.line_at(stop)
     return None
 
 
+def _wrapped_secrets(run: Run, first: int, limit: int, encoding: Encoding) -> Iterator[Secret]:
+    """The blocks among some lines that decode to a secret. A block has lines of one width, and maybe a shorter last."""
+
+    def holds_secret(start: int, end: int) -> bool:
+        return start < end and _holds_secret(encoding.decode(run.joined[run.offsets[start] : run.offsets[end]]))
+
+    while first < limit:
+        width = len(run.lines[first][0])
+        full = next((line for line in range(first, limit) if len(run.lines[line][0]) != width), limit)
+        ends = [full + 1, full] if full < limit and len(run.lines[full][0]) < width else [full]
+        if full > first + 1 and all(holds_secret(line, line + 1) for line in range(first, ends[0])):
+            blocks = list(pairwise(range(first, ends[0] + 1)))
+        else:
+            blocks = list(islice(((first, end) for end in ends if holds_secret(first, end)), 1))
+        yield from (("wrapped_secret", *run.span(*block)) for block in blocks)
+        first = blocks[-1][1] if blocks else full
+
+
+def _holds_secret(data: bytes) -> bool:
+    """Whether bytes are text with a secret other than bare hex digits. Each decoding shrinks it, so this ends."""
+    if len(data) < _SHORTEST_SECRET or not data.isascii():
+        return False
+    return any(kind != "hex" for detector in _DETECTORS for kind, _, _ in detector.find(data.decode()))
+
+
 _DETECTORS = (
-    _Detector(
+    _matching(
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         _plain("assign", group=2, least=8),
     ),
-    _Detector(r"AKIA[A-Z0-9]{12,}", _plain("access")),
-    _Detector(r"[0-9a-f]{32,}", _plain("hex")),
+    _matching(r"AKIA[A-Z0-9]{12,}", _plain("access")),
+    _matching(r"[0-9a-f]{32,}", _plain("hex")),
     # A JSON object in base64 opens with one of these.
-    _Detector(r"(?:eyJ|eyA|ewo|ew0)[\w-]{12,}(?:\.[\w-]+){0,2}", _signed_token),
-    _Detector(r"Basic ([A-Za-z0-9+/]{8,}={0,2})", _basic_credentials),
-    _Detector(rf"(?:\\n)?(?:{_WRAPPED_RUN}|{_SHORT_RUN})={{0,2}}", _encoded),
+    _matching(r"(?:eyJ|eyA|ewo|ew0)[\w-]{12,}(?:\.[\w-]+){0,2}", _signed_token),
+    _matching(r"Basic ([A-Za-z0-9+/]{8,}={0,2})", _basic_credentials),
+    _decoding(BASE64),
+    _decoding(HEX),
 )
 
 
@@ -101,7 +129,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Three kinds are plain patterns: ``assign`` (a value of 8 or more characters given to a word such as
     "password"), ``access`` (a cloud access key id) and ``hex`` (32 or more hex digits). All others are
     reported only once decoding confirms them: private keys whose nested lengths add up, a ``signed_token``
-    whose header fits its signature, ``basic_auth`` credentials, and a ``wrapped_secret`` in encoded text.
+    whose header fits its signature, ``basic_auth`` credentials, and a ``wrapped_secret`` in text that was
+    encoded any number of times. Encoded lines may have any width, and stand in comments, quotes or running text.
 
     Secrets are ordered by start, ties in the order above, and different kinds may overlap. A null or empty
     text has none, and a very long one is scanned whole. Null ids and repeated rows change nothing. Other

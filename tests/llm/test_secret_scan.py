@@ -28,6 +28,10 @@ def armoured(data: bytes) -> str:
     return "\n".join(["-----BEGIN PRIVATE KEY-----", *textwrap.wrap(b64(data), 64), "-----END PRIVATE KEY-----"])
 
 
+def layered(text: str, layers: int) -> str:
+    return layered(b64(text.encode()), layers - 1) if layers else text
+
+
 def token(header: object, signature: bytes) -> str:
     parts = [json.dumps(header).encode(), b'{"sub": "nobody"}', signature]
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -50,6 +54,10 @@ CASES = {
     "openssh": (armoured(OPENSSH), ["openssh_key"]),
     "before prose": (f"{b64(RSA).rstrip('=')}\nand so on", ["rsa_key"]),
     "encoded twice": (b64(armoured(RSA).encode()), ["wrapped_secret"]),
+    "five layers": (layered("password=hunter22", 5), ["wrapped_secret"]),
+    "twelve layers": (layered("password=hunter22", 12), ["wrapped_secret"]),
+    "narrow text": ("\n".join(textwrap.wrap(b64(b"the host has password=hunter22 now"), 10)), ["wrapped_secret"]),
+    "two keys": (armoured(RSA) + armoured(OPENSSH), ["rsa_key", "openssh_key"]),
     "short key id": (f"id {b64(b'AKIA' + b'Q' * 16)} here", ["wrapped_secret"]),
     "short password": (b64(b"password=hunter22"), ["wrapped_secret"]),
     "shortest, unpadded": (b64(b"token=abcdefgh").rstrip("="), ["wrapped_secret"]),
@@ -70,6 +78,22 @@ CASES = {
     "prose": ("Basic information, toKen=abcdefghij, password=1234567, AKIA" + "Q" * 11, []),
 }
 
+CERTIFICATE = der(0x30, der(0x30, der(2, b"\1"), ALGORITHM, der(4, noise(300))), ALGORITHM, der(3, noise(129)))
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+
+# Ways to lay out the lines of a key.
+LAYOUTS = {
+    "spaces": lambda lines: " ".join([BEGIN, *lines, END]),
+    "one line": lambda lines: "".join([BEGIN, *lines, END]),
+    "shell comment": lambda lines: "\n# ".join([BEGIN, *lines, END]),
+    "slashes": lambda lines: "\r\n  // ".join([BEGIN, *lines, END]),
+    "string literals": lambda lines: "\n".join(f'    "{line}\\n"' for line in [BEGIN, *lines, END]),
+    "byte literals": lambda lines: "\n".join(f"    b'{line}'," for line in lines),
+    "added strings": lambda lines: " +\n".join(f'"{line}"' for line in lines),
+    "html": lambda lines: "<br />".join([BEGIN, *lines, END]),
+    "after a hash": lambda lines: "\n".join([noise(20).hex().upper(), *lines, "and some more words"]),
+}
+
 
 @pytest.fixture(scope="module")
 def found(spark):
@@ -82,6 +106,18 @@ def test_only_what_parses_is_reported(found, name):
     assert [secret.kind for secret in found[name]] == CASES[name][1]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_key_is_found_in_any_layout_and_public_data_in_none(spark, layout):
+    bodies = {"rsa_key": RSA, "openssh_key": OPENSSH, "": der(0x30, ALGORITHM, der(3, noise(140))), None: CERTIFICATE}
+    widths = (9, 32, 40, 64, 70)
+    wrapped = [(kind, textwrap.wrap(b64(body), width)) for kind, body in bodies.items() for width in widths]
+    texts = [LAYOUTS[layout](lines) for _, lines in wrapped]
+    rows = sorted(find_secrets(small_table(spark, enumerate(texts), "doc_id int, text string")).collect())
+    for (kind, lines), row in zip(wrapped, rows, strict=True):
+        assert [secret.kind for secret in row.secrets] == ([kind] if kind else [])
+        assert all(line.rstrip("=") in row.text[start:end] for _, start, end in row.secrets for line in lines)
+
+
 def test_redaction_covers_each_stretch_once(spark):
     texts = [f"😀 token: {'ab' * 20} é", armoured(RSA), "harmless", None]
     docs = small_table(spark, enumerate(texts), "doc_id int, text string")
