@@ -1,10 +1,12 @@
 """Finding licences in documents, by the Dice coefficient between passages and templates."""
 
 import heapq
+import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
-from operator import attrgetter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,7 +18,11 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.batches import Fields, Words, as_list, text_function
 from rostrum.llm.documents import with_fields
-from rostrum.llm.license_texts import TEMPLATES
+from rostrum.llm.license_texts import Template, builtin_templates
+from rostrum.operators.matrices import pack, unpack
+
+# What SPDX says where no one licence can be named.
+AMBIGUOUS = "NOASSERTION"
 
 # Spellings that count as the same word.
 SPELLINGS = {
@@ -29,6 +35,10 @@ SPELLINGS = {
 }
 
 _WORD = r"[\p{L}\p{N}]+"
+
+# "Version 2" is not what a text says if it goes on with ".1".
+_FURTHER_VERSION = r"\d\.0*[1-9]"
+
 _SCHEMA = "license string, dice double, notices array<struct<license: string, dice: double, start: int, end: int>>"
 
 
@@ -45,54 +55,78 @@ class _Template(NamedTuple):
     size: int
     license: str
     bigrams: Counter
+    marks: Sequence[list[str]]
 
 
 class _Hits(NamedTuple):
     """The ``places`` of a template's bigrams in a text, in order.
 
     A bag has each bigram only so often. A hit is therefore surplus in the passages that start at or before
-    its ``spent`` place, which is -1 if there are none.
+    its ``spent`` place, which is -1 if there are none. ``marks`` has the places at which each of the template's
+    marks begins.
     """
 
     template: _Template
     places: np.ndarray
     spent: np.ndarray
+    marks: Sequence[list[int]]
 
     @classmethod
-    def of(cls, template: _Template, places: Mapping[tuple[str, str], list[int]]) -> Self:
+    def of(cls, template: _Template, places: Mapping[tuple[str, str], list[int]], marks: Sequence[list[int]]) -> Self:
         hits = []
         for bigram, count in template.bigrams.items():
             own = places.get(bigram, [])
             hits += zip(own, [-1] * count + own, strict=False)
-        return cls(template, *np.array(sorted(hits), np.int64).reshape(-1, 2).T.copy())
+        return cls(template, *np.array(sorted(hits), np.int64).reshape(-1, 2).T.copy(), marks)
+
+    def earliest_end(self, first: int) -> float:
+        """How far a passage from this word on must reach to hold every mark."""
+        ends = []
+        for mark, starts in zip(self.template.marks, self.marks, strict=True):
+            following = bisect_left(starts, first)
+            ends.append(starts[following] + len(mark) if following < len(starts) else math.inf)
+        return max(ends, default=first)
+
+
+class _Match(NamedTuple):
+    """A passage and the number of its template, strongest first. Until it ``is_scored``, the strength is a bound."""
+
+    negated_strength: float
+    is_scored: bool
+    first: int
+    end: int
+    number: int
+    dice: float = 0.0
 
 
 class LicenseCatalog:
-    """Templates ``(license, text)``, and the Dice coefficient in ``percent`` from which a passage matches one.
+    """Templates, by default the built-in ones, and the Dice coefficient in ``percent`` from which a passage matches.
 
     Texts are normalised to lower-case words of letters and digits, which removes comment marks, bullets and
     line wrapping. They are compared as bags of word bigrams: twice the common ones, over the sum of the sizes.
     """
 
-    def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, percent: int = 80):
-        bags = [(name, Counter(pairwise(map(_normal, regex.findall(_WORD, text))))) for name, text in sorted(templates)]
-        if not bags or not all(bag for _, bag in bags) or not 0 < percent <= 100:
+    def __init__(self, templates: Iterable[Template | tuple[str, str]] | None = None, percent: int = 80):
+        given = builtin_templates() if templates is None else [Template(*template) for template in templates]
+        self._percent, self._templates = percent, [_compiled(template) for template in sorted(given)]
+        if not given or not all(template.size for template in self._templates) or not 0 < percent <= 100:
             raise ValueError("a catalog needs templates of two or more words, and percent between 1 and 100")
-        self._percent = percent
-        self._templates = sorted((_Template(bag.total(), name, bag) for name, bag in bags), key=attrgetter("size"))
 
-        bigrams = sorted({bigram for _, bag in bags for bigram in bag})
-        self._word_ids = {word: number for number, word in enumerate(sorted(set().union(*bigrams)), 1)}
-        self._codes = self._code(*np.array([[self._word_ids[word] for word in bigram] for bigram in bigrams]).T)
-        self._counts = np.array([[known.bigrams[bigram] for known in self._templates] for bigram in bigrams], np.int32)
+        words = {word for template in self._templates for bigram in template.bigrams for word in bigram}
+        self._word_ids = {word: number for number, word in enumerate(sorted(words), 1)}
+        postings = sorted(
+            (self._code(self._word_ids[first], self._word_ids[second]), number, count)
+            for number, template in enumerate(self._templates)
+            for (first, second), count in template.bigrams.items()
+        )
+        codes, self._holders, self._counts = np.array(postings).T.copy()
+        self._codes, self._posting_sizes = np.unique(codes, return_counts=True)
 
     def scan(self, texts: pa.Array) -> Fields:
         """The ``notices`` of each text in order, and the ``license`` and ``dice`` of the strongest."""
-        is_possible = self._possible_templates(texts)
         found: list[list[Notice]] = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(is_possible.any(axis=1)):
-            templates = [self._templates[number] for number in np.flatnonzero(is_possible[row])]
-            found[row] = self._strongest(texts[row].as_py(), templates)
+        for row, possible in groupby(self._possible_templates(texts), itemgetter(0)):
+            found[row] = self._strongest(texts[row].as_py(), [self._templates[number] for _, number in possible])
         return {
             "license": [notices[0].license if notices else None for notices in found],
             "dice": [notices[0].dice if notices else 0.0 for notices in found],
@@ -106,64 +140,72 @@ class LicenseCatalog:
     def _code(self, first_ids: np.ndarray, second_ids: np.ndarray) -> np.ndarray:
         return first_ids * (len(self._word_ids) + 1) + second_ids
 
-    def _possible_templates(self, texts: pa.Array) -> np.ndarray:
-        """For each text and template, whether the whole text has enough of its bigrams for a passage to match."""
+    def _possible_templates(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """The numbers of each text and each template of which it has enough bigrams for a passage to match."""
         words = Words.of(pc.replace_substring_regex(texts, r"[^\p{L}\p{N} ]+", " "))
-        known = [self._word_ids.get(_normal(word), 0) for word in as_list(words.vocabulary)]
-        ids = np.array(known, np.int64)[words.ids]
+        vocabulary = [self._word_ids.get(_normal(word), 0) for word in as_list(words.vocabulary)]
+        ids = np.array(vocabulary, np.int64)[words.ids]
         starts, owners = words.window_starts(2)
         codes = self._code(ids[starts], ids[starts + 1])
-        is_known = np.isin(codes, self._codes)
-        present = np.unique(owners[is_known] * len(self._codes) + np.searchsorted(self._codes, codes[is_known]))
-        overlaps = np.zeros((len(texts), len(self._templates)), np.int32)
-        np.add.at(overlaps, present // len(self._codes), self._counts[present % len(self._codes)])
-        return overlaps >= self._size_bounds(self._counts.sum(axis=0))[0]
+        known = np.minimum(np.searchsorted(self._codes, codes), len(self._codes) - 1)
+        present = np.unique((owners * len(self._codes) + known)[self._codes[known] == codes])
+        owners, bigrams = np.divmod(present, len(self._codes))
+
+        (holders, lengths), (counts, _) = (
+            unpack(pack(column, self._posting_sizes).take(bigrams)) for column in (self._holders, self._counts)
+        )
+        sizes = np.array([template.size for template in self._templates])
+        cells, cell_of = np.unique(np.repeat(owners, lengths) * len(sizes) + holders, return_inverse=True)
+        rows, numbers = np.divmod(cells, len(sizes))
+        is_possible = np.bincount(cell_of, counts, len(cells)) >= self._size_bounds(sizes[numbers])[0]
+        return zip(rows[is_possible].tolist(), numbers[is_possible].tolist(), strict=True)
 
     def _strongest(self, text: str, templates: Sequence[_Template]) -> list[Notice]:
-        """The matches that overlap no stronger one, strongest first."""
+        """The matches that overlap no stronger one, strongest first. A passage is scored only once its bound leads."""
         words = list(regex.finditer(_WORD, text))
-        places = defaultdict(list)
-        for place, bigram in enumerate(pairwise(_normal(word[0]) for word in words)):
-            places[bigram].append(place)
-        hits = [_Hits.of(template, places) for template in templates]
-        queue, chosen, is_taken = [], [], np.zeros(len(words), bool)
-
-        def offer(number: int, first: int, limit: int) -> None:
-            if match := self._best_from(hits[number], first, limit):
-                strength, dice, end = match
-                heapq.heappush(queue, (-strength, templates[number].license, dice, first, end, number))
-
-        for number, own in enumerate(hits):
-            for first in self._openings(own):
-                offer(number, first, len(words))
+        hits = list(_hits_in(words, templates))
+        queue = sorted(bound for number, own in enumerate(hits) for bound in self._bounds(own, number, len(words)))
+        chosen, is_taken = [], np.zeros(len(words) + 1, bool)
+        is_taken[-1] = True
         while queue:
-            _, name, dice, first, end, number = heapq.heappop(queue)
-            if not is_taken[first:end].any():
-                is_taken[first:end] = True
-                chosen.append(Notice(name, dice, words[first].start(), words[end - 1].end()))
-            elif not is_taken[first]:
-                # The part before the stronger match may still match by itself.
-                offer(number, first, first + int(is_taken[first:end].argmax()))
+            match = heapq.heappop(queue)
+            if is_taken[match.first]:
+                continue
+            limit = match.first + int(is_taken[match.first :].argmax())
+            if not match.is_scored or match.end > limit:
+                # The part before a stronger match may still match by itself.
+                if scored := self._best_from(hits[match.number], match._replace(end=limit)):
+                    heapq.heappush(queue, scored)
+                continue
+            names = {hits[match.number].template.license}
+            while queue and queue[0][:4] == match[:4]:
+                names.add(hits[heapq.heappop(queue).number].template.license)
+            is_taken[match.first : match.end] = True
+            name = names.pop() if len(names) == 1 else AMBIGUOUS
+            chosen.append(Notice(name, match.dice, words[match.first].start(), words[match.end - 1].end()))
         return chosen
 
-    def _openings(self, hits: _Hits) -> list[int]:
+    def _bounds(self, hits: _Hits, number: int, end: int) -> list[_Match]:
         """The hits that enough others follow closely. Any match only gains by being trimmed to its outermost hits."""
-        least, most = self._size_bounds(hits.template.size)
-        in_reach = np.searchsorted(hits.places, hits.places + most) - np.arange(len(hits.places))
-        return hits.places[in_reach >= least].tolist()
-
-    def _best_from(self, hits: _Hits, first: int, limit: int) -> tuple[float, float, int] | None:
-        """The strength (common bigrams times Dice), Dice and end of the best match from one word up to another."""
-        most = self._size_bounds(hits.template.size)[1]
-        reach = slice(*np.searchsorted(hits.places, [first, min(first + most, limit - 1)]))
+        size, (least, most) = hits.template.size, self._size_bounds(hits.template.size)
+        common = np.minimum(np.searchsorted(hits.places, hits.places + most) - np.arange(len(hits.places)), size)
+        firsts, common = hits.places[common >= least].tolist(), common[common >= least]
+        bounds = (common * (2 * common / (common + size))).tolist()
+        return [_Match(-bound, False, first, end, number) for bound, first in zip(bounds, firsts, strict=True)]
+
+    def _best_from(self, hits: _Hits, within: _Match) -> _Match | None:
+        """The strongest match, by common bigrams times Dice, that starts with a passage and stays inside it."""
+        first, most = within.first, self._size_bounds(hits.template.size)[1]
+        reach = slice(*np.searchsorted(hits.places, [first, min(first + most, within.end - 1)]))
         lasts, common = hits.places[reach], np.cumsum(hits.spent[reach] < first)
         sizes = lasts + 1 - first + hits.template.size
         dice = 2 * common / sizes
-        strengths = np.where(200 * common >= self._percent * sizes, common * dice, 0)
+        is_match = (200 * common >= self._percent * sizes) & (lasts + 2 >= hits.earliest_end(first))
+        strengths = np.where(is_match, common * dice, 0)
         if not strengths.any():
             return None
         best = np.flatnonzero(strengths == strengths.max())[-1]
-        return float(strengths[best]), float(dice[best]), int(lasts[best]) + 2
+        return _Match(-float(strengths[best]), True, first, int(lasts[best]) + 2, within.number, float(dice[best]))
 
 
 def find_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> DataFrame:
@@ -171,7 +213,8 @@ def find_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> Dat
 
     Any run of words may be a notice, so one is found inside a long document or sentence. A passage is
     compared only with the templates whose size lets it reach the threshold. Of overlapping matches the one
-    with the most common bigrams, weighted by Dice, wins; a tie goes to the licence that sorts first.
+    with the most common bigrams, weighted by Dice, wins, and the earlier of two that tie. A notice must spell out the
+    name and version of its licence, and a passage that fits several licences equally well is ``NOASSERTION``.
 
     A null or empty text has no notices, a null licence and Dice 0, and a very long one is scanned whole.
     Null ids and repeated rows change nothing. Other columns pass through unless a result has their name,
@@ -180,6 +223,31 @@ def find_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> Dat
     return with_fields(docs, text_function((catalog or LicenseCatalog()).scan, _SCHEMA)(F.make_valid_utf8("text")))
 
 
+def _compiled(template: Template) -> _Template:
+    wording, *marks = ([*map(_normal, regex.findall(_WORD, text))] for text in (template.text, *template.marks))
+    return _Template(max(len(wording) - 1, 0), template.license, Counter(pairwise(wording)), marks)
+
+
+def _hits_in(words: Sequence[regex.Match], templates: Iterable[_Template]) -> Iterator[_Hits]:
+    """The hits of those templates whose marks a text has."""
+    normal, word_places, bigram_places = [_normal(word[0]) for word in words], defaultdict(list), defaultdict(list)
+    for place, word in enumerate(normal):
+        word_places[word].append(place)
+    for place, bigram in enumerate(pairwise(normal)):
+        bigram_places[bigram].append(place)
+
+    def is_marked(place: int, mark: list[str]) -> bool:
+        if normal[place : place + len(mark)] != mark:
+            return False
+        last = words[place + len(mark) - 1]
+        return not regex.match(_FURTHER_VERSION, last.string, pos=last.end() - 1)
+
+    for template in templates:
+        marks = [[place for place in word_places[mark[0]] if is_marked(place, mark)] for mark in template.marks]
+        if all(marks):
+            yield _Hits.of(template, bigram_places, marks)
+
+
 def _normal(word: str) -> str:
     word = word.lower()
     return SPELLINGS.get(word, word)

@@ -1,4 +1,22 @@
-"""Templates for the licence scan: the published wording of short licences and notices, by SPDX identifier."""
+"""Templates for the licence scan: the published wording of licences and their notices, by SPDX identifier.
+
+The long licences are verbatim copies in the folder ``licenses``.
+"""
+
+from importlib.resources import files
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A wording of a licence. A passage must hold each of the ``marks`` word for word, however alike the rest is.
+
+    Marks are for wordings that differ from those of other licences only in a name or a version.
+    """
+
+    license: str
+    text: str
+    marks: tuple[str, ...] = ()
+
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -56,6 +74,8 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
 the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 # The name and version of each GNU licence.
 _GNU = {
     "GPL-2.0": ("General Public License", "2"),
@@ -93,26 +113,54 @@ _NAMES = (
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "the Apache 2.0 License"),
+    ("Apache-2.0", "the Apache License 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("EPL-2.0", "the Eclipse Public License, Version 2.0"),
     ("BSL-1.0", "the Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the GNU {name}, version {version}") for spdx, (name, version) in _GNU.items()),
+    *((spdx, f"the {spdx.partition('-')[0]}v{version}") for spdx, (_, version) in _GNU.items()),
     *((f"CC-{short}-{version}", f"CC {short} {version}") for short in _COMMONS for version in ("3.0", "4.0")),
     *((f"CC-{short}-4.0", f"a Creative Commons {full} 4.0 International License") for short, full in _COMMONS.items()),
 )
 
-TEMPLATES = (
-    ("MIT", _MIT),
-    ("ISC", _ISC),
-    ("Zlib", _ZLIB),
-    ("BSD-2-Clause", _BSD.format(third_clause="")),
-    ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("MPL-2.0", _MOZILLA_HEADER),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
-    *((spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
-)
+# The licences whose full text is in a file, and the titles of those that have a near twin.
+_FULL_TEXTS = {
+    "Apache-2.0": (),
+    "Artistic-1.0-Perl": (),
+    "CC0-1.0": (),
+    "MPL-2.0": (),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3",),
+    **{spdx: (f"GNU {name} Version {version}",) for spdx, (name, version) in _GNU.items() if spdx != "AGPL-3.0"},
+}
+
+
+def builtin_templates() -> list[Template]:
+    """Full texts, file headers, notices of one sentence and SPDX tags."""
+    return [
+        *(Template(spdx, full_text(spdx), marks) for spdx, marks in _FULL_TEXTS.items()),
+        Template("MIT", _MIT),
+        Template("ISC", _ISC),
+        Template("Zlib", _ZLIB),
+        Template("BSD-2-Clause", _BSD.format(third_clause="")),
+        Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+        Template("Apache-2.0", _APACHE_HEADER, ("Apache License, Version 2.0",)),
+        Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
+        Template("Unlicense", _UNLICENSE, ("free and unencumbered", "public domain")),
+        Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        *(
+            Template(spdx, _GNU_HEADER.format(name=name, version=version), (f"GNU {name}", f"version {version}"))
+            for spdx, (name, version) in _GNU.items()
+        ),
+        *(Template(spdx, f"{opening} {name}.", (_bare(name),)) for spdx, name in _NAMES for opening in _OPENINGS),
+        *(Template(spdx, f"SPDX-License-Identifier: {spdx}", (f"Identifier: {spdx}",)) for spdx in dict(_NAMES)),
+    ]
+
+
+def full_text(spdx: str) -> str:
+    """The published text of one of the long licences."""
+    return files(__package__).joinpath("licenses", f"{spdx}.txt").read_text(encoding="utf-8")
+
+
+def _bare(name: str) -> str:
+    return name.removeprefix("the ").removeprefix("a ")

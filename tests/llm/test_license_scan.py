@@ -2,16 +2,17 @@
 
 import random
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 
-from rostrum.llm.license_scan import LicenseCatalog
-from rostrum.llm.license_texts import TEMPLATES
+from rostrum.llm.license_scan import AMBIGUOUS, LicenseCatalog
+from rostrum.llm.license_texts import builtin_templates, full_text
 from tests.llm.corpora import prose
 
+TEMPLATES = [template[:2] for template in builtin_templates()]
 FULL_TEXTS = dict(reversed(TEMPLATES))
 
 
@@ -57,24 +58,62 @@ def test_talk_about_licences_is_no_notice(catalog):
     assert catalog.scan(pa.array(texts))["license"] == [None, None, None]
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("This project is licensed under the GPL.", None),
+        ("This project is licensed under the GPLv3 License.", "GPL-3.0"),
+        ("This project is licensed under the terms of a commercial agreement. Do not copy.", None),
+        ("This project is licensed under the terms of the MIT License.", "MIT"),
+        ("This work is licensed under the Server Side Public License.", None),
+        ("Licensed under the Apache License, Version 1.1", None),
+        ("This work is licensed under the GNU Library General Public License, version 2", None),
+        ("This work is licensed under the GNU General Public License, version 2.1", None),
+        ("This work is licensed under the GNU General Public License, version 2.0", "GPL-2.0"),
+        ("This work is licensed under CC BY-SA 2.5", None),
+        ("SPDX-License-Identifier: GPL-1.0", None),
+    ],
+)
+def test_a_notice_has_only_the_licence_that_it_names(catalog, text, name):
+    assert catalog.scan(pa.array([text]))["license"] == [name]
+
+
+@pytest.mark.parametrize("name", ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "CC0-1.0"])
+def test_full_terms_are_recognised_without_their_appendix(catalog, name):
+    terms = textwrap.indent(full_text(name).partition("END OF TERMS AND CONDITIONS")[0], "# ")
+    ((notice,),) = catalog.scan(pa.array([terms]))["notices"]
+    assert notice.license == name and notice.dice > 0.9
+
+
+def test_the_twin_of_a_long_licence_is_not_taken_for_it(catalog):
+    twin = full_text("GPL-3.0").partition("END OF TERMS")[0].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    assert "GPL-3.0" not in catalog.scan(pa.array([twin]))["license"]
+
+
+def test_a_passage_that_fits_two_licences_equally_is_ambiguous():
+    catalog = LicenseCatalog([(name, f"you may copy and share this work under {name}") for name in ("A", "B")])
+    texts = ["You may copy and share this work under C", "You may copy and share this work under B"]
+    assert catalog.scan(pa.array(texts))["license"] == [AMBIGUOUS, "B"]
+
+
 def test_the_strongest_match_is_that_of_comparing_every_passage_with_every_template():
     dice = random.Random(6)
     templates = [(f"L{number}", " ".join(dice.choices("abcd", k=dice.randint(3, 14)))) for number in range(8)]
     texts = [[" ".join(dice.choices("abcde", k=dice.randint(1, 5))) for _ in range(8)] for _ in range(150)]
 
     def strongest(lines):
-        matches, words = [], " ".join(lines).split()
+        matches, words = defaultdict(dict), " ".join(lines).split()
         for first, end in combinations(range(len(words) + 1), 2):
             passage = Counter(pairwise(words[first:end]))
             for name, wording in templates:
                 bag = Counter(pairwise(wording.split()))
                 common, sizes = (bag & passage).total(), bag.total() + passage.total()
                 if 200 * common >= 60 * sizes:
-                    matches.append((-common * (2 * common / sizes), name, 2 * common / sizes, 2 * first, 2 * end - 1))
+                    matches[-common * (2 * common / sizes), 2 * first, 2 * end - 1][name] = 2 * common / sizes
         chosen = []
-        for _, name, score, start, end in sorted(matches):
+        for (_, start, end), scores in sorted(matches.items()):
             if all(end <= other[2] or other[3] <= start for other in chosen):
-                chosen.append((name, score, start, end))
+                chosen.append((AMBIGUOUS if len(scores) > 1 else min(scores), scores[min(scores)], start, end))
         return chosen
 
     found = LicenseCatalog(templates, percent=60).scan(pa.array(["\n".join(lines) for lines in texts]))
