@@ -44,6 +44,34 @@ def test_padding_changes_nothing_and_both_directions_are_read():
     assert first_bytes[:, 0] != pytest.approx(first_bytes[:, 1])
 
 
+def plain_probabilities(network: Network, window: bytes) -> np.ndarray:
+    """Each byte's probabilities by the textbook equations, one byte and one direction at a time."""
+    scores = np.tile(network.bias.T.astype(float), (len(window), 1))
+    for side, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(network.recurrent.shape[-1])
+        for place in places:
+            seen, offered = network.inputs[side, :, window[place]], state @ network.recurrent[side]
+            reset, keep = 1 / (1 + np.exp(-2 * (seen[:2] + offered[:2])))
+            state = keep * state + (1 - keep) * np.tanh(seen[2] + reset * offered[2])
+            scores[place] += network.outputs[side] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_a_text_scores_the_mean_of_a_plain_pass_over_its_bytes():
+    network, texts = Network.random(3, 4, np.random.default_rng(1)), ["a", "exactly8", "Grüße aus 中文, and more"]
+    found = LanguageModel(["de", "en", "fr"], network, 8).classify(pa.array(texts))
+    for data, scores in zip(map(str.encode, texts), found["lang_scores"], strict=True):
+        expected = np.vstack([plain_probabilities(network, data[at : at + 8]) for at in range(0, len(data), 8)])
+        assert list(scores.values()) == pytest.approx(expected.mean(axis=0), abs=1e-6)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(docs):
+    model = LanguageModel.fit(docs, Training(documents_per_language=5, updates=1))
+    model.network.outputs[:], model.network.bias[:] = 0, 0
+    found = model.classify(pa.array(["any text"]))
+    assert (found["lang_pred"], found["score"]) == ([docs.agg(F.min("lang")).first()[0]], [1 / len(model.languages)])
+
+
 def test_unseen_documents_are_identified(docs, model):
     unseen = identify_languages(docs.where(F.col("doc_id") % 3 == 0), model)
     assert unseen.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
