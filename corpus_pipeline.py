@@ -16,7 +16,7 @@ from rostrum.llm.decontamination import drop_contaminated
 from rostrum.llm.documents import text_or_empty, with_fields
 from rostrum.llm.jaccard import drop_near_duplicates
 from rostrum.llm.line_templates import drop_template_lines
-from rostrum.llm.repetition import drop_repetitive
+from rostrum.llm.repetition import RepetitionRules, drop_repetitive
 from rostrum.session import build_session
 from rostrum.sources.inputs import Inputs
 from rostrum.sources.scratch import Relay, scratch_block
@@ -28,15 +28,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, drop documents that had nothing else, and bring ``n_chars`` up to date.
+    """Remove boilerplate lines, drop the documents that this leaves too short, and bring ``n_chars`` up to date.
 
-    Null and empty texts pass, and repeated rows are cut alike.
+    The document with the least id keeps a template's lines, and so do all rows that tie for that id. Null and empty
+    texts pass, and repeated rows are cut alike.
     """
-    return drop_template_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = drop_template_lines(docs, min_words=RepetitionRules().min_words)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies. Null and empty texts pass."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    Of rows that tie for that id, the one whose text has the least digest stays. Null and empty texts pass.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -4,12 +4,16 @@ The tree has a fixed depth, as in Drain (He et al., 2017): a line descends by it
 then by its leading tokens. In its leaf, the lines vote on the token at each position, and tokens with
 few votes become wildcards. So "Last edited by Ann on 3 May" and "Last edited by Bob on 21 May" both have
 the template "Last edited by <*> on <*> May". Votes make the result independent of the order of lines.
-Lines that find no recurring template vote again among themselves, so a common template hides no rare one.
+Where a template was found, the other lines vote again among themselves, so a common one hides no rare one.
+
+In a large corpus, unrelated lines also agree on a few common words. A template therefore has to be far more
+frequent than its constants would make it by chance, and that bar rises with the size of its leaf.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,21 @@ from pyspark.sql import functions as F
 from rostrum.functions.columns import bind
 from rostrum.llm.documents import WORD, digest, row_key, text_key, with_findings, words_of
 from rostrum.operators.lookup import Lookup
-from rostrum.sources.scratch import stage
+from rostrum.operators.ranking import top_n
+from rostrum.sources.scratch import Relay, scratch_block, stage, stage_measured, stage_result
 
 WILDCARD = "<*>"
 
+# Frequencies are smoothed as if this many more tokens had been seen, so that a handful of lines proves no word common.
+PRIOR_TOKENS = 1000
+
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
+# What is known of a pattern, the lines that are equal once their digits are masked, when it has found its template.
+_FINDING = ("pattern_key", "lines", "first_doc_id", "template")
+
+Label = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -34,17 +47,28 @@ class TemplateTree:
     fewer, the share is lowered for that line until it has enough, so a template may be any small part of
     its leaf. A template recurs if it is in ``min_documents`` different texts. Copies of a text count once
     throughout.
+
+    That is enough for lines that differ only in digits. A template that joins other lines must also be no accident,
+    judged by how often its constants occur elsewhere. They must hold ``bits_per_wildcard`` of information for each
+    wildcard. And even if they kept together ``lift`` times as often as independent words, an unrelated line would
+    have at most the chance ``false_rate`` of falling into a template so large.
     """
 
     depth: int = 2
     min_documents: int = 5
     min_share: float = 0.1
     similarity: float = 0.5
+    bits_per_wildcard: float = 8
+    lift: float = 10
+    false_rate: float = 1e-5
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with its number of ``texts`` and ``lines`` and the least id, ``first_doc_id``."""
-    return _counts(_recurring_lines(docs, tree, lambda template: template))
+    templates = _recurring_lines(docs, tree, lambda template: template).groupBy("template")
+    return templates.agg(
+        F.count_distinct("text_key").alias("texts"), F.count("*").alias("lines"), F.min("doc_id").alias("first_doc_id")
+    )
 
 
 def cut_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -64,72 +88,47 @@ def cut_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), kee
     return with_findings(docs, row_key(), _cuts(docs, tree, keep_first), columns)
 
 
-def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
-    """:func:`cut_template_lines` without the added column, and without the documents that lose all their words."""
+def drop_template_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, min_words: int = 1
+) -> DataFrame:
+    """:func:`cut_template_lines` without the added column, and without the documents it cuts below ``min_words``."""
     return with_findings(
         docs,
         row_key(),
         _cuts(docs, tree, keep_first),
         columns=lambda cut: {"text": _without(cut)},
-        keep=lambda cut: cut.isNull() | F.col("text").rlike(WORD),
+        keep=lambda cut: cut.isNull() | (F.size(words_of(F.col("text"))) >= min_words),
     )
 
 
 def _cuts(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """The ``line_nos`` to remove, staged for the ``key`` of each row that has any."""
-    doomed = _recurring_lines(docs, tree, digest)
-    if keep_first:
-        doomed = doomed.where(F.col("doc_id").isNull() | (F.col("doc_id") != F.col("first_doc_id")))
-    cuts = doomed.groupBy(row_key(F.col("text_key")).alias("key")).agg(F.collect_set("line_no").alias("line_nos"))
-    return stage(cuts, "line-cuts")
+    """The ``line_nos`` to remove, staged for the ``key`` of each row that has any. All other tables are freed."""
 
+    def find() -> DataFrame:
+        doomed = _recurring_lines(docs, tree, digest)
+        if keep_first:
+            doomed = doomed.where(F.col("doc_id").isNull() | (F.col("doc_id") != F.col("first_doc_id")))
+        return doomed.groupBy(row_key(F.col("text_key")).alias("key")).agg(F.collect_set("line_no").alias("line_nos"))
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree, label: Callable[[Column], Column]) -> DataFrame:
-    """Each line whose template recurs, with the ``template`` as labelled and its ``first_doc_id``.
-
-    A pass takes from each leaf the lines whose template recurs and those that can have none. The others are
-    parsed again, until their leaf stops shrinking or is too small to hold a recurring template.
-    """
-    lines = _descend(docs, tree)
-    leaves = _crowded_leaves(lines, tree, F.lit(True))
-    lines, found = leaves.attach(lines).withColumn("pattern", _pattern()), []
-    while True:
-        lines = stage(lines.select("doc_id", "text_key", "line_no", "leaf", "leaf_voters", "pattern"), "crowded-lines")
-        parsed = stage(_parse(lines, tree, label), "parsed-lines")
-        counted = Lookup.of(_counts(parsed), ["template"], "lines").attach(parsed).drop("lines")
-        recurs = F.col("texts") >= tree.min_documents
-        found.append(counted.where(recurs).select("doc_id", "text_key", "line_no", "template", "first_doc_id"))
-
-        rest = counted.where(~recurs).withColumnRenamed("leaf_voters", "former_voters")
-        leaves = _crowded_leaves(rest, tree, _voters() < F.max("former_voters"))
-        if not leaves.total_load:
-            return reduce(DataFrame.union, found)
-        lines = leaves.attach(rest)
-
-
-def _crowded_leaves(lines: DataFrame, tree: TemplateTree, is_open: Column) -> Lookup:
-    """The ``leaf_voters`` of each leaf that has enough of them and for which the aggregate ``is_open`` holds."""
-    leaves = lines.groupBy("leaf").agg(
-        _voters().alias("leaf_voters"), F.count("*").alias("lines"), is_open.alias("is_open")
-    )
-    crowded = leaves.where(F.col("is_open") & (F.col("leaf_voters") >= tree.min_documents))
-    return Lookup.of(crowded.drop("is_open"), ["leaf"], "lines")
+    return stage_result(docs.sparkSession, find, "line-cuts")
 
 
-def _voters() -> Column:
-    return F.count_distinct(F.xxhash64("text_key", "line_no"))
+def _recurring_lines(docs: DataFrame, tree: TemplateTree, label: Label) -> DataFrame:
+    """Each line whose template recurs, with the ``template`` as labelled and its ``first_doc_id``."""
+    lines = stage_result(docs.sparkSession, partial(_crowded_lines, docs, tree), "crowded-lines")
+    found = _recurring_patterns(_patterns(lines, tree), tree, label)
+    firsts = found.groupBy("template").agg(F.min("first_doc_id").alias("first_doc_id"), F.count("*").alias("patterns"))
+    found = Lookup.of(firsts, ["template"], "patterns").attach(found.drop("first_doc_id")).drop("patterns")
+    return Lookup.of(found, ["pattern_key"], "lines").attach(lines.drop("pattern"))
 
 
-def _parse(lines: DataFrame, tree: TemplateTree, label: Callable[[Column], Column]) -> DataFrame:
-    """Add each line's ``template``, and leave out the lines with too many rare tokens to have a recurring one."""
-    pattern_key = digest(F.col("pattern"))
-    patterns = lines.groupBy("leaf", "leaf_voters", "pattern").agg(
-        _voters().alias("voters"), F.count("*").alias("lines")
-    )
-    patterns = stage(patterns.withColumn("pattern_key", pattern_key), "line-patterns")
-    templates = _ballots(patterns, tree).select("pattern_key", "lines", label(_template(tree)).alias("template"))
-    keyed = lines.withColumn("pattern_key", pattern_key)
-    return Lookup.of(templates, ["pattern_key"], "lines").attach(keyed).drop("pattern_key", "lines")
+def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``pattern`` of each line whose leaf has enough lines for a template, and their number, ``leaf_size``."""
+    lines = stage(_descend(docs, tree), "lines")
+    leaves = lines.groupBy("leaf").agg(_voters().alias("leaf_size"), F.count("*").alias("lines"))
+    crowded = Lookup.of(leaves.where(F.col("leaf_size") >= tree.min_documents), ["leaf"], "lines").attach(lines)
+    patterned = crowded.withColumn("pattern", _pattern()).drop("line", "lines")
+    return patterned.withColumn("pattern_key", digest(F.col("pattern")))
 
 
 def _descend(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -156,41 +155,120 @@ def _pattern() -> Column:
     return bind(F.array_join(words_of(F.col("line")), " "), masked)
 
 
-def _ballots(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each pattern's ``ballot``, its tokens that may be constant with the most voted first, if it has enough."""
-    split = patterns.withColumn("tokens", F.split("pattern", " ")).withColumn("width", F.size("tokens"))
-    tokens = split.select(*split.drop("pattern", "tokens").columns, F.posexplode("tokens").alias("at", "token"))
-    place = ["leaf", "at", "token"]
-    votes = tokens.groupBy(place).agg(F.sum("voters").alias("votes"), F.count("*").alias("patterns"))
-    voted = Lookup.of(votes.where(F.col("votes") >= tree.min_documents), place, "patterns").attach(tokens)
-    ballot = F.sort_array(F.collect_list(F.struct("votes", "at", "token")), asc=False).alias("ballot")
-    ballots = voted.groupBy("pattern_key", "leaf_voters", "width", "lines").agg(ballot)
-    return ballots.where(F.size("ballot") >= _constants_needed(tree))
+def _voters() -> Column:
+    return F.count_distinct(F.xxhash64("text_key", "line_no"))
 
 
-def _constants_needed(tree: TemplateTree) -> Column:
-    needed = F.ceil(tree.similarity * (F.col("width") - tree.depth)) + tree.depth
-    return F.greatest(F.lit(1), F.least("width", needed)).cast("int")
+def _patterns(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per pattern. Its ``witnesses`` are as many of its texts as it takes to tell whether a template recurs."""
+    holders = lines.select("pattern_key", F.xxhash64("text_key").alias("holder")).distinct()
+    witnesses = top_n(holders, ["holder"], tree.min_documents, ["pattern_key"]).groupBy("pattern_key")
+    counts = lines.groupBy("pattern_key").agg(
+        _voters().alias("voters"), F.count("*").alias("lines"), F.min("doc_id").alias("first_doc_id")
+    )
+    patterns = lines.select("pattern_key", "pattern", "leaf", "leaf_size").dropDuplicates(["pattern_key"])
+    described = patterns.join(counts, "pattern_key").withColumn("leaf_voters", F.col("leaf_size"))
+    return described.join(witnesses.agg(F.collect_list("holder").alias("witnesses")), "pattern_key")
 
 
-def _template(tree: TemplateTree) -> Column:
-    def constants(quorum: Column) -> Column:
-        elected = F.filter("ballot", lambda entry: entry["votes"] >= quorum)
-        return F.transform(elected, lambda entry: entry.dropFields("votes"))
+def _recurring_patterns(patterns: DataFrame, tree: TemplateTree, label: Label) -> DataFrame:
+    """The ``_FINDING`` of each pattern whose template recurs. A pass keeps nothing but its findings."""
+    spark, relay = patterns.sparkSession, Relay(patterns.sparkSession, "line-patterns")
+    patterns, _ = relay.advance(patterns)
+    rarities, findings = _rarities(patterns), []
+    while True:
+        findings.append(stage_result(spark, partial(_vote, patterns, rarities, tree, label), "template-findings"))
+        with scratch_block(spark):
+            patterns, left = relay.advance(_still_voting(patterns, findings[-1], tree))
+        if not left["rows"]:
+            return reduce(DataFrame.union, findings)
 
-    def with_wildcards(tokens: Column) -> Column:
-        variable = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), tokens["at"])
-        wildcards = F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token")))
-        return F.array_join(F.sort_array(F.concat(tokens, wildcards))["token"], " ")
 
-    reachable = F.get("ballot", _constants_needed(tree) - 1)["votes"]
-    return bind(bind(F.least(tree.min_share * F.col("leaf_voters"), reachable), constants), with_wildcards)
+def _tokens(patterns: DataFrame) -> DataFrame:
+    tokens = F.posexplode_outer(F.split("pattern", " ")).alias("at", "token")
+    return patterns.select("pattern_key", "leaf", "leaf_voters", "voters", tokens)
 
 
-def _counts(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("template").agg(
-        F.count_distinct("text_key").alias("texts"), F.count("*").alias("lines"), F.min("doc_id").alias("first_doc_id")
+def _votes(patterns: DataFrame) -> DataFrame:
+    """The ``votes`` and the number of ``patterns`` for each token at each position of each leaf."""
+    places = _tokens(patterns).groupBy("leaf", "leaf_voters", "at", "token")
+    return places.agg(F.sum("voters").alias("votes"), F.count("*").alias("patterns"))
+
+
+def _rarities(patterns: DataFrame) -> DataFrame:
+    """The free ``uses`` of each ``token`` and of ``all_tokens``. Where most of a leaf has a token, it is not free."""
+    free = F.when(2 * F.col("votes") <= F.col("leaf_voters"), F.col("patterns")).otherwise(0)
+    uses = _votes(patterns).groupBy("token").agg(F.sum(free).alias("uses"))
+    uses, measured = stage_measured(uses, "token-uses", uses=F.sum("uses"))
+    return uses.withColumn("all_tokens", F.lit(measured["uses"] + PRIOR_TOKENS))
+
+
+def _vote(patterns: DataFrame, rarities: DataFrame, tree: TemplateTree, label: Label) -> DataFrame:
+    """One pass's findings. A pattern that joins no others is its own template, if it is in enough texts."""
+    parsed = stage(_parse(patterns, tree, label), "parsed-patterns")
+    joined = Lookup.of(_sound_templates(parsed, rarities, tree), ["template"], "variants").attach(parsed)
+    alone = patterns.where(F.size("witnesses") >= tree.min_documents).join(joined, "pattern_key", "left_anti")
+    return joined.select(*_FINDING).union(alone.withColumn("template", label(F.col("pattern"))).select(*_FINDING))
+
+
+def _parse(patterns: DataFrame, tree: TemplateTree, label: Label) -> DataFrame:
+    """Add the ``template``, its ``width``, and its ``constants`` after the leading tokens, if there are enough."""
+    popular = _votes(patterns).where(F.col("votes") >= tree.min_documents).drop("leaf_voters")
+    voted = Lookup.of(popular, ["leaf", "at", "token"], "patterns").attach(_tokens(patterns))
+    ballot = F.sort_array(F.collect_list(F.struct("votes", "at", "token")), asc=False).alias("ballot")
+    ballots = voted.groupBy("pattern_key").agg(ballot)
+    ballots = ballots.join(patterns.withColumn("width", F.size(F.split("pattern", " "))).drop("pattern"), "pattern_key")
+
+    needed = F.ceil(tree.similarity * (F.col("width") - tree.depth)) + tree.depth
+    needed = F.greatest(F.lit(1), F.least("width", needed)).cast("int")
+    quorum = F.least(tree.min_share * F.col("leaf_voters"), F.get("ballot", needed - 1)["votes"])
+    elected = bind(quorum, lambda least: F.filter("ballot", lambda entry: entry["votes"] >= least))
+    constants = F.sort_array(F.filter("elected", lambda entry: entry["at"] >= tree.depth)["token"])
+    parsed = ballots.where(F.size("ballot") >= needed).withColumn("elected", elected)
+    return parsed.withColumns({"template": label(_template()), "constants": constants}).drop("ballot", "elected")
+
+
+def _template() -> Column:
+    tokens = F.transform("elected", lambda entry: entry.dropFields("votes"))
+    variable = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), F.col("elected.at"))
+    wildcards = F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token")))
+    return F.array_join(F.sort_array(F.concat(tokens, wildcards))["token"], " ")
+
+
+def _sound_templates(parsed: DataFrame, rarities: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``template`` that joins several patterns, its ``variants``, is in enough texts and is no accident."""
+    texts = parsed.select("template", F.explode("witnesses")).distinct().groupBy("template").count()
+    shapes = parsed.groupBy("template").agg(
+        F.count("*").alias("variants"), *(F.min(name).alias(name) for name in ("leaf_size", "width", "constants"))
+    )
+    recurring = shapes.where(F.col("variants") > 1).join(texts.where(F.col("count") >= tree.min_documents), "template")
+    constants = recurring.withColumn("token", F.explode("constants")).drop("constants").join(rarities, "token")
+    elsewhere = F.greatest(F.col("uses") - F.col("variants"), F.lit(0)) + 1
+    weighed = constants.groupBy("template", "variants", "leaf_size", "width").agg(
+        F.sum(F.log2(F.col("all_tokens") / elsewhere)).alias("bits"), F.count("*").alias("fixed")
+    )
+
+    # By the Chernoff bound, a line meets k others where m are expected with a chance below (e m / k) ** k. It has
+    # one such chance for every subset of its positions.
+    others, positions = F.col("variants") - 1, F.col("width") - tree.depth
+    surprise = others * (F.col("bits") - F.log2(math.e * tree.lift * F.col("leaf_size") / others))
+    is_specific = F.col("bits") >= tree.bits_per_wildcard * (positions - F.col("fixed"))
+    sound = weighed.where(is_specific & (surprise >= positions - math.log2(tree.false_rate)))
+    return sound.select("template", "variants")
+
+
+def _still_voting(patterns: DataFrame, found: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The patterns without a template, in leaves where others have just found one and enough lines are left."""
+    marked = patterns.join(found.select("pattern_key", F.lit(True).alias("is_found")), "pattern_key", "left")
+    is_left = F.col("is_found").isNull()
+    leaves = marked.groupBy("leaf").agg(
+        F.sum(F.when(is_left, F.col("voters"))).alias("leaf_voters"),
+        F.count_if(is_left).alias("patterns"),
+        F.max("is_found").alias("has_shrunk"),
     )
+    open_leaves = leaves.where(F.col("has_shrunk") & (F.col("leaf_voters") >= tree.min_documents)).drop("has_shrunk")
+    rest = marked.where(is_left).drop("is_found", "leaf_voters")
+    return Lookup.of(open_leaves, ["leaf"], "patterns").attach(rest).drop("patterns")
 
 
 def _without(cut: Column) -> Column:

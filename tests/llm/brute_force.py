@@ -180,3 +180,62 @@ def lloyd(rows: list[tuple], k: int = 16, size: int = 64) -> list[tuple]:
         (key, cluster, *map(bigint, (gap, inertia[cluster], inertia.total())), centroids[cluster])
         for key, gap, cluster in placed
     ]
+
+
+def template_cuts(rows: list[tuple]) -> list[tuple]:
+    """Each document's id, its text without the lines of recurring templates, and their number."""
+
+    def masked(tokens: list[str]) -> tuple:
+        return tuple("<*>" if re.search("[0-9]", token) else token for token in tokens)
+
+    def pattern_of(tokens: list[str]) -> tuple:
+        return masked(tokens) if any(map(str.isalpha, "".join(masked(tokens)))) else tuple(tokens)
+
+    def votes_of(leaf: dict) -> Counter:
+        return Counter(place for pattern, voters in leaf.items() for _ in voters for place in enumerate(pattern))
+
+    leaves = defaultdict(lambda: defaultdict(list))
+    for text in {text or "" for _, text in rows}:
+        for tokens in filter(None, map(words, text.split("\n"))):
+            leaves[len(tokens), masked(tokens[:2])][pattern_of(tokens)].append(text)
+    crowded = [(leaf, size) for leaf in leaves.values() if (size := sum(map(len, leaf.values()))) >= 5]
+    uses = Counter()
+    for leaf, size in crowded:
+        votes = votes_of(leaf)
+        uses.update(place[1] for pattern in leaf for place in enumerate(pattern) if 2 * votes[place] <= size)
+
+    def is_sound(constants: list[str], variants: int, positions: int, size: int) -> bool:
+        chance = math.prod((max(uses[token] - variants, 0) + 1) / (uses.total() + 1000) for token in constants)
+        by_accident = 2**positions * min(math.e * 10 * size * chance / (variants - 1), 1) ** (variants - 1)
+        return chance <= 256.0 ** (len(constants) - positions) and by_accident <= 1e-5
+
+    def vote(leaf: dict, size: int) -> dict:
+        votes, groups = votes_of(leaf), defaultdict(dict)
+        for pattern in leaf:
+            needed = min(len(pattern), math.ceil(len(pattern) / 2) + 1)
+            if (reachable := sorted(votes[place] for place in enumerate(pattern))[-needed]) >= 5:
+                quorum = max(5, min(reachable, 0.1 * sum(map(len, leaf.values()))))
+                kept = [token if votes[at, token] >= quorum else None for at, token in enumerate(pattern)]
+                groups[tuple(token or "<*>" for token in kept)][pattern] = sorted(filter(None, kept[2:]))
+        found = {pattern: pattern for pattern, texts in leaf.items() if len(set(texts)) >= 5}
+        for template, members in groups.items():
+            recurs = len(members) > 1 and len({text for pattern in members for text in leaf[pattern]}) >= 5
+            if recurs and is_sound(min(members.values()), len(members), len(template) - 2, size):
+                found |= dict.fromkeys(members, template)
+        return found
+
+    templates = {}
+    for leaf, size in crowded:
+        while found := vote({pattern: texts for pattern, texts in leaf.items() if pattern not in templates}, size):
+            templates |= found
+
+    parsed = [[(line, templates.get(pattern_of(words(line)))) for line in (text or "").split("\n")] for _, text in rows]
+    holders = defaultdict(set)
+    for (doc_id, _), lines in zip(rows, parsed, strict=True):
+        for _, template in lines:
+            holders[template] |= {doc_id} - {None}
+    results = []
+    for (doc_id, text), lines in zip(rows, parsed, strict=True):
+        kept = [line for line, template in lines if not template or doc_id == min(holders[template], default="")]
+        results.append((doc_id, text and "\n".join(kept), len(lines) - len(kept)))
+    return results

@@ -1,11 +1,17 @@
 """The template tree generalises variable fields, and only recurring templates are removed."""
 
+import random
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rostrum.llm.line_templates import cut_template_lines, recurring_templates
 from rostrum.sources.small import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import prose
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_rows, plan_of
 
 NAMES, TOWNS = prose("names", 7), prose("towns", 7)
 
@@ -80,3 +86,44 @@ def test_fields_whose_values_are_common_in_another_template_still_vary(spark):
         "Last edited by <*> from <*> on <*> May": 225,
         "Last edited for <*> near <*> at high noon": 6,
     }
+
+
+def unrelated_lines(spark, count: int):
+    """Documents of about ten different lines, each of 4 to 8 words that are drawn independently by Zipf's law."""
+    rank = "bigint(pow(50000, pmod(xxhash64(id, at), 1000000) / 1e6))"
+    words = f"transform(sequence(0, 3 + id % 5), at -> translate(string({rank}), '0123456789', 'abcdefghij'))"
+    lines = spark.range(count).groupBy(F.expr(f"array_join({words}, ' ')").alias("line")).agg(F.min("id").alias("id"))
+    return lines.groupBy(F.expr("id div 10").alias("doc_id")).agg(F.listagg("line", "\n").alias("text"))
+
+
+def test_a_million_unrelated_lines_stay_while_seven_related_ones_are_found(spark):
+    # "b" is the commonest word, so these seven share their leaf with thousands.
+    planted = [f"b b edited by {name} from {town} today" for name, town in zip(NAMES, TOWNS, strict=True)]
+    docs = unrelated_lines(spark, 1_000_000).union(texts_with(spark, planted))
+    assert [row[:3] for row in recurring_templates(docs).collect()] == [("b b edited by <*> from <*> today", 7, 7)]
+
+
+def test_sentences_that_share_only_common_words_are_no_template(spark):
+    dice, nouns = random.Random(1), iter(prose("nouns", 9000))
+    sentences = [f"It was the {next(nouns)} of the {next(nouns)}." for _ in range(6)]
+    filler = ["the", "the", "of", *[None] * 27]
+    others = [" ".join(["So", "then", *(dice.choice(filler) or next(nouns) for _ in range(20))]) for _ in range(400)]
+    assert recurring_templates(texts_with(spark, [*sentences, *others])).collect() == []
+
+
+def test_many_passes_agree_with_plain_voting_and_leave_only_their_result(spark, monkeypatch):
+    dice, values = random.Random(2), prose("values", 12)
+    forms = [["Last", "edited", *dice.sample([*prose(form, 5), None, None], 7)] for form in range(5)]
+    drawn = dice.choices(forms, [81, 27, 9, 3, 1], k=900)
+    lines = [" ".join(word or dice.choice(values) for word in form) for form in drawn]
+    docs, plans, write = texts_with(spark, lines), [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append((Path(path), plan_of(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert_same_rows(cut_template_lines(docs).collect(), brute_force.template_cuts(docs.collect()))
+    assert sum(path.name.startswith("template-findings") for path, _ in plans) > 1
+    assert [path.name.rpartition("-")[0] for path, _ in plans if path.exists()] == ["line-cuts"]
+    assert max(plan.count("BroadcastExchange") for _, plan in plans) <= 3 and plans[-1][1].count("BroadcastEx") == 1

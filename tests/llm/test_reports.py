@@ -59,6 +59,10 @@ def test_there_is_one_row_per_document(job, result, rows):
     assert Counter(row.doc_id for row in result(job)) == Counter(doc_id for doc_id, _ in rows)
 
 
+def test_line_dedup(result, rows):
+    assert_same_rows(result(reports.line_dedup), brute_force.template_cuts(rows))
+
+
 def test_quality_rules(result, rows):
     found = result(reports.quality_rules)
     assert_same_rows([row[:7] for row in found], brute_force.quality(rows))
