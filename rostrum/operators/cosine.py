@@ -53,9 +53,9 @@ def every_cell(cosines: np.ndarray) -> np.ndarray:
     return cosines >= 0
 
 
-def best_per_row(k: int) -> CellPicker:
-    """Pick each row's ``k`` best positive cells."""
-    return lambda cosines: _row_leaders(cosines, cosines > 0, k)
+def best_per_row(k: int, above: float = 0.0) -> CellPicker:
+    """Pick each row's ``k`` best cells among those ``above`` a cosine."""
+    return lambda cosines: _row_leaders(cosines, cosines > above, k)
 
 
 def best_overall(n: int) -> CellPicker:
@@ -299,10 +299,12 @@ def _sparse_product(left: _Runs, right: _Runs) -> np.ndarray:
 
 def _row_leaders(cosines: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
     """Each row's ``k`` best eligible cells, by cosine to nine decimals and then by the greater name."""
-    width = cosines.shape[1]
-    order = np.where(eligible, np.rint(cosines * SCORE_SCALE).astype(np.int64) * width + np.arange(width), -1)
-    kth = max(width - k, 0)
-    return eligible & (order >= np.partition(order, kth, axis=1)[:, [kth]])
+    crowded, width = np.flatnonzero(eligible.sum(axis=1) > k), cosines.shape[1]
+    if len(crowded):
+        order = np.rint(cosines[crowded] * SCORE_SCALE).astype(np.int64) * width + np.arange(width)
+        order[~eligible[crowded]] = -1
+        eligible[crowded] = order >= np.partition(order, width - k, axis=1)[:, [width - k]]
+    return eligible
 
 
 def _views(

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.columns import same
 from rostrum.functions.vectors import SCORE_SCALE, rounded
 from rostrum.operators.cosine import TermVectors
 from rostrum.operators.lookup import Lookup
@@ -66,7 +67,7 @@ def search_closest_pairs(
     spark, board, buckets = vectors.table.sparkSession, _Leaderboard(vectors, n, quality), folding.buckets
     with scratch_block(spark):
         first_look = shortlist(vectors, n, quality)
-        _score(vectors, first_look.pairs, board)
+        _score(vectors, first_look.pairs.withColumn("lister", F.col("entity")), board)
         unsettled = board.carry_over(first_look.entities)
     while unsettled is not None:
         with scratch_block(spark):
@@ -110,12 +111,16 @@ def _search_round(vectors: TermVectors, board: _Leaderboard, buckets: int, foldi
         board.enter(closest_pairs(vectors, board.n), all_pairs)
         return None
 
-    lists = stage(nearest_partners(folded, folding.partners).withColumnRenamed("similarity", "bound"), "bounds")
-    candidates = stage(_each_pair_once(lists.where(F.col("bound") > board.to_beat)), "candidates")
-    first = _score(vectors, top_n(candidates, ["bound", *_PAIR], _FIRST_BATCH * board.n), board)
-    _score(vectors, candidates.where(F.col("bound") > board.to_beat).join(first, _PAIR, "left_anti"), board)
-    full_lists = lists.where((F.col("rank") == folding.partners) & (F.col("bound") > board.to_beat))
-    return board.carry_over(full_lists.select(F.col("entity").alias(vectors.entity)))
+    lists = nearest_partners(folded, folding.partners, board.to_beat).withColumnRenamed("similarity", "bound")
+    # No pair that an entity has not listed has a higher bound than its ``ceiling``.
+    ceiling = F.max(F.when(F.col("rank") == folding.partners, F.col("bound")).otherwise(0.0)).over(same("entity"))
+    lists = stage(lists.withColumn("ceiling", ceiling), "bounds")
+    first = _score(vectors, top_n(_each_pair_once(lists), ["bound", *_PAIR], _FIRST_BATCH * board.n), board)
+
+    is_settled = F.col("ceiling") <= board.to_beat
+    contenders = _each_pair_once(lists.where(is_settled & (F.col("bound") > board.to_beat)))
+    _score(vectors, contenders.join(first, _PAIR, "left_anti"), board)
+    return board.carry_over(lists.where(~is_settled & (F.col("rank") == 1)).select("entity").toDF(vectors.entity))
 
 
 def _fold(vectors: TermVectors, buckets: int, common_share: float) -> TermVectors | None:
@@ -137,33 +142,35 @@ def _fold(vectors: TermVectors, buckets: int, common_share: float) -> TermVector
 
 
 def _each_pair_once(lists: DataFrame) -> DataFrame:
-    """The listed pairs without their mirror images. A pair stays with an ``entity`` that listed it."""
-    pairs = lists.groupBy(F.greatest(*_PAIR), F.least(*_PAIR))
-    return pairs.agg(F.max(F.struct(*_PAIR, "bound")).alias("pair")).select("pair.*")
+    """The listed pairs with the greater name first, each with its ``bound`` and a ``lister``, one of its two ends."""
+    pairs = lists.withColumn("lister", F.col("entity")).groupBy(F.greatest(*_PAIR), F.least(*_PAIR))
+    return pairs.agg(F.max("bound"), F.max("lister")).toDF(*_PAIR, "bound", "lister")
 
 
 def _score(vectors: TermVectors, pairs: DataFrame, board: _Leaderboard) -> DataFrame:
     """Enter the true cosines of some pairs, and return the pairs, staged."""
-    pairs, measured = stage_measured(pairs.select(_PAIR), "scored-pairs", pairs=F.count("*"))
+    ends = pairs.select(*_PAIR, "lister", F.explode(F.array(*_PAIR)).alias("end"))
+    other = F.when(F.col("end") == F.col("entity"), F.col("partner")).otherwise(F.col("entity"))
+    lists = ends.groupBy("end").agg(F.collect_list(F.when(F.col("end") == F.col("lister"), other)).alias("others"))
+    lists, measured = stage_measured(lists, "pairs-to-score", pairs=F.sum(F.size("others")))
     if measured["pairs"]:
-        board.enter(_listed_cosines(vectors, pairs), measured["pairs"])
-    return pairs
+        board.enter(_listed_cosines(vectors, lists), measured["pairs"])
+    listed = lists.withColumn("other", F.explode("others"))
+    return listed.select(F.greatest("end", "other"), F.least("end", "other")).toDF(*_PAIR)
 
 
-def _listed_cosines(vectors: TermVectors, pairs: DataFrame) -> DataFrame:
-    """The ``similarity`` of the staged pairs that share a term.
+def _listed_cosines(vectors: TermVectors, lists: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``end`` to those of its ``others`` that share a term. Every other is an end too.
 
-    An entity has a short list of partners, so its entries are repeated only that often. They meet the partners' by
-    partner and term, which spreads a prolific speaker over all tasks.
+    The lists are short, so an entry is repeated only a few times. Entries meet by partner and term, which spreads a
+    prolific speaker over all tasks.
     """
-    entries = vectors.table.where(F.col("weight") > 0).select(F.col(vectors.entity).alias("entity"), "term", "weight")
-    involved = stage(pairs.select(F.explode(F.array(*_PAIR)).alias("entity")).distinct(), "involved")
-    entries = stage(entries.join(involved, "entity", "left_semi"), "involved-entries")
+    held = vectors.table.where(F.col("weight") > 0).select(F.col(vectors.entity).alias("entity"), "term", "weight")
+    entries = stage(held.join(lists.withColumnRenamed("end", "entity"), "entity"), "listed-entries")
     norms = entries.groupBy("entity").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
 
-    lists = pairs.groupBy("entity").agg(F.collect_list("partner").alias("partners"))
-    probes = Lookup.for_facts(lists, ["entity"], entries).attach(entries).withColumn("partner", F.explode("partners"))
-    met = probes.join(entries.toDF("partner", "term", "other"), ["partner", "term"])
-    dots = met.groupBy(_PAIR).agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
+    probes = entries.withColumn("partner", F.explode("others"))
+    met = probes.join(entries.drop("others").toDF("partner", "term", "other_weight"), ["partner", "term"])
+    dots = met.groupBy(_PAIR).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
     scaled = dots.join(norms, "entity").join(norms.toDF("partner", "other_norm"), "partner")
     return scaled.withColumn("similarity", F.least(F.col("dot") / F.col("norm") / F.col("other_norm"), F.lit(1.0)))

@@ -26,9 +26,9 @@ def closest_pairs(vectors: TermVectors, n: int = 100) -> DataFrame:
     return top_n(pairs, [rounded("similarity"), "entity", "partner"], n, vectors.scope)
 
 
-def nearest_partners(vectors: TermVectors, k: int = 5) -> DataFrame:
-    """Each ``entity``'s ``k`` nearest others with a positive cosine, by ``rank``."""
-    partners = cosine_similarity(vectors, None, best_per_row(k)).where(F.col("similarity") > 0)
+def nearest_partners(vectors: TermVectors, k: int = 5, above: float = 0.0) -> DataFrame:
+    """Each ``entity``'s ``k`` nearest others with a cosine ``above`` a floor, by ``rank``."""
+    partners = cosine_similarity(vectors, None, best_per_row(k, above))
     return top_n(partners, [rounded("similarity"), "partner"], k, [*vectors.scope, "entity"])
 
 
