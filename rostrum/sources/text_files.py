@@ -125,7 +125,8 @@ class _Sink:
 
     @cached_property
     def _place(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self.drafts_uri)
+        # Hadoop and PyArrow have different names for this scheme.
+        return FileSystem.from_uri(self.drafts_uri.replace("s3a://", "s3://", 1))
 
 
 def _slices_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
