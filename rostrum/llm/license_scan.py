@@ -228,7 +228,7 @@ def _compiled(template: Template) -> _Template:
     return _Template(max(len(wording) - 1, 0), template.license, Counter(pairwise(wording)), marks)
 
 
-def _hits_in(words: Sequence[regex.Match], templates: Iterable[_Template]) -> Iterator[_Hits]:
+def _hits_in(words: Sequence["regex.Match"], templates: Iterable[_Template]) -> Iterator[_Hits]:
     """The hits of those templates whose marks a text has."""
     normal, word_places, bigram_places = [_normal(word[0]) for word in words], defaultdict(list), defaultdict(list)
     for place, word in enumerate(normal):
