@@ -1,7 +1,7 @@
 """Operators that turn a table of documents into training data for language models.
 
-Each operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless its own
-description says otherwise, these rules hold:
+Each operator takes a DataFrame with an integer ``doc_id`` and a string ``text``, except that clustering takes
+``vec_id`` and ``embedding``. Unless its own description says otherwise, these rules hold:
 
 - It returns one row per input row, so repeated rows stay repeated and an empty table stays empty.
 - A null text is treated as an empty one. A null ``doc_id`` is kept, and counts as greater than all others.
