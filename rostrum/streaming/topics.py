@@ -21,7 +21,7 @@ class TopicScoring(StreamJob):
     def result(self) -> DataFrame:
         return self.spark.read.schema(_SCORES).parquet(self.path("scores"))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         vectors = count_vectorize(topic_documents(stream, self.rules), self.model.terms)
         scores = topic_mixtures(vectors, self.model)
-        return scores.writeStream.format("parquet").option("path", self.path("scores"))
+        return {"checkpoint": scores.writeStream.format("parquet").option("path", self.path("scores"))}
