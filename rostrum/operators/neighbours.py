@@ -23,8 +23,8 @@ from rostrum.sources.scratch import Relay, scratch_block, stage
 # author's speech cannot crowd everyone else off the list.
 _AUTHOR_GROUPS = 8
 
-# The documents whose id is a multiple of this are audited.
-AUDIT_EVERY = 50
+# The audit takes the documents whose id is a multiple of this, and as those may be few, this many random ones too.
+_AUDIT_EVERY, _AUDIT_EXTRA = 50, 200
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,13 @@ def related_documents(
     provably good enough. At its widest it is itself exhaustive.
     """
     vectors, width = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors"), width or SearchWidth()
-    is_audited, relay = F.col("id") % AUDIT_EVERY == 0, Relay(weights.sparkSession, "related")
+    drawn = [row.id for row in vectors.select("id").orderBy(F.xxhash64("id")).take(_AUDIT_EXTRA)]
+    is_audited = (F.col("id") % _AUDIT_EVERY == 0) | F.col("id").isin(drawn)
     with scratch_block(weights.sparkSession):
         audit = _exhaustive_partners(_as_term_vectors(vectors.where(is_audited)), _as_term_vectors(vectors))
         attainable = audit.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
 
-    seekers, related = vectors, None
+    seekers, related, relay = vectors, None, Relay(weights.sparkSession, "related")
     while True:
         with scratch_block(weights.sparkSession):
             partners = _best_partners(vectors, stage(_finalists(seekers, vectors, width), "finalists"))
