@@ -4,8 +4,6 @@ Each edition of the corpus is one plain, complete Parquet table in a folder of i
 filed. A merge writes the next edition beside the last, which therefore stays readable whatever happens.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from rostrum.operators.corrections import (
 from rostrum.operators.lookup import Lookup
 from rostrum.operators.weights import document_frequency
 from rostrum.schemas import QUARANTINE_SCHEMA, STATE_SCHEMA
-from rostrum.sources.files import child, is_committed, write_once
+from rostrum.sources.files import child, is_committed, list_names, write_once
 from rostrum.sources.scratch import stage
 from rostrum.sources.tables import read_table
 
@@ -39,7 +37,8 @@ class CorpusStore:
             "issued_at": F.lit(None).cast("timestamp"),
             "withdrawn": F.lit(False),
         }
-        write_once(self.spark, self._path("corpus", 0), speeches.withColumns(untouched).write.parquet)
+        if not self._editions("corpus"):
+            write_once(self.spark, self._path("corpus", 0), speeches.withColumns(untouched).write.parquet)
 
     def merge(self, corrections: DataFrame) -> None:
         """Quarantine the invalid corrections, and write a new edition if the others change anything."""
@@ -55,7 +54,7 @@ class CorpusStore:
 
     def last_edition(self) -> int:
         """The number of the newest complete edition."""
-        return next(edition for edition in count() if not is_committed(self.spark, self._path("corpus", edition + 1)))
+        return max(self._editions("corpus"), default=0)
 
     def speeches(self) -> DataFrame:
         """The speeches that stand, each with the ``correction_id`` that last replaced it, if any."""
@@ -82,8 +81,7 @@ class CorpusStore:
         return document_frequency(drop_incomplete(spread(self._states(0))), tokenize("clean_speech"))
 
     def _updated_frequencies(self, edition: int) -> DataFrame:
-        stored = (earlier for earlier in range(edition) if is_committed(self.spark, self._path("frequencies", earlier)))
-        base = max(stored, default=0)
+        base = max((earlier for earlier in self._editions("frequencies") if earlier < edition), default=0)
         corrected = self._states(edition).where(F.isnotnull("correction_id"))
         arrived = stage(newer_states(corrected, self._states(base)), "changed-speeches")
         replaced = _matching(self._states(base), arrived, "left_semi")
@@ -93,6 +91,11 @@ class CorpusStore:
     def _states(self, edition: int) -> DataFrame:
         return read_table(self.spark, self._path("corpus", edition), STATE_SCHEMA)
 
+    def _editions(self, table: str) -> list[int]:
+        numbers = (name.removeprefix(f"{table}-") for name in list_names(self.spark, self.folder))
+        begun = map(int, filter(str.isdigit, numbers))
+        return [edition for edition in begun if is_committed(self.spark, self._path(table, edition))]
+
     def _path(self, table: str, edition: int) -> str:
         return child(self.folder, f"{table}-{edition}")
 
