@@ -13,6 +13,7 @@ go round again, so no cap ever loses a pair.
 
 import math
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,8 @@ class Folding:
     """How the bounds are made. These settings change the effort and never the guarantee.
 
     A term is common if more than ``common_share`` of the vectors hold it. The common terms start in ``buckets``
-    buckets, which multiply by ``growth`` each round. A vector lists ``partners`` others per round.
+    buckets, which multiply by ``growth`` each round. The heaviest of them, one for every two buckets, would loosen
+    the bounds most and stay as they are. A vector lists ``partners`` others per round.
     """
 
     common_share: float = 1 / 32
@@ -48,6 +50,15 @@ class Folding:
     growth: int = 8
     partners: int = 8
 
+    def __post_init__(self):
+        if min(self.buckets, self.partners) < 1 or self.growth < 2:
+            raise ValueError("buckets and partners must be positive, and growth at least 2")
+
+    def buckets_for(self, round_no: int, common_terms: int) -> int:
+        """The buckets of a round, at most one for every two common terms; 0 if the round before had that many."""
+        wanted, most = self.buckets * self.growth**round_no, common_terms // 2
+        return 0 if round_no and wanted // self.growth >= most else min(wanted, most)
+
 
 class PairSearch(NamedTuple):
     """The ``pairs`` found, and how many full cosines were ``scored`` to find them."""
@@ -64,7 +75,7 @@ def search_closest_pairs(
     Every ``similarity`` is a true cosine, and at least ``quality`` times the true one of that rank. So with a
     ``quality`` of 1, only the choice among ties at the last rank is left open.
     """
-    spark, board, buckets = vectors.table.sparkSession, _Leaderboard(vectors, n, quality), folding.buckets
+    spark, board, rounds = vectors.table.sparkSession, _Leaderboard(vectors, n, quality), count()
     with scratch_block(spark):
         first_look = shortlist(vectors, n, quality)
         _score(vectors, first_look.pairs.withColumn("lister", F.col("entity")), board)
@@ -72,8 +83,7 @@ def search_closest_pairs(
     while unsettled is not None:
         with scratch_block(spark):
             rivals = TermVectors.of(vectors.table.join(unsettled, vectors.entity, "left_semi"), vectors.entity)
-            unsettled = _search_round(rivals, board, buckets, folding)
-        buckets *= folding.growth
+            unsettled = _search_round(rivals, board, next(rounds), folding)
     return PairSearch(board.pairs, board.scored)
 
 
@@ -103,10 +113,10 @@ class _Leaderboard:
         return unsettled if measured["rows"] > 1 else None
 
 
-def _search_round(vectors: TermVectors, board: _Leaderboard, buckets: int, folding: Folding) -> DataFrame | None:
+def _search_round(vectors: TermVectors, board: _Leaderboard, round_no: int, folding: Folding) -> DataFrame | None:
     """Score the pairs that one folding singles out. Returns the entities among which others may still matter."""
     all_pairs = math.comb(vectors.count, 2)
-    folded = _fold(vectors, buckets, folding.common_share) if all_pairs > vectors.count * folding.partners else None
+    folded = _fold(vectors, folding, round_no) if all_pairs > vectors.count * folding.partners else None
     if folded is None:
         board.enter(closest_pairs(vectors, board.n), all_pairs)
         return None
@@ -123,17 +133,21 @@ def _search_round(vectors: TermVectors, board: _Leaderboard, buckets: int, foldi
     return board.carry_over(lists.where(~is_settled & (F.col("rank") == 1)).select("entity").toDF(vectors.entity))
 
 
-def _fold(vectors: TermVectors, buckets: int, common_share: float) -> TermVectors | None:
-    """The vectors with their common terms folded into buckets; None if those terms are too few to gain by it."""
+def _fold(vectors: TermVectors, folding: Folding, round_no: int) -> TermVectors | None:
+    """The vectors with their common terms folded into buckets; None if no finer folding than the last gains by it."""
     held = vectors.table.where((F.col("weight") > 0) | is_marker())
-    holders = Lookup.of(held.groupBy("term").agg(F.count("*").alias("holders")), ["term"], "holders")
-    is_common = ~is_marker() & (F.col("holders") > max(1, common_share * vectors.count))
-    if holders.table.where(is_common).count() <= buckets:
+    usage = held.groupBy("term").agg(F.count("*").alias("holders"), F.sum("weight").alias("mass"))
+    holders = Lookup.of(usage, ["term"], "holders")
+    is_common = ~is_marker() & (F.col("holders") > max(1, folding.common_share * vectors.count))
+    common = holders.table.where(is_common)
+    if not (buckets := folding.buckets_for(round_no, common.count())):
         return None
+    heaviest_folded = top_n(common, ["mass"], buckets // 2 + 1).agg(F.min("mass")).first()[0]
+    is_folded = is_common & (F.col("mass") <= heaviest_folded)
     # The first character keeps buckets apart from terms. All terms that a vector has to itself are one entry.
     term = (
         F.when(is_marker(), MARKER)
-        .when(is_common, F.concat(F.lit("#"), F.pmod(F.xxhash64("term"), F.lit(buckets))))
+        .when(is_folded, F.concat(F.lit("#"), F.pmod(F.xxhash64("term"), F.lit(buckets))))
         .when(F.col("holders") == 1, F.concat(F.lit("@"), vectors.entity))
         .otherwise(F.concat(F.lit("="), "term"))
     )

@@ -108,4 +108,5 @@ def test_faintly_similar_pairs_stand_out_among_thousands_of_members(searches):
 
 
 def test_bounds_that_settle_nothing_end_in_a_full_comparison(searches):
-    assert searches["loose bounds"][1] > math.comb(300, 2)
+    # The lists of its two rounds could hold only a ninth of the pairs.
+    assert searches["loose bounds"][1] > math.comb(300, 2) / 2
