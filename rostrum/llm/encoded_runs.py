@@ -11,7 +11,7 @@ from rostrum.llm.key_formats import from_base64
 
 # One item of layout between two lines: an escaped or HTML line break, a comment mark, the joint of two string
 # literals, white space or a quote.
-LAYOUT = r"""\\+[nrt]|<br ?/?>|\n[ \t]*(?://+|--)[ \t]|["'`]\s*\+\s|b["']|[\s"'`#*>;,\\]"""
+LAYOUT = r"""\\[nrt]|<br ?/?>|\n[ \t]*(?://+|--)[ \t]|["'`]\s*\+\s|b["']|[\s"'`#*>;,\\]"""
 
 # Five dashes belong to a marker such as "-----BEGIN", although one is a character of URL-safe base64.
 _ITEM = rf"(?P<layout>{LAYOUT})|(?P<line>(?:[\w+/]|-(?!----))+)|(?P<other>-{{5,}}|.)"

@@ -57,6 +57,7 @@ CASES = {
     "five layers": (layered("password=hunter22", 5), ["wrapped_secret"]),
     "twelve layers": (layered("password=hunter22", 12), ["wrapped_secret"]),
     "narrow text": ("\n".join(textwrap.wrap(b64(b"the host has password=hunter22 now"), 10)), ["wrapped_secret"]),
+    "escaped twice": ("\\" * 200_000 + json.dumps(json.dumps(armoured(RSA))), ["rsa_key"]),
     "two keys": (armoured(RSA) + armoured(OPENSSH), ["rsa_key", "openssh_key"]),
     "short key id": (f"id {b64(b'AKIA' + b'Q' * 16)} here", ["wrapped_secret"]),
     "short password": (b64(b"password=hunter22"), ["wrapped_secret"]),
