@@ -5,7 +5,11 @@ A node with very many links is only ever aggregated, or joined to one staged row
 pre-aggregate or split it.
 """
 
-from pyspark.sql import DataFrame
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.columns import same
@@ -14,6 +18,13 @@ from rostrum.sources.scratch import Relay, stage_bucketed
 
 PASSES_PER_CHECKPOINT = 8
 
+# A node's change of mass at a checkpoint, and in each pass up to the next one.
+_MOVES = [f"move_{number}" for number in range(PASSES_PER_CHECKPOINT + 1)]
+_MOVE_PRODUCTS = [f"{one} * {other}" for one, other in combinations_with_replacement(_MOVES, 2)]
+
+# Keeps the blend of nearly parallel moves from magnifying their rounding errors.
+_RIDGE = 1e-12
+
 
 def mutual_links(edges: DataFrame) -> DataFrame:
     """The pairs ``(source, target)`` that distinct directed edges join in both directions, each once."""
@@ -54,24 +65,31 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Random jumps and nodes without edges spread evenly over all nodes. That makes PageRank the normalised
     ``mass`` at which every node holds ``1 - damping`` plus the damped shares that its edges bring in. All start
-    with one unit and pass on only their latest change, ``moving``, so gains and losses cancel as they mix.
-    It stops when what is still moving can change at most ``tolerance`` of the total. The edges are stored once,
-    in buckets by source, so a pass shuffles nothing but scores.
+    with one unit and pass on only their latest change, their move, so gains and losses cancel as they mix.
+    It stops when the last move proves that at most ``tolerance`` of the total is still misplaced.
+
+    The edges are stored once, in buckets by source, so a pass shuffles nothing but scores. At each checkpoint the
+    passes are extrapolated, for as long as that beats the rate which plain passes guarantee.
     """
     outgoing = edges.withColumn("share", damping * F.col("weight") / F.sum("weight").over(same("source")))
     # A route without a share leads from each node to itself, and carries the mass that it has.
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     routes = stage_bucketed(outgoing.drop("weight").unionByName(stays, allowMissingColumns=True), "routes", "source")
 
-    scores = _pass_on(nodes.withColumns({"mass": F.lit(1.0), "moving": F.lit(1.0)}), routes)
-    scores = scores.withColumns({name: F.col(name) - damping for name in ("mass", "moving")})
-    relay = Relay(nodes.sparkSession, "ranks")
+    scores = _pass_on(nodes.select("node", F.lit(1.0).alias("mass"), F.lit(1.0).alias("move_0")), routes)
+    scores = scores.select("node", F.col("mass") - damping, F.col("move_1") - damping).toDF("node", "mass", "move_0")
+    relay, products = Relay(nodes.sparkSession, "ranks"), {name: F.expr(f"sum({name})") for name in _MOVE_PRODUCTS}
+    scores, _ = relay.advance(scores)
+    guaranteed, extrapolates = math.inf, True
     while True:
-        scores, sums = relay.advance(scores, mass=F.sum("mass"), moving=F.sum(F.abs("moving")))
-        if sums["moving"] * damping / (1 - damping) <= tolerance * sums["mass"]:
-            return scores.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
         for _ in range(PASSES_PER_CHECKPOINT):
             scores = _pass_on(scores, routes)
+        scores, sums = relay.advance(scores, mass=F.sum("mass"), moving=F.sum(F.abs(_MOVES[-1])), **products)
+        if sums["moving"] * damping / (1 - damping) <= tolerance * sums["mass"]:
+            return scores.select("node", (F.col("mass") / sums["mass"]).alias("centrality"))
+        extrapolates = extrapolates and sums["moving"] <= guaranteed
+        guaranteed = sums["moving"] * damping**PASSES_PER_CHECKPOINT
+        scores = _blended(scores, _calmest_blend(sums) if extrapolates else np.eye(len(_MOVES))[-1])
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -87,8 +105,37 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _pass_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
-    """One pass. Its only shuffle leaves the scores partitioned like the routes, ready for the next."""
+    """One pass, which adds a move. Its only shuffle leaves the scores partitioned like the routes, for the next."""
+    moves = scores.columns[2:]
     sent = routes.join(scores.withColumnRenamed("node", "source"), "source")
-    received = F.coalesce(F.sum(F.col("moving") * F.col("share")), F.lit(0.0))
-    kept = F.sum(F.when(F.isnull("share"), F.col("mass")))
-    return sent.groupBy(F.col("target").alias("node")).agg((kept + received).alias("mass"), received.alias("moving"))
+    received = F.expr(f"coalesce(sum({moves[-1]} * share), 0D)")
+
+    def kept(name: str) -> Column:
+        return F.expr(f"sum({name}) FILTER (WHERE share IS NULL)")
+
+    return sent.groupBy(F.col("target").alias("node")).agg(
+        (kept("mass") + received).alias("mass"),
+        *(kept(move).alias(move) for move in moves),
+        received.alias(_MOVES[len(moves)]),
+    )
+
+
+def _calmest_blend(sums: dict) -> np.ndarray:
+    """Weights that sum to 1, under which the moves cancel best: reduced rank extrapolation (Eddy, 1979)."""
+    products = np.zeros((len(_MOVES), len(_MOVES)))
+    upper = np.triu_indices(len(_MOVES))
+    products[upper] = products.T[upper] = [sums[name] for name in _MOVE_PRODUCTS]
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + _RIDGE * np.eye(len(_MOVES)), 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _blended(scores: DataFrame, weights: np.ndarray) -> DataFrame:
+    """A weighted mean of the states after each pass. Passes are linear, so they can go on from it."""
+
+    def of_moves(factors: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{factor}D * {move}" for factor, move in zip(factors.tolist(), _MOVES, strict=True)))
+
+    taken_back = of_moves(np.cumsum(weights) - weights)
+    return scores.select("node", (F.col("mass") - taken_back).alias("mass"), of_moves(weights).alias("move_0"))

@@ -61,6 +61,43 @@ def test_pagerank_shuffles_scores_but_never_edges(spark, tight_budget, monkeypat
     assert plan.count("Exchange") == graph.PASSES_PER_CHECKPOINT + 1
 
 
+def peer_edges() -> list[tuple[int, int]]:
+    """Edges to the five nearest of some clustered points. Closed clusters make plain passes as slow as they can be."""
+    dice = np.random.default_rng(5)
+    points = 3 * dice.normal(size=(10, 6))[dice.integers(10, size=300)] + dice.normal(size=(300, 6))
+    nearest = np.argsort(((points[:, None] - points) ** 2).sum(axis=2))[:, 1:6]
+    return [(source, target) for source, targets in enumerate(nearest.tolist()) for target in targets]
+
+
+def counted_pagerank(spark, monkeypatch, edges: list[tuple[int, int]], damping: float) -> int:
+    """Check PageRank against the solution of its equations, and count its passes after the opening one."""
+    passes, pass_on, size = [], graph._pass_on, np.max(edges).item() + 1
+    monkeypatch.setattr(graph, "_pass_on", lambda *tables: passes.append(None) or pass_on(*tables))
+    table = small_table(spark, edges, "source bigint, target bigint").withColumn("weight", F.lit(1.0))
+    found = dict(graph.pagerank(spark.range(size).toDF("node"), table, damping).collect())
+    moves = np.zeros((size, size))
+    moves[tuple(np.transpose(edges))] = 1
+    mass = np.linalg.solve(np.eye(size) - damping * moves.T / np.maximum(moves.sum(axis=1), 1), np.ones(size))
+    assert np.abs([found[node] for node in range(size)] - mass / mass.sum()).sum() < 2e-11
+    return len(passes) - 1
+
+
+def test_extrapolation_saves_most_passes_of_pagerank(spark, monkeypatch):
+    # Plain passes need about 120.
+    assert counted_pagerank(spark, monkeypatch, peer_edges(), 0.85) <= 56
+
+
+def test_moves_that_only_swing_back_and_forth_are_extrapolated_at_once(spark, monkeypatch):
+    star = [(0, 1), *((leaf, 0) for leaf in range(1, 40))]
+    assert counted_pagerank(spark, monkeypatch, star, 0.85) <= 3 * graph.PASSES_PER_CHECKPOINT
+
+
+def test_pagerank_gives_up_an_extrapolation_that_sets_it_back(spark, monkeypatch):
+    back_to_the_start = np.eye(graph.PASSES_PER_CHECKPOINT + 1)[0]
+    monkeypatch.setattr(graph, "_calmest_blend", lambda sums: back_to_the_start)
+    assert counted_pagerank(spark, monkeypatch, peer_edges(), 0.2) <= 3 * graph.PASSES_PER_CHECKPOINT
+
+
 @pytest.fixture
 def eras(spark):
     """Era 0 has two tight clusters, and settles at once. Era 1 is an even cloud, and takes many steps."""
