@@ -17,7 +17,7 @@ from rostrum.operators.lookup import Lookup
 from rostrum.operators.matrices import owners, unpack
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import MARKER, without_marker
-from rostrum.sources.scratch import Relay, scratch_block, stage
+from rostrum.sources.scratch import Relay, scratch_block, stage, stage_result
 
 # A term lists champions from each of this many random groups of authors, so that the copies of one
 # author's speech cannot crowd everyone else off the list.
@@ -26,6 +26,12 @@ _AUTHOR_GROUPS = 8
 # The audit takes the documents whose id is a multiple of this, and as those may be few, this many random ones too.
 _AUDIT_EVERY, _AUDIT_EXTRA = 50, 200
 
+# The documents that a wider search leaves out may use up this share of the allowed error.
+_SETTLED_SHARE = 1 / 4
+
+# The audit is summed up by so many levels of similarity.
+_LEVELS = 200
+
 
 @dataclass(frozen=True)
 class SearchWidth:
@@ -52,29 +58,34 @@ def related_documents(
     Returns the integer id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
     weighs most, and a document looks for partners on the lists of all its own terms. Every fiftieth document is
     also compared with all others, and the search widens until it finds ``quality`` of their best possible
-    similarity. A wider search keeps the partners found so far, and leaves out the documents whose partner is
-    provably good enough. At its widest it is itself exhaustive.
+    similarity. A wider search keeps the partners found so far, and leaves out the documents whose partner is so
+    close that the audit shows little to gain. At its widest it is itself exhaustive.
     """
-    vectors, width = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors"), width or SearchWidth()
+    spark, width = weights.sparkSession, width or SearchWidth()
+    vectors = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors")
     drawn = [row.id for row in vectors.select("id").orderBy(F.xxhash64("id")).take(_AUDIT_EXTRA)]
     is_audited = (F.col("id") % _AUDIT_EVERY == 0) | F.col("id").isin(drawn)
-    with scratch_block(weights.sparkSession):
-        audit = _exhaustive_partners(_as_term_vectors(vectors.where(is_audited)), _as_term_vectors(vectors))
-        attainable = audit.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
 
-    seekers, related, relay = vectors, None, Relay(weights.sparkSession, "related")
+    def best_possible() -> DataFrame:
+        audited = _exhaustive_partners(_as_term_vectors(vectors.where(is_audited)), _as_term_vectors(vectors))
+        return audited.select("id", F.col("similarity").alias("best"))
+
+    audit = stage_result(spark, best_possible, "audit")
+    attainable = audit.agg(F.zeroifnull(F.sum("best"))).first()[0]
+    # The two searches round differently, so some error is always allowed.
+    allowed = max(1 - quality, 1e-6) * attainable
+
+    seekers, related, relay = vectors, None, Relay(spark, "related")
     while True:
-        with scratch_block(weights.sparkSession):
-            partners = _best_partners(vectors, stage(_finalists(seekers, vectors, width), "finalists"))
-            if related is not None:
-                partners = top_n(partners.union(related), ["similarity", "related_id"], 1, ["id"]).drop("rank")
-            related, measured = relay.advance(partners, found=F.sum(F.when(is_audited, F.col("similarity"))))
-        # The two searches round differently.
-        if measured["found"] >= min(quality, 1 - 1e-6) * attainable:
+        with scratch_block(spark):
+            partners = _scored_both_ways(vectors, stage(_finalists(seekers, vectors, width), "finalists"))
+            known = partners if related is None else partners.union(related)
+            best = top_n(known, ["similarity", "related_id"], 1, ["id"]).drop("rank")
+            related, measured = relay.advance(best, found=F.sum(F.when(is_audited, F.col("similarity"))))
+        if attainable - measured["found"] <= allowed:
             return related.withColumnRenamed("id", doc)
-        # No cosine exceeds the length of the part of a vector that others share.
-        is_weak = F.zeroifnull("similarity") < quality * norm("units")
-        seekers, width = vectors.join(related, "id", "left").where(is_weak), width.doubled()
+        settled = related.where(F.col("similarity") >= _close_enough(related, audit, _SETTLED_SHARE * allowed))
+        seekers, width = vectors.join(settled, "id", "left_anti"), width.doubled()
 
 
 def closest_documents(weights: DataFrame, doc: str, author: str, min_terms: int = 20) -> DataFrame:
@@ -121,13 +132,25 @@ def _finalists(seekers: DataFrame, vectors: DataFrame, width: SearchWidth) -> Da
     return top_n(candidates, ["estimate", "related_id"], width.finalists, ["id"]).select("id", "related_id")
 
 
-def _best_partners(vectors: DataFrame, finalists: DataFrame) -> DataFrame:
-    """Each document's finalist with the greatest true cosine."""
+def _close_enough(related: DataFrame, audit: DataFrame, spare: float) -> float:
+    """The least similarity from which the audited documents together miss their best by no more than ``spare``."""
+    found = F.zeroifnull("similarity")
+    levels = audit.join(related, "id", "left").groupBy(F.floor(found * _LEVELS)).agg(F.sum(F.col("best") - found))
+    for level, missed in sorted(levels.collect(), reverse=True):
+        spare -= missed
+        if spare < 0:
+            return (level + 1) / _LEVELS
+    return 1.0
+
+
+def _scored_both_ways(vectors: DataFrame, finalists: DataFrame) -> DataFrame:
+    """The true cosine of each document to its finalists, which thereby get it as a candidate too."""
     partners = vectors.select(F.col("id").alias("related_id"), F.struct("terms", "units").alias("other"))
     paired = Lookup.for_facts(partners, ["related_id"], finalists).attach(finalists).join(vectors, "id")
     cosine = F.least(F.arrow_udf(_sparse_dots, "double")("terms", "units", "other.terms", "other.units"), F.lit(1.0))
     scored = paired.select("id", "related_id", cosine.alias("similarity"))
-    return top_n(scored, ["similarity", "related_id"], 1, ["id"]).drop("rank")
+    turned = F.struct(F.col("related_id").alias("id"), F.col("id").alias("related_id"))
+    return scored.select(F.inline(F.array(F.struct("id", "related_id"), turned)), "similarity")
 
 
 def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_units: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from rostrum.functions.text import tokenize
+from rostrum.operators import neighbours
 from rostrum.operators.corpus import sample_corpus
 from rostrum.operators.neighbours import SearchWidth, related_documents
 from rostrum.operators.weights import tfidf
@@ -112,6 +113,15 @@ def test_a_search_that_is_too_narrow_widens(spark, small):
     assert related_share(related.collect(), small) >= 0.999
 
 
+def test_a_wider_search_leaves_out_those_with_close_partners(spark, medium, monkeypatch):
+    seekers, finalists = [], neighbours._finalists
+    monkeypatch.setattr(neighbours, "_finalists", lambda *given: seekers.append(given[0].count()) or finalists(*given))
+    weights = tfidf(Inputs(spark, medium).speeches(), ["speech_id", "member_name"], tokenize("clean_speech"))
+    related = related_documents(weights, "speech_id", "member_name", quality=0.96, width=SearchWidth(1, 1))
+    assert related_share(related.collect(), medium) >= 0.94
+    assert len(seekers) > 1 and max(seekers[1:]) < seekers[0]
+
+
 def test_many_copies_by_one_author_do_not_hide_their_partner(spark):
     words = [f"word{number}" for number in range(20)]
     rows = [(number, "chair", words) for number in range(500)] + [(500, "kim", [*words, "aside"]), (501, "bo", [])]
