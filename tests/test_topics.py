@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rostrum.operators.classifier import LabelClassifier
@@ -33,6 +34,11 @@ def test_a_cut_vocabulary_breaks_ties_by_term_and_leaves_vectors_empty(spark):
     assert sorted(vectors) == [(1, 4, [0, 1], [2, 1]), (2, 4, [0, 1], [1, 1]), (3, 1, [], [])]
 
 
+def test_terms_keep_their_ids_whatever_characters_they_hold(spark):
+    documents = small_table(spark, [(["z", "two\nlines", "", "z", "two"],)], "tokens array<string>")
+    assert count_vectorize(documents, pa.array(["two\nlines", "z", ""])).collect() == [(5, [0, 1, 2], [1, 2, 1])]
+
+
 def test_mixtures_recover_planted_subjects_and_the_saved_model_repeats_them(spark, planted, tmp_path):
     rows = topics.speech_topic_mixtures(spark, planted, str(tmp_path), k=3).collect()
     tokens = {speech["speech_id"]: speech["tokens"] for speech in plain.usable_speeches(planted) if speech["tokens"]}
