@@ -19,6 +19,7 @@ from rostrum.functions.dates import (
 )
 from rostrum.functions.matching import has_name_parts, matches_any
 from rostrum.schemas import REQUIRED_COLUMNS
+from rostrum.sources.files import hold_at_least
 
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -26,9 +27,9 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 def spread(scan: DataFrame, key: str = "speech_id") -> DataFrame:
     """Share out, by a unique key, a scan whose files are too small to be sure of a row group for every core."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan if file_bytes >= cores * _ROW_GROUP_BYTES else scan.repartition(cores, key)
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return scan if not files or hold_at_least(spark, files, cores * _ROW_GROUP_BYTES) else scan.repartition(cores, key)
 
 
 def project_corpus(frame: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:

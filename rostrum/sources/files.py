@@ -1,7 +1,9 @@
 """File operations through Hadoop, so that paths mean the same here as in Spark's readers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,13 @@ def data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
+def hold_at_least(spark: SparkSession, uris: Iterable[str], size: int) -> bool:
+    """Whether some files or folders together have so many bytes. Only as many are looked at as it takes to tell."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    sizes = (system.getContentSummary(location).getLength() for system, location in located)
+    return any(total >= size for total in accumulate(sizes))
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Take a new or empty folder for output, or one taken before. Other people's files are never replaced."""
     system, marker = _locate(spark, child(folder, _OWNER_MARKER))
