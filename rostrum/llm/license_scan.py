@@ -36,8 +36,17 @@ SPELLINGS = {
 
 _WORD = r"[\p{L}\p{N}]+"
 
-# "Version 2" is not what a text says if it goes on with ".1".
-_FURTHER_VERSION = r"\d\.0*[1-9]"
+# "Version 2" is not what a text says if it goes on with ".1", nor is "MIT" if it goes on with "-0".
+_LONGER_NAME = r"\d\.0*[1-9]|.-(?!only\b|or-later\b)[\p{L}\p{N}]"
+
+# What stands before the name of a licence that a work does not have.
+_DENIED = (
+    r"(?i)(?<=(?:not|n['’]t|never|nor|no\s+longer)\s+(?:be(?:en)?\s+)?"
+    r"(?:licen[cs]ed|released|distributed|available)\s+under\s+(?:(?:a|the|terms|of)\s+)*)"
+)
+
+# What follows the first licence of an SPDX tag if others apply as well.
+_CONJOINED = r"(?<=Identifier:[ (]*[\w.-]+)(?:-only|-or-later|\+)?\)? +AND "
 
 _SCHEMA = "license string, dice double, notices array<struct<license: string, dice: double, start: int, end: int>>"
 
@@ -181,8 +190,9 @@ class LicenseCatalog:
             while queue and queue[0][:4] == match[:4]:
                 names.add(hits[heapq.heappop(queue).number].template.license)
             is_taken[match.first : match.end] = True
-            name = names.pop() if len(names) == 1 else AMBIGUOUS
-            chosen.append(Notice(name, match.dice, words[match.first].start(), words[match.end - 1].end()))
+            start, end = words[match.first].start(), words[match.end - 1].end()
+            is_clear = len(names) == 1 and not regex.match(_CONJOINED, text, pos=end)
+            chosen.append(Notice(names.pop() if is_clear else AMBIGUOUS, match.dice, start, end))
         return chosen
 
     def _bounds(self, hits: _Hits, number: int, end: int) -> list[_Match]:
@@ -214,7 +224,8 @@ def find_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> Dat
     Any run of words may be a notice, so one is found inside a long document or sentence. A passage is
     compared only with the templates whose size lets it reach the threshold. Of overlapping matches the one
     with the most common bigrams, weighted by Dice, wins, and the earlier of two that tie. A notice must spell out the
-    name and version of its licence, and a passage that fits several licences equally well is ``NOASSERTION``.
+    name and version of its licence, and "not licensed under" is none. A passage that fits several licences equally
+    well is ``NOASSERTION``, and so is an SPDX tag that joins several with ``AND``.
 
     A null or empty text has no notices, a null licence and Dice 0, and a very long one is scanned whole.
     Null ids and repeated rows change nothing. Other columns pass through unless a result has their name,
@@ -239,8 +250,8 @@ def _hits_in(words: Sequence["regex.Match"], templates: Iterable[_Template]) ->
     def is_marked(place: int, mark: list[str]) -> bool:
         if normal[place : place + len(mark)] != mark:
             return False
-        last = words[place + len(mark) - 1]
-        return not regex.match(_FURTHER_VERSION, last.string, pos=last.end() - 1)
+        text, start, end = words[place].string, words[place].start(), words[place + len(mark) - 1].end()
+        return not (regex.match(_DENIED, text, pos=start) or regex.match(_LONGER_NAME, text, pos=end - 1))
 
     for template in templates:
         marks = [[place for place in word_places[mark[0]] if is_marked(place, mark)] for mark in template.marks]

@@ -51,6 +51,15 @@ WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_ADVERTISING_CLAUSE = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the organization."""
+
+# The sentences by which MIT-0, the JSON licence and 0BSD differ from the MIT and ISC licences.
+_MIT_CONDITION = """, subject to the following conditions: The above copyright notice
+and this permission notice shall be included in all copies or substantial portions of the Software"""
+_JSON_CONDITION = "The Software shall be used for Good, not Evil"
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
 held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
 software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to
@@ -119,6 +128,7 @@ _NAMES = (
     ("BSL-1.0", "the Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the GNU {name}, version {version}") for spdx, (name, version) in _GNU.items()),
+    *((spdx, f"the GNU {name} v{version}") for spdx, (name, version) in _GNU.items()),
     *((spdx, f"the {spdx.partition('-')[0]}v{version}") for spdx, (_, version) in _GNU.items()),
     *((f"CC-{short}-{version}", f"CC {short} {version}") for short in _COMMONS for version in ("3.0", "4.0")),
     *((f"CC-{short}-4.0", f"a Creative Commons {full} 4.0 International License") for short, full in _COMMONS.items()),
@@ -137,13 +147,18 @@ _FULL_TEXTS = {
 
 def builtin_templates() -> list[Template]:
     """Full texts, file headers, notices of one sentence and SPDX tags."""
+    last_clauses = f"{_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE.replace('3.', '4.')}"
     return [
         *(Template(spdx, full_text(spdx), marks) for spdx, marks in _FULL_TEXTS.items()),
         Template("MIT", _MIT),
+        Template("MIT-0", _MIT.replace(_MIT_CONDITION, ""), ("to do so. The Software is provided",)),
+        Template("JSON", _MIT.replace(_MIT_CONDITION, f"{_MIT_CONDITION}. {_JSON_CONDITION}"), ("Good, not Evil",)),
         Template("ISC", _ISC),
+        Template("0BSD", _ISC.replace(_ISC_CONDITION, ""), ("hereby granted. The Software is provided",)),
         Template("Zlib", _ZLIB),
         Template("BSD-2-Clause", _BSD.format(third_clause="")),
         Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+        Template("BSD-4-Clause", _BSD.format(third_clause=last_clauses), ("All advertising materials",)),
         Template("Apache-2.0", _APACHE_HEADER, ("Apache License, Version 2.0",)),
         Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
         Template("Unlicense", _UNLICENSE, ("free and unencumbered", "public domain")),

@@ -72,6 +72,18 @@ def test_talk_about_licences_is_no_notice(catalog):
         ("This work is licensed under the GNU General Public License, version 2.0", "GPL-2.0"),
         ("This work is licensed under CC BY-SA 2.5", None),
         ("SPDX-License-Identifier: GPL-1.0", None),
+        ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        ("This project is NOT licensed under the MIT License.", None),
+        ("It isn't released under the terms of the MIT License.", None),
+        ("This file may not be distributed under the Apache License, Version 2.0", None),
+        ("It is no longer licensed under the MIT License, but released under the GPLv3.", "GPL-3.0"),
+        ("Do not remove this line. Licensed under the MIT License - see the file.", "MIT"),
+        ("SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License", None),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "MIT"),
+        ("SPDX-License-Identifier: (MIT AND GPL-3.0-only)", AMBIGUOUS),
+        ("SPDX-License-Identifier: GPL-2.0-only AND MIT", AMBIGUOUS),
+        ("RELEASED UNDER THE MIT LICENSE AND PROVIDED AS IS", "MIT"),
     ],
 )
 def test_a_notice_has_only_the_licence_that_it_names(catalog, text, name):
@@ -90,6 +102,12 @@ def test_the_twin_of_a_long_licence_is_not_taken_for_it(catalog):
     assert "GPL-3.0" not in catalog.scan(pa.array([twin]))["license"]
 
 
+@pytest.mark.parametrize("name", ["MIT", "MIT-0", "JSON", "ISC", "0BSD", "BSD-3-Clause", "BSD-4-Clause"])
+def test_one_clause_tells_twins_apart_even_when_the_holder_is_named(catalog, name):
+    named = FULL_TEXTS[name].replace("THE AUTHOR", "EXAMPLE LTD").replace("the organization", "Example Widgets Ltd")
+    assert catalog.scan(pa.array([named.replace("the copyright holder", "Example Ltd")]))["license"] == [name]
+
+
 def test_a_passage_that_fits_two_licences_equally_is_ambiguous():
     catalog = LicenseCatalog([(name, f"you may copy and share this work under {name}") for name in ("A", "B")])
     texts = ["You may copy and share this work under C", "You may copy and share this work under B"]
