@@ -4,8 +4,9 @@ import re
 import string
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from rostrum.llm.key_formats import from_base64
 
@@ -48,6 +49,9 @@ def _digits_without(bit: int) -> str:
 HEX = Encoding(_from_hex, 1, ["[0-7]", "[0-9A-Fa-f]"], "30[0-9A-Fa-f]{6}|6[Ff]70656")
 BASE64 = Encoding(from_base64, 3, [*map(_digits_without, (32, 8, 2)), r"[\w+/-]"], r"M[A-I][\w+/-]{2}|b3Bl")
 
+# The same openings in base64 once every number is written as 0.
+_SHAPED_KEY_OPENING = rb"M[A-I]|b0Bl"
+
 
 class Run:
     """Lines of encoded characters with only layout between them. Line ``i`` starts at ``offsets[i]`` of ``joined``."""
@@ -82,3 +86,20 @@ def runs_of(text: str) -> Iterator[Run]:
     """All runs of a text. The words of a sentence are one too, so a run means nothing until it is decoded."""
     items = (item for item in re.finditer(_ITEM, text, re.ASCII) if item.lastgroup != "layout")
     return (Run(list(lines)) for kind, lines in groupby(items, lambda item: item.lastgroup) if kind == "line")
+
+
+def without_joints(body: str) -> tuple[str, int, int] | None:
+    """The base64 of a key in the text between its two markers, and where it starts and ends.
+
+    Whatever leads from the first marker to the key, and from the key to the second, also joins its lines: the margin
+    of a diff, listing or log, some markup, or an escaped line break. Only its numbers and indentation may vary.
+    """
+    shape = re.sub(rb"[ \t]+", b"", re.sub(rb"\d+", b"0", body.encode()))
+    leads = (memoryview(shape)[: opening.start()] for opening in re.finditer(_SHAPED_KEY_OPENING, shape))
+    if not (joint := next(filter(shape.endswith, leads), None)):
+        return None
+    pattern = "".join((r"[0-9]++" if char == "0" else re.escape(char)) + r"[ \t]*+" for char in str(joint, "utf-8"))
+    if len(joints := list(re.finditer(pattern, body))) < 2:
+        return None
+    lines = (body[one.end() : following.start()].strip() for one, following in pairwise(joints))
+    return unquote("".join(lines)), joints[0].end(), len(body[: joints[-1].start()].rstrip())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.batches import Fields, text_function
 from rostrum.llm.documents import with_fields
-from rostrum.llm.encoded_runs import BASE64, HEX, LAYOUT, Encoding, Run, runs_of
+from rostrum.llm.encoded_runs import BASE64, HEX, LAYOUT, Encoding, Run, runs_of, without_joints
 from rostrum.llm.key_formats import claimed_lengths, from_base64, is_signed_token, private_key_kind
 
 # The kind of a secret, and its start and end in code points.
@@ -24,6 +24,9 @@ _SCHEMA = "secrets array<struct<kind: string, start: int, end: int>>"
 # The bytes of the shortest secret, such as "token=" and 8 characters.
 _SHORTEST_SECRET = 14
 
+# The line before or after a key, perhaps with its spaces escaped for a URL.
+_KEY_MARKER = r"-----(BEGIN|END)[\w %+]*KEY-----"
+
 
 @dataclass(frozen=True)
 class _Detector:
@@ -83,6 +86,15 @@ def _private_key(run: Run, first: int, encoding: Encoding) -> tuple[str, int] |
     return None
 
 
+def _marked_keys(text: str) -> Iterator[Secret]:
+    """The private keys between two markers, whatever joins their lines."""
+    for begin, end in pairwise(re.finditer(_KEY_MARKER, text, re.ASCII)):
+        if (begin[1], end[1]) == ("BEGIN", "END") and (found := without_joints(text[begin.end() : end.start()])):
+            encoded, start, stop = found
+            if kind := private_key_kind(from_base64(encoded)):
+                yield kind, begin.end() + start, begin.end() + stop
+
+
 def _wrapped_secrets(run: Run, first: int, limit: int, encoding: Encoding) -> Iterator[Secret]:
     """The blocks among some lines that decode to a secret. A block has lines of one width, and maybe a shorter last."""
 
@@ -120,6 +132,7 @@ _DETECTORS = (
     _matching(r"Basic ([A-Za-z0-9+/]{8,}={0,2})", _basic_credentials),
     _decoding(BASE64),
     _decoding(HEX),
+    _Detector(_KEY_MARKER, _marked_keys),
 )
 
 
@@ -131,6 +144,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     reported only once decoding confirms them: private keys whose nested lengths add up, a ``signed_token``
     whose header fits its signature, ``basic_auth`` credentials, and a ``wrapped_secret`` in text that was
     encoded any number of times. Encoded lines may have any width, and stand in comments, quotes or running text.
+    Between its markers, a key's lines may be joined by anything that recurs, as in a diff, a log or a URL.
 
     Secrets are ordered by start, ties in the order above, and different kinds may overlap. A null or empty
     text has none, and a very long one is scanned whole. Null ids and repeated rows change nothing. Other
@@ -165,4 +179,4 @@ def _scan(texts: pa.Array) -> list[list[Secret]]:
     for detector in _DETECTORS:
         for row in np.flatnonzero(pc.match_substring_regex(texts, detector.pattern)):
             found[row] += detector.find(texts[row].as_py())
-    return [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
+    return [sorted(dict.fromkeys(secrets), key=lambda secret: secret[1]) for secrets in found]

@@ -4,6 +4,7 @@ import base64
 import json
 import random
 import textwrap
+from urllib.parse import quote
 
 import pytest
 
@@ -58,6 +59,9 @@ CASES = {
     "twelve layers": (layered("password=hunter22", 12), ["wrapped_secret"]),
     "narrow text": ("\n".join(textwrap.wrap(b64(b"the host has password=hunter22 now"), 10)), ["wrapped_secret"]),
     "escaped twice": ("\\" * 200_000 + json.dumps(json.dumps(armoured(RSA))), ["rsa_key"]),
+    "in a url": (f"https://example.org/?key={quote(armoured(RSA), safe='')}&next=1", ["rsa_key"]),
+    "openssh in a diff": (textwrap.indent(armoured(OPENSSH), "+"), ["openssh_key"]),
+    "openings without end": (armoured(b"").replace("\n", f"\n{'MA' * 200_000}!"), []),
     "two keys": (armoured(RSA) + armoured(OPENSSH), ["rsa_key", "openssh_key"]),
     "short key id": (f"id {b64(b'AKIA' + b'Q' * 16)} here", ["wrapped_secret"]),
     "short password": (b64(b"password=hunter22"), ["wrapped_secret"]),
@@ -92,6 +96,13 @@ LAYOUTS = {
     "byte literals": lambda lines: "\n".join(f"    b'{line}'," for line in lines),
     "added strings": lambda lines: " +\n".join(f'"{line}"' for line in lines),
     "html": lambda lines: "<br />".join([BEGIN, *lines, END]),
+    "added in a diff": lambda lines: "\n".join(f"+{line}" for line in [BEGIN, *lines, END]),
+    "removed in a diff": lambda lines: "\n".join(f"-{line}" for line in [BEGIN, *lines, END]),
+    "listing": lambda lines: "\n".join(f"{at:3} {line}" for at, line in enumerate([BEGIN, *lines, END], 95)),
+    "log": lambda lines: "\n".join(f"09:{at:02} [MAIN] → {line}" for at, line in enumerate([BEGIN, *lines, END])),
+    "dotted strings": lambda lines: " . ".join(f"'{line}' . PHP_EOL" for line in [BEGIN, *lines, END]),
+    "paragraphs": lambda lines: "".join(f"<p>{line}</p>" for line in [BEGIN, *lines, END]),
+    "entities": lambda lines: "&#10;".join([BEGIN, *lines, END]),
     "after a hash": lambda lines: "\n".join([noise(20).hex().upper(), *lines, "and some more words"]),
 }
 
