@@ -26,6 +26,9 @@ from rostrum.llm.batches import Fields, lists_of
 
 BLOCK_BYTES = 2**23
 
+# Once every core has enough tasks to even out their times, a task takes several blocks, one after the other.
+_TASKS_PER_CORE, _BLOCKS_PER_TASK = 16, 32
+
 
 @dataclass(frozen=True)
 class Entries:
@@ -53,8 +56,10 @@ class Tally:
 
     def over(self, docs: DataFrame, deal_by: Column, volume: float, schema: StructType) -> DataFrame:
         """Run over documents that fill ``volume`` blocks. Rows with equal ``deal_by`` share a block."""
-        count = max(math.ceil(volume), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-        blocks = docs.withColumn("block", F.pmod(F.xxhash64(deal_by), F.lit(count))).repartition(count, "block")
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(volume), 2 * cores)
+        tasks = max(min(count, _TASKS_PER_CORE * cores), math.ceil(count / _BLOCKS_PER_TASK))
+        blocks = docs.withColumn("block", F.pmod(F.xxhash64(deal_by), F.lit(count))).repartition(tasks, "block")
         parcel = f"bucket bigint, sender bigint, keys array<{self.key_type}>, values array<{self.value_type}>"
         result = to_arrow_schema(schema)
 
@@ -68,7 +73,7 @@ class Tally:
             return pa.table(self._conclude(block, answers, count), result)
 
         reports = blocks.groupBy("block").applyInArrow(report, parcel)
-        answers = reports.repartition(count, "bucket").groupBy("bucket").applyInArrow(answer, parcel)
+        answers = reports.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, parcel)
         return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
 
     def _report(self, block: pa.Table, count: int) -> pa.Table:

@@ -1,13 +1,14 @@
 """Shared passages are located exactly: those of a benchmark, and those of earlier documents."""
 
 import random
+import re
 
 from rostrum.llm.decontamination import find_contamination
 from rostrum.llm.substrings import cut_repeated_passages
 from rostrum.sources.small import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 def babble(seed: int, count: int) -> str:
@@ -33,6 +34,16 @@ def test_short_windows_are_judged_on_the_input_across_many_blocks(spark):
     assert_same_rows(found, brute_force.substrings(rows, 11))
 
 
+def test_a_task_carries_many_blocks_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr("rostrum.llm.tally._TASKS_PER_CORE", 0)
+    rows = [(seed, babble(seed, 64)) for seed in range(100)]
+    cut = cut_repeated_passages(small_table(spark, rows, "doc_id int, text string"), window=11, block_bytes=40)
+    # The 12,700 bytes make 318 blocks.
+    assert set(re.findall(r"hashpartitioning\(\w+#\w+, (\d+)\)", plan_of(cut))) == {"10"}
+    found = [(row.doc_id, row.n_words, row.n_removed, brute_force.sha256(row.text.strip())) for row in cut.collect()]
+    assert_same_rows(found, brute_force.substrings(rows, 11))
+
+
 def test_a_cut_keeps_the_layout_of_the_rest(spark):
     rows = [(2, " Intro:\n\none twö\tthree four  end\n"), (1, "one twö three"), (3, None)]
     found = sorted(cut_repeated_passages(small_table(spark, rows, "doc_id int, text string"), window=3).collect())
