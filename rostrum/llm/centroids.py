@@ -18,10 +18,11 @@ from rostrum.llm.documents import unused_name, with_fields
 from rostrum.llm.simplex import Simplex, nearest, widened
 from rostrum.operators.matrices import as_matrix, as_vectors
 from rostrum.sources.scratch import stage
-from rostrum.sources.small import small_table
+from rostrum.sources.small import collect_bounded, small_table
 
 _LARGEST_BIGINT = 2**63 - 1
 
+_CENTROIDS = "cluster int, centroid array<bigint>"
 _PLACED = "cluster int, distance bigint, n_measured int"
 _SUMMARY = "cluster_inertia bigint, inertia bigint, centroid array<bigint>"
 
@@ -41,6 +42,10 @@ class CentroidClustering:
     seed: int = 1
     pivots: int = 48
 
+    def __post_init__(self):
+        if min(self.k, self.size, self.scale, self.pivots) < 1 or self.rounds < 0:
+            raise ValueError("k, size, scale and pivots must be positive, and rounds not negative")
+
 
 def cluster_embeddings(embeddings: DataFrame, settings: CentroidClustering = CentroidClustering()) -> DataFrame:
     """Cluster the rows of ``vec_id`` and ``embedding`` by Lloyd's algorithm, with floored means.
@@ -55,24 +60,68 @@ def cluster_embeddings(embeddings: DataFrame, settings: CentroidClustering = Cen
     A component is held within the range of a bigint, and a distance or sum beyond that range is null. Other
     columns pass through unless a result has their name, and an empty table stays empty.
     """
-    vector, apex = (unused_name(embeddings, stem) for stem in ("_vector", "_apex"))
-    quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * settings.scale))
-    points = embeddings.where(is_finite_vector("embedding", settings.size)).withColumn(vector, quantised)
+    points, vector, apex = _quantised(embeddings, settings)
     firsts = _first_vectors(points, vector, settings)
     if not len(firsts):
         return with_fields(points.drop(vector), F.lit(None).cast(f"struct<{_PLACED}, {_SUMMARY}>"))
+    points, simplex, centroids = _fitted(points, vector, apex, firsts, settings)
+    placed = with_fields(points, _placement(vector, apex, centroids, simplex.apexes(centroids)))
+    return _with_summary(stage(placed.drop(vector, apex), "placed-vectors"), centroids)
+
+
+def fit_centroids(embeddings: DataFrame, settings: CentroidClustering = CentroidClustering()) -> DataFrame:
+    """Each ``cluster`` of :func:`cluster_embeddings` with its ``centroid``, the empty ones too, as a table to keep."""
+    points, vector, apex = _quantised(embeddings, settings)
+    firsts = _first_vectors(points, vector, settings)
+    centroids = _fitted(points.select(vector), vector, apex, firsts, settings)[2] if len(firsts) else firsts
+    return small_table(embeddings.sparkSession, list(enumerate(centroids.tolist())), _CENTROIDS)
+
+
+def assign_to_centroids(
+    embeddings: DataFrame, centroids: DataFrame, settings: CentroidClustering = CentroidClustering()
+) -> DataFrame:
+    """Add ``cluster``, ``distance`` and ``n_measured`` by a table of :func:`fit_centroids` with the same settings.
+
+    Nothing is shuffled or staged, so the embeddings may be a stream. Unsound embeddings, ties, repeated rows, other
+    columns and empty tables fare as in :func:`cluster_embeddings`. Without any centroid, all three results are null.
+    """
+    points, vector, apex = _quantised(embeddings, settings)
+    rows = sorted(collect_bounded(centroids.select("cluster", "centroid"), settings.k, "centroids"))
+    if [(row.cluster, len(row.centroid)) for row in rows] != [(number, settings.size) for number in range(len(rows))]:
+        raise ValueError(f"the centroids must be numbered from 0 and have {settings.size} components")
+    if not rows:
+        return with_fields(points.drop(vector), F.lit(None).cast(f"struct<{_PLACED}>"))
+    known = np.array([row.centroid for row in rows], np.int64)
+    # A centroid that is itself a pivot has no altitude, so its two bounds nearly meet.
+    simplex = Simplex.spanned_by(known[: settings.pivots])
+    projected = points.withColumn(apex, _projection(vector, simplex))
+    return with_fields(projected, _placement(vector, apex, known, simplex.apexes(known))).drop(vector, apex)
+
+
+def _quantised(embeddings: DataFrame, settings: CentroidClustering) -> tuple[DataFrame, str, str]:
+    """The sound rows with their integer vectors, the name of that column, and a free name for their apexes."""
+    vector, apex = (unused_name(embeddings, stem) for stem in ("_vector", "_apex"))
+    quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * settings.scale))
+    return embeddings.where(is_finite_vector("embedding", settings.size)).withColumn(vector, quantised), vector, apex
 
+
+def _fitted(
+    points: DataFrame, vector: str, apex: str, firsts: np.ndarray, settings: CentroidClustering
+) -> tuple[DataFrame, Simplex, np.ndarray]:
+    """The points staged with their apexes, the simplex under those, and the centroids after all rounds."""
     simplex, centroids = Simplex.spanned_by(firsts[: settings.pivots]), firsts[: settings.k]
+    points = stage(points.withColumn(apex, _projection(vector, simplex)), "apexes")
+    for _ in range(settings.rounds):
+        centroids = _moved(points.select(vector, apex), centroids, simplex.apexes(centroids))
+    return points, simplex, centroids
 
+
+def _projection(vector: str, simplex: Simplex) -> Column:
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         return as_vectors(simplex.apexes(as_matrix(vectors)))
 
-    points = stage(points.withColumn(apex, project(vector)), "apexes")
-    for _ in range(settings.rounds):
-        centroids = _moved(points.select(vector, apex), centroids, simplex.apexes(centroids))
-    placed = with_fields(points, _placement(vector, apex, centroids, simplex.apexes(centroids)))
-    return _with_summary(stage(placed.drop(vector, apex), "placed-vectors"), centroids)
+    return project(vector)
 
 
 def _first_vectors(points: DataFrame, vector: str, settings: CentroidClustering) -> np.ndarray:

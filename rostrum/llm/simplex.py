@@ -17,6 +17,9 @@ _MAX_CONDITION, _SLACK = 1e3, 1e-3
 # Between vectors shorter than this, sums of two squared distances fit 64 bits.
 _SAFE_LENGTH = 2**29
 
+# Doubles hold all whole numbers up to this.
+_EXACT_DOUBLE = 2**53
+
 
 @dataclass(frozen=True, eq=False)
 class Simplex:
@@ -39,7 +42,7 @@ class Simplex:
     def apexes(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's coordinates over the base, the altitude last, from its distances to the pivots alone."""
         vectors, pivots = widened(vectors), widened(self.pivots)
-        distances = np.stack([_squares(vectors - pivot) for pivot in pivots], axis=1)
+        distances = _squared_distances(vectors, pivots)
         # By the law of cosines, these are twice the dot products with the edges from the first pivot.
         products = distances[:, :1] + _squares(pivots[1:] - pivots[0]) - distances[:, 1:]
         feet = np.linalg.solve(self.corners, products.astype(float).T / 2).T
@@ -86,5 +89,13 @@ def widened(vectors: np.ndarray) -> np.ndarray:
     return vectors if _squares(vectors.astype(float)).max() < _SAFE_LENGTH**2 else vectors.astype(object)
 
 
+def _squared_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """All exact distances from one matrix product, in doubles wherever no sum can be rounded."""
+    lengths = _squares(vectors)[:, None] + _squares(pivots)
+    if lengths.max() < _EXACT_DOUBLE:
+        return lengths - 2 * (vectors.astype(float) @ pivots.T.astype(float)).astype(np.int64)
+    return lengths - 2 * (vectors @ pivots.T)
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return (rows * rows).sum(axis=1)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rostrum.llm import reports, reports_sql
-from rostrum.llm.centroids import CentroidClustering, cluster_embeddings
+from rostrum.llm.centroids import CentroidClustering, assign_to_centroids, cluster_embeddings, fit_centroids
 from rostrum.llm.simplex import Simplex, nearest, squared_bounds
 from rostrum.sources.small import small_table
 from tests.llm import brute_force
@@ -76,6 +76,26 @@ def test_odd_tables_have_the_defined_result(started, name):
     assert_same_rows(started[name].result(), brute_force.lloyd(ODD_TABLES[name], k=4, size=2))
 
 
+@pytest.mark.parametrize("name", ["unsound", "all equal", "ties and repeats", "beyond bigints"])
+def test_saved_centroids_place_the_vectors_as_the_whole_run_does(spark, tmp_path, name):
+    table, path = table_of(spark, ODD_TABLES[name]), str(tmp_path / "centroids")
+    fit_centroids(table, PLANE).write.parquet(path)
+    placed = assign_to_centroids(table, spark.read.parquet(path), PLANE).select(RESULT[:3])
+    assert_same_rows(placed.collect(), [row[:3] for row in brute_force.lloyd(ODD_TABLES[name], k=4, size=2)])
+
+
+def test_arriving_vectors_are_placed_as_a_stream(spark, tmp_path):
+    arrivals, placed, checkpoint = (str(tmp_path / name) for name in ("arrivals", "placed", "checkpoint"))
+    table = table_of(spark, [(1, [0.0, 0.25]), (2, [0.5, 0.0]), (3, [1.0, -1 / 64]), (4, None)])
+    table.write.parquet(arrivals)
+    centroids = small_table(spark, [(1, [64, 0]), (0, [0, 0])], "cluster int, centroid array<bigint>")
+    stream = assign_to_centroids(spark.readStream.schema(table.schema).parquet(arrivals), centroids, PLANE)
+    stream.writeStream.trigger(availableNow=True).start(placed, checkpointLocation=checkpoint).awaitTermination()
+    assert sorted(spark.read.parquet(placed).select(RESULT[:3]).collect()) == [(1, 0, 256), (2, 0, 1024), (3, 1, 1)]
+    with pytest.raises(ValueError, match="numbered from 0"):
+        assign_to_centroids(table, centroids.where("cluster = 1"), PLANE)
+
+
 def test_other_columns_pass_through_and_results_replace_their_namesakes(spark):
     rows = [(number, [number / 7, number % 3.0]) for number in range(20)]
     others = ["_vector", "_apex", "_result", "vector", "lot", "size"]
