@@ -5,10 +5,13 @@ hashed into blocks and the vocabulary into slices, which cuts the matrix into pi
 task multiplies two pieces of one slice into a partial tile and emits it as short rows of numbers, which
 Spark sums over the slices. Only the cells that were asked for ever become pairs. No task holds a whole
 vector or all users of a term, so neither a prolific speaker nor a common word is a hot spot.
+
+A block that meets itself gives a symmetric tile, of which only the lower half is summed. If that is the only
+tile, as with a few speakers and any amount of text, its pieces are multiplied where they are made.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -38,7 +41,10 @@ _STRIP_CELLS = 32
 # A term whose speakers fill more than this share of a tile is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 128
 _DENSE_TERMS_AT_ONCE = 2048
-_SPARSE_CELLS_AT_ONCE = 4_000_000
+
+# A tile is worked through in steps whose temporary arrays stay in the processor's cache.
+_SPARSE_CELLS_AT_ONCE = 2**14
+_ROWS_AT_ONCE = 16
 
 # Picks cells from a tile of cosines in which -1 means "no pair". Rows and columns are in ascending order
 # of their names.
@@ -62,8 +68,9 @@ def best_overall(n: int) -> CellPicker:
     """Pick the cells that can be among the ``n`` best pairs. A tile may hold each pair twice."""
 
     def pick(cosines: np.ndarray) -> np.ndarray:
-        kth = max(cosines.size - 2 * n, 0)
-        cutoff = np.partition(cosines, kth, axis=None)[kth] - 1 / SCORE_SCALE
+        # The best cells are at least as good as the best of the rows' maxima, which few others reach.
+        contenders = cosines[cosines >= _kth_greatest(cosines.max(axis=1), 2 * n)]
+        cutoff = _kth_greatest(contenders, 2 * n) - 1 / SCORE_SCALE
         return _row_leaders(cosines, cosines >= max(cutoff, 0), n)
 
     return pick
@@ -125,7 +132,7 @@ def cosine_similarity(
     def multiply_whole(pieces: pa.Table) -> pa.Table:
         if not (sides := _sides(pieces, symmetric)):
             return pa.table({})
-        rows, columns = (side.to_struct_array()[0] for side in sides)
+        rows, columns = _factors(*sides)
         return picked(_bordered_product(rows, columns), rows["names"].values, columns["names"].values, pieces)
 
     def assemble(strips: pa.Table, seats: pa.Table) -> pa.Table:
@@ -134,7 +141,8 @@ def cosine_similarity(
         rows, columns = (_seating(side["name"]) for side in sides)
         return picked(_from_strips(strips, len(rows) + 1, len(columns) + 1), rows, columns, seats)
 
-    pieces = _sent_to_tiles(left, right, lambda vectors: _pieces(vectors, slices))
+    load = _entries if symmetric and left.blocks == 1 else _pieces
+    pieces = _sent_to_tiles(left, right, lambda vectors: load(vectors, slices))
     schema = schema_of(pieces, scope, "entity string, partner string, similarity double")
     if slices == 1:
         # There is nothing to sum, so the tile never leaves the task that computes it.
@@ -155,7 +163,9 @@ def _partial_strips(pieces: DataFrame, keys: Sequence[str], symmetric: bool) ->
     def multiply(pair: pa.Table) -> pa.Table:
         if not (sides := _sides(pair, symmetric)):
             return pa.table({})
-        cells = _bordered_product(*(side.to_struct_array()[0] for side in sides)).ravel()
+        rows, columns = _factors(*sides)
+        tile = _bordered_product(rows, columns)
+        cells = (np.tril(tile) if rows is columns else tile).ravel()
         strips = np.pad(cells, (0, -len(cells) % _STRIP_CELLS)).reshape(-1, _STRIP_CELLS)
         used = np.flatnonzero(strips.any(axis=1))
         place = {key: pa.repeat(pair[key][0], len(used)) for key in keys}
@@ -178,7 +188,8 @@ def _sent_to_tiles(left: TermVectors, right: TermVectors | None, load: Callable[
 
     def sent(vectors: TermVectors, met: TermVectors, *place: Column) -> DataFrame:
         columns = dict(zip(("row_block", "column_block", "gives_rows"), place, strict=True))
-        return load(vectors).withColumn("other", F.explode(_below(met.blocks))).withColumns(columns)
+        repeated = load(vectors).withColumn("other", F.explode(_below(met.blocks)))
+        return repeated.withColumns(columns).drop("block", "other")
 
     if right is None:
         return sent(left, left, F.greatest(own, other), F.least(own, other), own >= other)
@@ -193,6 +204,16 @@ def _sides(arrived: pa.Table, symmetric: bool) -> tuple[pa.Table, ...]:
     return sides if all(side.num_rows for side in sides) else ()
 
 
+def _factors(rows: pa.Table, columns: pa.Table) -> tuple[pa.StructScalar, pa.StructScalar]:
+    """The pieces of a tile's two sides, which came as such or as entries. A block that meets itself is one object."""
+
+    def piece_of(side: pa.Table) -> pa.StructScalar:
+        return (pa.table(_piece(side)) if "term" in side.column_names else side).to_struct_array()[0]
+
+    piece = piece_of(rows)
+    return piece, piece if columns is rows else piece_of(columns)
+
+
 def _seat_columns(vectors: TermVectors) -> list[ColumnOrName]:
     block = F.pmod(F.xxhash64(vectors.entity), F.lit(vectors.blocks)).cast("int")
     return [*vectors.scope, block.alias("block"), F.col(vectors.entity).alias("name")]
@@ -206,14 +227,18 @@ def _seating(names: pa.ChunkedArray) -> pa.Array:
     return pc.unique(names).sort(null_placement="at_start")
 
 
-def _pieces(vectors: TermVectors, slices: int) -> DataFrame:
-    """One row for each block and slice, its ``part``."""
-    keys = [*vectors.scope, "block", "part"]
+def _entries(vectors: TermVectors, slices: int) -> DataFrame:
+    """The weights that are not zero, each with its block and its slice, the ``part``."""
     # Markers go to every slice, so all pieces of a block seat the same vectors in the same order.
     own_slice = F.array(F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int"))
     part = F.explode(F.when(is_marker(), _below(slices)).otherwise(own_slice)).alias("part")
     held = vectors.table.where((F.col("weight") > 0) | is_marker())
-    entries = held.select(*_seat_columns(vectors), part, "term", "weight")
+    return held.select(*_seat_columns(vectors), part, "term", "weight")
+
+
+def _pieces(vectors: TermVectors, slices: int) -> DataFrame:
+    """The entries of each block and slice as one row, which is cheap to send to many tiles."""
+    entries, keys = _entries(vectors, slices), [*vectors.scope, "block", "part"]
 
     def compress(group: pa.Table) -> pa.Table:
         return pa.table({key: group[key][:1] for key in keys} | _piece(group))
@@ -266,57 +291,74 @@ class _Runs(NamedTuple):
 
 def _bordered_product(rows: pa.StructScalar, columns: pa.StructScalar) -> np.ndarray:
     """The dot products of two pieces, with their vectors' squared norms in an extra column and row."""
-    match = pc.index_in(rows["terms"].values, columns["terms"].values).fill_null(-1).to_numpy()
-    left, right = _Runs.of(rows).take(np.flatnonzero(match >= 0)), _Runs.of(columns).take(match[match >= 0])
+    if rows is columns:
+        left = right = _Runs.of(rows)
+    else:
+        match = pc.index_in(rows["terms"].values, columns["terms"].values).fill_null(-1).to_numpy()
+        left, right = _Runs.of(rows).take(np.flatnonzero(match >= 0)), _Runs.of(columns).take(match[match >= 0])
     tile = np.zeros((left.width + 1, right.width + 1))
     tile[:-1, -1], tile[-1, :-1] = rows["squares"].values, columns["squares"].values
 
     cells = unpack(left.seats)[1] * unpack(right.seats)[1]
     is_common = cells > left.width * right.width * _DENSE_SHARE
     for terms in _portions(np.flatnonzero(is_common), np.ones_like(cells), _DENSE_TERMS_AT_ONCE):
-        tile[:-1, :-1] += left.take(terms).dense().T @ right.take(terms).dense()
-    for terms in _portions(np.flatnonzero(~is_common), cells, _SPARSE_CELLS_AT_ONCE):
-        tile[:-1, :-1] += _sparse_product(left.take(terms), right.take(terms))
+        dense = left.take(terms).dense()
+        tile[:-1, :-1] += dense.T @ (dense if right is left else right.take(terms).dense())
+    _add_sparse_product(tile, *(side.take(np.flatnonzero(~is_common)) for side in (left, right)))
     return tile
 
 
-def _portions(terms: np.ndarray, cost: np.ndarray, budget: int) -> list[np.ndarray]:
-    """The terms in consecutive groups that each cost about the budget."""
-    return np.split(terms, np.flatnonzero(np.diff(np.cumsum(cost[terms]) // budget)) + 1)
+def _portions(items: np.ndarray, cost: np.ndarray, budget: int) -> list[np.ndarray]:
+    """The items in consecutive groups that each cost about the budget."""
+    return np.split(items, np.flatnonzero(np.diff(np.cumsum(cost[items]) // budget)) + 1) if len(items) else []
 
 
-def _sparse_product(left: _Runs, right: _Runs) -> np.ndarray:
-    left_seats, left_lengths = unpack(left.seats)
-    right_seats, right_lengths = unpack(right.seats)
+def _add_sparse_product(tile: np.ndarray, left: _Runs, right: _Runs) -> None:
+    """Add the product of each left entry with the right ones of its term, row by row (Gustavson, 1978)."""
+    (left_seats, left_lengths), (right_seats, right_lengths) = unpack(left.seats), unpack(right.seats)
+    left_weights, right_weights = unpack(left.weights)[0], unpack(right.weights)[0]
     term = owners(left_lengths)
-    partners = right_lengths[term]
-    mine = owners(partners)
-    theirs = np.arange(len(mine)) + (np.cumsum(right_lengths)[term] - np.cumsum(partners))[mine]
-    products = unpack(left.weights)[0][mine] * unpack(right.weights)[0][theirs]
-    cell = left_seats[mine] * right.width + right_seats[theirs]
-    return np.bincount(cell, products, left.width * right.width).reshape(left.width, right.width)
+    partners, ends = right_lengths[term], np.cumsum(right_lengths)[term]
+    for mine in _portions(np.argsort(left_seats), partners, _SPARSE_CELLS_AT_ONCE):
+        counts = partners[mine]
+        theirs = np.arange(counts.sum()) + np.repeat(ends[mine] - np.cumsum(counts), counts)
+        cells = np.repeat(left_seats[mine].astype(np.intp) * tile.shape[1], counts) + right_seats[theirs]
+        np.add.at(tile.ravel(), cells, np.repeat(left_weights[mine], counts) * right_weights[theirs])
+
+
+def _bands(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE))
+
+
+def _kth_greatest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if 0 < k <= len(values) else -1.0
 
 
 def _row_leaders(cosines: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
     """Each row's ``k`` best eligible cells, by cosine to nine decimals and then by the greater name."""
     crowded, width = np.flatnonzero(eligible.sum(axis=1) > k), cosines.shape[1]
-    if len(crowded):
-        order = np.rint(cosines[crowded] * SCORE_SCALE).astype(np.int64) * width + np.arange(width)
-        order[~eligible[crowded]] = -1
-        eligible[crowded] = order >= np.partition(order, width - k, axis=1)[:, [width - k]]
+    for rows in (crowded[band] for band in _bands(len(crowded))):
+        order = np.rint(cosines[rows] * SCORE_SCALE).astype(np.int64) * width + np.arange(width)
+        order[~eligible[rows]] = -1
+        eligible[rows] = order >= np.partition(order, width - k, axis=1)[:, [width - k]]
     return eligible
 
 
 def _views(
     tile: np.ndarray, rows: pa.Array, columns: pa.Array, symmetric: bool, on_diagonal: bool
 ) -> list[tuple[np.ndarray, pa.Array, pa.Array]]:
-    """A tile's cosines with their row and column names; in a symmetric product, also the mirror image."""
-    norms = np.sqrt(np.outer(tile[:-1, -1], tile[-1, :-1]))
-    cosines = np.minimum(np.divide(tile[:-1, :-1], norms, out=np.zeros_like(norms), where=norms > 0), 1.0)
+    """A tile's cosines, made in place, with their row and column names; in a symmetric product, also the mirror."""
+    cosines, lower_border = tile[:-1, :-1], tile[-1, :-1]
+    borders = lower_border if symmetric and on_diagonal else tile[:-1, -1], lower_border
+    # The dot products of a zero vector are 0, whatever they are divided by.
+    row_squares, column_squares = (np.where(squares > 0, squares, 1) for squares in borders)
+    for band in _bands(len(cosines)):
+        np.minimum(cosines[band] / np.sqrt(np.outer(row_squares[band], column_squares)), 1.0, out=cosines[band])
     if not symmetric:
         return [(cosines, rows, columns)]
     if not on_diagonal:
         return [(cosines, rows, columns), (cosines.T, columns, rows)]
-    cosines = (cosines + cosines.T) / 2
+    for seat in range(len(cosines)):
+        cosines[:seat, seat] = cosines[seat, :seat]
     np.fill_diagonal(cosines, -1)
     return [(cosines, rows, columns)]

@@ -81,6 +81,32 @@ def test_spark_sums_the_partial_tiles_and_begins_before_the_shuffle(spark, small
     assert "partial_sum(cells" in plan and plan.count("FlatMapGroupsInArrow") == 2
 
 
+def test_a_single_tile_is_multiplied_where_its_entries_arrive(spark, any_pieces):
+    vectors = made_up_vectors(70, 7)
+    pairs, table = cosines(vectors, vectors), staged(spark, {0: vectors}, 128)
+    closest = closest_pairs(table, 20)
+    assert plan_of(closest).count("FlatMapGroupsInArrow") == 1
+    assert_same_rows(closest.collect(), ranked((pair for pair in pairs if pair[0] > pair[1]), 20))
+    assert_same_rows(similarity_matrix(table).collect(), [pair for pair in pairs if pair[0] > pair[1]])
+
+
+def test_only_half_of_a_symmetric_tile_is_shuffled(spark):
+    table = staged(spark, {0: {f"m{number}": {"t0": 1.0} for number in range(319)}}, 512)
+    entries = cosine._sent_to_tiles(table, None, lambda vectors: cosine._entries(vectors, 1))
+    strips = cosine._partial_strips(entries, ["row_block", "column_block"], symmetric=True)
+    assert strips.count() * cosine._STRIP_CELLS < 0.6 * 320**2
+
+
+@pytest.mark.parametrize("levels", [2, 40, 10**6])
+@pytest.mark.parametrize("n", [1, 12, 500])
+def test_the_best_cells_are_picked_even_if_one_row_has_them_all(levels, n):
+    tile = np.random.default_rng(n).integers(levels, size=(50, 60)) / (2 * levels)
+    tile[17] += 0.5
+    cells = [(row, column, tile[row, column]) for row, column in np.ndindex(tile.shape)]
+    picked = cosine.best_overall(n)(tile)
+    assert ranked((cell for cell in cells if picked[cell[:2]]), n) == ranked(cells, n)
+
+
 def test_vectors_that_are_all_zero_have_cosine_zero(spark, any_pieces):
     vectors = {f"m{number}": {"t0": 0.0, "t1": 0.0} for number in range(6)}
     assert [row.similarity for row in similarity_matrix(staged(spark, {0: vectors}, 8)).collect()] == [0.0] * 15
@@ -92,10 +118,11 @@ def test_matrix_of_two_sets_across_blocks(spark, any_pieces):
     assert_same_rows(found.collect(), cosines(left, right))
 
 
-def test_scopes_never_meet_and_may_leave_blocks_empty(spark, any_pieces):
+@pytest.mark.parametrize("block_vectors", [4, 64])
+def test_scopes_never_meet_and_may_leave_blocks_empty(spark, any_pieces, block_vectors):
     years = {2000: made_up_vectors(20, 5), 2001: made_up_vectors(1, 6), 2002: {"alone": {"t1": 1.0}}}
     expected = [(year, *pair) for year, held in years.items() for pair in cosines(held, held) if pair[0] > pair[1]]
-    assert_same_rows(similarity_matrix(staged(spark, years, 4, ["year"])).collect(), expected)
+    assert_same_rows(similarity_matrix(staged(spark, years, block_vectors, ["year"])).collect(), expected)
 
 
 def test_closest_party_holds_when_nothing_can_be_broadcast(spark, awkward, tight_budget):
