@@ -33,6 +33,7 @@ class CentroidClustering:
 
     The vectors are ordered by the SHA-256 of ``<seed>:<vec_id>``. The first ``k`` are the starting centroids
     and the first ``pivots`` span the simplex. More pivots rule out more centroids, and change no result.
+    Once a round moves no centroid, the remaining ones would not either, and are skipped.
     """
 
     k: int = 16
@@ -112,7 +113,9 @@ def _fitted(
     simplex, centroids = Simplex.spanned_by(firsts[: settings.pivots]), firsts[: settings.k]
     points = stage(points.withColumn(apex, _projection(vector, simplex)), "apexes")
     for _ in range(settings.rounds):
-        centroids = _moved(points.select(vector, apex), centroids, simplex.apexes(centroids))
+        before, centroids = centroids, _moved(points.select(vector, apex), centroids, simplex.apexes(centroids))
+        if np.array_equal(before, centroids):
+            break
     return points, simplex, centroids
 
 
@@ -138,16 +141,16 @@ def _moved(points: DataFrame, centroids: np.ndarray, apexes: np.ndarray) -> np.n
         for batch in batches:
             vectors = widened(as_matrix(batch[0]))
             cluster = nearest(vectors, as_matrix(batch[1]), centroids, apexes).cluster
-            sizes += np.bincount(cluster, minlength=len(centroids))
-            for number in np.unique(cluster):
-                totals[number] += vectors[cluster == number].sum(axis=0).astype(object)
-        cluster, axis = np.indices(centroids.shape).reshape(2, -1)
-        total = pa.array(totals.ravel().tolist(), pa.decimal128(38))
+            occupied, counts = np.unique(cluster, return_counts=True)
+            sizes[occupied] += counts
+            totals[occupied] += np.add.reduceat(vectors[np.argsort(cluster)], np.cumsum(counts) - counts).astype(object)
+        cluster, axis = np.nonzero(np.broadcast_to(sizes[:, None], centroids.shape))
+        total = pa.array(totals[cluster, axis].tolist(), pa.decimal128(38))
         yield pa.record_batch({"cluster": cluster, "axis": axis, "size": sizes[cluster], "total": total})
 
     sums = points.mapInArrow(partial_sums, "cluster bigint, axis bigint, size bigint, total decimal(38, 0)")
     moved = centroids.copy()
-    for cluster, axis, size, total in sums.where("size > 0").groupBy("cluster", "axis").sum("size", "total").collect():
+    for cluster, axis, size, total in sums.groupBy("cluster", "axis").sum("size", "total").collect():
         moved[cluster, axis] = int(total) // size
     return moved
 

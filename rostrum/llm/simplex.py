@@ -20,6 +20,9 @@ _SAFE_LENGTH = 2**29
 # Doubles hold all whole numbers up to this.
 _EXACT_DOUBLE = 2**53
 
+# The most pairs of a vector and a centroid whose bounds a task holds at one time.
+_BOUNDS_AT_ONCE = 2**18
+
 
 @dataclass(frozen=True, eq=False)
 class Simplex:
@@ -69,18 +72,35 @@ def squared_bounds(apexes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
 def nearest(vectors: np.ndarray, apexes: np.ndarray, centroids: np.ndarray, centroid_apexes: np.ndarray) -> Nearest:
     """Each vector's nearest centroid; of equally near ones, the first.
 
-    The centroid with the least upper bound is measured first. Any other is measured only if its lower bound
-    does not exceed the best distance so far.
+    The more centroids there are, the fewer vectors are taken at a time, so memory does not grow with their product.
+    """
+    vectors, centroids, step = widened(vectors), widened(centroids), max(1, _BOUNDS_AT_ONCE // len(centroids))
+    parts = [
+        _best_first(vectors[at : at + step], centroids, *squared_bounds(apexes[at : at + step], centroid_apexes))
+        for at in range(0, len(vectors), step)
+    ]
+    return Nearest(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _best_first(vectors: np.ndarray, centroids: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> Nearest:
+    """Measure the centroid with the least upper bound, then others by rising lower bound (Seidl and Kriegel, 1998).
+
+    A vector stops once that bound exceeds its best distance so far. All vectors take their turns together, so the
+    number of steps depends on the centroids that the bounds leave open and not on all of them.
     """
-    lower, upper = squared_bounds(apexes, centroid_apexes)
-    vectors, centroids, favourite = widened(vectors), widened(centroids), upper.argmin(axis=1)
-    best = Nearest(favourite.copy(), _squares(vectors - centroids[favourite]), np.ones(len(vectors), np.int32))
-    for number, centroid in enumerate(centroids):
-        rows = np.flatnonzero((lower[:, number] <= best.distance) & (favourite != number))
-        found, held = _squares(vectors[rows] - centroid), best.distance[rows]
-        wins = (found < held) | ((found == held) & (number < best.cluster[rows]))
-        best.cluster[rows[wins]], best.distance[rows[wins]] = number, found[wins]
+    favourite = upper.argmin(axis=1)
+    best = Nearest(favourite, _squares(vectors - centroids[favourite]), np.ones(len(vectors), np.int32))
+    row, rival = np.nonzero((lower <= best.distance[:, None]) & (favourite[:, None] != np.arange(len(centroids))))
+    rival = rival[np.lexsort((lower[row, rival], row))]
+    floor, has_next = lower[row, rival], np.diff(row, append=-1) == 0
+    turn = np.flatnonzero(np.diff(row, prepend=-1))
+    while len(turn := turn[floor[turn] <= best.distance[row[turn]]]):
+        rows, numbers = row[turn], rival[turn]
+        found, held = _squares(vectors[rows] - centroids[numbers]), best.distance[rows]
+        wins = (found < held) | ((found == held) & (numbers < best.cluster[rows]))
+        best.cluster[rows[wins]], best.distance[rows[wins]] = numbers[wins], found[wins]
         best.measured[rows] += 1
+        turn = turn[has_next[turn]] + 1
     return best
 
 

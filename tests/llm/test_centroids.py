@@ -1,11 +1,15 @@
 """The simplex bounds hold and spare comparisons, and the clusters are those of plain Lloyd rounds."""
 
+import tracemalloc
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rostrum.llm import centroids as clustering
 from rostrum.llm import reports, reports_sql
 from rostrum.llm.centroids import CentroidClustering, assign_to_centroids, cluster_embeddings, fit_centroids
 from rostrum.llm.simplex import Simplex, nearest, squared_bounds
@@ -38,6 +42,30 @@ def test_the_bounds_hold_and_the_first_nearest_centroid_wins(seed, size, reach,
     assert (lower <= exact).all() and (exact <= upper).all()
     found = nearest(vectors, apexes[0], centroids, apexes[1])
     assert (found.cluster == exact.argmin(axis=1)).all() and (found.distance == exact.min(axis=1)).all()
+    assert (found.measured <= 1 + (lower <= exact.min(axis=1, keepdims=True)).sum(axis=1)).all()
+
+
+def test_thousands_of_centroids_take_little_memory():
+    dice = np.random.default_rng(3)
+    centroids = dice.integers(-200, 200, (4000, 16))
+    vectors = centroids[dice.integers(4000, size=5000)] + dice.integers(-60, 60, (5000, 16))
+    simplex = Simplex.spanned_by(centroids[:14])
+    tracemalloc.start()
+    try:
+        found = nearest(vectors, simplex.apexes(vectors), centroids, simplex.apexes(centroids))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # One matrix of all bounds would take 160 MB.
+    assert peak < 25e6
+    assert found.cluster.tolist() == [((centroids - vector) ** 2).sum(axis=1).argmin() for vector in vectors]
+
+
+def test_rounds_end_when_no_centroid_moves(spark):
+    rows = [(number, [number % 2 * 9.0, number / 64]) for number in range(10)]
+    with mock.patch.object(clustering, "_moved", wraps=clustering._moved) as moved:
+        fitted = fit_centroids(table_of(spark, rows), CentroidClustering(k=2, rounds=50, size=2))
+    assert sorted(row.centroid for row in fitted.collect()) == [[0, 4], [576, 5]] and moved.call_count < 5
 
 
 def test_pivots_spare_comparisons_and_change_no_result(spark):
