@@ -25,6 +25,9 @@ PLAIN = "plain"
 # A form is a permutation of them.
 ARRANGEMENTS = {"psm": (0, 1, 4, 5, 2, 3), "spm": (4, 5, 0, 1, 2, 3)}
 
+# What a cut never divides. A "word" is a run of ASCII letters or any other character, and a line includes its line feed.
+UNITS = ("word", "line", "character")
+
 _CUTS = ("n_units", "prefix_chars", "middle_chars", "middle_start", "middle_end")
 
 
@@ -34,15 +37,19 @@ class Infilling:
 
     ``percent`` of the documents are cut, and ``spm_percent`` of those get their suffix first. The
     ``sentinels`` mark prefix, middle and suffix. None may contain another or end as any of them begins,
-    or an output could be read in two ways.
+    or an output could be read in two ways. ``unit`` is one of ``UNITS``: lines suit the completion of source
+    code, and characters teach a model to go on from the middle of a word.
     """
 
     seed: int = 1
     percent: int = 90
     spm_percent: int = 20
     sentinels: tuple[str, str, str] = ("<P>", "<M>", "<S>")
+    unit: str = "word"
 
     def __post_init__(self):
+        if self.unit not in UNITS:
+            raise ValueError(f"the unit must be one of {', '.join(UNITS)}")
         for (first, one), (second, other) in product(enumerate(self.sentinels), repeat=2):
             overlaps = any(one.endswith(other[:size]) for size in range(1, min(len(one), len(other))))
             if overlaps or (first != second and other in one):
@@ -57,7 +64,7 @@ class Infilling:
 def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
     """Add the transformed text as ``output`` and as ``pieces`` over ``text``, and its ``form``. Nothing is shuffled.
 
-    A text has ``n_units`` units, each a run of ASCII letters or any other character, and is cut at two of
+    A text has ``n_units`` units, by default runs of ASCII letters and other characters, and is cut at two of
     their bounds. ``prefix_chars`` and ``middle_chars`` count code points; tied cuts give an empty middle. The
     form is ``psm``, ``spm`` or ``plain``. A plain text stays as it is, with null counts; texts that are null
     (taken as empty), empty or hold a sentinel are always plain.
@@ -79,7 +86,8 @@ def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFr
         *(F.when(is_cut, cuts[name]).alias(name) for name in ("prefix_chars", "middle_chars")),
         _by_form(lambda order: permute(reading_order, order), whole(text)).alias("pieces"),
     )
-    planned = with_fields(docs.withColumns({working: _cut_points(text, *draws[:2]), "form": form}), plan)
+    located = docs.withColumns({working: _cut_points(text, settings.unit, *draws[:2]), "form": form})
+    planned = with_fields(located, plan)
     return planned.drop(working).withColumn("output", render(F.col("pieces"), text, settings.buffer))
 
 
@@ -115,24 +123,28 @@ def _sentinel_pieces(settings: Infilling) -> Column:
     return F.array(*(piece(SENTINELS, end - length, length) for end, length in ranges))
 
 
-def _cut_points(text: Column, *draws: Column) -> Column:
+def _cut_points(text: Column, unit: str, *draws: Column) -> Column:
     """A struct of ``_CUTS``: where two draws cut a text, in units, code points and bytes."""
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in _CUTS))
     def locate(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, *numbers in batches:
             for rows in chunk_slices(texts):
-                found = _locate(texts[rows], np.array([column[rows].to_numpy() for column in numbers]))
+                found = _locate(texts[rows], unit, np.array([column[rows].to_numpy() for column in numbers]))
                 yield pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in found], _CUTS)
 
     return locate(text.cast("binary"), *draws)
 
 
-def _locate(texts: pa.Array, draws: np.ndarray) -> list[np.ndarray]:
+def _locate(texts: pa.Array, unit: str, draws: np.ndarray) -> list[np.ndarray]:
     data, bounds = contents(texts)
-    is_letter, opens_char = (data | 0x20) - np.uint8(ord("a")) < 26, data & 0xC0 != 0x80
+    opens_char = data & 0xC0 != 0x80
     opens_unit = np.append(opens_char, True)
-    opens_unit[1:-1] &= ~(is_letter[1:] & is_letter[:-1])
+    if unit == "word":
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        opens_unit[1:-1] &= ~(is_letter[1:] & is_letter[:-1])
+    elif unit == "line":
+        opens_unit[1:] = data == ord("\n")
     opens_unit[bounds] = True
 
     units = np.flatnonzero(opens_unit)

@@ -129,10 +129,10 @@ def plain_secrets(rows):
         yield doc_id, counts[0], counts[1], counts[2], sha256(",".join(span for _, _, span in found))
 
 
-def infilled(doc_id: int | None, text: str | None) -> tuple:
+def infilled(doc_id: int | None, text: str | None, unit: str = "[A-Za-z]+|[^A-Za-z]") -> tuple:
     """The number of units, the form, the lengths of prefix and middle, and the output."""
     text, digest = text or "", sha256(f"1:{'' if doc_id is None else doc_id}")
-    units, draws = re.findall("[A-Za-z]+|[^A-Za-z]", text), [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    units, draws = re.findall(unit, text), [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
     if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
         return len(units), "plain", None, None, text
     low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])

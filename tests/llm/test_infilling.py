@@ -41,6 +41,18 @@ def test_output_and_form_alone_restore_the_text(docs, settings):
     assert_same_rows(restored.select("doc_id", "text").collect(), [(doc_id, text or "") for doc_id, text in ROWS])
 
 
+@pytest.mark.parametrize(("unit", "pattern"), [("line", r"[^\n]*\n|[^\n]+"), ("character", r"(?s).")])
+def test_texts_can_be_cut_between_lines_or_characters(docs, unit, pattern):
+    transformed = restore_texts(fill_in_middle(docs, Infilling(unit=unit)).drop("text"))
+    found = transformed.select("doc_id", "n_units", "form", "prefix_chars", "middle_chars", "output", "text").collect()
+    assert_same_rows(found, [(key, *brute_force.infilled(key, text, pattern), text or "") for key, text in ROWS])
+
+
+def test_an_unknown_unit_is_refused():
+    with pytest.raises(ValueError, match="unit"):
+        Infilling(unit="sentence")
+
+
 def test_the_forms_come_in_the_stated_shares(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"))
     shares = {form: count / 5000 for form, count in fill_in_middle(docs).groupBy("form").count().collect()}
