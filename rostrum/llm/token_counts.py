@@ -7,7 +7,7 @@ lowest is merged until none is left. A piece then has as many tokens as it had b
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.batches import Fields, as_list, bounds_of, sums_between, text_function
+from rostrum.llm.bpe import Tokenizer
 from rostrum.llm.documents import with_fields
 from rostrum.llm.pieces import split_pieces
 
@@ -41,28 +42,45 @@ _NOTHING = _LOW
 class TokenCounter:
     """The ``merges`` of a tokenizer, and the ``special`` strings that are one token wherever they occur.
 
-    Row ``r`` of the merges holds the left, the right and the resulting symbol of rank ``r``. The symbols
-    below 256 are the bytes.
+    A row of the merges holds a left, a right and the resulting symbol, and its rank. The symbols below 256
+    are the bytes. ``unbuilt`` has the tokens that no merges lead to, which stand only for a whole piece.
     """
 
     merges: np.ndarray
     special: Sequence[str] = ()
+    unbuilt: frozenset[bytes] = frozenset()
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
-        """Read a file of the library ``tokenizers``; by default ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``.
+        """Read a file of ``tokenizers`` or ``tiktoken``; by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``.
 
         Only the machine that submits the job needs the file. One that would count otherwise than plain
-        byte-level BPE is refused.
+        byte-level BPE is refused. A ``.tiktoken`` file names no split pattern, and must be made for ``SPLIT_PATTERN``.
         """
-        file = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_bytes())
+        source = Path(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        if source.suffix == ".tiktoken":
+            return cls.of_ranks(Tokenizer.load(path).ranks)
+        file = json.loads(source.read_bytes())
         if not _is_plain_byte_level(file):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+            raise ValueError(f"{source} is not a plain byte-level BPE tokenizer")
         symbols, merges = _byte_symbols(), []
-        for merge in file["model"]["merges"]:
+        for rank, merge in enumerate(file["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            merges.append([symbols.setdefault(token, len(symbols)) for token in (left, right, left + right)])
-        return cls(np.array(merges, np.int32).reshape(-1, 3), [token["content"] for token in file["added_tokens"]])
+            merges.append([*(symbols.setdefault(token, len(symbols)) for token in (left, right, left + right)), rank])
+        return cls(np.array(merges, np.int32).reshape(-1, 4), [token["content"] for token in file["added_tokens"]])
+
+    @classmethod
+    def of_ranks(cls, ranks: Mapping[bytes, int]) -> Self:
+        """Count as ``tiktoken`` encodes: any two neighbours that spell a token merge, at the rank of that token."""
+        symbols = {token: token[0] if len(token) == 1 else 256 + rank for token, rank in ranks.items()}
+        rows = [
+            (symbols[token[:cut]], symbols[token[cut:]], symbols[token], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in symbols and token[cut:] in symbols
+        ]
+        merging = cls(np.array(rows, np.int32).reshape(-1, 4))
+        return cls(merging.merges, (), frozenset(token for token in ranks if len(token) - merging.merges_in(token) > 1))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each of some texts without nulls."""
@@ -75,6 +93,8 @@ class TokenCounter:
 
     def merges_in(self, piece: bytes) -> int:
         """How many merges a piece takes. Of equal ranks the leftmost goes first. The time is O(n log n)."""
+        if piece in self.unbuilt:
+            return len(piece) - 1
         rank_of, results = self._rules
         symbols = [*piece, _NOTHING]
         after, before = list(range(1, len(piece) + 2)), list(range(-1, len(piece)))
@@ -110,16 +130,18 @@ class TokenCounter:
 
     @cached_property
     def _rules(self):
-        left, right, results = self.merges.astype(np.int64).T
-        return dict(zip((left << _SHIFT | right).tolist(), count())).get, results.tolist()
+        left, right, symbols, ranks = self.merges.astype(np.int64).T
+        results = np.zeros(ranks.max(initial=0) + 1, np.int64)
+        results[ranks] = symbols
+        return dict(zip((left << _SHIFT | right).tolist(), ranks.tolist(), strict=True)).get, results.tolist()
 
     @cached_property
     def _remembered(self):
-        return lru_cache(_REMEMBERED_PIECES)(TokenCounter(self.merges).merges_in)
+        return lru_cache(_REMEMBERED_PIECES)(TokenCounter(self.merges, (), self.unbuilt).merges_in)
 
     def __reduce__(self):
         """Only the merges travel to a task, which builds its own tables from them."""
-        return type(self), (self.merges, self.special)
+        return type(self), (self.merges, self.special, self.unbuilt)
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, limit: int = 512) -> DataFrame:

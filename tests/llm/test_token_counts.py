@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rostrum.llm.pieces import split_pieces
+from rostrum.llm.bpe import Tokenizer
+from rostrum.llm.pieces import SPLIT_PATTERN, split_pieces
 from rostrum.llm.token_counts import TokenCounter, count_tokens
 from rostrum.sources.small import small_table
 from tests.llm.brute_force import counting_tokenizer, token_count
@@ -32,12 +34,37 @@ def test_special_strings_are_one_token_and_end_the_piece_before_them(counter, te
     assert counter.count(pa.array(["skipped", *texts])[1:]).tolist() == list(map(token_count, texts))
 
 
-def test_random_texts_and_long_runs_get_the_public_counts(counter):
+@pytest.fixture(scope="module")
+def random_texts():
     dice = random.Random(12)
     alphabets = [string.printable, string.ascii_lowercase, "ab", "-=_*.", "01", "the ", "αβγ ñ中文한😀\0\xad"]
     texts = ["".join(dice.choices(alphabet, k=dice.randint(0, 300))) for alphabet in alphabets for _ in range(40)]
-    texts += [char * count for char in "a-= 0" for count in (3, 63, 64, 65, 20_001)]
-    assert counter.count(pa.array(texts)).tolist() == list(map(token_count, texts))
+    return texts + [char * count for char in "a-= 0" for count in (3, 63, 64, 65, 20_001)]
+
+
+def encoded_lengths(ranks: dict[bytes, int], texts: list[str]) -> list[int]:
+    public = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return [len(public.encode_ordinary(text)) for text in texts]
+
+
+def test_random_texts_and_long_runs_get_the_public_counts(counter, random_texts):
+    assert counter.count(pa.array(random_texts)).tolist() == list(map(token_count, random_texts))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_rank_file_counts_as_tiktoken_encodes(name, random_texts):
+    path = str(Path(os.environ["TOKENIZER_DIR"], name))
+    ranks = Tokenizer.load(path).ranks
+    texts = [*random_texts, *FRAGMENTS, *(token.decode(errors="ignore") for token in ranks)]
+    assert TokenCounter.load(path).count(pa.array(texts)).tolist() == encoded_lengths(ranks, texts)
+
+
+def test_ranks_merge_any_split_of_a_token_and_an_unbuilt_token_is_a_whole_piece(spark):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"abc", b"xyz"]
+    ranks, texts = {token: rank for rank, token in enumerate(tokens)}, ["abcabc", "xyz", "xyzxyz"]
+    docs = small_table(spark, list(enumerate(texts)), "doc_id int, text string")
+    found = sorted(count_tokens(docs, TokenCounter.of_ranks(ranks)).collect())
+    assert [row.n_tokens for row in found] == encoded_lengths(ranks, texts) == [2, 1, 6]
 
 
 def test_every_character_splits_a_text_as_in_the_public_tokenizer():
