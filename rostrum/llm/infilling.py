@@ -25,7 +25,7 @@ PLAIN = "plain"
 # A form is a permutation of them.
 ARRANGEMENTS = {"psm": (0, 1, 4, 5, 2, 3), "spm": (4, 5, 0, 1, 2, 3)}
 
-# What a cut never divides. A "word" is a run of ASCII letters or any other character, and a line includes its line feed.
+# What a cut never divides. A "word" is a run of ASCII letters or any other character. A line includes its line feed.
 UNITS = ("word", "line", "character")
 
 _CUTS = ("n_units", "prefix_chars", "middle_chars", "middle_start", "middle_end")
