@@ -3,6 +3,7 @@
 Only the choice of candidates is approximate. Every similarity returned is a true cosine.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,13 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import norm, rounded
 from rostrum.operators.cosine import TermVectors, best_per_row, cosine_similarity
-from rostrum.operators.lookup import Lookup
-from rostrum.operators.matrices import owners, unpack
+from rostrum.operators.postings import Blocks, Search, best_in_blocks, by_champions, exhaustively, packed
 from rostrum.operators.ranking import top_n
 from rostrum.operators.weights import MARKER, without_marker
-from rostrum.sources.scratch import Relay, scratch_block, stage, stage_result
+from rostrum.sources.scratch import Relay, scratch_block, stage
 
-# A term lists champions from each of this many random groups of authors, so that the copies of one
-# author's speech cannot crowd everyone else off the list.
-_AUTHOR_GROUPS = 8
+# A seeker reads about this many places on its terms' lists for each candidate that is scored in full.
+_CANDIDATES_PER_FINALIST = 32
 
 # The audit takes the documents whose id is a multiple of this, and as those may be few, this many random ones too.
 _AUDIT_EVERY, _AUDIT_EXTRA = 50, 200
@@ -35,7 +34,7 @@ _LEVELS = 200
 
 @dataclass(frozen=True)
 class SearchWidth:
-    """How many champions an author group has on a term's list, and how many candidates are scored in full."""
+    """Per block, how many champions of each term are read at least, and how many candidates are scored in full."""
 
     champions: int = 1
     finalists: int = 6
@@ -55,37 +54,35 @@ def related_documents(
 ) -> DataFrame:
     """For each document of ``min_terms`` terms or more, a similar one by another author.
 
-    Returns the integer id, ``related_id`` and their ``similarity``. Each term lists the documents in which it
-    weighs most, and a document looks for partners on the lists of all its own terms. Every fiftieth document is
-    also compared with all others, and the search widens until it finds ``quality`` of their best possible
-    similarity. A wider search keeps the partners found so far, and leaves out the documents whose partner is so
-    close that the audit shows little to gain. At its widest it is itself exhaustive.
+    Returns the integer id, ``related_id`` and their ``similarity``. In each block of documents a term lists those in
+    which it weighs most, and a document looks for partners on the lists of all its own terms, furthest down for its
+    heaviest. Every fiftieth document is also compared with all others, and the search widens until it finds
+    ``quality`` of their best possible similarity. A wider search keeps the partners found so far, and leaves out the
+    documents whose partner is so close that the audit shows little to gain. At its widest it is itself exhaustive.
     """
     spark, width = weights.sparkSession, width or SearchWidth()
     vectors = stage(_unit_documents(weights, doc, author, min_terms), "unit-vectors")
     drawn = [row.id for row in vectors.select("id").orderBy(F.xxhash64("id")).take(_AUDIT_EXTRA)]
     is_audited = (F.col("id") % _AUDIT_EVERY == 0) | F.col("id").isin(drawn)
 
-    def best_possible() -> DataFrame:
-        audited = _exhaustive_partners(_as_term_vectors(vectors.where(is_audited)), _as_term_vectors(vectors))
-        return audited.select("id", F.col("similarity").alias("best"))
-
-    audit = stage_result(spark, best_possible, "audit")
-    attainable = audit.agg(F.zeroifnull(F.sum("best"))).first()[0]
-    # The two searches round differently, so some error is always allowed.
-    allowed = max(1 - quality, 1e-6) * attainable
-
-    seekers, related, relay = vectors, None, Relay(spark, "related")
-    while True:
-        with scratch_block(spark):
-            partners = _scored_both_ways(vectors, stage(_finalists(seekers, vectors, width), "finalists"))
-            known = partners if related is None else partners.union(related)
-            best = top_n(known, ["similarity", "related_id"], 1, ["id"]).drop("rank")
-            related, measured = relay.advance(best, found=F.sum(F.when(is_audited, F.col("similarity"))))
-        if attainable - measured["found"] <= allowed:
-            return related.withColumnRenamed("id", doc)
-        settled = related.where(F.col("similarity") >= _close_enough(related, audit, _SETTLED_SHARE * allowed))
-        seekers, width = vectors.join(settled, "id", "left_anti"), width.doubled()
+    with packed(vectors) as blocks:
+        audited = _partners(vectors.where(is_audited), blocks, exhaustively)
+        audit = audited.where(is_audited).select("id", F.col("similarity").alias("best"))
+        attainable = audit.agg(F.zeroifnull(F.sum("best"))).first()[0]
+        # The two searches round differently, so some error is always allowed.
+        allowed = max(1 - quality, 1e-6) * attainable
+
+        seekers, related, relay = vectors, None, Relay(spark, "related")
+        while True:
+            with scratch_block(spark):
+                partners = _finalists(seekers, blocks, width)
+                known = partners if related is None else partners.union(related)
+                found = F.sum(F.when(is_audited, F.col("similarity")))
+                related, measured = relay.advance(_best(known), found=found)
+            if attainable - measured["found"] <= allowed:
+                return related.withColumnRenamed("id", doc)
+            settled = related.where(F.col("similarity") >= _close_enough(related, audit, _SETTLED_SHARE * allowed))
+            seekers, width = vectors.join(settled, "id", "left_anti"), width.doubled()
 
 
 def closest_documents(weights: DataFrame, doc: str, author: str, min_terms: int = 20) -> DataFrame:
@@ -109,27 +106,22 @@ def _unit_documents(weights: DataFrame, doc: str, author: str, min_terms: int) -
     return measured.select("id", "author", F.col("entries.term").alias("terms"), units)
 
 
-def _finalists(seekers: DataFrame, vectors: DataFrame, width: SearchWidth) -> DataFrame:
-    """Each seeker's most promising partners among the champions of its terms."""
-    entries = F.arrays_zip("terms", "units")
-    group = F.pmod(F.xxhash64("author", F.lit(width.champions)), F.lit(_AUTHOR_GROUPS)).alias("group")
-    postings = vectors.select("id", "author", group, F.inline(entries).alias("term", "unit"))
-    lists = (
-        top_n(postings, ["unit", F.xxhash64("id", "term")], width.champions, ["term", "group"])
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("id", "author", "unit")).alias("champions"))
-    )
+def _finalists(seekers: DataFrame, blocks: Blocks, width: SearchWidth) -> DataFrame:
+    """Each seeker's best partner among the most promising champions of its terms, and theirs among the seekers."""
+    search = by_champions(width.champions, _CANDIDATES_PER_FINALIST * width.finalists, width.finalists)
+    return _partners(seekers, blocks, search)
 
-    probes = seekers.select("id", "author", F.inline(entries).alias("term", "unit"))
-    met = Lookup.for_facts(lists, ["term"], probes).attach(probes).withColumn("other", F.explode("champions"))
-    candidates = (
-        met.where(F.col("author") != F.col("other.author"))
-        .select("id", F.col("other.id").alias("related_id"), (F.col("unit") * F.col("other.unit")).alias("gain"))
-        .repartition("id")
-        .groupBy("id", "related_id")
-        .agg(F.sum("gain").alias("estimate"))
-    )
-    return top_n(candidates, ["estimate", "related_id"], width.finalists, ["id"]).select("id", "related_id")
+
+def _partners(seekers: DataFrame, blocks: Blocks, search: Search) -> DataFrame:
+    """Stage the best partner that a search finds for each document in any block."""
+    cores, id_type = seekers.sparkSession.sparkContext.defaultParallelism, seekers.schema["id"].dataType
+    with packed(seekers, math.ceil(2 * cores / blocks.count)) as seeking:
+        best = _best(best_in_blocks(seeking, blocks, search))
+        return stage(best.withColumns({name: F.col(name).cast(id_type) for name in ("id", "related_id")}), "partners")
+
+
+def _best(partners: DataFrame) -> DataFrame:
+    return top_n(partners, ["similarity", "related_id"], 1, ["id"]).drop("rank")
 
 
 def _close_enough(related: DataFrame, audit: DataFrame, spare: float) -> float:
@@ -143,27 +135,6 @@ def _close_enough(related: DataFrame, audit: DataFrame, spare: float) -> float:
     return 1.0
 
 
-def _scored_both_ways(vectors: DataFrame, finalists: DataFrame) -> DataFrame:
-    """The true cosine of each document to its finalists, which thereby get it as a candidate too."""
-    partners = vectors.select(F.col("id").alias("related_id"), F.struct("terms", "units").alias("other"))
-    paired = Lookup.for_facts(partners, ["related_id"], finalists).attach(finalists).join(vectors, "id")
-    cosine = F.least(F.arrow_udf(_sparse_dots, "double")("terms", "units", "other.terms", "other.units"), F.lit(1.0))
-    scored = paired.select("id", "related_id", cosine.alias("similarity"))
-    turned = F.struct(F.col("related_id").alias("id"), F.col("id").alias("related_id"))
-    return scored.select(F.inline(F.array(F.struct("id", "related_id"), turned)), "similarity")
-
-
-def _sparse_dots(terms: pa.Array, units: pa.Array, other_terms: pa.Array, other_units: pa.Array) -> pa.Array:
-    """The dot product in each row. One hash lookup per batch is several times faster than Spark's map functions."""
-    (mine, my_lengths), (theirs, their_lengths) = unpack(terms), unpack(other_terms)
-    row = owners(my_lengths)
-    # Adding the row number keeps a term's code apart from the same term's in other rows.
-    match = pc.index_in(pa.array(mine + row), pa.array(theirs + owners(their_lengths))).fill_null(-1).to_numpy()
-    shared = match >= 0
-    products = unpack(units)[0][shared] * unpack(other_units)[0][match[shared]]
-    return pa.array(np.bincount(row[shared], products, len(terms)), pa.float64())
-
-
 def _as_term_vectors(vectors: DataFrame) -> TermVectors:
     """The documents under the name ``<author> <id>``. The terms that no other shares are one entry of that name."""
     name = F.concat_ws(" ", "author", "id")
