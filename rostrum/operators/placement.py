@@ -34,4 +34,8 @@ class SubjectModel:
         documents = speeches.select(*doc, tokenize("clean_speech").alias("tokens"))
         points = embed_documents(documents.withColumn("length", F.size("tokens")), doc, self.words, ["length"])
         unknown = (F.col("length") - F.col("tokens")).alias("unknown_tokens")
-        return assign_clusters(points.select(*doc, unknown, "vector"), self.clusters).drop("cluster_size")
+        return self.assign(points.select(*doc, unknown, "vector"))
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the nearest centre's ``cluster_id`` and ``distance`` to rows that have their ``vector`` already."""
+        return assign_clusters(points, self.clusters).drop("cluster_size")
