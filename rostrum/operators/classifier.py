@@ -34,7 +34,7 @@ class LabelClassifier:
         vote = F.struct("label", _log(1 + F.col("doc_freq") / _SMOOTHING).alias("gain"))
         by_term = without_marker(counts).groupBy("term")
         terms = by_term.agg(F.collect_list(vote).alias("votes"), F.sum("doc_freq").alias("holders"))
-        terms = Lookup.of(terms, ["term"], "holders")
+        terms = Lookup.of(terms, ["term"], "holders").widened()
 
         held = F.zeroifnull(F.sum(F.when(~is_marker(), F.col("doc_freq"))))
         labels = counts.groupBy("label").agg(
@@ -50,9 +50,13 @@ class LabelClassifier:
         ``key`` is unique. A classifier that had nothing to learn from returns no rows.
         """
         held = documents.select(F.col(key).alias("_key"), F.explode(F.array_distinct("tokens")).alias("term"))
-        known = self.terms.attach(held).withColumn("known", F.count("*").over(Window.partitionBy("_key")))
-        gains = known.select("_key", "known", F.inline("votes")).groupBy("_key", "known", "label").sum("gain")
-        score = _log(F.col("documents")) + F.col("sum(gain)") - F.col("known") * F.col("cost_per_term")
+        votes = self.terms.attach(held).select("_key", F.posexplode("votes").alias("place", "vote"))
+        # Votes are summed before they are shuffled. Every known term has exactly one first vote, which counts it.
+        gains = votes.groupBy("_key", F.col("vote.label").alias("label")).agg(
+            F.sum("vote.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("firsts")
+        )
+        gains = gains.withColumn("known", F.sum("firsts").over(Window.partitionBy("_key")))
+        score = _log(F.col("documents")) + F.col("gain") - F.col("known") * F.col("cost_per_term")
         best = top_n(self.labels.attach(gains), [score, "label"], 1, ["_key"]).select("_key", "label").toDF(key, column)
         guess = F.coalesce(column, F.lit(self.commonest))
         return documents.drop("tokens").join(best, key, "left").withColumn(column, guess).where(F.isnotnull(column))
