@@ -34,7 +34,7 @@ class Block(NamedTuple):
     """Documents, known by their seats, and the sorted codes of their ``terms``.
 
     ``rows`` bounds each document's run of ascending ``places`` in ``terms`` and of ``units``. ``lists`` bounds each
-    term's run of ``holders`` and their ``weights``, heaviest first.
+    term's run of ``holders`` and their ``weights``, heaviest first and then by descending id.
     """
 
     ids: np.ndarray
@@ -176,7 +176,7 @@ def _block(documents: pa.Table) -> Block:
     places = places[coded.indices.to_numpy()]
     by_seat = np.argsort(seats * len(terms) + places)
     lightness = ((1 - units) * 2 ** (_GAIN_BITS - 1)).astype(np.int64)
-    by_term = np.argsort(places << _GAIN_BITS | lightness, kind="stable")
+    by_term = len(units) - 1 - np.argsort((places << _GAIN_BITS | lightness)[::-1], kind="stable")
     rows, lists = (np.concatenate([[0], np.cumsum(counts)]) for counts in (lengths, np.bincount(places)))
     ids, authors = documents["id"].to_numpy(), documents["author"].to_numpy()
     return Block(ids, authors, terms, rows, places[by_seat], units[by_seat], lists, seats[by_term], units[by_term])
@@ -195,16 +195,18 @@ def _best_partners(seekers: Block, others: Block, search: Search) -> pa.RecordBa
         seeker, seat = pairs(probes)
         found.append((first + seeker, seat, cosines_of(probes, seeker, seat)))
     seeker, seat, cosines = (np.concatenate(column) for column in zip(*found, strict=True))
-    mine, theirs, there, back = seekers.ids[seeker], others.ids[seat], _peaks(seeker, cosines), _peaks(seat, cosines)
+    mine, theirs = seekers.ids[seeker], others.ids[seat]
+    there, back = _peaks(seeker, seat, cosines), _peaks(seat, seeker, cosines)
     both_ways = {"id": (mine, theirs), "related_id": (theirs, mine), "similarity": (cosines, cosines)}
     return pa.record_batch({name: np.append(one[there], other[back]) for name, (one, other) in both_ways.items()})
 
 
-def _peaks(seats: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """One position of the greatest cosine of each seat that occurs."""
+def _peaks(seats: np.ndarray, partners: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The position of the greatest cosine of each seat that occurs. Ties favour the greater partner."""
     greatest = np.zeros(seats.max(initial=0) + 1)
     np.maximum.at(greatest, seats, cosines)
     tied = np.flatnonzero(cosines == greatest[seats])
+    tied = tied[np.argsort(-partners[tied])]
     return tied[np.unique(seats[tied], return_index=True)[1]]
 
 

@@ -34,3 +34,9 @@ def test_blocks_yield_every_best_partner_but_not_the_candidates(spark, monkeypat
 def test_a_single_author_has_no_partners(spark, search):
     with packed(small_table(spark, [(1, 0, [5], [1.0]), (2, 0, [5], [1.0])], _VECTORS)) as blocks:
         assert best_in_blocks(blocks, blocks, search).collect() == []
+
+
+def test_ties_favour_the_greater_id(spark):
+    with packed(small_table(spark, [(at, at, [5], [1.0]) for at in range(50)], _VECTORS)) as blocks:
+        found = best_in_blocks(blocks, blocks, by_champions(1, 8, 4)).collect()
+    assert dict(sorted(row[:2] for row in found)) == dict.fromkeys(range(49), 49) | {49: 48}
