@@ -84,8 +84,8 @@ def stream_topic_scoring(
 
     write_once(spark, reports.path("model"), train)
     job = TopicScoring(spark, reports.folder, reports.path("model"), rules)
-    return _catch_up(job, inputs.corpus_path(), batch_files)
+    return _catch_up(job, inputs.corpus_path(), batch_files, spread_by="speech_id")
 
 
-def _catch_up(job: StreamJob, table: str, batch_files: int) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, table, job.path("arrivals"), batch_files))
+def _catch_up(job: StreamJob, table: str, batch_files: int, spread_by: str | None = None) -> DataFrame:
+    return job.catch_up(replay_table(job.spark, table, job.path("arrivals"), batch_files, spread_by))

@@ -11,6 +11,9 @@ from rostrum.sources.files import child, data_file_names, exists, write_once
 BATCH_FILES = 256
 MIN_BATCHES = 3
 
+# A file may be a single row group, which one core reads. With fewer files than this for each, cores wait for others.
+_FILES_PER_CORE = 3
+
 
 def count_files(spark: SparkSession, path: str, batch_files: int) -> int:
     """The number of files at a path, counted only as far as it matters to :func:`files_per_batch`."""
@@ -22,11 +25,14 @@ def files_per_batch(files: int, batch_files: int) -> int:
     return max(1, min(batch_files, files // MIN_BATCHES))
 
 
-def replay_table(spark: SparkSession, path: str, spare_folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, spare_folder: str, batch_files: int = BATCH_FILES, spread_by: str | None = None
+) -> DataFrame:
     """A stream of a Parquet table's rows in several batches of at most ``batch_files`` files.
 
     A table of many files is streamed in place. If it starts with too few, each of its files is split up
     in ``spare_folder``, once. Either way a restart meets the same files again, and any new ones.
+    For costly work on each row, ``spread_by`` names a key by which batches of few files are shared among all cores.
     """
     table, files = spark.read.parquet(path), count_files(spark, path, batch_files)
     if files < MIN_BATCHES or exists(spark, spare_folder):
@@ -35,5 +41,6 @@ def replay_table(spark: SparkSession, path: str, spare_folder: str, batch_files:
             rows = table.where(F.col("_metadata.file_name") == name)
             write_once(spark, child(spare_folder, name), rows.repartition(parts).write.parquet)
         path, files = child(spare_folder, "*"), files * parts
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(files, batch_files)).parquet(path)
+    per_batch, cores = files_per_batch(files, batch_files), spark.sparkContext.defaultParallelism
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    return stream.repartition(cores, spread_by) if spread_by and per_batch < _FILES_PER_CORE * cores else stream
